@@ -18,8 +18,17 @@ INTEGER_PATTERN = r"\A *[+-]?\d+ *\z"
 
 
 def parse_time(column: str) -> Column:
-    """An instant. A bare date is midnight, and no zone means the session's zone, UTC."""
-    return _cast_matching(column, TIME_PATTERN, "timestamp")
+    """An instant. A bare date is midnight, and no zone means the session's zone, UTC.
+
+    Nearly all values are plain ``YYYY-MM-DD HH:MM:SS``, and the pattern would cost them three times
+    as much as the cast. So they are tried first between ``00`` and ``.0``. The cast allows six year
+    digits and one fraction, which leaves 19 bytes no room for a sign, padding, zone or short field.
+    """
+    plain = F.expr(
+        f"CASE WHEN octet_length(`{column}`) = 19 AND `{column}` >= '0001' "
+        f"THEN try_cast(concat('00', `{column}`, '.0') AS timestamp) END"
+    )
+    return F.coalesce(plain, _cast_matching(column, TIME_PATTERN, "timestamp"))
 
 
 def parse_integer(column: str) -> Column:

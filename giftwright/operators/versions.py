@@ -36,9 +36,8 @@ def unapplied_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def current_versions(gifts: DataFrame, updates: DataFrame) -> DataFrame:
     """Each gift of either table once, in its newest state, with the columns of ``gifts``."""
-    untouched = gifts.join(updates.select("gift_id"), "gift_id", "left_anti")
     updated = newest_versions(updates.select(*gifts.columns, "update_id"))
-    return snapshot_versions(untouched).unionByName(updated)
+    return snapshot_versions(gifts).join(updated, "gift_id", "left_anti").unionByName(updated)
 
 
 def split_into_loads(

@@ -11,6 +11,7 @@ from giftwright.operators import enrichment, marts, segmentation, sender_value,
 from giftwright.operators.context import Context, Dimension
 from giftwright.settings import AT_SNAPSHOT, Settings
 from giftwright.sources.raw import RawTables
+from giftwright.sources.schemas import SourceError
 from giftwright.sources.warehouse import Warehouse
 
 STAGING = ("stg_companies", "stg_users", "stg_gift_batches", "stg_gifts", "stg_products")
@@ -47,14 +48,16 @@ class Models:
         Without ``settings``, exports are evaluated as of their snapshot and a warehouse as of its
         refresh. Under other settings, a warehouse's segments and marts are worked out anew.
         """
-        raw, warehouse = RawTables(spark, source), Warehouse(spark, source)
+        raw, warehouse = RawTables(spark, source), Warehouse(spark, source).snapshot()
         build = warehouse.tag("stg_gifts")
         if "settings" not in build:
             return cls(raw, settings or AT_SNAPSHOT)
+        if any(warehouse.tag(name) != build for name in STAGING):
+            raise SourceError(f"The staging tables in {source} are from different refreshes")
         built_with = Settings.from_dict(build["settings"])
         settings = settings or built_with
         if settings.snapshot_at != built_with.snapshot_at:
-            raise ValueError(f"{source} was staged for the snapshot at {built_with.snapshot_at}")
+            raise SourceError(f"{source} was staged for the snapshot at {built_with.snapshot_at}")
         usable = MODEL_NAMES if settings == built_with else (*STAGING, "int_gifts_enriched")
         stored = {name: warehouse.read(name) for name in usable if warehouse.tag(name) == build}
         return cls(raw, settings, **stored)

@@ -1,6 +1,6 @@
 """Jobs that build one model from its sources, replace its stored table and return it as stored.
 
-Each takes the ``source`` folder, an optional warehouse ``destination`` and optional ``settings``.
+Each takes the ``source`` folder of raw exports, a warehouse ``destination`` and the ``settings``.
 To build all ten, :func:`giftwright.plans.refresh.refresh` is cheaper: it shares the work.
 """
 
@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftwright.plans.models import Models
 from giftwright.settings import AT_SNAPSHOT, Settings
+from giftwright.sources.raw import RawTables
 from giftwright.sources.warehouse import Warehouse
 
 
 def store_model(
-    name: str, spark: SparkSession, source: str, destination: str | None, settings: Settings | None
+    name: str, spark: SparkSession, source: str, destination: str | None, settings: Settings
 ) -> DataFrame:
     """Build the named model and replace its table. A failed build leaves the earlier table."""
-    rows = getattr(Models.open(spark, source, settings), name)
+    rows = getattr(Models(RawTables(spark, source), settings), name)
     return Warehouse(spark, destination).replace(name, rows)
 
 
@@ -28,7 +29,7 @@ def stg_companies(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Clean and type the customer accounts."""
     return store_model("stg_companies", spark, source, destination, settings)
@@ -38,7 +39,7 @@ def stg_users(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Clean and type the users."""
     return store_model("stg_users", spark, source, destination, settings)
@@ -48,7 +49,7 @@ def stg_gift_batches(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Clean and type the send actions."""
     return store_model("stg_gift_batches", spark, source, destination, settings)
@@ -58,7 +59,7 @@ def stg_products(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Clean and type the product catalogue."""
     return store_model("stg_products", spark, source, destination, settings)
@@ -68,7 +69,7 @@ def stg_gifts(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Type the gifts, and flag stages reached, impossible orders and times cut off."""
     return store_model("stg_gifts", spark, source, destination, settings)
@@ -78,7 +79,7 @@ def int_gifts_enriched(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Join batch, sender, company and product to every gift, so that analyses need not."""
     return store_model("int_gifts_enriched", spark, source, destination, settings)
@@ -88,7 +89,7 @@ def int_sender_segment(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Label each company mass outreach or targeted by its volume, batch sizes and acceptance."""
     return store_model("int_sender_segment", spark, source, destination, settings)
@@ -98,7 +99,7 @@ def fct_gmv_daily(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Report gross merchandise value on the day of acceptance, when the sender is charged."""
     return store_model("fct_gmv_daily", spark, source, destination, settings)
@@ -108,7 +109,7 @@ def fct_acceptance_rate(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Report the accepted share of each day's gifts, once they have had time to be accepted."""
     return store_model("fct_acceptance_rate", spark, source, destination, settings)
@@ -118,7 +119,7 @@ def fct_sender_ltv(
     spark: SparkSession,
     source: str,
     destination: str | None = None,
-    settings: Settings | None = None,
+    settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
     """Report each sender's lifetime value and their value in the first 180 days."""
     return store_model("fct_sender_ltv", spark, source, destination, settings)

@@ -23,6 +23,18 @@ REQUIRED_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Applied unless the session sets them itself.
+PREFERRED_OPTIONS = {
+    # Join by hashing, without sorting the gifts, where each measured lookup partition is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Compressed Parquet grows about fourfold in a shuffle, so this aims at partitions of 128 MiB.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+# Beyond this, the number of shuffle blocks costs more than larger partitions do.
+MAX_PARTITIONS = 200_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Worth having, but only settable when the session starts.
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -46,12 +58,25 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`REQUIRED_OPTIONS`. Every reader calls this, so any session will do."""
+    """Apply the required and preferred options. Every reader does, so any session will serve."""
     for name, value in REQUIRED_OPTIONS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_OPTIONS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for a table of this size.
+
+    Spark merges partitions that turn out small, but never adds any, so the number is only raised.
+    """
+    current = spark.conf.get(_INITIAL_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions")
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if needed > int(current):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 @contextmanager
 def temporary_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set session options for the length of a ``with`` block."""

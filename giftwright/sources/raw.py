@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.session import configure
+from giftwright.session import configure, widen_shuffles
 from giftwright.sources.files import Location
 from giftwright.sources.schemas import SOURCE_TABLES, SourceError, accepted_schema
 from giftwright.sources.warehouse import Warehouse
@@ -24,6 +24,7 @@ class RawTables:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             paths = self._paths(table)
+            widen_shuffles(self._spark, sum(Location(self._spark, path).size() for path in paths))
             stored = self._spark.read.parquet(*paths).schema
             declared = accepted_schema(table, stored, self._folder.path)
             self._opened[table] = self._spark.read.schema(declared).parquet(*paths)

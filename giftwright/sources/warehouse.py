@@ -27,15 +27,19 @@ from pyspark.sql.types import StructType
 
 from giftwright.operators.grouping import newest_per_key
 from giftwright.operators.joins import rows_without
-from giftwright.session import configure
+from giftwright.session import configure, widen_shuffles
 from giftwright.sources.files import Location
 from giftwright.sources.scratch import scratch_folder
 
-# A merged table's change folders are folded together once there are this many, and into the table
-# itself once they also reach this share of its size.
-MAX_CHANGE_FOLDERS = 8
+# Frequent small writes are folded together once this many have piled up.
+MAX_SMALL_FOLDERS = 8
+SMALL_FOLDER_BYTES = 128 * 2**20
+# Merged changes are then folded into the table itself if they reach this share of its size.
 REWRITE_SHARE = 0.25
 
+# Folders below the root, with their sizes in bytes.
+Folders = dict[str, int]
+
 _PUBLISHING = threading.Lock()
 
 
@@ -48,120 +52,64 @@ class _Table:
     """A catalog entry: the bulk of the rows, later changes to them, and the writer's tag."""
 
     schema: dict[str, Any]
-    folders: list[str]
-    changes: list[str] = field(default_factory=list)
+    bulk: Folders
+    changes: Folders = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
     merges: int = 0
     tag: dict[str, Any] = field(default_factory=dict)
 
 
-class Warehouse:
-    """The tables under ``root``; without one, a new folder under ``spark.checkpoint.dir``."""
+class Snapshot:
+    """All tables as they stood at one moment."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = configure(spark)
-        self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._catalog = Location(spark, f"{self.root}/_catalog")
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, _Table]) -> None:
+        self._spark = spark
+        self._root = root
+        self.tables = tables
 
     def __contains__(self, name: str) -> bool:
-        return name in self._newest()[1]
+        return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        """The table as last published."""
-        return self._rows(self._entry(name))
+        """A table's rows. Later writes do not alter them."""
+        if name not in self:
+            raise LookupError(f"There is no table {name} in {self._root}")
+        entry = self.tables[name]
+        schema = StructType.fromJson(entry.schema)
+        bulk = self._scan(schema, entry.bulk)
+        if not entry.changes:
+            return bulk
+        unchanged = rows_without(bulk, self._scan(schema, entry.changes), entry.key)
+        changed = self._newest_changes(entry).where("NOT _deleted").drop("_merge", "_deleted")
+        return unchanged.unionByName(changed)
 
     def tag(self, name: str) -> dict[str, Any]:
-        """What the last writer recorded about the table; empty if there is no such table."""
-        entry = self._newest()[1].get(name)
-        return entry.tag if entry else {}
-
-    def folders(self, name: str) -> list[str]:
-        """The plain Parquet folders that hold a table, for other tools to read."""
-        entry = self._entry(name)
-        if entry.changes:
-            raise ValueError(f"{name} has merged changes; replace it with itself to flatten them")
-        return [f"{self.root}/{folder}" for folder in entry.folders]
+        """What the last writer recorded about a table; empty if there is no such table."""
+        return self.tables[name].tag if name in self else {}
 
-    def replace(self, name: str, rows: DataFrame, tag: dict[str, Any] | None = None) -> DataFrame:
-        """Create or fully replace one table, and return it as stored."""
-        with self.transaction(tag) as transaction:
-            return transaction.replace(name, rows)
-
-    @contextmanager
-    def transaction(self, tag: dict[str, Any] | None = None) -> Iterator[Transaction]:
-        """Publish all writes of a ``with`` block together, or none if the block fails."""
-        before = self._newest()[1]
-        transaction = Transaction(self, dict(before), tag or {})
-        yield transaction
-        written = transaction.written
-        with _PUBLISHING:
-            version, current = self._newest()
-            catalog = {name: asdict(entry) for name, entry in (current | written).items()}
-            successor = self._catalog / f"{version + 1:010d}.json"
-            undisturbed = all(current.get(name) == before.get(name) for name in written)
-            if not (undisturbed and successor.publish(json.dumps(catalog))):
-                raise ConcurrentWriteError(f"{self.root} changed while writing {sorted(written)}")
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes, including writes under way now."""
-        return [
-            f"{self.root}/{name}/{folder}"
-            for name, entry in self._newest()[1].items()
-            for folder in Location(self.spark, f"{self.root}/{name}").names()
-            if f"{name}/{folder}" not in entry.folders + entry.changes
-        ]
-
-    def _newest(self) -> tuple[int, dict[str, _Table]]:
-        file_name = self._catalog.last_name("*.json")
-        if file_name is None:
-            return 0, {}
-        catalog = json.loads((self._catalog / file_name).read_text())
-        tables = {name: _Table(**entry) for name, entry in catalog.items()}
-        return int(file_name.removesuffix(".json")), tables
-
-    def _entry(self, name: str) -> _Table:
-        entry = self._newest()[1].get(name)
-        if entry is None:
-            raise LookupError(f"There is no table {name} in {self.root}")
-        return entry
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
+    def _scan(self, schema: StructType, folders: Folders) -> DataFrame:
+        widen_shuffles(self._spark, sum(folders.values()))
+        return self._spark.read.schema(schema).parquet(*(f"{self._root}/{f}" for f in folders))
 
     def _newest_changes(self, entry: _Table) -> DataFrame:
         schema = StructType.fromJson(entry.schema).add("_merge", "long").add("_deleted", "boolean")
         changes = self._scan(schema, entry.changes)
         return changes if len(entry.changes) == 1 else newest_per_key(changes, entry.key, "_merge")
 
-    def _rows(self, entry: _Table) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        bulk = self._scan(schema, entry.folders)
-        if not entry.changes:
-            return bulk
-        unchanged = rows_without(bulk, self._scan(schema, entry.changes), entry.key)
-        changed = self._newest_changes(entry).where("NOT _deleted").drop("_merge", "_deleted")
-        return unchanged.unionByName(changed)
-
 
-class Transaction:
+class Transaction(Snapshot):
     """Writes that are visible to each other at once, and to everyone else when the block ends."""
 
-    def __init__(self, warehouse: Warehouse, tables: dict[str, _Table], tag: dict[str, Any]):
-        self._warehouse = warehouse
-        self._tables = tables
-        self.tag = tag
+    def __init__(
+        self, spark: SparkSession, root: str, tables: dict[str, _Table], tag: dict[str, Any]
+    ) -> None:
+        super().__init__(spark, root, dict(tables))
+        self._tag = tag
         self.written: dict[str, _Table] = {}
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it stands now. Later writes do not alter the returned rows."""
-        return self._warehouse._rows(self._tables[name])
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or fully replace a table, and return it as stored."""
-        self._record(name, _Table(rows.schema.jsonValue(), [self._write(name, rows)]))
+        self._record(name, _Table(rows.schema.jsonValue(), self._write(name, rows)))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -169,8 +117,13 @@ class Transaction:
         if name not in self:
             self.replace(name, rows)
             return
-        entry = self._tables[name]
-        self._record(name, replace(entry, folders=[*entry.folders, self._write(name, rows)]))
+        entry = self._matching_entry(name, rows)
+        folders = entry.bulk | self._write(name, rows)
+        small = {folder: size for folder, size in folders.items() if size < SMALL_FOLDER_BYTES}
+        if len(small) >= MAX_SMALL_FOLDERS:
+            large = {folder: size for folder, size in folders.items() if folder not in small}
+            folders = large | self._write(name, self._scan(rows.schema, small))
+        self._record(name, replace(entry, bulk=folders))
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None
@@ -183,31 +136,110 @@ class Transaction:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         if name not in self:
             return self.replace(name, rows.where(~deleted))
-        entry = self._tables[name]
+        entry = self._matching_entry(name, rows)
         merges = entry.merges + 1
         marked = rows.withColumns({"_merge": F.lit(merges).cast("long"), "_deleted": deleted})
         folder = self._write(name, marked)
-        changes = [*entry.changes, folder]
+        changes = entry.changes | folder
         self._record(name, replace(entry, changes=changes, key=list(key), merges=merges))
-        if len(changes) >= MAX_CHANGE_FOLDERS:
+        if len(changes) >= MAX_SMALL_FOLDERS:
             self._fold_changes(name)
-        return self._warehouse._scan(rows.schema, [folder])
+        return self._scan(rows.schema, folder)
 
     def _fold_changes(self, name: str) -> None:
-        entry = self._tables[name]
-        root = Location(self._warehouse.spark, self._warehouse.root)
-        change_bytes = sum((root / folder).size() for folder in entry.changes)
-        bulk_bytes = sum((root / folder).size() for folder in entry.folders)
-        if change_bytes >= REWRITE_SHARE * bulk_bytes:
+        entry = self.tables[name]
+        if sum(entry.changes.values()) >= REWRITE_SHARE * sum(entry.bulk.values()):
             self.replace(name, self.read(name))
         else:
-            folded = self._write(name, self._warehouse._newest_changes(entry))
-            self._record(name, replace(entry, changes=[folded]))
+            folded = self._write(name, self._newest_changes(entry))
+            self._record(name, replace(entry, changes=folded))
+
+    def _matching_entry(self, name: str, rows: DataFrame) -> _Table:
+        entry = self.tables[name]
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(entry.schema)}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
+        return entry
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame) -> Folders:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._warehouse.root}/{folder}")
-        return folder
+        location = Location(self._spark, f"{self._root}/{folder}")
+        rows.write.parquet(location.path)
+        return {folder: location.size()}
 
     def _record(self, name: str, entry: _Table) -> None:
-        self._tables[name] = self.written[name] = replace(entry, tag=self.tag)
+        self.tables[name] = self.written[name] = replace(entry, tag=self._tag)
+
+
+class Warehouse:
+    """The tables under ``root``; without one, a new folder under ``spark.checkpoint.dir``."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = configure(spark)
+        self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
+        self._catalog = Location(spark, f"{self.root}/_catalog")
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.snapshot()
+
+    def snapshot(self) -> Snapshot:
+        """The tables as last published, for reading several that must fit together."""
+        return Snapshot(self.spark, self.root, self._newest_catalog()[1])
+
+    def read(self, name: str) -> DataFrame:
+        """A table as last published."""
+        return self.snapshot().read(name)
+
+    def tag(self, name: str) -> dict[str, Any]:
+        """The tag that a table was last published with."""
+        return self.snapshot().tag(name)
+
+    def replace(self, name: str, rows: DataFrame, tag: dict[str, Any] | None = None) -> DataFrame:
+        """Create or fully replace one table, and return it as stored."""
+        with self.transaction(tag) as transaction:
+            return transaction.replace(name, rows)
+
+    @contextmanager
+    def transaction(self, tag: dict[str, Any] | None = None) -> Iterator[Transaction]:
+        """Publish all writes of a ``with`` block together, or none if the block fails."""
+        before = self.snapshot().tables
+        transaction = Transaction(self.spark, self.root, before, tag or {})
+        yield transaction
+        written = transaction.written
+        with _PUBLISHING:
+            version, current = self._newest_catalog()
+            catalog = {name: asdict(entry) for name, entry in (current | written).items()}
+            successor = self._catalog / f"{version + 1:010d}.json"
+            undisturbed = all(current.get(name) == before.get(name) for name in written)
+            if not (undisturbed and successor.publish(json.dumps(catalog))):
+                raise ConcurrentWriteError(f"{self.root} changed while writing {sorted(written)}")
+
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        snapshot = self.snapshot()
+        for name in snapshot.tables:
+            snapshot.read(name).createOrReplaceTempView(name)
+
+    def folders(self, name: str) -> list[str]:
+        """The plain Parquet folders that hold a table, for other tools to read."""
+        entry = self.snapshot().tables[name]
+        if entry.changes:
+            raise ValueError(f"{name} has merged changes; replace it with itself to flatten them")
+        return [f"{self.root}/{folder}" for folder in entry.bulk]
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and unfinished writes, including writes under way now."""
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name, entry in self.snapshot().tables.items()
+            for folder in Location(self.spark, f"{self.root}/{name}").names()
+            if f"{name}/{folder}" not in entry.bulk | entry.changes
+        ]
+
+    def _newest_catalog(self) -> tuple[int, dict[str, _Table]]:
+        file_name = self._catalog.last_name("*.json")
+        if file_name is None:
+            return 0, {}
+        catalog = json.loads((self._catalog / file_name).read_text())
+        tables = {name: _Table(**entry) for name, entry in catalog.items()}
+        return int(file_name.removesuffix(".json")), tables

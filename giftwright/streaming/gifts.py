@@ -107,7 +107,7 @@ def start_sender_segment(
         activity = segmentation.batch_activity(gifts, models.context, settings)
         owned = activity.where("company_id IS NOT NULL")
         changes = upkeep.add_batch_activity(transaction, owned, settings.rule)
-        portion = F.lit(transaction.tag["portion"]).cast("long")
+        portion = F.lit(transaction.tag(upkeep.SEGMENTS)["portion"]).cast("long")
         transaction.append(SEGMENT_CHANGES, changes.withColumn("portion", portion))
 
     staged = stage_gifts(arrivals, settings)

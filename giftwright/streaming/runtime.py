@@ -58,6 +58,8 @@ def store_portions(
             and stops.
     """
     spark = warehouse.spark
+    if table in warehouse and "portion" not in warehouse.tag(table):
+        raise ValueError(f"{table} in {warehouse.root} belongs to a batch job")
 
     def apply_once(portion: DataFrame, number: int) -> None:
         applied = warehouse.tag(table).get("portion", -1)
