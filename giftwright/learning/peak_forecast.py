@@ -25,7 +25,8 @@ from giftwright.sources.warehouse import Warehouse
 
 MODEL = "q4_gmv_model"
 HISTORY_MONTHS = 9
-FEATURES = ("quarterly_pace", "q3_cents", "active_share")
+# Single quarters are too noisy to add anything to the nine-month pace on held-out data.
+FEATURES = ("quarterly_pace",)
 # Errors grow with a company's size, so examples are weighted down by pace plus this many cents.
 # That keeps one giant account from deciding the fit for all.
 WEIGHT_FLOOR_CENTS = 25_000
@@ -78,24 +79,18 @@ def monthly_gmv(gifts: DataFrame, context: Context, settings: Settings) -> DataF
 def describe_run_up(monthly: DataFrame, years_back: int) -> DataFrame:
     """One row per company known before that year's October: the features and what followed."""
     month = F.col("month") + 12 * years_back
-    in_history = month.between(-HISTORY_MONTHS, -1)
     companies = aggregate(
         monthly,
         ["company_id"],
         months_known=-F.min(month),
-        history_cents=total("cents", in_history),
-        active_months=F.count_if(in_history),
+        history_cents=total("cents", month.between(-HISTORY_MONTHS, -1)),
         q3_cents=total("cents", month.between(-3, -1)),
         actual_q4_cents=total("cents", month.between(0, 2)),
     )
     # A new account is judged over at least a quarter, so that its first order is not tripled.
     span = F.expr(f"least(greatest(months_known, 3), {HISTORY_MONTHS})")
-    return companies.where("months_known > 0").withColumns(
-        {
-            "quarterly_pace": 3 * F.col("history_cents") / span,
-            "active_share": F.col("active_months") / span,
-        }
-    )
+    pace = 3 * F.col("history_cents") / span
+    return companies.where("months_known > 0").withColumn("quarterly_pace", pace)
 
 
 def fit_peak(last_year: DataFrame) -> LinearModel:

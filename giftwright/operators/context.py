@@ -40,7 +40,7 @@ class Context:
             rows = lookup(rows, described.selectExpr(dimension.key, *wanted), dimension.key)
         return rows
 
-    def totals(self, rows: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:
+    def totals(self, rows: DataFrame, by: Sequence[str], /, **measures: Column) -> DataFrame:
         """Group by own and context columns alike, aggregating before anything is joined.
 
         A huge batch or company thus shrinks to a few rows inside the scanning tasks. The measures

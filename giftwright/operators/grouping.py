@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def aggregate(rows: DataFrame, by: Iterable[str], **measures: Column) -> DataFrame:
+def aggregate(rows: DataFrame, by: Iterable[str], /, **measures: Column) -> DataFrame:
     """``groupBy().agg()`` with the measures named by keyword."""
     return rows.groupBy(*by).agg(*(value.alias(name) for name, value in measures.items()))
 

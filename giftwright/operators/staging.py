@@ -34,11 +34,12 @@ def typed_value(name: str, form: Form, stored_as: DataType) -> Column:
 
 def typed(raw: DataFrame, table: str) -> DataFrame:
     """The declared columns of an export, typed and in declared order."""
-    values = {
-        name: typed_value(name, form, raw.schema[name].dataType)
-        for name, form in RAW_COLUMNS[table].items()
-    }
-    return raw.select(*values.values()).toDF(*values)
+    return raw.select(
+        [
+            typed_value(name, form, raw.schema[name].dataType).alias(name)
+            for name, form in RAW_COLUMNS[table].items()
+        ]
+    )
 
 
 def stage_companies(companies: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from giftwright.session import concurrently
 from giftwright.sources.csv_exports import read_csv_export
 from giftwright.sources.csv_lines import GIFT_COLUMNS, LOADED, REJECTED, classify_lines
 from giftwright.sources.raw import RawTables
-from giftwright.sources.schemas import SOURCE_TABLES
+from giftwright.sources.schemas import SOURCE_TABLES, SourceError
 from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Warehouse
 
@@ -24,8 +25,17 @@ def ingest_csv_exports(
     The five are replaced together or not at all. The destination can be the source of a refresh.
     """
     exports = {t: read_csv_export(spark, f"{source}/{t}.csv", t) for t in SOURCE_TABLES}
+
+    def load(table: str) -> DataFrame:
+        try:
+            return transaction.replace(table, exports[table])
+        except Py4JJavaError as error:
+            if "MALFORMED_RECORD_IN_PARSING" in str(error):
+                raise SourceError(f"The export of {table} in {source} has a damaged row") from error
+            raise
+
     with Warehouse(spark, destination).transaction() as transaction:
-        loaded = concurrently(spark, lambda export: transaction.replace(*export), exports.items())
+        loaded = concurrently(spark, load, exports)
     return profile_columns(dict(zip(exports, loaded, strict=True)))
 
 

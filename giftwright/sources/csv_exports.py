@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from urllib.parse import unquote
 
@@ -20,6 +21,7 @@ CSV_DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -55,5 +57,6 @@ def _read_layout(spark: SparkSession, table: str, header: str, files: list[str])
     # Naming the line ending stops the parser from rewriting the line breaks inside quoted values.
     line_ending = header[len(header.rstrip("\r\n")) :] or "\n"
     reader = spark.read.schema(in_file_order).options(**CSV_DIALECT)
-    rows = reader.csv(files, multiLine=True, lineSep=line_ending, mode="FAILFAST")
+    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", file) for file in files]
+    rows = reader.csv(literal_paths, multiLine=True, lineSep=line_ending, mode="FAILFAST")
     return rows.select(*declared.names)
