@@ -17,6 +17,7 @@ from giftwright.learning.linear import LinearModel, fit_logistic, report_quality
 from giftwright.operators.context import Context
 from giftwright.operators.grouping import aggregate
 from giftwright.operators.joins import lookup
+from giftwright.operators.salting import keys_to_salt, lookup_for_gifts
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
 from giftwright.sources.scratch import materialize
@@ -120,6 +121,8 @@ def _describe_batches(gifts: DataFrame, context: Context, training_end: date) ->
 def _with_features(
     gifts: DataFrame, batches: DataFrame, records: DataFrame, context: Context
 ) -> DataFrame:
-    in_batches = lookup(gifts, lookup(batches, records, "company_id"), "batch_id")
+    with_records = lookup(batches, records, "company_id")
+    huge_batches = keys_to_salt(gifts, batches, "batch_id")
+    in_batches = lookup_for_gifts(gifts, with_records, "batch_id", huge_batches)
     described = context.attach(in_batches, "is_swag", "list_price_cents").fillna({"batch_size": 1})
     return described.withColumns({name: F.expr(sql) for name, sql in FEATURES.items()})

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from giftwright.operators.grouping import add_up, aggregate
 from giftwright.operators.joins import lookup
+from giftwright.operators.salting import keys_to_salt, lookup_for_gifts
 
 
 @dataclass(frozen=True)
@@ -25,10 +26,16 @@ class Context:
 
     Operators name the columns they need. On the stored wide gift table that leaves little or
     nothing to join; on staged gifts only the tables that hold those columns are joined.
+
+    Args:
+        gifts: Opens all gift rows, which are counted to find hot keys.
+        dimensions: The tables around them.
     """
 
-    def __init__(self, *dimensions: Dimension) -> None:
+    def __init__(self, gifts: Callable[[], DataFrame], *dimensions: Dimension) -> None:
+        self._gifts = gifts
         self._supplier = {name: dimension for dimension in dimensions for name in dimension.columns}
+        self._hot_keys: dict[Dimension, list[object]] = {}
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the missing columns. An unmatched key leaves them null and never drops the row.
@@ -37,7 +44,7 @@ class Context:
         """
         for dimension, wanted in self._routes(rows, columns).items():
             described = self.attach(dimension.rows(), *wanted)
-            rows = lookup(rows, described.selectExpr(dimension.key, *wanted), dimension.key)
+            rows = self._join(rows, described.selectExpr(dimension.key, *wanted), dimension)
         return rows
 
     def totals(self, rows: DataFrame, by: Sequence[str], /, **measures: Column) -> DataFrame:
@@ -49,7 +56,17 @@ class Context:
         own = [name for name in by if name in rows.columns]
         join_keys = sorted({dimension.key for dimension in self._routes(rows, by)} - set(by))
         subtotals = self.attach(aggregate(rows, join_keys + own, **measures), *by)
-        return add_up(subtotals, by, measures) if join_keys else subtotals.selectExpr(*by, *measures)
+        if join_keys:
+            return add_up(subtotals, by, measures)
+        return subtotals.selectExpr(*by, *measures)
+
+    def _join(self, rows: DataFrame, described: DataFrame, dimension: Dimension) -> DataFrame:
+        key = dimension.key
+        if "gift_id" not in rows.columns or key not in self._gifts().columns:
+            return lookup(rows, described, key)
+        if dimension not in self._hot_keys:
+            self._hot_keys[dimension] = keys_to_salt(self._gifts(), dimension.rows(), key)
+        return lookup_for_gifts(rows, described, key, self._hot_keys[dimension])
 
     def _routes(self, rows: DataFrame, columns: Sequence[str]) -> dict[Dimension, list[str]]:
         """The missing columns, by the dimension through which the rows reach them."""

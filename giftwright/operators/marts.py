@@ -14,6 +14,18 @@ from giftwright.functions.lifecycle import is_booked, is_matured
 from giftwright.operators.context import Context
 from giftwright.settings import Settings
 
+# All that the segments and the marts read of a staged gift.
+GIFT_INPUTS = (
+    "gift_id",
+    "batch_id",
+    "product_id",
+    "sent_at",
+    "accepted_at",
+    "final_amount_cents",
+    "was_accepted",
+    "was_swapped",
+    "has_lifecycle_anomaly",
+)
 GMV_KEY = (
     "accepted_date",
     "sender_segment",

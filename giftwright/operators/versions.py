@@ -1,4 +1,4 @@
-"""Versions of a gift. The snapshot row is the oldest; among updates the greatest id is the newest."""
+"""Versions of a gift. The snapshot row is the oldest, and the greatest update id the newest."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from giftwright.functions.times import midnight
 from giftwright.operators.grouping import newest_per_key
+from giftwright.operators.staging import typed_value
+from giftwright.sources.schemas import Form
 
 
 def snapshot_versions(gifts: DataFrame) -> DataFrame:
@@ -43,10 +45,15 @@ def current_versions(gifts: DataFrame, updates: DataFrame) -> DataFrame:
 def split_into_loads(
     updates: DataFrame, load_dates: Sequence[date]
 ) -> Iterator[tuple[date, DataFrame]]:
-    """Each load date with the updates exported since the one before. The last takes all the rest."""
+    """Each load date with the updates exported since the one before. The last takes all the rest.
+
+    The updates may be raw, so that a load parses only its own rows.
+    """
+    stored_as = updates.schema["exported_at"].dataType
+    exported_at = typed_value("exported_at", Form.EXPORT_TIME, stored_as)
     remaining = updates
     for day in sorted(load_dates)[:-1]:
-        is_due = F.col("exported_at") < midnight(day + timedelta(days=1))
+        is_due = (exported_at < midnight(day + timedelta(days=1))).eqNullSafe(True)
         yield day, remaining.where(is_due)
         remaining = remaining.where(~is_due)
     yield max(load_dates), remaining

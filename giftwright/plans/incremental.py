@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftwright.functions.lifecycle import is_matured, is_recent
-from giftwright.operators import marts, segmentation, sender_value, versions
+from giftwright.operators import marts, segmentation, sender_value, staging, versions
 from giftwright.operators.grouping import difference, union_all
 from giftwright.operators.joins import lookup, rows_with, rows_without
 from giftwright.plans import upkeep
 from giftwright.plans.models import MARTS, Models
 from giftwright.settings import AT_SNAPSHOT, Settings
+from giftwright.sources.schemas import RAW_COLUMNS
 from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Transaction, Warehouse
 
@@ -31,17 +32,10 @@ CURRENT_GIFTS = "current_gifts"
 # The ledger holds each gift as the marts counted it, so that it can be taken out again exactly.
 LEDGER = "gift_ledger"
 LEDGER_COLUMNS = (
-    "gift_id",
+    *marts.GIFT_INPUTS,
     "update_id",
-    "batch_id",
     "sender_user_id",
     "company_id",
-    "sent_at",
-    "accepted_at",
-    "final_amount_cents",
-    "was_accepted",
-    "was_swapped",
-    "has_lifecycle_anomaly",
     "plan_type",
     "industry",
     "gift_type",
@@ -50,6 +44,14 @@ LEDGER_COLUMNS = (
 )
 
 
+def store_snapshot(warehouse: Warehouse, models: Models) -> None:
+    """Store each staged gift once. The flags are derived last, to keep them out of the shuffle."""
+    staged = models.stg_gifts
+    gifts = versions.snapshot_versions(staged.select(*RAW_COLUMNS["gifts"]))
+    flagged = staging.flag_lifecycle(gifts, models.settings)
+    warehouse.replace(CURRENT_GIFTS, flagged.select(*staged.columns, "update_id"))
+
+
 def merge_gift_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Insert new gifts and replace changed ones. An older update never overwrites a newer one."""
     with warehouse.transaction() as transaction:
@@ -68,8 +70,8 @@ def gift_upsert(
     """Merge the update feed into the stored staged gifts, so that each shows its newest state."""
     models, warehouse = Models.open(spark, source, settings), Warehouse(spark, destination)
     if CURRENT_GIFTS not in warehouse:
-        warehouse.replace(CURRENT_GIFTS, versions.snapshot_versions(models.stg_gifts))
-    for _, updates in versions.split_into_loads(models.updates, load_dates):
+        store_snapshot(warehouse, models)
+    for _, updates in models.loads(load_dates):
         merge_gift_updates(warehouse, updates)
     return warehouse.read(CURRENT_GIFTS)
 
@@ -109,19 +111,19 @@ class IncrementalMarts:
 
     def start(self) -> None:
         """Build the marts from the snapshot, counting each gift once."""
-        settings = self._models.settings
+        models, settings = self._models, self._models.settings
+        gifts = versions.snapshot_versions(models.stg_gifts.select(*marts.GIFT_INPUTS))
         with self._warehouse.transaction(self._tag(settings)) as transaction:
-            gifts = self._ledger_rows(versions.snapshot_versions(self._models.stg_gifts))
-            ledger = transaction.replace(LEDGER, gifts)
-            activity = transaction.replace(upkeep.BATCH_ACTIVITY, _activity(self._models.over(ledger)))
+            ledger = transaction.replace(LEDGER, _ledger_rows(gifts, models))
+            activity = transaction.replace(upkeep.BATCH_ACTIVITY, _activity(models.over(ledger)))
             statistics = segmentation.company_statistics(activity)
             labelled = segmentation.segment_table(segmentation.classify(statistics, settings.rule))
-            built = self._models.over(ledger, transaction.replace(upkeep.SEGMENTS, labelled))
+            built = models.over(ledger, transaction.replace(upkeep.SEGMENTS, labelled))
             for name in self._names:
                 transaction.replace(name, _FIRST_BUILD[name](built))
 
     def apply(self, updates: DataFrame, as_of: date) -> None:
-        """Take in one load of staged updates and advance to ``as_of``. The clock never goes back."""
+        """Take in one load of staged updates and advance to ``as_of``, but never go back."""
         tag = self._warehouse.tag(LEDGER)
         if tag.get("marts") != self._names:
             raise ValueError(f"{self._warehouse.root} was not started with the marts {self._names}")
@@ -130,12 +132,8 @@ class IncrementalMarts:
 
         with self._warehouse.transaction(self._tag(later)) as transaction:
             ledger, old_labels = transaction.read(LEDGER), transaction.read(upkeep.SEGMENTS)
-            new_rows = self._ledger_rows(versions.unapplied_versions(updates, ledger))
-            arrived = transaction.merge(LEDGER, new_rows, ["gift_id"])
-
-            marked = ledger.join(arrived.selectExpr("gift_id", "true AS replaced"), "gift_id", "left")
-            matures = is_recent(earlier) & is_matured(later)
-            affected = materialize(marked.where(F.col("replaced") | matures))
+            arrived = self._enter_in_ledger(transaction, updates)
+            affected = materialize(_replaced_or_maturing(ledger, arrived, earlier, later))
 
             def restatement(old_rows: DataFrame) -> Restatement:
                 current = union_all([old_rows.where("replaced IS NULL"), arrived])
@@ -147,18 +145,35 @@ class IncrementalMarts:
             change = restatement(affected).change(_activity, segmentation.BATCH_KEY)
             relabelled = upkeep.add_batch_activity(transaction, change, later.rule)
             moved = relabelled.where("previous_segment IS NOT NULL").select("company_id")
-            history = rows_without(lookup(ledger, moved, "company_id", "inner"), affected, ["gift_id"])
-            whole = restatement(union_all([affected, materialize(history)]))
+            history = lookup(ledger, moved, "company_id", "inner")
+            only_relabelled = materialize(rows_without(history, affected, ["gift_id"]))
+            whole = restatement(union_all([affected, only_relabelled]))
             for name in self._names:
                 _RESTATE[name](transaction, whole)
 
-    def _ledger_rows(self, gifts: DataFrame) -> DataFrame:
-        return self._models.context.attach(gifts, *LEDGER_COLUMNS).selectExpr(*LEDGER_COLUMNS)
+    def _enter_in_ledger(self, transaction: Transaction, updates: DataFrame) -> DataFrame:
+        """Merge the versions that the ledger does not have yet, and return them."""
+        offered = updates.select(*marts.GIFT_INPUTS, "update_id")
+        newer = versions.unapplied_versions(offered, transaction.read(LEDGER))
+        rows = _ledger_rows(newer, self._models.over(updates))
+        return transaction.merge(LEDGER, rows, ["gift_id"])
 
     def _tag(self, settings: Settings) -> dict[str, object]:
         return {"settings": settings.to_dict(), "marts": self._names}
 
 
+def _ledger_rows(gifts: DataFrame, models: Models) -> DataFrame:
+    return models.context.attach(gifts, *LEDGER_COLUMNS).selectExpr(*LEDGER_COLUMNS)
+
+
+def _replaced_or_maturing(
+    ledger: DataFrame, arrived: DataFrame, earlier: Settings, later: Settings
+) -> DataFrame:
+    """The ledger rows that a load has ``replaced``, and those that mature between the two dates."""
+    marked = ledger.join(arrived.selectExpr("gift_id", "true AS replaced"), "gift_id", "left")
+    return marked.where(F.col("replaced") | (is_recent(earlier) & is_matured(later)))
+
+
 def _activity(models: Models) -> DataFrame:
     return segmentation.batch_activity(models.gifts, models.context, models.settings)
 
@@ -213,7 +228,7 @@ def catch_up(
     maintained = IncrementalMarts(models, warehouse, names)
     if LEDGER not in warehouse:
         maintained.start()
-    for as_of, updates in versions.split_into_loads(models.updates, load_dates):
+    for as_of, updates in models.loads(load_dates):
         maintained.apply(updates, as_of)
 
 

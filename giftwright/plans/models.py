@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from giftwright.operators import enrichment, marts, segmentation, sender_value, staging
+from giftwright.operators import enrichment, marts, segmentation, sender_value, staging, versions
 from giftwright.operators.context import Context, Dimension
 from giftwright.settings import AT_SNAPSHOT, Settings
 from giftwright.sources.raw import RawTables
@@ -66,9 +67,16 @@ class Models:
         self, gifts: DataFrame, segments: DataFrame | None = None, settings: Settings | None = None
     ) -> Models:
         """The same models over other staged gift rows, optionally with labels that are fixed."""
-        lookups = {name: rows for name, rows in vars(self).items() if name in STAGING}
-        labels = {} if segments is None else {"int_sender_segment": segments}
-        return Models(self.raw, settings or self.settings, **lookups | {"stg_gifts": gifts} | labels)
+        given = {name: rows for name, rows in vars(self).items() if name in STAGING}
+        given["stg_gifts"] = gifts
+        if segments is not None:
+            given["int_sender_segment"] = segments
+        return Models(self.raw, settings or self.settings, **given)
+
+    def loads(self, load_dates: Sequence[date]) -> Iterator[tuple[date, DataFrame]]:
+        """Each load date with its part of :attr:`updates`."""
+        for day, exported in versions.split_into_loads(self.raw["gift_updates"], load_dates):
+            yield day, staging.stage_updates(exported, self.settings)
 
     @property
     def gifts(self) -> DataFrame:
@@ -79,6 +87,7 @@ class Models:
     def context(self) -> Context:
         """Everything known about a gift beyond its own row."""
         return Context(
+            lambda: self.gifts,
             Dimension("batch_id", enrichment.BATCH_COLUMNS, lambda: self.stg_gift_batches),
             Dimension("sender_user_id", enrichment.ACCOUNT_COLUMNS, lambda: self.accounts),
             Dimension("sender_user_id", ("first_active_at",), lambda: self.first_activity),

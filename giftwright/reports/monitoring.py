@@ -12,7 +12,7 @@ from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import total, whole_cents
 from giftwright.operators.context import Context
 from giftwright.operators.grouping import add_up, aggregate, fill_gaps, one_row_each, union_all
-from giftwright.operators.marts import GMV_KEY
+from giftwright.operators.marts import GIFT_INPUTS, GMV_KEY
 from giftwright.operators.versions import current_versions
 from giftwright.plans.incremental import LOAD_DATES
 from giftwright.plans.models import Models
@@ -22,18 +22,6 @@ from giftwright.sources.warehouse import Warehouse
 
 ROLLING_DAYS = (7, 28)
 SHARED_DIMENSIONS = ("sender_segment", "plan_type", "industry")
-# What the segment rule and the GMV mart read of a staged gift.
-GMV_INPUTS = (
-    "gift_id",
-    "batch_id",
-    "product_id",
-    "sent_at",
-    "accepted_at",
-    "final_amount_cents",
-    "was_accepted",
-    "was_swapped",
-    "has_lifecycle_anomaly",
-)
 
 
 def fct_metrics_daily(
@@ -144,7 +132,7 @@ def gmv_restatement(
 ) -> DataFrame:
     """Show which published daily GMV figures the update feed changes, and by how much."""
     published = Models.open(spark, source, settings)
-    current = current_versions(published.stg_gifts.select(*GMV_INPUTS), published.updates)
+    current = current_versions(published.stg_gifts.select(*GIFT_INPUTS), published.updates)
     later = replace(published.settings, as_of=restated_as_of)
     restated = published.over(materialize(current), settings=later)
     return compare_gmv_marts(published.fct_gmv_daily, restated.fct_gmv_daily)

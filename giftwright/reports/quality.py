@@ -11,7 +11,7 @@ from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import or_zero, total
 from giftwright.functions.times import period_start, whole_days
 from giftwright.operators.grouping import aggregate, one_row_each, share_of_total, union_all
-from giftwright.operators.joins import lookup
+from giftwright.operators.salting import keys_to_salt, lookup_for_gifts
 from giftwright.operators.staging import typed_value
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
@@ -242,8 +242,9 @@ def profile_send_lags(gifts: DataFrame, batches: DataFrame) -> DataFrame:
         "batch_id", "batch_created_at", lifecycle.was_scheduled().alias("was_scheduled")
     )
     lag = whole_days("batch_created_at", "sent_at")
+    huge_batches = keys_to_salt(gifts, batches, "batch_id")
     lags = aggregate(
-        lookup(gifts, batches, "batch_id", "inner"),
+        lookup_for_gifts(gifts, batches, "batch_id", huge_batches, "inner"),
         ["was_scheduled"],
         gift_count=F.count("*"),
         min_lag_days=F.min(lag),

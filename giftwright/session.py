@@ -25,12 +25,13 @@ REQUIRED_OPTIONS = {
 
 # Applied unless the session sets them itself.
 PREFERRED_OPTIONS = {
-    # Join by hashing, without sorting the gifts, where each measured lookup partition is this small.
+    # Join by hashing, not sorting, where each measured lookup partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# Compressed Parquet grows about fourfold in a shuffle, so this aims at partitions of 128 MiB.
-INPUT_BYTES_PER_PARTITION = 32 * 2**20
+# About how much compressed Parquet grows in a shuffle or a broadcast.
+PARQUET_GROWTH = 4
+INPUT_BYTES_PER_PARTITION = 128 * 2**20 // PARQUET_GROWTH
 # Beyond this, the number of shuffle blocks costs more than larger partitions do.
 MAX_PARTITIONS = 200_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -66,14 +67,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is well under its broadcast threshold."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(estimate)) * PARQUET_GROWTH <= threshold
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for a table of this size.
 
     Spark merges partitions that turn out small, but never adds any, so the number is only raised.
     """
-    current = spark.conf.get(_INITIAL_PARTITIONS) or spark.conf.get("spark.sql.shuffle.partitions")
     needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
-    if needed > int(current):
+    if needed > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 

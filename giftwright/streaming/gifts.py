@@ -16,11 +16,11 @@ from giftwright.functions.arithmetic import rounded_rate
 from giftwright.operators import marts, segmentation
 from giftwright.operators.enrichment import enrich_gifts
 from giftwright.operators.grouping import aggregate
-from giftwright.operators.staging import stage_gifts
+from giftwright.operators.staging import flag_lifecycle, stage_gifts, typed
 from giftwright.plans import upkeep
 from giftwright.plans.models import Models
 from giftwright.sources.warehouse import Transaction, Warehouse
-from giftwright.streaming.runtime import store_portions
+from giftwright.streaming.runtime import first_copies, store_portions
 
 ENRICHED_GIFTS = "int_gifts_enriched"
 GMV_MART = "fct_gmv_daily"
@@ -32,12 +32,13 @@ def start_gift_staging(
     arrivals: DataFrame, models: Models, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Stage and enrich gifts as they arrive, storing each once however late its repeats come."""
+    new_gifts = first_copies(typed(arrivals, "gifts"), "gift_id")
+    live = models.over(flag_lifecycle(new_gifts, models.settings))
 
     def store(transaction: Transaction, gifts: DataFrame) -> None:
-        transaction.append(ENRICHED_GIFTS, enrich_gifts(gifts, models.context))
+        transaction.append(ENRICHED_GIFTS, enrich_gifts(gifts, live.context))
 
-    first_copies = stage_gifts(arrivals, models.settings).dropDuplicates(["gift_id"])
-    return store_portions(first_copies, warehouse, ENRICHED_GIFTS, store, interval=interval)
+    return store_portions(live.gifts, warehouse, ENRICHED_GIFTS, store, interval=interval)
 
 
 def start_gmv_daily(
@@ -66,10 +67,9 @@ def start_acceptance_cohorts(
         stage_gifts(arrivals, models.settings)
         .where(lifecycle.is_sound() & F.col("was_sent"))
         .selectExpr("gift_id", "to_date(sent_at) AS sent_date", "was_opened", "was_accepted")
-        .dropDuplicates(["gift_id"])
     )
     cohorts = aggregate(
-        counted,
+        first_copies(counted, "gift_id"),
         ["sent_date"],
         gifts_sent=F.count("*"),
         gifts_opened=F.count_if("was_opened"),

@@ -7,8 +7,10 @@ recognize repeats therefore grows with the data, and is kept on disk in RocksDB.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +18,7 @@ from giftwright.session import configure, temporary_options
 from giftwright.sources.schemas import raw_schema
 from giftwright.sources.warehouse import Transaction, Warehouse
 
-# A portion's size bounds the work of one trigger, also where a single key dominates it.
+# A portion's size bounds the work of one trigger, however many files are waiting.
 DEFAULT_PORTION_BYTES = 8 * 2**30
 
 STATE_OPTIONS = {
@@ -32,7 +34,23 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet exports of a table as they land in a folder, in its declared schema."""
     reader = configure(spark).readStream.schema(raw_schema(table))
-    return reader.options(maxBytesPerTrigger=portion_bytes, recursiveFileLookup=True).parquet(folder)
+    return reader.option("maxBytesPerTrigger", portion_bytes).parquet(
+        folder, recursiveFileLookup=True
+    )
+
+
+def first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of a stream with each key, however long after it the repeats arrive.
+
+    Streaming deduplication combines nothing before its shuffle, so one task would receive every
+    copy of a much repeated row. Each block of rows is therefore rid of its own repeats first.
+    """
+
+    def without_repeats(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(pc.index_in(block[key].unique(), value_set=block[key]))
+
+    return rows.mapInArrow(without_repeats, rows.schema).dropDuplicates([key])
 
 
 def store_portions(

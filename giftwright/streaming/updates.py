@@ -17,7 +17,7 @@ from giftwright.operators.staging import stage_updates
 from giftwright.plans import upkeep
 from giftwright.plans.models import Models
 from giftwright.sources.warehouse import Transaction, Warehouse
-from giftwright.streaming.runtime import store_portions
+from giftwright.streaming.runtime import first_copies, store_portions
 
 GIFT_STATES = "gift_states"
 QUALITY_WINDOWS = "update_quality"
@@ -40,7 +40,7 @@ def start_gift_upsert(
         "gift_id", "update_id", state.alias("state")
     )
     gifts = aggregate(
-        versions.dropDuplicates(["update_id"]),
+        first_copies(versions, "update_id"),
         ["gift_id"],
         version_count=F.count("*"),
         newest=F.max_by("state", "update_id"),
@@ -70,8 +70,8 @@ def start_quality_monitor(
         shares = totals.withColumn("issue_share", F.expr("with_issue / update_count"))
         transaction.merge(QUALITY_WINDOWS, shares, ["window_start"])
 
-    first_copies = checked.dropDuplicates(["update_id"])
-    return store_portions(first_copies, warehouse, QUALITY_WINDOWS, store, interval=interval)
+    new_updates = first_copies(checked, "update_id")
+    return store_portions(new_updates, warehouse, QUALITY_WINDOWS, store, interval=interval)
 
 
 def count_issues_by_window(updates: DataFrame, batches: DataFrame) -> DataFrame:

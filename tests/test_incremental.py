@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from giftwright import Models
-from giftwright.operators import versions
 from giftwright.operators.marts import published_gmv
 from giftwright.plans import incremental, upkeep
 from giftwright.plans.incremental import CURRENT_GIFTS, LOAD_DATES, IncrementalMarts
@@ -55,7 +54,7 @@ def labels(warehouse):
 
 def test_marts_survive_interrupted_and_repeated_loads(spark, eventful, warehouse, monkeypatch):
     models = Models.open(spark, eventful)
-    (first_day, first), (last_day, last) = versions.split_into_loads(models.updates, LOAD_DATES)
+    (first_day, first), (last_day, last) = models.loads(LOAD_DATES)
     marts = IncrementalMarts(models, warehouse)
     marts.start()
     marts.apply(first, first_day)
@@ -89,8 +88,8 @@ def test_marts_that_were_never_started_refuse_a_load(spark, eventful, warehouse)
 
 def test_the_order_and_repetition_of_gift_loads_do_not_matter(spark, awkward, warehouse):
     models = Models.open(spark, awkward)
-    (_, first), (_, last) = versions.split_into_loads(models.updates, LOAD_DATES)
-    warehouse.replace(CURRENT_GIFTS, versions.snapshot_versions(models.stg_gifts))
+    (_, first), (_, last) = models.loads(LOAD_DATES)
+    incremental.store_snapshot(warehouse, models)
     for load in (last, first, last):
         incremental.merge_gift_updates(warehouse, load)
     assert_same_rows(warehouse.read(CURRENT_GIFTS), sql_records(awkward, "SELECT * FROM gift_upsert"))

@@ -12,7 +12,7 @@ from giftwright.plans.upkeep import SEGMENTS
 from giftwright.session import temporary_options
 from giftwright.sources.files import Location
 from giftwright.streaming import gifts, updates
-from giftwright.streaming.runtime import read_arrivals
+from giftwright.streaming.runtime import first_copies, read_arrivals
 from tests.comparing import assert_rows, assert_same_rows, sql_records
 from tests.exports import Exports, write_table
 
@@ -60,6 +60,17 @@ def test_each_gift_is_staged_once(awkward, warehouse, monkeypatch):
     assert_same_rows(warehouse.read(gifts.ENRICHED_GIFTS), expected)
 
 
+def test_copies_are_dropped_before_they_reach_one_task(spark, tmp_path):
+    rows = [{"gift_id": number if number < 10 else 0} for number in range(5000)]
+    write_table(tmp_path / "landing" / "1.parquet", "gifts", rows)
+    arrivals = read_arrivals(spark, str(tmp_path / "landing"), "gifts")
+    writer = first_copies(arrivals, "gift_id").writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (10, 0)
+
+
 def test_live_gmv_equals_the_mart(awkward, warehouse, monkeypatch):
     Feed(warehouse, awkward, "gifts", gifts.start_gmv_daily).deliver_all_with_a_crash(monkeypatch)
     expected = sql_records(awkward, "SELECT * FROM fct_gmv_daily")
