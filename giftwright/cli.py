@@ -11,14 +11,13 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from giftwright.jobs import STREAMING_JOBS, batch_jobs, summary
+from giftwright.jobs import BATCH_JOBS, BATCH_JOBS_BY_SUBJECT, STREAMING_JOBS, summary
 from giftwright.plans.models import Models
 from giftwright.plans.refresh import refresh
 from giftwright.session import build_session
 from giftwright.settings import SegmentRule, Settings
 from giftwright.sources.schemas import SourceError
 from giftwright.sources.warehouse import Warehouse
-from giftwright.streaming import updates
 from giftwright.streaming.runtime import read_arrivals
 
 
@@ -42,9 +41,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list_jobs() -> None:
-    for command, jobs in (("run", batch_jobs()), ("stream", STREAMING_JOBS)):
-        for name, job in jobs.items():
-            print(f"{command} {name}: {summary(job)}")
+    for subject, jobs in BATCH_JOBS_BY_SUBJECT.items():
+        print(subject)
+        for job in jobs:
+            print(f"  run {job.__name__}: {summary(job)}")
+    print("Streams")
+    for name, (_, start) in STREAMING_JOBS.items():
+        print(f"  stream {name}: {summary(start)}")
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -53,7 +56,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = batch_jobs()[arguments.job]
+    job = BATCH_JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
     if arguments.load_dates and "load_dates" not in accepted:
         raise UsageError(f"{arguments.job} takes no load dates")
@@ -70,8 +73,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    start = STREAMING_JOBS[arguments.job]
-    feed = "gift_updates" if inspect.getmodule(start) is updates else "gifts"
+    feed, start = STREAMING_JOBS[arguments.job]
     settings = _settings(arguments, Models.open(spark, arguments.source).settings)
     start(
         read_arrivals(spark, arguments.landing, feed),
@@ -120,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(action=_refresh)
 
     command = commands.add_parser("run", parents=[settings, display], help="run one batch job")
-    command.add_argument("job", choices=batch_jobs(), metavar="job")
+    command.add_argument("job", choices=BATCH_JOBS, metavar="job")
     command.add_argument("source", help="folder of raw exports, or a refreshed warehouse")
     command.add_argument("--destination", help="warehouse in which to store the result")
     command.add_argument(

@@ -55,6 +55,8 @@ def standalone(statement: str, provided: Collection[str] = ()) -> str:
                 needed[name] = _spelled_out(body)
 
     require(statement)
+    if not needed:
+        return _spelled_out(statement)
     parts = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in needed.items())
     return f"WITH {parts}\nSELECT * FROM (\n{_spelled_out(statement)}\n)"
 

@@ -1,4 +1,4 @@
-"""Linear and logistic models: fitted by Spark ML, stored as a table, scored as a plain expression."""
+"""Linear and logistic models: fitted by Spark ML, stored as a table, scored as an expression."""
 
 from __future__ import annotations
 

@@ -66,7 +66,7 @@ def q4_gmv_forecast(
 
 
 def monthly_gmv(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
-    """Cents per company and ``month``, counted from this year's October. Pending gifts have none."""
+    """Cents per company and ``month``, counted from this year's October, without pending gifts."""
     october = F.lit(date(settings.as_of.year, 10, 1))
     dated = booked_gifts(gifts).where(~is_pending("accepted", settings))
     return context.totals(

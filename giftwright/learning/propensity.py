@@ -33,8 +33,8 @@ FEATURES = {
     "track_record": """ln((2 + coalesce(company_accepted - own_accepted, 0))
         / (2 + coalesce(company_declined - own_declined, 0)))""",
     "log_batch_size": "ln(batch_size)",
-    "log_batch_size_if_new": """if(company_accepted + company_declined > own_accepted + own_declined,
-        0, ln(batch_size))""",
+    "log_batch_size_if_new": """if(
+        company_accepted + company_declined > own_accepted + own_declined, 0, ln(batch_size))""",
     "offers_choice": "int(gift_type <=> 'gift_of_choice')",
     "offers_collection": "int(gift_type <=> 'collection')",
     "goes_abroad": "int(is_international <=> true)",
@@ -80,7 +80,9 @@ def distinct_gifts(gifts: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def train_propensity(gifts: DataFrame, context: Context, warehouse: Warehouse, before: date) -> None:
+def train_propensity(
+    gifts: DataFrame, context: Context, warehouse: Warehouse, before: date
+) -> None:
     """Fit on the sound gifts sent before a date, and store all that scoring needs."""
     batches = materialize(_describe_batches(gifts, context, before))
     with warehouse.transaction({"trained_before": before.isoformat()}) as transaction:
@@ -98,7 +100,7 @@ def train_propensity(gifts: DataFrame, context: Context, warehouse: Warehouse, b
 
 
 def score_propensity(gifts: DataFrame, context: Context, warehouse: Warehouse) -> DataFrame:
-    """Add ``accept_probability`` to the sound gifts sent since the stored model's training period."""
+    """Add ``accept_probability`` to the sound gifts sent after the stored model's examples."""
     since = date.fromisoformat(warehouse.tag(MODEL)["trained_before"])
     model = LinearModel.from_table(warehouse.read(MODEL))
     recent = gifts.where(is_sound() & (F.col("sent_at") >= midnight(since)))

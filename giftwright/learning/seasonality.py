@@ -39,7 +39,7 @@ def seasonal_adjusted_acceptance(
 
 
 def count_by_month(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
-    """One row per company, with its matured gifts ``sent`` and ``accepted`` as twelve-month arrays."""
+    """One row per company, with its matured gifts ``sent`` and ``accepted`` as monthly arrays."""
     matured = matured_gifts(gifts, settings).withColumn("month", F.month("sent_date"))
     cells = context.totals(matured, ["batch_id", "company_id", "month"], **acceptance_counts())
 

@@ -1,4 +1,4 @@
-"""Ordered computations over groups too large for one task: running totals, ranks and percentiles."""
+"""Running totals, ranks and percentiles over groups too large for one task."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def running_totals(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    totals: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
     previous: Sequence[str] = (),
 ) -> DataFrame:
     """Window functions over each group in ascending ``order``, without gathering the group.
@@ -35,6 +35,7 @@ def running_totals(
             ``<name>_overall``, the sum over the group.
         previous: For each column, adds ``previous_<column>``, its value in the row before.
     """
+    totals = totals or {}
     ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranged).withColumn("_group", F.struct(F.lit(0), *group))
     carried = _carried_between_slices(sliced, order, totals, previous)

@@ -74,7 +74,7 @@ def full_refresh(
     destination: str | None = None,
     settings: Settings = AT_SNAPSHOT,
 ) -> DataFrame:
-    """Run :func:`refresh` and describe the ten tables as they can be read back."""
+    """Build and store all ten tables, and return their control totals as read back."""
     warehouse = Warehouse(spark, destination)
     refresh(spark, source, warehouse.root, settings)
     return describe_tables(warehouse)

@@ -20,7 +20,8 @@ def lifecycle_flags(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Which of the five stages each gift row has reached."""
-    return Models.open(spark, source, settings).stg_gifts.select("gift_id", *lifecycle.stage_flags())
+    gifts = Models.open(spark, source, settings).stg_gifts
+    return gifts.select("gift_id", *lifecycle.stage_flags())
 
 
 def days_to_accept(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:

@@ -39,8 +39,9 @@ def flag_shifts(mart: DataFrame, baseline_days: int = 28, points: int = 5) -> Da
             "base_accepted": F.sum("gifts_accepted").over(weeks_before),
         }
     )
-    gap = exact_product("gifts_accepted", "base_sent") - exact_product("base_accepted", "gifts_sent")
-    is_wide = 100 * F.abs(gap) > points * exact_product("gifts_sent", "base_sent")
+    own = exact_product("gifts_accepted", "base_sent")
+    baseline = exact_product("base_accepted", "gifts_sent")
+    is_wide = 100 * F.abs(own - baseline) > points * exact_product("gifts_sent", "base_sent")
     return compared.select(
         *daily.columns,
         F.expr("gifts_accepted / gifts_sent AS acceptance_rate"),
@@ -107,7 +108,7 @@ def hold_mix_constant(gifts: DataFrame, context: Context, settings: Settings) ->
 def acceptance_survival_curve(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Estimate acceptance by gift age per segment, using recent gifts for the days they have had."""
+    """Estimate acceptance by gift age per segment, using recent gifts as far as they go."""
     models = Models.open(spark, source, settings)
     return estimate_survival(models.gifts, models.context, models.settings)
 

@@ -11,8 +11,9 @@ from giftwright.functions.times import months_apart
 from giftwright.operators.context import Context
 from giftwright.operators.grouping import add_up, aggregate
 from giftwright.operators.joins import lookup
-from giftwright.operators.marts import booked_gifts
+from giftwright.operators.marts import GIFT_INPUTS, booked_gifts
 from giftwright.operators.ordering import running_totals
+from giftwright.operators.segmentation import classified_companies
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
 from giftwright.sources.scratch import materialize
@@ -174,15 +175,42 @@ def rate_batches(
     filled = owners.join(aggregate(gifts, ["batch_id"], **measures), "batch_id", "left")
     outcomes = materialize(filled.fillna(0, list(measures)))
     companies = aggregate(
-        outcomes,
-        ["company_id"],
-        all_sent=F.sum("matured_sent"),
-        all_accepted=F.sum("matured_accepted"),
+        outcomes, ["company_id"], sent=F.sum("matured_sent"), accepted=F.sum("matured_accepted")
     )
     return lookup(outcomes, companies, "company_id").selectExpr(
         "batch_id",
         "company_id",
         *shown,
         "try_divide(matured_accepted, matured_sent) AS acceptance_rate",
-        "try_divide(all_accepted - matured_accepted, all_sent - matured_sent) AS other_batches_rate",
+        "try_divide(accepted - matured_accepted, sent - matured_sent) AS other_batches_rate",
+    )
+
+
+def repeated_gift_impact(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
+    """List the companies whose volume, GMV or segment is distorted by gifts exported twice."""
+    models = Models.open(spark, source, settings)
+    return weigh_repeats(models.gifts, models.context, models.settings)
+
+
+def weigh_repeats(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
+    """One row per company with a repeated gift. The marts count the surplus like any other row."""
+    is_booked, surplus = lifecycle.is_booked(), F.col("copies") - 1
+    companies = classified_companies(
+        aggregate(gifts, GIFT_INPUTS, copies=F.count("*")),
+        context,
+        settings,
+        surplus_rows=F.sum(surplus),
+        distinct_gmv_cents=total("final_amount_cents", is_booked),
+        surplus_gmv_cents=total(surplus * F.col("final_amount_cents"), is_booked),
+    )
+    distorted = companies.where("company_id IS NOT NULL AND surplus_rows > 0").selectExpr(
+        "company_id",
+        "total_gifts_sent AS distinct_gifts",
+        "surplus_rows",
+        "distinct_gmv_cents",
+        "surplus_gmv_cents",
+        "sender_segment AS segment_without_repeats",
     )
+    return context.attach(distorted, "sender_segment")

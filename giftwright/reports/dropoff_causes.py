@@ -51,12 +51,12 @@ def count_by_signals(gifts: DataFrame, context: Context, settings: Settings) ->
         opened, "sender_segment", "gift_type", "is_international", "is_swag", "list_price_cents"
     )
     flags = {name: F.expr(f"({test}) IS TRUE") for name, (_, test) in SIGNALS.items()}
-    hours = F.when(~is_pending("accepted", settings), whole_seconds("opened_at", "accepted_at") / 3600)
+    seconds = F.when(~is_pending("accepted", settings), whole_seconds("opened_at", "accepted_at"))
     return aggregate(
         described.where(F.col("sender_segment") == TARGETED).withColumns(flags),
         SIGNALS,
         dropoff=_sample((~F.col("was_accepted")).cast("double")),
-        hours=_sample(hours),
+        hours=_sample(seconds / 3600),
     )
 
 

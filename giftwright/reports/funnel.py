@@ -129,14 +129,14 @@ def time_steps(gifts: DataFrame, context: Context, settings: Settings) -> DataFr
         completed=F.sum("completed"),
         conversion=F.sum("completed") / F.sum("entered"),
         timed=total("entered", F.isnotnull("wait")),
-        **{f"p{percent}_seconds": exact_percentile("wait", percent) for percent in WAIT_PERCENTILES},
+        **{f"p{rank}_seconds": exact_percentile("wait", rank) for rank in WAIT_PERCENTILES},
     )
 
 
 def open_dropoff_cube(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Locate the gap between opening and accepting by segment, gift type, destination and category."""
+    """Locate the opens that fail to convert by segment, gift type, destination and category."""
     models = Models.open(spark, source, settings)
     return cube_dropoff(models.gifts, models.context, models.settings)
 

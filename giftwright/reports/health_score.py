@@ -59,11 +59,12 @@ def score_health(health: DataFrame, card: Scorecard) -> DataFrame:
     times the missing health, for teams that would rather start where the most money is at stake.
     """
     value = F.greatest(dollars("ltv_cents"), F.lit(0.0))
+    trend = F.tanh(F.col("acceptance_trend") / card.strong_trend)
     parts = {
         "value": (card.value_weight, value / (value + card.typical_value_usd)),
         "cadence": (card.cadence_weight, _cadence(card)),
         "swap": (card.swap_weight, _halved(F.col("swap_rate"), card.typical_swap_rate)),
-        "trend": (card.trend_weight, (1 + F.tanh(F.col("acceptance_trend") / card.strong_trend)) / 2),
+        "trend": (card.trend_weight, (1 + trend) / 2),
     }
     measured = {
         f"{name}_score": F.coalesce(score, F.lit(NEUTRAL)) for name, (_, score) in parts.items()

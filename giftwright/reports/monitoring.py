@@ -67,6 +67,9 @@ def daily_metrics(gifts: DataFrame, context: Context, settings: Settings) -> Dat
         in_order = Window.partitionBy("sender_segment").orderBy("metric_date")
         return F.sum(name).over(in_order.rowsBetween(1 - days, Window.currentRow))
 
+    def rolling_rate(days: int) -> Column:
+        return F.try_divide(rolling("accepted", days), rolling("matured", days))
+
     return daily.select(
         "metric_date",
         "sender_segment",
@@ -75,10 +78,7 @@ def daily_metrics(gifts: DataFrame, context: Context, settings: Settings) -> Dat
         F.try_divide("accepted", "matured").alias("acceptance_rate"),
         *((rolling("gmv_cents", n) / n).alias(f"gmv_avg_{n}d") for n in ROLLING_DAYS),
         *((rolling("active_senders", n) / n).alias(f"senders_avg_{n}d") for n in ROLLING_DAYS),
-        *(
-            F.try_divide(rolling("accepted", n), rolling("matured", n)).alias(f"acceptance_rate_{n}d")
-            for n in ROLLING_DAYS
-        ),
+        *(rolling_rate(n).alias(f"acceptance_rate_{n}d") for n in ROLLING_DAYS),
     )
 
 
@@ -141,8 +141,8 @@ def gmv_restatement(
 def compare_gmv_marts(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that were added, removed or changed between two versions of the GMV mart."""
     sides = union_all(
-        mart.selectExpr(*GMV_KEY, f"gifts_accepted AS {side}_gifts", f"gmv_cents AS {side}_gmv_cents")
-        for side, mart in (("old", old), ("new", new))
+        mart.selectExpr(*GMV_KEY, f"gifts_accepted AS {age}_gifts", f"gmv_cents AS {age}_gmv_cents")
+        for age, mart in (("old", old), ("new", new))
     )
     measures = ("old_gifts", "new_gifts", "old_gmv_cents", "new_gmv_cents")
     return (

@@ -86,7 +86,7 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 def count_orphans(
     raw: RawTables | Mapping[str, DataFrame], child: str, column: str, parent: str
 ) -> DataFrame:
-    """One row of counts for a foreign key. Each value is looked up once, however often it occurs."""
+    """One row of counts for a foreign key. Each value is looked up once, however common."""
     uses = aggregate(raw[child].selectExpr(f"{column} AS id"), ["id"], uses=F.count("*"))
     known = raw[parent].selectExpr(f"{key_of(parent)} AS id", "true AS is_known").distinct()
     is_orphan = F.expr("id IS NOT NULL AND is_known IS NULL")
@@ -101,7 +101,9 @@ def count_orphans(
     )
 
 
-def unreadable_values(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
+def unreadable_values(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
     """List every value that staging silently turns into null, and store it to be fixed upstream."""
     raw = RawTables(spark, source)
     findings = union_all(find_unreadable(raw[table], table) for table in SOURCE_TABLES)
@@ -231,7 +233,7 @@ def check_signups(users: DataFrame, first_activity: DataFrame) -> DataFrame:
 def scheduling_profile(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Show how many batches are scheduled, and how long after creation their gifts really go out."""
+    """Show how many batches are scheduled, and how long after creation their gifts go out."""
     models = Models.open(spark, source, settings)
     return profile_send_lags(models.stg_gifts, models.stg_gift_batches)
 
@@ -283,7 +285,8 @@ def track_weekly_issues(gifts: DataFrame, signups: DataFrame) -> DataFrame:
         issues.unpivot("week_start", None, "issue", "issue_count")
         for issues in (gift_issues, user_issues)
     )
-    week_before = Window.partitionBy("issue").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day = Window.partitionBy("issue").orderBy(F.unix_date("week_start"))
+    week_before = by_day.rangeBetween(-7, -7)
     return (
         weekly.where("issue_count > 0")
         .select("issue", "week_start", "issue_count")

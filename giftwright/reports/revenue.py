@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import dollars, or_zero, ratio_if_positive, total
-from giftwright.functions.times import period_start
+from giftwright.functions.times import months_apart, period_start
 from giftwright.operators.context import Context
-from giftwright.operators.grouping import add_up, aggregate, one_row_each, share_of_total
+from giftwright.operators.grouping import add_up, aggregate, fill_gaps, one_row_each, share_of_total
 from giftwright.operators.marts import booked_gifts
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
@@ -138,6 +140,48 @@ def bridge_years(gifts: DataFrame, context: Context, year: int) -> DataFrame:
     )
 
 
+def gmv_seasonality(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
+    """Split monthly GMV into trend and season, to tell growth from the fourth-quarter peak."""
+    models = Models.open(spark, source, settings)
+    return decompose_months(models.gifts, models.context, models.settings)
+
+
+def decompose_months(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
+    """One row per segment and finished month since its first, without pending acceptances.
+
+    The trend is the centred twelve-month average, so the first and last six months have none. A
+    calendar month's index is its mean ratio to the trend, which takes two years to cover all.
+    """
+    # Months count back from the first unfinished one.
+    open_month = F.lit((settings.as_of + timedelta(days=1)).replace(day=1))
+    dated = booked_gifts(gifts).where(~lifecycle.is_pending("accepted", settings))
+    busy_months = context.totals(
+        dated.withColumn("month", months_apart(open_month, "accepted_date").cast("int")),
+        ["sender_segment", "month"],
+        gmv_cents=total("final_amount_cents"),
+    )
+    span = (F.col("month"), F.lit(-1))
+    months = fill_gaps(busy_months, ["sender_segment"], "month", span, ["gmv_cents"])
+
+    in_order = Window.partitionBy("sender_segment").orderBy("month")
+    two_years = sum(F.sum("gmv_cents").over(in_order.rowsBetween(n - 6, n + 5)) for n in (0, 1))
+    is_surrounded = F.count("*").over(in_order.rowsBetween(-6, 6)) == 13
+    trended = months.select(
+        F.add_months(open_month, "month").alias("month_start"),
+        "sender_segment",
+        "gmv_cents",
+        F.when(is_surrounded, two_years / 24).alias("trend_cents"),
+    )
+    cents = F.col("gmv_cents")
+    same_season = Window.partitionBy("sender_segment", F.month("month_start"))
+    index = F.avg(ratio_if_positive(cents, F.col("trend_cents"))).over(same_season)
+    return trended.withColumns(
+        {"season_index": index, "adjusted_cents": ratio_if_positive(cents, index)}
+    )
+
+
 def swap_price_gap(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Show how often each product is swapped, and how far the charge then moves from its price."""
     models = Models.open(spark, source, settings)
@@ -234,8 +278,9 @@ def spread_pending_gmv(gifts: DataFrame, settings: Settings) -> DataFrame:
         )
     )
     share = F.expr("coalesce(weight / all_weight, 1)")
+    expected_date = F.coalesce(F.date_add("sent_date", "lag"), snapshot_day)
     return aggregate(
-        spread.withColumn("expected_date", F.coalesce(F.date_add("sent_date", "lag"), snapshot_day)),
+        spread.withColumn("expected_date", expected_date),
         ["expected_date"],
         expected_gifts=F.sum(share * F.col("gifts")),
         expected_cents=F.sum(share * F.col("cents")),

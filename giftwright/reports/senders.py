@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 
 from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import dollars, total, whole_cents
-from giftwright.functions.times import months_apart, period_start
+from giftwright.functions.times import days_later, months_apart, period_start
 from giftwright.operators.context import Context
 from giftwright.operators.grouping import add_up, aggregate, fill_gaps, one_row_each
 from giftwright.operators.ordering import exact_median, rank_values, top_per_group
-from giftwright.operators.sender_value import sender_ltv
+from giftwright.operators.sender_value import sender_ltv, sent_within
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
 
@@ -123,7 +124,7 @@ def rank_senders(ltv: DataFrame, context: Context, count: int) -> DataFrame:
 def sender_cohort_curves(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Follow each monthly cohort's retention and accumulated value by age, to compare them fairly."""
+    """Follow each monthly cohort's retention and accumulated value by age, to compare fairly."""
     models = Models.open(spark, source, settings)
     return trace_cohorts(models.gifts, models.context, models.settings)
 
@@ -186,8 +187,8 @@ def compare_windows(ltv: DataFrame, launch: DateRange, control: DateRange) -> Da
         F.when(first_day.between(*launch), cents).alias("launch"),
         F.when(first_day.between(*control), cents).alias("control"),
     )
-    variance_of_lift = F.expr(
-        "try_divide(var_samp(launch), count(launch)) + try_divide(var_samp(control), count(control))"
+    variance_of_lift = sum(
+        F.try_divide(F.var_samp(group), F.count(group)) for group in ("launch", "control")
     )
     return aggregate(
         groups.where("launch IS NOT NULL OR control IS NOT NULL"),
@@ -199,3 +200,85 @@ def compare_windows(ltv: DataFrame, launch: DateRange, control: DateRange) -> Da
         lift_usd=dollars(F.avg("launch") - F.avg("control")),
         standard_error_usd=dollars(F.sqrt(variance_of_lift)),
     )
+
+
+def sender_activation(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
+    """Show how many of each cohort's senders get a first gift accepted within 7, 30 and 90 days."""
+    models = Models.open(spark, source, settings)
+    return rate_activation(models.gifts, models.context, models.settings)
+
+
+def rate_activation(
+    gifts: DataFrame, context: Context, settings: Settings, days: Sequence[int] = (7, 30, 90)
+) -> DataFrame:
+    """One row per cohort and limit in calendar ``days``, over the senders at least that old.
+
+    A pending acceptance has no date yet, so it activates nobody.
+    """
+    accepted_at = F.when(~lifecycle.is_pending("accepted", settings), F.col("accepted_at"))
+    batches = context.totals(gifts, ["batch_id", "sender_user_id"], accepted_at=F.min(accepted_at))
+    senders = context.totals(
+        batches,
+        ["sender_user_id", "first_active_at", "sender_segment"],
+        activated_at=F.min("accepted_at"),
+    )
+    trials = senders.where("first_active_at IS NOT NULL").withColumns(
+        {
+            "cohort_month": period_start("first_active_at", "month"),
+            "within_days": F.explode(F.lit(list(days)).cast("array<long>")),
+        }
+    )
+    is_old_enough = F.datediff(F.lit(settings.as_of), "first_active_at") >= F.col("within_days")
+    was_in_time = F.datediff("activated_at", "first_active_at") <= F.col("within_days")
+    rates = aggregate(
+        trials,
+        [*COHORT, "within_days"],
+        senders_observed=F.count_if(is_old_enough),
+        senders_activated=F.count_if(is_old_enough & was_in_time),
+    )
+    return rates.withColumn(
+        "activation_rate", F.try_divide("senders_activated", "senders_observed")
+    )
+
+
+def signup_anchor_comparison(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
+    """Show how cohorts and early value would shift if dated from signup, not the first batch."""
+    models = Models.open(spark, source, settings)
+    return compare_sender_anchors(models.gifts, models.context, models.settings)
+
+
+def compare_sender_anchors(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
+    """One row per segment and ``signup_timing``, with the early value under both anchors.
+
+    ``cents_before_signup`` is revenue that a window opening at signup would lose altogether.
+    """
+    days, is_accepted = settings.value_window_days, F.col("was_accepted")
+    is_before_signup = F.col("sent_at") < F.col("user_created_at")
+    in_signup_window = ~is_before_signup & (F.col("sent_at") < days_later("user_created_at", days))
+    cents = {
+        "first_batch_window_cents": total("final_amount_cents", is_accepted & sent_within(days)),
+        "signup_window_cents": total("final_amount_cents", is_accepted & in_signup_window),
+        "cents_before_signup": total("final_amount_cents", is_accepted & is_before_signup),
+    }
+    anchors = ("sender_user_id", "first_active_at", "user_created_at")
+    senders = context.totals(
+        context.attach(gifts, *anchors).where("first_active_at IS NOT NULL"),
+        [*anchors, "sender_segment"],
+        **cents,
+    )
+    timing = (
+        F.when(F.isnull("user_created_at"), "unknown")
+        .when(F.col("user_created_at") > F.col("first_active_at"), "after_first_batch")
+        .otherwise("before_first_batch")
+    )
+    return aggregate(
+        senders.withColumn("signup_timing", timing),
+        ["sender_segment", "signup_timing"],
+        sender_count=F.count("*"),
+        senders_changing_cohort=F.count_if(months_apart("user_created_at", "first_active_at") != 0),
+        **{name: F.sum(name) for name in cents},
+    )

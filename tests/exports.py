@@ -145,7 +145,8 @@ class _AwkwardBusiness(random.Random):
             )
         for number in range(1, self.USERS + 2):
             company_id = self._mostly(number % self.COMPANIES + 1, 999)
-            add("users", user_id=number, created_at=self._spelled(self._instant()), company_id=company_id)
+            created_at = self._spelled(self._instant())
+            add("users", user_id=number, created_at=created_at, company_id=company_id)
         for number in range(1, self.PRODUCTS + 1):
             add(
                 "products",
@@ -172,7 +173,8 @@ class _AwkwardBusiness(random.Random):
         for _ in range(1500 if batch_id == 1 else size):
             sent = created + timedelta(days=self.choice([0, 0, 0, 0, 1, -1.5, 45, 180]))
             gift_id = len(self.exports.rows["gifts"]) + 1
-            self.exports.add("gifts", **self._gift(gift_id, batch_id, sent, 0.3 if habit == 1 else 0.7))
+            eagerness = 0.3 if habit == 1 else 0.7
+            self.exports.add("gifts", **self._gift(gift_id, batch_id, sent, eagerness))
 
     def _gift(self, gift_id, batch_id, sent, eagerness):
         person = self.choice([batch_id % 5 and batch_id, 1000 + gift_id])
@@ -191,7 +193,8 @@ class _AwkwardBusiness(random.Random):
             if self.random() > chance:
                 break
             instant += timedelta(hours=self.choice([0, 24, -30, *(self.uniform(0, 300),) * 7]))
-            row[f"{stage}_at"] = self._spelled(self.choice([instant, *[min(instant, SNAPSHOT)] * 4]))
+            mostly_censored = self.choice([instant, *[min(instant, SNAPSHOT)] * 4])
+            row[f"{stage}_at"] = self._spelled(mostly_censored)
         cents = self.choice(["1000", "1001", "2500", "0004000"]) if "accepted_at" in row else "0"
         return row | {"final_amount_cents": self._mostly(cents, "-1503", "0", "12.5", "77")}
 

@@ -3,7 +3,7 @@
 import pytest
 
 from giftwright.cli import main
-from giftwright.jobs import batch_jobs
+from giftwright.jobs import BATCH_JOBS
 from tests.comparing import assert_rows
 from tests.exports import Exports, write_table
 
@@ -36,5 +36,6 @@ def test_a_missing_export_is_reported_without_a_traceback(spark, tmp_path, capsy
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
-    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert all(purposes[f"run {name}"].endswith(".") for name in batch_jobs())
+    listing = capsys.readouterr().out.splitlines()
+    purposes = dict(line.strip().split(": ", 1) for line in listing if line.startswith(" "))
+    assert all(purposes[f"run {name}"].endswith(".") for name in BATCH_JOBS)

@@ -122,7 +122,8 @@ def test_each_weakness_lowers_the_health_score_and_is_named(spark):
             acceptance_trend)"""
     )
     scored = by_key(health_score.score_health(health, health_score.Scorecard()), "company_id")
-    assert [scored[n]["weakest_part"] for n in (2, 3, 4, 5)] == ["value", "cadence", "swap", "trend"]
+    weakest_parts = [scored[n]["weakest_part"] for n in (2, 3, 4, 5)]
+    assert weakest_parts == ["value", "cadence", "swap", "trend"]
     assert (scored[1]["health_band"], scored[1]["renewal_rank"]) == ("healthy", 6)
     assert (scored[6]["health_band"], scored[6]["renewal_rank"]) == ("at_risk", 1)
     assert scored[6]["health_score"] == pytest.approx(35)

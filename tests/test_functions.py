@@ -17,7 +17,8 @@ from tests.comparing import assert_rows
 
 EPOCH = datetime(1970, 1, 1)
 TIME_PARTS = re.compile(
-    r"(\d{4})-(\d\d)-(\d\d)(?:[ T](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?(?:Z| UTC|([+-])(\d\d):([0-5]\d))?)?",
+    r"(\d{4})-(\d\d)-(\d\d)"
+    r"(?:[ T](\d\d):(\d\d):(\d\d)(?:\.(\d{1,6}))?(?:Z| UTC|([+-])(\d\d):([0-5]\d))?)?",
     re.ASCII,
 )
 
@@ -90,7 +91,9 @@ def test_all_small_edits_of_a_valid_time(spark, valid):
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.datetimes(), st.sampled_from(["", "Z", "-09:30", "+18:01"])), min_size=30))
+@given(
+    st.lists(st.tuples(st.datetimes(), st.sampled_from(["", "Z", "-09:30", "+18:01"])), min_size=30)
+)
 def test_any_date_and_time_is_read_exactly(spark, instants):
     texts = [f"{instant}{zone}" for instant, zone in instants]
     assert_times_match(spark, [*texts, *(text[:19] for text in texts)])
@@ -98,12 +101,14 @@ def test_any_date_and_time_is_read_exactly(spark, instants):
 
 def test_integers(spark):
     expected = {" +0042 ": 42, "-7": -7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    expected |= dict.fromkeys([str(2**63), "12.5", "1,200", "$25", "1e3", "", "-", "٣", "7\n", None])
+    unreadable = [str(2**63), "12.5", "1,200", "$25", "1e3", "", "-", "٣", "7\n", None]
+    expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, parse_integer("text"), list(expected)) == expected
 
 
 def test_flags(spark):
-    expected = {"TRUE": True, " fAlse ": False} | dict.fromkeys(["yes", "0", "t", "", "true\t", None])
+    expected = {"TRUE": True, " fAlse ": False}
+    expected |= dict.fromkeys(["yes", "0", "t", "", "true\t", None])
     assert evaluate(spark, parse_flag("text"), list(expected)) == expected
 
 

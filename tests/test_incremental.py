@@ -49,7 +49,8 @@ def eventful(tmp_path):
 
 
 def labels(warehouse):
-    return warehouse.read(upkeep.SEGMENTS).where("company_id < 5").select("company_id", "sender_segment")
+    segments = warehouse.read(upkeep.SEGMENTS)
+    return segments.where("company_id < 5").select("company_id", "sender_segment")
 
 
 def test_marts_survive_interrupted_and_repeated_loads(spark, eventful, warehouse, monkeypatch):
@@ -76,8 +77,8 @@ def test_marts_survive_interrupted_and_repeated_loads(spark, eventful, warehouse
         expected = sql_records(eventful, f"SELECT * FROM {definition}")
         assert_same_rows(published_gmv(warehouse.read(name)), expected)
 
-    every_write = spark.read.option("recursiveFileLookup", True)
-    assert every_write.parquet(f"{warehouse.root}/fct_sender_ltv").where("company_id = 6").count() == 1
+    every_write = spark.read.parquet(f"{warehouse.root}/fct_sender_ltv", recursiveFileLookup=True)
+    assert every_write.where("company_id = 6").count() == 1
 
 
 def test_marts_that_were_never_started_refuse_a_load(spark, eventful, warehouse):
@@ -92,4 +93,5 @@ def test_the_order_and_repetition_of_gift_loads_do_not_matter(spark, awkward, wa
     incremental.store_snapshot(warehouse, models)
     for load in (last, first, last):
         incremental.merge_gift_updates(warehouse, load)
-    assert_same_rows(warehouse.read(CURRENT_GIFTS), sql_records(awkward, "SELECT * FROM gift_upsert"))
+    expected = sql_records(awkward, "SELECT * FROM gift_upsert")
+    assert_same_rows(warehouse.read(CURRENT_GIFTS), expected)

@@ -63,8 +63,10 @@ def test_values_survive_unchanged(spark, tmp_path, line_ending, quoting):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("user_id,created_at,company_id\n1,noon,10\n")
-    (tmp_path / "b [2].csv").write_bytes(b"\xef\xbb\xbfcompany_id,note,user_id,created_at\r\n20,x,2,")
-    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"created_at,company_id,user_id\ndusk,30,3\n"))
+    with_byte_order_mark = b"\xef\xbb\xbfcompany_id,note,user_id,created_at\r\n20,x,2,"
+    (tmp_path / "b [2].csv").write_bytes(with_byte_order_mark)
+    compressed = gzip.compress(b"created_at,company_id,user_id\ndusk,30,3\n")
+    (tmp_path / "c.csv.gz").write_bytes(compressed)
     (tmp_path / "d.csv").write_text("")
     users = read_csv_export(spark, str(tmp_path), "users")
     assert_rows(users, (1, "noon", 10), (2, None, 20), (3, "dusk", 30))
@@ -120,9 +122,11 @@ def test_damaged_lines_are_quarantined_with_their_text(spark, warehouse, tmp_pat
     }
     exports = Exports()
     for number, text in enumerate(lines, start=1):
-        exports.add("gift_csv_lines", line_id=number, file_name="a.csv", line_no=number, line_text=text)
+        place = {"line_id": number, "file_name": "a.csv", "line_no": number}
+        exports.add("gift_csv_lines", **place, line_text=text)
 
-    outcomes = by_key(gift_csv_quarantine(spark, exports.write(tmp_path), warehouse.root), "line_id")
+    source = exports.write(tmp_path)
+    outcomes = by_key(gift_csv_quarantine(spark, source, warehouse.root), "line_id")
     assert [outcomes[number]["status"] for number in sorted(outcomes)] == list(lines.values())
     assert_rows(
         warehouse.read("delivered_gifts").select("gift_id", "recipient_email", "was_swapped"),

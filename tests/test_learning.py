@@ -59,7 +59,8 @@ def test_propensity_beats_the_average_rate(spark, large, warehouse):
     assert warehouse.read("acceptance_model_quality").first().log_loss == pytest.approx(loss)
 
     models = Models.open(spark, large)
-    again = propensity.score_propensity(propensity.distinct_gifts(models.gifts), models.context, warehouse)
+    once_each = propensity.distinct_gifts(models.gifts)
+    again = propensity.score_propensity(once_each, models.context, warehouse)
     assert dict(again.select("gift_id", "accept_probability").collect()) == pytest.approx(
         {row["gift_id"]: row["accept_probability"] for row in rows}
     )
@@ -85,7 +86,8 @@ def test_value_forecast_beats_the_average_value(spark, large, warehouse):
     known = [row for row in rows if row["gmv_first_180d_usd"] is not None]
     error = fmean(abs(row["predicted_180d_usd"] - row["gmv_first_180d_usd"]) for row in known)
     assert error < 0.85 * fmean(abs(past["usd"] - row["gmv_first_180d_usd"]) for row in known)
-    assert warehouse.read("sender_value_model_quality").first() == (len(known), pytest.approx(error))
+    reported = warehouse.read("sender_value_model_quality").first()
+    assert reported == (len(known), pytest.approx(error))
 
 
 def test_peak_forecast_beats_repeating_the_third_quarter(spark, large, warehouse):
@@ -156,7 +158,8 @@ def test_predictions_ignore_what_happened_later(spark, awkward, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    "job", [*PREDICTORS, clusters.company_behaviour_clusters, seasonality.seasonal_adjusted_acceptance]
+    "job",
+    [*PREDICTORS, clusters.company_behaviour_clusters, seasonality.seasonal_adjusted_acceptance],
 )
 def test_no_gifts_give_no_predictions(spark, empty, job):
     assert job(spark, empty).count() == 0
@@ -195,7 +198,8 @@ def test_equal_companies_share_one_of_fewer_clusters(spark, tmp_path):
     for company, accepted in enumerate([90, 10, 90, 10, 50]):
         exports.sender(company)
         exports.batch(company, gifts=100, accepted=accepted)
-    found = by_key(clusters.company_behaviour_clusters(spark, exports.write(tmp_path)), "company_id")
+    source = exports.write(tmp_path)
+    found = by_key(clusters.company_behaviour_clusters(spark, source), "company_id")
     assert [found[company]["cluster_id"] for company in range(5)] == [2, 0, 2, 0, 1]
 
 

@@ -47,7 +47,9 @@ def test_running_totals_equal_a_window(many_slices, lopsided, group):
             "previous_points": F.lag("points").over(in_order),
         }
     )
-    found = ordering.running_totals(lopsided, group, ["points", "id"], {"ids": F.col("id")}, ["points"])
+    found = ordering.running_totals(
+        lopsided, group, ["points", "id"], {"ids": F.col("id")}, ["points"]
+    )
     assert_same_rows(found, expected)
 
 

@@ -59,7 +59,8 @@ def test_scans_read_only_the_columns_in_use(spark, awkward):
 
 def test_a_lifecycle_filter_does_not_parse_times_again(spark, awkward):
     gifts = Models.open(spark, awkward).stg_gifts
-    plan = executed_plan(gifts.where("was_accepted AND NOT has_lifecycle_anomaly").select("accepted_at"))
+    booked = gifts.where("was_accepted AND NOT has_lifecycle_anomaly")
+    plan = executed_plan(booked.select("accepted_at"))
     assert len(re.findall(r"RLIKE\(accepted_at", plan)) == 1
 
 

@@ -68,7 +68,9 @@ def test_a_missing_table_is_named(spark, warehouse, tmp_path):
         ({"user_id": [1], "created_at": [True], "company_id": [1]}, "created_at .* is boolean"),
     ],
 )
-def test_a_wrong_layout_fails_before_anything_is_written(spark, warehouse, tmp_path, users, complaint):
+def test_a_wrong_layout_fails_before_anything_is_written(
+    spark, warehouse, tmp_path, users, complaint
+):
     source = Exports().write(tmp_path / "exports")
     pq.write_table(pa.table(users), f"{source}/users.parquet")
     with pytest.raises(SourceError, match=complaint):

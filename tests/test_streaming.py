@@ -55,7 +55,8 @@ class Feed:
 
 
 def test_each_gift_is_staged_once(awkward, warehouse, monkeypatch):
-    Feed(warehouse, awkward, "gifts", gifts.start_gift_staging).deliver_all_with_a_crash(monkeypatch)
+    feed = Feed(warehouse, awkward, "gifts", gifts.start_gift_staging)
+    feed.deliver_all_with_a_crash(monkeypatch)
     expected = sql_records(awkward, "SELECT DISTINCT * FROM int_gifts_enriched")
     assert_same_rows(warehouse.read(gifts.ENRICHED_GIFTS), expected)
 
@@ -89,7 +90,8 @@ def test_cohorts_mature_with_the_streams_clock_and_take_late_gifts(empty, wareho
     assert_rows(warehouse.read(gifts.COHORTS), (date(2025, 3, 1), 1, 1, 1, "matured", 1.0), latest)
 
     feed.deliver([first, gift(1, "2025-03-01"), gift(1, "2025-03-01")])
-    assert_rows(warehouse.read(gifts.COHORTS), (date(2025, 3, 1), 3, 1, 1, "matured", 0.3333), latest)
+    corrected = (date(2025, 3, 1), 3, 1, 1, "matured", 0.3333)
+    assert_rows(warehouse.read(gifts.COHORTS), corrected, latest)
 
 
 def test_segment_changes_are_logged_as_a_batch_grows(warehouse, tmp_path):
@@ -102,8 +104,9 @@ def test_segment_changes_are_logged_as_a_batch_grows(warehouse, tmp_path):
     for rows in (feed.rows[:60], feed.rows[60:100], feed.rows[100:]):
         feed.deliver(rows)
     assert_rows(warehouse.read(SEGMENTS), (1, 102, 1, 1.0, "targeted"))
+    changes = warehouse.read(gifts.SEGMENT_CHANGES)
     assert_rows(
-        warehouse.read(gifts.SEGMENT_CHANGES).select("portion", "previous_segment", "sender_segment"),
+        changes.select("portion", "previous_segment", "sender_segment"),
         (0, None, "targeted"),
         (1, "targeted", "mass_outreach"),
         (2, "mass_outreach", "targeted"),
@@ -130,9 +133,10 @@ def test_each_update_counts_once_in_seven_windows(awkward, warehouse, monkeypatc
     windows = defaultdict(Counter)
     for update in sql_records(awkward, DISTINCT_UPDATES):
         cents = update["final_amount_cents"]
+        is_wrong = cents is None or (cents <= 0 if update["was_accepted"] else cents != 0)
         issues = {
             "anomalies": update["has_lifecycle_anomaly"],
-            "amount_mismatches": cents is None or (cents <= 0 if update["was_accepted"] else cents != 0),
+            "amount_mismatches": is_wrong,
             "unknown_batches": update["batch_id"] not in batches,
         }
         for back in range(7):

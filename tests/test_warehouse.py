@@ -50,9 +50,10 @@ def test_merges_behave_like_a_dictionary(spark, warehouse, bulk_rows):
     [first_folder] = warehouse.folders("pairs")
     expected, dice = dict.fromkeys(range(min(bulk_rows, 8)), 0), random.Random(1)
     for value in range(1, MAX_SMALL_FOLDERS + 3):
-        changes = {key: dice.choice([value, value, -1]) for key in dice.sample([None, *range(8)], 3)}
-        listed = ", ".join(f"(bigint({k}), {v})" for k, v in changes.items()).replace("None", "NULL")
-        rows = spark.sql(f"VALUES {listed}").toDF("k", "v")
+        keys = dice.sample([None, *range(8)], 3)
+        changes = {key: dice.choice([value, value, -1]) for key in keys}
+        listed = ", ".join(f"(bigint({k}), {v})" for k, v in changes.items())
+        rows = spark.sql(f"VALUES {listed.replace('None', 'NULL')}").toDF("k", "v")
         with warehouse.transaction() as transaction:
             transaction.merge("pairs", rows, ["k"], delete_if=F.col("v") < 0)
         expected = {k: v for k, v in (expected | changes).items() if v >= 0}
