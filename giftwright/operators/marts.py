@@ -72,8 +72,8 @@ def gmv_totals(gifts: DataFrame, context: Context) -> DataFrame:
     )
 
 
-def with_gmv_dollars(totals: DataFrame) -> DataFrame:
-    """Add the dollar figures. Money is unknown, not 0, where no amount was readable."""
+def published_gmv(totals: DataFrame) -> DataFrame:
+    """The mart rows for these totals. Money is unknown, not 0, where no amount was readable."""
     known_cents = F.expr("CASE WHEN gifts_priced > 0 THEN gmv_cents END")
     return totals.withColumns(
         {
@@ -81,17 +81,12 @@ def with_gmv_dollars(totals: DataFrame) -> DataFrame:
             "gmv_usd": dollars(known_cents),
             "avg_amount_usd": dollars(rounded_quotient("gmv_cents", "gifts_priced")),
         }
-    )
-
-
-def published_gmv(mart: DataFrame) -> DataFrame:
-    """The GMV mart without the count that only serves to keep its mean current."""
-    return mart.drop("gifts_priced")
+    ).drop("gifts_priced")
 
 
 def daily_gmv(gifts: DataFrame, context: Context) -> DataFrame:
     """Gross merchandise value per :data:`GMV_KEY`."""
-    return published_gmv(with_gmv_dollars(gmv_totals(gifts, context)))
+    return published_gmv(gmv_totals(gifts, context))
 
 
 def acceptance_totals(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:

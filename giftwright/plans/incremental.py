@@ -105,6 +105,8 @@ class IncrementalMarts:
     """
 
     def __init__(self, models: Models, warehouse: Warehouse, names: Sequence[str] = MARTS) -> None:
+        if not set(names) <= set(MARTS):
+            raise ValueError(f"Only these marts can be maintained: {', '.join(MARTS)}")
         self._models = models
         self._warehouse = warehouse
         self._names = sorted(names)
@@ -120,7 +122,11 @@ class IncrementalMarts:
             labelled = segmentation.segment_table(segmentation.classify(statistics, settings.rule))
             built = models.over(ledger, transaction.replace(upkeep.SEGMENTS, labelled))
             for name in self._names:
-                transaction.replace(name, _FIRST_BUILD[name](built))
+                if name == "fct_gmv_daily":
+                    totals = transaction.replace(upkeep.GMV_TOTALS, _gmv_totals(built))
+                    transaction.replace(name, marts.published_gmv(totals))
+                else:
+                    transaction.replace(name, getattr(built, name))
 
     def apply(self, updates: DataFrame, as_of: date) -> None:
         """Take in one load of staged updates and advance to ``as_of``, but never go back."""
@@ -209,11 +215,6 @@ def _restate_sender_value(transaction: Transaction, restatement: Restatement) ->
     transaction.merge("fct_sender_ltv", rows, key, delete_if=F.isnull("gifts_sent"))
 
 
-_FIRST_BUILD: dict[str, Callable[[Models], DataFrame]] = {
-    "fct_gmv_daily": lambda models: marts.with_gmv_dollars(_gmv_totals(models)),
-    "fct_acceptance_rate": lambda models: models.fct_acceptance_rate,
-    "fct_sender_ltv": lambda models: models.fct_sender_ltv,
-}
 _RESTATE = {
     "fct_gmv_daily": _restate_gmv,
     "fct_acceptance_rate": _restate_acceptance,
@@ -242,7 +243,7 @@ def gmv_daily_incremental(
     """Keep the stored GMV mart current as late acceptances and corrections arrive."""
     warehouse = Warehouse(spark, destination)
     catch_up(Models.open(spark, source, settings), warehouse, ["fct_gmv_daily"], load_dates)
-    return marts.published_gmv(warehouse.read("fct_gmv_daily"))
+    return warehouse.read("fct_gmv_daily")
 
 
 def acceptance_rate_incremental(

@@ -40,6 +40,7 @@ class Models:
         self.raw = raw
         self.settings = settings
         self._given = given
+        # An attribute takes the place of the cached property with its name.
         vars(self).update(given)
 
     @classmethod

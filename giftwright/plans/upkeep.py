@@ -16,15 +16,18 @@ from giftwright.operators.joins import rows_with
 from giftwright.settings import SegmentRule
 from giftwright.sources.warehouse import Transaction
 
-BATCH_ACTIVITY = "batch_activity"
 SEGMENTS = "int_sender_segment"
+# Working tables, with the additive figures that cannot be recovered from the published ones.
+BATCH_ACTIVITY = "batch_activity"
+GMV_TOTALS = "gmv_totals"
 
 
 def add_gmv(transaction: Transaction, change: DataFrame) -> None:
     """Add signed GMV totals to the stored mart. Groups left without gifts disappear."""
-    totals = plus_stored(transaction, "fct_gmv_daily", change, marts.GMV_KEY)
-    rows = marts.with_gmv_dollars(totals)
-    transaction.merge("fct_gmv_daily", rows, marts.GMV_KEY, F.col("gifts_accepted") == 0)
+    is_empty = F.col("gifts_accepted") == 0
+    totals = plus_stored(transaction, GMV_TOTALS, change, marts.GMV_KEY)
+    touched = transaction.merge(GMV_TOTALS, totals, marts.GMV_KEY, is_empty)
+    transaction.merge("fct_gmv_daily", marts.published_gmv(touched), marts.GMV_KEY, is_empty)
 
 
 def add_acceptance(transaction: Transaction, change: DataFrame) -> None:

@@ -47,7 +47,7 @@ def start_gmv_daily(
     """Keep the GMV mart live. A late gift corrects its acceptance date, however old that is.
 
     The segment labels are stored on the first start and then held fixed, so that all portions are
-    booked alike. The mart itself is the only state.
+    booked alike. The mart's totals are the only state.
     """
     if upkeep.SEGMENTS not in warehouse:
         warehouse.replace(upkeep.SEGMENTS, models.int_sender_segment)

@@ -21,6 +21,8 @@ from giftwright.streaming.runtime import first_copies, store_portions
 
 GIFT_STATES = "gift_states"
 QUALITY_WINDOWS = "update_quality"
+# The additive figures behind that table.
+ISSUE_COUNTS = "update_issue_counts"
 QUALITY_WINDOW_DAYS = 7
 
 
@@ -65,10 +67,11 @@ def start_quality_monitor(
     )
 
     def store(transaction: Transaction, updates: DataFrame) -> None:
-        counts = count_issues_by_window(updates, models.stg_gift_batches)
-        totals = upkeep.plus_stored(transaction, QUALITY_WINDOWS, counts, ["window_start"])
-        shares = totals.withColumn("issue_share", F.expr("with_issue / update_count"))
-        transaction.merge(QUALITY_WINDOWS, shares, ["window_start"])
+        counts, key = count_issues_by_window(updates, models.stg_gift_batches), ["window_start"]
+        totals = upkeep.plus_stored(transaction, ISSUE_COUNTS, counts, key)
+        touched = transaction.merge(ISSUE_COUNTS, totals, key)
+        shares = touched.withColumn("issue_share", F.expr("with_issue / update_count"))
+        transaction.merge(QUALITY_WINDOWS, shares.drop("with_issue"), key)
 
     new_updates = first_copies(checked, "update_id")
     return store_portions(new_updates, warehouse, QUALITY_WINDOWS, store, interval=interval)

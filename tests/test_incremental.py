@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from giftwright import Models
-from giftwright.operators.marts import published_gmv
 from giftwright.plans import incremental, upkeep
 from giftwright.plans.incremental import CURRENT_GIFTS, LOAD_DATES, IncrementalMarts
 from tests.comparing import assert_rows, assert_same_rows, sql_records
@@ -75,7 +74,7 @@ def test_marts_survive_interrupted_and_repeated_loads(spark, eventful, warehouse
     assert_rows(labels(warehouse), (1, "targeted"), (2, "mass_outreach"), (4, "targeted"))
     for name, definition in REBUILT.items():
         expected = sql_records(eventful, f"SELECT * FROM {definition}")
-        assert_same_rows(published_gmv(warehouse.read(name)), expected)
+        assert_same_rows(warehouse.read(name), expected)
 
     every_write = spark.read.parquet(f"{warehouse.root}/fct_sender_ltv", recursiveFileLookup=True)
     assert every_write.where("company_id = 6").count() == 1

@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from giftwright import Models
-from giftwright.operators.marts import published_gmv
 from giftwright.plans.upkeep import SEGMENTS
 from giftwright.session import temporary_options
 from giftwright.sources.files import Location
@@ -75,7 +74,7 @@ def test_copies_are_dropped_before_they_reach_one_task(spark, tmp_path):
 def test_live_gmv_equals_the_mart(awkward, warehouse, monkeypatch):
     Feed(warehouse, awkward, "gifts", gifts.start_gmv_daily).deliver_all_with_a_crash(monkeypatch)
     expected = sql_records(awkward, "SELECT * FROM fct_gmv_daily")
-    assert_same_rows(published_gmv(warehouse.read(gifts.GMV_MART)), expected)
+    assert_same_rows(warehouse.read(gifts.GMV_MART), expected)
 
 
 def test_cohorts_mature_with_the_streams_clock_and_take_late_gifts(empty, warehouse):
@@ -142,9 +141,11 @@ def test_each_update_counts_once_in_seven_windows(awkward, warehouse, monkeypatc
         for back in range(7):
             start = update["exported_at"].date() - timedelta(days=back)
             windows[start].update({"update_count": 1, **issues, "with_issue": any(issues.values())})
+    counts = [(day, *n.values()) for day, n in windows.items()]
+    assert_rows(warehouse.read(updates.ISSUE_COUNTS), *counts)
     assert_rows(
         warehouse.read(updates.QUALITY_WINDOWS),
-        *((day, *n.values(), n["with_issue"] / n["update_count"]) for day, n in windows.items()),
+        *((day, total, *issues, with_issue / total) for day, total, *issues, with_issue in counts),
     )
 
 
