@@ -49,8 +49,5 @@ def lookup_for_gifts(
 
 
 def keys_to_salt(gifts: DataFrame, table: DataFrame, key: str) -> list[object]:
-    """The hot keys of the gifts, unless the table is so small that they will not be shuffled.
-
-    A stream cannot be counted in advance. Its portions are bounded, and left to Spark to split.
-    """
-    return [] if gifts.isStreaming or fits_broadcast(table) else hot_keys(gifts, key)
+    """The hot keys of the gifts, unless the table is so small that they will not be shuffled."""
+    return [] if fits_broadcast(table) else hot_keys(gifts, key)

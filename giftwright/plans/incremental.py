@@ -161,8 +161,8 @@ class IncrementalMarts:
         """Merge the versions that the ledger does not have yet, and return them."""
         offered = updates.select(*marts.GIFT_INPUTS, "update_id")
         newer = versions.unapplied_versions(offered, transaction.read(LEDGER))
-        rows = _ledger_rows(newer, self._models.over(updates))
-        return transaction.merge(LEDGER, rows, ["gift_id"])
+        load = self._models.over_part(newer)
+        return transaction.merge(LEDGER, _ledger_rows(load.gifts, load), ["gift_id"])
 
     def _tag(self, settings: Settings) -> dict[str, object]:
         return {"settings": settings.to_dict(), "marts": self._names}

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from giftwright.operators import enrichment, marts, segmentation, sender_value, staging, versions
 from giftwright.operators.context import Context, Dimension
+from giftwright.operators.joins import rows_with
+from giftwright.session import fits_broadcast
 from giftwright.settings import AT_SNAPSHOT, Settings
 from giftwright.sources.raw import RawTables
 from giftwright.sources.schemas import SourceError
+from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Warehouse
 
 STAGING = ("stg_companies", "stg_users", "stg_gift_batches", "stg_gifts", "stg_products")
@@ -74,6 +77,20 @@ class Models:
             given["int_sender_segment"] = segments
         return Models(self.raw, settings or self.settings, **given)
 
+    def over_part(self, gifts: DataFrame, segments: DataFrame | None = None) -> Models:
+        """Like :meth:`over`, for the comparatively few gifts of one load or stream portion.
+
+        A left join cannot broadcast the gifts, so it would shuffle a large batch table whole for
+        every part. Such a table is first cut down to the batches that the part names.
+        """
+        if fits_broadcast(self.stg_gift_batches):
+            return self.over(gifts, segments)
+        part = self.over(materialize(gifts), segments)
+        named = part.stg_gifts.select("batch_id").distinct()
+        part.stg_gift_batches = rows_with(self.stg_gift_batches, named, ["batch_id"])
+        part.first_activity = self.first_activity
+        return part
+
     def loads(self, load_dates: Sequence[date]) -> Iterator[tuple[date, DataFrame]]:
         """Each load date with its part of :attr:`updates`."""
         for day, exported in versions.split_into_loads(self.raw["gift_updates"], load_dates):

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from giftwright.operators import marts, segmentation
 from giftwright.operators.grouping import add_up, union_all
 from giftwright.operators.joins import rows_with
+from giftwright.session import fits_broadcast
 from giftwright.settings import SegmentRule
+from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Transaction
 
 SEGMENTS = "int_sender_segment"
@@ -66,9 +68,13 @@ def add_batch_activity(transaction: Transaction, change: DataFrame, rule: Segmen
 def plus_stored(
     transaction: Transaction, table: str, change: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """The new totals of the keys that ``change`` names."""
+    """The new totals of the keys that ``change`` names. Of a large table, only those rows move."""
     if table not in transaction:
         return change
+    stored = transaction.read(table)
+    if not fits_broadcast(stored):
+        change = materialize(change)
+        stored = rows_with(stored, change, key)
     measures = [name for name in change.columns if name not in key]
-    both = union_all([change.withColumn("_touched", F.lit(1)), transaction.read(table)])
+    both = union_all([change.withColumn("_touched", F.lit(1)), stored])
     return add_up(both, key, [*measures, "_touched"]).where("_touched > 0").drop("_touched")

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import rounded_rate
 from giftwright.operators import marts, segmentation
-from giftwright.operators.enrichment import enrich_gifts
 from giftwright.operators.grouping import aggregate
 from giftwright.operators.staging import flag_lifecycle, stage_gifts, typed
 from giftwright.plans import upkeep
@@ -32,13 +31,13 @@ def start_gift_staging(
     arrivals: DataFrame, models: Models, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Stage and enrich gifts as they arrive, storing each once however late its repeats come."""
-    new_gifts = first_copies(typed(arrivals, "gifts"), "gift_id")
-    live = models.over(flag_lifecycle(new_gifts, models.settings))
 
     def store(transaction: Transaction, gifts: DataFrame) -> None:
-        transaction.append(ENRICHED_GIFTS, enrich_gifts(gifts, live.context))
+        portion = models.over_part(flag_lifecycle(gifts, models.settings))
+        transaction.append(ENRICHED_GIFTS, portion.int_gifts_enriched)
 
-    return store_portions(live.gifts, warehouse, ENRICHED_GIFTS, store, interval=interval)
+    new_gifts = first_copies(typed(arrivals, "gifts"), "gift_id")
+    return store_portions(new_gifts, warehouse, ENRICHED_GIFTS, store, interval=interval)
 
 
 def start_gmv_daily(
@@ -51,12 +50,14 @@ def start_gmv_daily(
     """
     if upkeep.SEGMENTS not in warehouse:
         warehouse.replace(upkeep.SEGMENTS, models.int_sender_segment)
-    live = models.over(stage_gifts(arrivals, models.settings), warehouse.read(upkeep.SEGMENTS))
+    labels = warehouse.read(upkeep.SEGMENTS)
 
     def store(transaction: Transaction, gifts: DataFrame) -> None:
-        upkeep.add_gmv(transaction, marts.gmv_totals(gifts, live.context))
+        portion = models.over_part(gifts, labels)
+        upkeep.add_gmv(transaction, marts.gmv_totals(portion.gifts, portion.context))
 
-    return store_portions(live.gifts, warehouse, GMV_MART, store, interval=interval)
+    booked = _mart_inputs(arrivals, models).where(lifecycle.is_booked())
+    return store_portions(booked, warehouse, GMV_MART, store, interval=interval)
 
 
 def start_acceptance_cohorts(
@@ -104,11 +105,17 @@ def start_sender_segment(
     settings = models.settings
 
     def store(transaction: Transaction, gifts: DataFrame) -> None:
-        activity = segmentation.batch_activity(gifts, models.context, settings)
+        portion = models.over_part(gifts)
+        activity = segmentation.batch_activity(portion.gifts, portion.context, settings)
         owned = activity.where("company_id IS NOT NULL")
         changes = upkeep.add_batch_activity(transaction, owned, settings.rule)
-        portion = F.lit(transaction.tag(upkeep.SEGMENTS)["portion"]).cast("long")
-        transaction.append(SEGMENT_CHANGES, changes.withColumn("portion", portion))
+        number = F.lit(transaction.tag(upkeep.SEGMENTS)["portion"]).cast("long")
+        transaction.append(SEGMENT_CHANGES, changes.withColumn("portion", number))
 
-    staged = stage_gifts(arrivals, settings)
+    staged = _mart_inputs(arrivals, models)
     return store_portions(staged, warehouse, upkeep.SEGMENTS, store, interval=interval)
+
+
+def _mart_inputs(arrivals: DataFrame, models: Models) -> DataFrame:
+    """Spark cannot see which columns a sink function reads, so the others are dropped here."""
+    return stage_gifts(arrivals, models.settings).select(*marts.GIFT_INPUTS)

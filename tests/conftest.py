@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from giftwright import AT_SNAPSHOT, Warehouse, build_session, refresh
+from giftwright.session import temporary_options
 from tests.exports import Exports, awkward_exports
 
 
@@ -47,6 +48,13 @@ def refreshed(spark, sample_data, tmp_path_factory):
     return destination
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """No table counts as small, so the jobs take the way they would with large ones."""
+    with temporary_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse without tables."""

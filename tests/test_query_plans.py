@@ -46,6 +46,15 @@ def test_models_need_no_broadcast_single_task_or_python(spark, awkward, nothing_
     assert_same_rows(model, sql_records(awkward, f"SELECT * FROM {name}"))
 
 
+def test_a_part_of_the_gifts_joins_only_its_own_batches(spark, awkward, no_broadcast):
+    models = Models.open(spark, awkward)
+    gifts = models.stg_gifts.where("batch_id BETWEEN 20 AND 40 OR batch_id IS NULL")
+    part, plain = models.over_part(gifts), models.over(gifts)
+    assert 0 < part.stg_gift_batches.count() <= 21
+    assert_same_rows(part.int_gifts_enriched, plain.int_gifts_enriched)
+    assert_same_rows(part.fct_sender_ltv, plain.fct_sender_ltv)
+
+
 def test_scans_read_only_the_columns_in_use(spark, awkward):
     with temporary_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(Models.open(spark, awkward).int_sender_segment)

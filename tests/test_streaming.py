@@ -112,6 +112,15 @@ def test_segment_changes_are_logged_as_a_batch_grows(warehouse, tmp_path):
     )
 
 
+def test_live_segments_equal_the_model_with_large_tables(
+    awkward, warehouse, no_broadcast, monkeypatch
+):
+    feed = Feed(warehouse, awkward, "gifts", gifts.start_sender_segment)
+    feed.deliver_all_with_a_crash(monkeypatch)
+    expected = sql_records(awkward, "SELECT * FROM int_sender_segment WHERE company_id IS NOT NULL")
+    assert_same_rows(warehouse.read(SEGMENTS), expected)
+
+
 def test_the_newest_update_wins_whenever_it_arrives(awkward, warehouse, monkeypatch):
     feed = Feed(warehouse, awkward, "gift_updates", updates.start_gift_upsert)
     feed.deliver_all_with_a_crash(monkeypatch)
