@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from giftwright.jobs import BATCH_JOBS, BATCH_JOBS_BY_SUBJECT, STREAMING_JOBS, summary
@@ -22,7 +23,7 @@ from giftwright.streaming.runtime import read_arrivals
 
 
 class UsageError(ValueError):
-    """An option was given to a job that has no use for it."""
+    """An option is out of range, or was given to a job that has no use for it."""
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,6 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.action(build_session(), arguments)
     except (SourceError, UsageError) as error:
         parser.exit(2, f"error: {error}\n")
+    except AnalysisException as error:
+        parser.exit(2, f"error: {error.getMessage()}\n")
 
 
 def _list_jobs() -> None:
@@ -88,6 +91,11 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
+def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, arguments.warehouse).unused_folders():
+        print(folder)
+
+
 def _settings(arguments: argparse.Namespace, defaults: Settings) -> Settings:
     """The defaults, with whatever the command line overrides."""
 
@@ -95,7 +103,11 @@ def _settings(arguments: argparse.Namespace, defaults: Settings) -> Settings:
         values = {field.name: getattr(arguments, field.name, None) for field in fields(owner)}
         return {name: value for name, value in values.items() if value is not None}
 
-    return replace(defaults, **given(Settings), rule=replace(defaults.rule, **given(SegmentRule)))
+    rule = replace(defaults.rule, **given(SegmentRule))
+    try:
+        return replace(defaults, **given(Settings), rule=rule)
+    except ValueError as error:
+        raise UsageError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -142,4 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("warehouse")
     command.add_argument("statement")
     command.set_defaults(action=_query)
+
+    command = commands.add_parser("unused", help="list the folders that no table uses any more")
+    command.add_argument("warehouse")
+    command.set_defaults(action=_list_unused)
     return parser

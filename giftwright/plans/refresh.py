@@ -82,6 +82,7 @@ def full_refresh(
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """Control totals of a refreshed warehouse: each table's rows, null cells and money."""
+    tables = warehouse.snapshot()
     cents = {
         "stg_gifts": total("final_amount_cents"),
         "int_gifts_enriched": total("final_amount_cents"),
@@ -90,15 +91,15 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     }
 
     def describe(layer: str, name: str) -> DataFrame:
-        rows = warehouse.read(name)
-        nulls_in_row = " + ".join(f"int(`{column}` IS NULL)" for column in rows.columns)
+        rows = tables.read(name)
+        nulls = " + ".join(f"count(*) - count(`{column}`)" for column in rows.columns)
         return aggregate(
             rows,
             [],
             table_name=F.lit(name),
             layer=F.lit(layer),
             row_count=F.count("*"),
-            null_cells=total(F.expr(nulls_in_row)),
+            null_cells=F.expr(nulls),
             total_cents=cents.get(name, F.expr("CAST(NULL AS BIGINT)")),
         )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,13 +30,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     structure or a broken id rejects a line; other unreadable values become null, as in staging.
     """
     text = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD_PATTERN})"))
-    split = lines.withColumn(
-        "_fields",
-        F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(LINE_PATTERN), fields),
-    )
-    as_text = split.selectExpr(
-        "*", *(f"{_unquoted(index)} AS {name}" for index, name in enumerate(GIFT_COLUMNS))
+    as_text = lines.withColumn("_fields", _fields(text)).withColumns(
+        {name: F.expr(f"nullif(get(_fields, {i}), '')") for i, name in enumerate(GIFT_COLUMNS)}
     )
 
     has_bad_id = F.col("gift_id").isNull()
@@ -61,7 +56,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquoted(index: int) -> str:
-    field = f"get(_fields, {index})"
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
+def _fields(line: Column) -> Column:
+    """A line's values, without their quotes; null if it has quotes and is not well formed."""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD_PATTERN})"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(LINE_PATTERN), F.transform(as_written, _unquoted)
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

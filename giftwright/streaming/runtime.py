@@ -25,6 +25,12 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Counting the keys would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Logging only the changes makes commits quick. It is for jobs that keep running: the log is folded
+# into snapshots in the background, so a job that soon stops would replay it all at every start.
+CHANGELOG_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -99,5 +105,5 @@ def store_portions(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
-    with temporary_options(spark, STATE_OPTIONS):
+    with temporary_options(spark, STATE_OPTIONS | (CHANGELOG_OPTIONS if interval else {})):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table}")

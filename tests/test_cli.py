@@ -34,6 +34,26 @@ def test_a_missing_export_is_reported_without_a_traceback(spark, tmp_path, capsy
     assert "users is missing" in capsys.readouterr().err
 
 
+def test_mistakes_are_reported_without_a_traceback(warehouse, empty, capsys):
+    mistakes = {
+        "cannot be negative": ["refresh", empty, warehouse.root, "--maturity-days", "-1"],
+        "takes no load dates": ["run", "stg_users", empty, "--load-dates", "2026-01-07"],
+        "`gifts` cannot be found": ["query", warehouse.root, "SELECT * FROM gifts"],
+    }
+    for complaint, command in mistakes.items():
+        with pytest.raises(SystemExit, match="2"):
+            main(command)
+        assert complaint in capsys.readouterr().err
+
+
+def test_superseded_folders_are_listed(spark, warehouse, capsys):
+    warehouse.replace("numbers", spark.range(1))
+    superseded = warehouse.folders("numbers")
+    warehouse.replace("numbers", spark.range(2))
+    main(["unused", warehouse.root])
+    assert capsys.readouterr().out.splitlines() == superseded
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listing = capsys.readouterr().out.splitlines()

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,15 +29,22 @@ class Feed:
         self.landing = f"{warehouse.root}-landing"
         self.files = 0
 
-    def deliver(self, *portions):
+    def land(self, rows):
+        """The file appears only when it is complete."""
+        self.files += 1
+        hidden = Path(self.landing, f"_{self.files}")
+        write_table(hidden, self.table, rows)
+        hidden.rename(hidden.with_name(f"{self.files}.parquet"))
+
+    def watch(self, interval=None):
         spark = self.warehouse.spark
-        for rows in portions:
-            self.files += 1
-            write_table(f"{self.landing}/{self.files}.parquet", self.table, rows)
         arrivals = read_arrivals(spark, self.landing, self.table, portion_bytes=1)
         with temporary_options(spark, {"spark.sql.shuffle.partitions": "2"}):
-            query = self.start(arrivals, self.models, self.warehouse)
-        query.awaitTermination()
+            return self.start(arrivals, self.models, self.warehouse, interval)
+
+    def deliver(self, rows):
+        self.land(rows)
+        self.watch().awaitTermination()
 
     def deliver_all_with_a_crash(self, monkeypatch):
         """The job dies after publishing the second portion, so Spark replays that one."""
@@ -93,6 +101,22 @@ def test_cohorts_mature_with_the_streams_clock_and_take_late_gifts(empty, wareho
     assert_rows(warehouse.read(gifts.COHORTS), corrected, latest)
 
 
+def test_a_job_that_keeps_running_can_be_continued_by_one_that_catches_up(spark, empty, warehouse):
+    gift = Exports().gift
+    first, second, third = (gift(1, "2025-03-01") for _ in range(3))
+    feed = Feed(warehouse, empty, "gifts", gifts.start_acceptance_cohorts)
+    feed.land([first])
+    query = feed.watch(interval="100 milliseconds")
+    try:
+        feed.land([first, second])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.read(gifts.COHORTS).first().gifts_sent == 2
+    feed.deliver([second, third])
+    assert warehouse.read(gifts.COHORTS).first().gifts_sent == 3
+
+
 def test_segment_changes_are_logged_as_a_batch_grows(warehouse, tmp_path):
     exports = Exports()
     exports.sender(1)
