@@ -21,7 +21,7 @@ from giftwright.plans import upkeep
 from giftwright.plans.models import MARTS, Models
 from giftwright.settings import AT_SNAPSHOT, Settings
 from giftwright.sources.schemas import RAW_COLUMNS
-from giftwright.sources.scratch import materialize
+from giftwright.sources.scratch import materialize, scratch_scope
 from giftwright.sources.warehouse import Transaction, Warehouse
 
 # The days on which the update feed is loaded, unless a job is given others.
@@ -136,7 +136,7 @@ class IncrementalMarts:
         earlier = Settings.from_dict(tag["settings"])
         later = replace(earlier, as_of=max(as_of, earlier.as_of))
 
-        with self._warehouse.transaction(self._tag(later)) as transaction:
+        with scratch_scope(), self._warehouse.transaction(self._tag(later)) as transaction:
             ledger, old_labels = transaction.read(LEDGER), transaction.read(upkeep.SEGMENTS)
             arrived = self._enter_in_ledger(transaction, updates)
             affected = materialize(_replaced_or_maturing(ledger, arrived, earlier, later))

@@ -68,31 +68,8 @@ def weigh_signals(cells: DataFrame) -> DataFrame:
     of the two stand out from noise. ``cause_share`` is the share of all abandoned gifts that the
     supported signals of the cause account for; what the causes leave is unexplained.
     """
-    views = cells.select(
-        "dropoff",
-        "hours",
-        one_row_each(
-            {
-                "cause": F.lit(cause),
-                "signal": F.lit(name),
-                "has_signal": F.col(name),
-                "others": F.array(*(other for other in SIGNALS if other != name)),
-            }
-            for name, (cause, _) in SIGNALS.items()
-        ),
-    )
-    strata = aggregate(
-        views,
-        ["cause", "signal", "others"],
-        dropped=F.expr("sum(dropoff.n * dropoff.mean)"),
-        **{
-            f"{outcome}_{side}": F.expr(f"any_value({outcome}) FILTER (WHERE {test})")
-            for outcome in ("dropoff", "hours")
-            for side, test in (("with", "has_signal"), ("without", "NOT has_signal"))
-        },
-    )
     signals = aggregate(
-        strata,
+        _strata(cells),
         ["cause", "signal"],
         all_dropped=F.sum("dropped"),
         gifts_opened=total("dropoff_with.n"),
@@ -121,6 +98,33 @@ def weigh_signals(cells: DataFrame) -> DataFrame:
     )
 
 
+def _strata(cells: DataFrame) -> DataFrame:
+    """Per signal and combination of the other signals, the outcomes with and without it."""
+    views = cells.select(
+        "dropoff",
+        "hours",
+        one_row_each(
+            {
+                "cause": F.lit(cause),
+                "signal": F.lit(name),
+                "has_signal": F.col(name),
+                "others": F.array(*(other for other in SIGNALS if other != name)),
+            }
+            for name, (cause, _) in SIGNALS.items()
+        ),
+    )
+    return aggregate(
+        views,
+        ["cause", "signal", "others"],
+        dropped=F.expr("sum(dropoff.n * dropoff.mean)"),
+        **{
+            f"{outcome}_{side}": F.expr(f"any_value({outcome}) FILTER (WHERE {test})")
+            for outcome in ("dropoff", "hours")
+            for side, test in (("with", "has_signal"), ("without", "NOT has_signal"))
+        },
+    )
+
+
 def _sample(value: Column) -> Column:
     return F.struct(
         F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")

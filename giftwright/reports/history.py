@@ -66,6 +66,20 @@ def classify_month_ends(
     the bulk size exactly when more than half of the batches do.
     """
     rule = settings.rule
+    growth = _monthly_growth(_batch_parts(gifts, context, settings, start), settings)
+    so_far = Window.partitionBy("company_id").orderBy("month_end")
+    measures = [name for name in growth.columns if name not in ("company_id", "month_end")]
+    standing = growth.withColumns({name: F.sum(name).over(so_far) for name in measures})
+    label = segmentation.segment_label(
+        segmentation.has_volume(rule.min_gifts),
+        F.expr("2 * bulk_batches > batches"),
+        segmentation.has_low_acceptance(rule.max_rate_percent),
+    )
+    return standing.select("company_id", "month_end", label.alias("sender_segment"))
+
+
+def _batch_parts(gifts: DataFrame, context: Context, settings: Settings, start: date) -> DataFrame:
+    """Each batch's gifts, by the month ends by which they had been sent and had matured."""
 
     def month_end(day: Column) -> Column:
         return F.last_day(F.greatest(day, F.lit(start)))
@@ -76,7 +90,7 @@ def classify_month_ends(
             "matured_by": month_end(F.date_add("sent_at", settings.maturity_days)),
         }
     )
-    parts = context.totals(
+    return context.totals(
         dated,
         [*segmentation.BATCH_KEY, "sent_by", "matured_by"],
         gifts=F.count("*"),
@@ -84,6 +98,10 @@ def classify_month_ends(
         accepted=F.count_if(lifecycle.is_booked()),
     ).where("company_id IS NOT NULL")
 
+
+def _monthly_growth(parts: DataFrame, settings: Settings) -> DataFrame:
+    """What each month adds to the inputs of a company's label."""
+    rule = settings.rule
     size = F.sum("gifts").over(Window.partitionBy("batch_id").orderBy("sent_by", "matured_by"))
     events = parts.withColumn("size", size).select(
         "*",
@@ -94,25 +112,15 @@ def classify_month_ends(
     )
     is_send, size_before = F.col("is_send"), F.col("size") - F.col("gifts")
     turns_bulk = (size_before < max(rule.bulk_median, 1)) & (F.col("size") >= rule.bulk_median)
-    growth = {
-        "total_gifts_sent": total("gifts", is_send),
-        "batches": F.count_if(is_send & (size_before == 0)),
-        "bulk_batches": F.count_if(is_send & turns_bulk),
-        "matured_sent": total("sound", ~is_send),
-        "matured_accepted": total("accepted", ~is_send),
-    }
-    months = aggregate(
-        events.where(F.col("month_end") <= settings.as_of), ["company_id", "month_end"], **growth
-    )
-
-    so_far = Window.partitionBy("company_id").orderBy("month_end")
-    label = segmentation.segment_label(
-        segmentation.has_volume(rule.min_gifts),
-        F.expr("2 * bulk_batches > batches"),
-        segmentation.has_low_acceptance(rule.max_rate_percent),
+    return aggregate(
+        events.where(F.col("month_end") <= settings.as_of),
+        ["company_id", "month_end"],
+        total_gifts_sent=total("gifts", is_send),
+        batches=F.count_if(is_send & (size_before == 0)),
+        bulk_batches=F.count_if(is_send & turns_bulk),
+        matured_sent=total("sound", ~is_send),
+        matured_accepted=total("accepted", ~is_send),
     )
-    standing = months.withColumns({name: F.sum(name).over(so_far) for name in growth})
-    return standing.select("company_id", "month_end", label.alias("sender_segment"))
 
 
 def label_spells(labels: DataFrame) -> DataFrame:

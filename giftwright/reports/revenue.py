@@ -11,7 +11,7 @@ from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import dollars, or_zero, ratio_if_positive, total
 from giftwright.functions.times import months_apart, period_start
 from giftwright.operators.context import Context
-from giftwright.operators.grouping import add_up, aggregate, fill_gaps, one_row_each, share_of_total
+from giftwright.operators.grouping import aggregate, fill_gaps, one_row_each, share_of_total
 from giftwright.operators.marts import booked_gifts
 from giftwright.plans.models import Models
 from giftwright.settings import Settings

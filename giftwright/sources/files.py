@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -57,13 +57,26 @@ class Location:
 
     def publish(self, text: str) -> bool:
         """Make this file appear with all of its text at once. False if it already exists."""
-        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop_path
-        with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if not self.exists() and self._system.rename(draft, self._hadoop_path):
-            return True
-        self._system.delete(draft, False)
-        return False
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        with draft.temporary():
+            with closing(self._system.create(draft._hadoop_path, False)) as stream:
+                stream.write(text.encode())
+            return draft.move_to(self)
+
+    def move_to(self, target: Location) -> bool:
+        """Rename this file. False if the target already exists."""
+        self._system.mkdirs(target._hadoop_path.getParent())
+        return not target.exists() and self._system.rename(self._hadoop_path, target._hadoop_path)
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Remove what a ``with`` block writes here. A path that is already in use is refused."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        try:
+            yield
+        finally:
+            self._system.delete(self._hadoop_path, True)
 
     def _matches(self, pattern: str) -> Sequence[Any]:
         return self._system.globStatus((self / pattern)._hadoop_path) or []

@@ -100,7 +100,8 @@ def start_sender_segment(
 ) -> StreamingQuery:
     """Reclassify companies while their gifts arrive, and log each change in ``segment_changes``.
 
-    Stored per-batch counts let a batch grow over several portions, and keep the median exact.
+    Stored per-batch counts let a batch grow over several portions, and keep the median exact. They
+    hold for one as-of date, so the job must be restarted with the settings it began with.
     """
     settings = models.settings
 
@@ -113,7 +114,9 @@ def start_sender_segment(
         transaction.append(SEGMENT_CHANGES, changes.withColumn("portion", number))
 
     staged = _mart_inputs(arrivals, models)
-    return store_portions(staged, warehouse, upkeep.SEGMENTS, store, interval=interval)
+    return store_portions(
+        staged, warehouse, upkeep.SEGMENTS, store, interval=interval, fixed=settings
+    )
 
 
 def _mart_inputs(arrivals: DataFrame, models: Models) -> DataFrame:

@@ -6,16 +6,20 @@ recognize repeats therefore grows with the data, and is kept on disk in RocksDB.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from giftwright.session import configure, temporary_options
+from giftwright.settings import Settings
 from giftwright.sources.schemas import raw_schema
+from giftwright.sources.scratch import scratch_scope
 from giftwright.sources.warehouse import Transaction, Warehouse
 
 # A portion's size bounds the work of one trigger, however many files are waiting.
@@ -34,6 +38,8 @@ CHANGELOG_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, portion_bytes: int = DEFAULT_PORTION_BYTES
@@ -66,6 +72,7 @@ def store_portions(
     store: Callable[[Transaction, DataFrame], object],
     output_mode: str = "append",
     interval: str | None = None,
+    fixed: Settings | None = None,
 ) -> StreamingQuery:
     """Start a stream that hands each portion to ``store``, which must write ``table``.
 
@@ -80,10 +87,14 @@ def store_portions(
         output_mode: Spark's output mode.
         interval: How often to look for new files. Without it, the job takes in what has arrived
             and stops.
+        fixed: Settings on which the stored totals depend, so that a restart must not change them.
     """
-    spark = warehouse.spark
-    if table in warehouse and "portion" not in warehouse.tag(table):
+    last = warehouse.tag(table)
+    if table in warehouse and "portion" not in last:
         raise ValueError(f"{table} in {warehouse.root} belongs to a batch job")
+    basis = fixed.to_dict() if fixed else None
+    if last and last.get("basis") != basis:
+        raise ValueError(f"{table} in {warehouse.root} was begun with other settings: {last}")
 
     def apply_once(portion: DataFrame, number: int) -> None:
         applied = warehouse.tag(table).get("portion", -1)
@@ -93,17 +104,33 @@ def store_portions(
             # Reading the portion is what commits the stream's state.
             portion.write.format("noop").mode("append").save()
             return
-        # Stateful streams run without adaptive execution. A view carries the portion over to the
-        # main session, where its joins are sized and split at run time.
-        view = f"portion_{uuid.uuid4().hex}"
-        portion.createGlobalTempView(view)
-        try:
-            with warehouse.transaction({"portion": number}) as transaction:
-                store(transaction, spark.table(f"global_temp.{view}"))
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        with (
+            scratch_scope(),
+            _in_session(warehouse.spark, portion) as arrived,
+            warehouse.transaction({"portion": number, "basis": basis}) as transaction,
+        ):
+            store(transaction, arrived)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    return _start(warehouse.spark, writer, f"{warehouse.root}/_streams/{table}", interval)
 
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """A stream copies its state options from the session, so streams start one at a time."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(apply_once)
-    with temporary_options(spark, STATE_OPTIONS | (CHANGELOG_OPTIONS if interval else {})):
-        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table}")
+    options = STATE_OPTIONS | CHANGELOG_OPTIONS if interval else STATE_OPTIONS
+    with _STARTING, temporary_options(spark, options):
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _in_session(spark: SparkSession, portion: DataFrame) -> Iterator[DataFrame]:
+    """The portion in the main session, since a stateful stream's own has no adaptive execution."""
+    view = f"portion_{uuid.uuid4().hex}"
+    portion.createGlobalTempView(view)
+    try:
+        yield spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

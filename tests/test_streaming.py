@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from giftwright import Models
+from giftwright import Models, Settings
 from giftwright.plans.upkeep import SEGMENTS
 from giftwright.session import temporary_options
 from giftwright.sources.files import Location
@@ -192,3 +192,11 @@ def test_a_lost_checkpoint_is_noticed(spark, empty, warehouse):
     warehouse.replace(gifts.COHORTS, spark.range(1), {"portion": 5})
     with pytest.raises(StreamingQueryException, match="is at portion 5"):
         Feed(warehouse, empty, "gifts", gifts.start_acceptance_cohorts).deliver([])
+
+
+def test_live_segments_refuse_another_as_of_date(spark, empty, warehouse):
+    feed = Feed(warehouse, empty, "gifts", gifts.start_sender_segment)
+    feed.deliver([])
+    feed.models = Models.open(spark, empty, Settings(as_of=date(2026, 3, 1)))
+    with pytest.raises(ValueError, match="other settings"):
+        feed.deliver([])

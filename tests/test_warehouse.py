@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from giftwright import Warehouse
-from giftwright.sources.scratch import materialize
+from giftwright.sources.files import Location
+from giftwright.sources.scratch import materialize, scratch_scope
 from giftwright.sources.warehouse import MAX_SMALL_FOLDERS, ConcurrentWriteError
 from tests.comparing import assert_rows
 
@@ -82,3 +83,21 @@ def test_working_data_goes_to_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
     assert Warehouse(spark).root.startswith(shared)
+
+
+def test_a_scope_removes_only_its_own_working_data(spark):
+    def is_there(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        inside = materialize(before)
+        stored = Warehouse(spark).replace("numbers", inside)
+    after = materialize(stored)
+    assert [is_there(rows) for rows in (before, inside, stored, after)] == [True, False, True, True]
+
+
+def test_a_path_in_use_cannot_become_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError), Location(spark, tmp_path).temporary():
+        pass
+    assert tmp_path.exists()
