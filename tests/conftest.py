@@ -14,6 +14,7 @@ from tests.exports import Exports, awkward_exports
 def spark():
     options = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
