@@ -6,18 +6,18 @@ it finds nothing new.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.functions.lifecycle import is_matured, is_recent
-from giftwright.operators import marts, segmentation, sender_value, staging, versions
-from giftwright.operators.grouping import difference, union_all
-from giftwright.operators.joins import lookup, rows_with, rows_without
+from giftwright.operators import marts, sender_value, staging, versions
+from giftwright.operators.grouping import union_all
+from giftwright.operators.joins import rows_with, rows_without
 from giftwright.plans import upkeep
+from giftwright.plans.ledger import LEDGER, Load, enter_load, open_ledger
 from giftwright.plans.models import MARTS, Models
 from giftwright.settings import AT_SNAPSHOT, Settings
 from giftwright.sources.schemas import RAW_COLUMNS
@@ -29,20 +29,6 @@ LOAD_DATES = (date(2026, 1, 7), date(2026, 1, 31))
 
 CURRENT_GIFTS = "current_gifts"
 
-# The ledger holds each gift as the marts counted it, so that it can be taken out again exactly.
-LEDGER = "gift_ledger"
-LEDGER_COLUMNS = (
-    *marts.GIFT_INPUTS,
-    "update_id",
-    "sender_user_id",
-    "company_id",
-    "plan_type",
-    "industry",
-    "gift_type",
-    "is_international",
-    "is_swag",
-)
-
 
 def store_snapshot(warehouse: Warehouse, models: Models) -> None:
     """Store each staged gift once. The flags are derived last, to keep them out of the shuffle."""
@@ -76,27 +62,12 @@ def gift_upsert(
     return warehouse.read(CURRENT_GIFTS)
 
 
-@dataclass(frozen=True)
-class Restatement:
-    """The gifts that a load affects, as the marts hold them and as they should hold them.
-
-    Each side is a set of models over just those gifts, with that side's labels and as-of date.
-    """
-
-    before: Models
-    after: Models
-
-    def change(self, totals: Callable[[Models], DataFrame], key: Sequence[str]) -> DataFrame:
-        """How the load moves some additive totals."""
-        return difference(totals(self.after), totals(self.before), key)
-
-
 class IncrementalMarts:
     """Marts over the current version of every gift, maintained load by load.
 
     A gift is restated when it has a newer version, when it matures, or when its company changes
-    segment. Changes to existing batches, users, companies or products are not tracked; after those,
-    :meth:`start` again.
+    segment. Its batch, user, company and product are looked up when it arrives. If those change, or
+    arrive later than their gifts, :meth:`start` again.
 
     Args:
         models: The source tables, and the settings of the first build.
@@ -113,14 +84,8 @@ class IncrementalMarts:
 
     def start(self) -> None:
         """Build the marts from the snapshot, counting each gift once."""
-        models, settings = self._models, self._models.settings
-        gifts = versions.snapshot_versions(models.stg_gifts.select(*marts.GIFT_INPUTS))
-        with self._warehouse.transaction(self._tag(settings)) as transaction:
-            ledger = transaction.replace(LEDGER, _ledger_rows(gifts, models))
-            activity = transaction.replace(upkeep.BATCH_ACTIVITY, _activity(models.over(ledger)))
-            statistics = segmentation.company_statistics(activity)
-            labelled = segmentation.segment_table(segmentation.classify(statistics, settings.rule))
-            built = models.over(ledger, transaction.replace(upkeep.SEGMENTS, labelled))
+        with self._warehouse.transaction(self._tag(self._models.settings)) as transaction:
+            built = open_ledger(transaction, self._models)
             for name in self._names:
                 if name == "fct_gmv_daily":
                     totals = transaction.replace(upkeep.GMV_TOTALS, _gmv_totals(built))
@@ -137,53 +102,14 @@ class IncrementalMarts:
         later = replace(earlier, as_of=max(as_of, earlier.as_of))
 
         with scratch_scope(), self._warehouse.transaction(self._tag(later)) as transaction:
-            ledger, old_labels = transaction.read(LEDGER), transaction.read(upkeep.SEGMENTS)
-            arrived = self._enter_in_ledger(transaction, updates)
-            affected = materialize(_replaced_or_maturing(ledger, arrived, earlier, later))
-
-            def restatement(old_rows: DataFrame) -> Restatement:
-                current = union_all([old_rows.where("replaced IS NULL"), arrived])
-                return Restatement(
-                    self._models.over(old_rows, old_labels, earlier),
-                    self._models.over(current, transaction.read(upkeep.SEGMENTS), later),
-                )
-
-            change = restatement(affected).change(_activity, segmentation.BATCH_KEY)
-            relabelled = upkeep.add_batch_activity(transaction, change, later.rule)
-            moved = relabelled.where("previous_segment IS NOT NULL").select("company_id")
-            history = lookup(ledger, moved, "company_id", "inner")
-            only_relabelled = materialize(rows_without(history, affected, ["gift_id"]))
-            whole = restatement(union_all([affected, only_relabelled]))
+            load = enter_load(transaction, self._models, updates, earlier, later)
             for name in self._names:
-                _RESTATE[name](transaction, whole)
-
-    def _enter_in_ledger(self, transaction: Transaction, updates: DataFrame) -> DataFrame:
-        """Merge the versions that the ledger does not have yet, and return them."""
-        offered = updates.select(*marts.GIFT_INPUTS, "update_id")
-        newer = versions.unapplied_versions(offered, transaction.read(LEDGER))
-        load = self._models.over_part(newer)
-        return transaction.merge(LEDGER, _ledger_rows(load.gifts, load), ["gift_id"])
+                _RESTATE[name](transaction, load)
 
     def _tag(self, settings: Settings) -> dict[str, object]:
         return {"settings": settings.to_dict(), "marts": self._names}
 
 
-def _ledger_rows(gifts: DataFrame, models: Models) -> DataFrame:
-    return models.context.attach(gifts, *LEDGER_COLUMNS).selectExpr(*LEDGER_COLUMNS)
-
-
-def _replaced_or_maturing(
-    ledger: DataFrame, arrived: DataFrame, earlier: Settings, later: Settings
-) -> DataFrame:
-    """The ledger rows that a load has ``replaced``, and those that mature between the two dates."""
-    marked = ledger.join(arrived.selectExpr("gift_id", "true AS replaced"), "gift_id", "left")
-    return marked.where(F.col("replaced") | (is_recent(earlier) & is_matured(later)))
-
-
-def _activity(models: Models) -> DataFrame:
-    return segmentation.batch_activity(models.gifts, models.context, models.settings)
-
-
 def _gmv_totals(models: Models) -> DataFrame:
     return marts.gmv_totals(models.gifts, models.context)
 
@@ -192,23 +118,26 @@ def _acceptance_totals(models: Models) -> DataFrame:
     return marts.acceptance_totals(models.gifts, models.context, models.settings)
 
 
-def _restate_gmv(transaction: Transaction, restatement: Restatement) -> None:
-    upkeep.add_gmv(transaction, restatement.change(_gmv_totals, marts.GMV_KEY))
+def _restate_gmv(transaction: Transaction, load: Load) -> None:
+    upkeep.add_gmv(transaction, load.with_history.change(_gmv_totals, marts.GMV_KEY))
 
 
-def _restate_acceptance(transaction: Transaction, restatement: Restatement) -> None:
-    upkeep.add_acceptance(transaction, restatement.change(_acceptance_totals, marts.ACCEPTANCE_KEY))
+def _restate_acceptance(transaction: Transaction, load: Load) -> None:
+    change = load.with_history.change(_acceptance_totals, marts.ACCEPTANCE_KEY)
+    upkeep.add_acceptance(transaction, change)
 
 
-def _restate_sender_value(transaction: Transaction, restatement: Restatement) -> None:
+def _restate_sender_value(transaction: Transaction, load: Load) -> None:
     """First and last send times cannot be subtracted, so affected senders are worked out anew."""
-    before, after, key = restatement.before, restatement.after, ["sender_user_id"]
-    comes_of_age = transaction.read("fct_sender_ltv").where(
+    before, after, key = load.changed.before, load.changed.after, ["sender_user_id"]
+    stored = transaction.read("fct_sender_ltv")
+    relabelled = rows_with(stored, load.relabelled, ["company_id"])
+    comes_of_age = stored.where(
         sender_value.window_is_complete(after.settings)
         & ~sender_value.window_is_complete(before.settings)
     )
-    touched = union_all(rows.select(*key) for rows in (before.gifts, after.gifts, comes_of_age))
-    senders = touched.distinct()
+    touched = (before.gifts, after.gifts, relabelled, comes_of_age)
+    senders = union_all(rows.select(*key) for rows in touched).distinct()
     gifts = rows_with(transaction.read(LEDGER), senders, key)
     values = materialize(sender_value.sender_ltv(gifts, after.context, after.settings))
     rows = union_all([values, rows_without(senders, values, key)])

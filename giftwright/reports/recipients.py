@@ -42,11 +42,13 @@ def rate_repeat_gifts(gifts: DataFrame, context: Context, settings: Settings) ->
     addressed = matured_gifts(gifts, settings).withColumns(
         {"recipient": lifecycle.recipient(), "outcome": outcome.otherwise("ignored")}
     )
+    # With the batch among the columns, repeats can be dropped where the join has left them.
     contacts = (
         context.attach(addressed, "company_id")
         .where("company_id IS NOT NULL AND recipient IS NOT NULL")
-        .select("company_id", "recipient", "sent_at", "gift_id", "outcome")
+        .select("company_id", "recipient", "sent_at", "gift_id", "outcome", "batch_id")
         .distinct()
+        .drop("batch_id")
     )
     numbered = running_totals(
         contacts,

@@ -37,6 +37,9 @@ def eventful(tmp_path):
     exports.batch(3, gifts=1, accepted=1)
     exports.update(gifts[-1], "2026-01-25", final_amount_cents="1")
     exports.update(gifts[-1], batch_id=exports.batch(4))
+    # User 7 has no update, but takes on company 2's new label.
+    exports.add("users", user_id=7, company_id=2)
+    exports.batch(7, gifts=1, accepted=1)
     # Sender 5 reaches 180 days in January, and nothing happens to sender 6.
     exports.batch(5, gifts=1, accepted=1, on="2025-07-20")
     exports.batch(6, gifts=2, accepted=1)
