@@ -50,9 +50,12 @@ class LinearModel:
         return cls(weights.pop("intercept"), weights)
 
 
-def fit_logistic(examples: DataFrame, features: Iterable[str], label: str) -> LinearModel:
-    """Logistic regression on a boolean column. Without examples the odds are even."""
-    return _fit(LogisticRegression(regParam=RIDGE, tol=1e-5), examples, list(features), label, None)
+def fit_logistic(
+    examples: DataFrame, features: Iterable[str], label: str, weight: Column | None = None
+) -> LinearModel:
+    """Weighted logistic regression on a boolean column. Without examples the odds are even."""
+    estimator = LogisticRegression(regParam=RIDGE, tol=1e-5)
+    return _fit(estimator, examples, list(features), label, weight)
 
 
 def fit_least_squares(

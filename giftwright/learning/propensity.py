@@ -94,8 +94,13 @@ def train_propensity(
         )
         records = transaction.replace(TRACK_RECORDS, records)
         past = gifts.where(is_sound() & (F.col("sent_at") < midnight(before)))
-        examples = _with_features(past, batches, records, context).select(*FEATURES, "was_accepted")
-        model = fit_logistic(materialize(examples), FEATURES, "was_accepted")
+        # Many gifts of a batch look alike, and enter the fit as one weighted example.
+        examples = aggregate(
+            _with_features(past, batches, records, context),
+            ["batch_id", *FEATURES, "was_accepted"],
+            gifts=F.count("*"),
+        )
+        model = fit_logistic(materialize(examples), FEATURES, "was_accepted", F.col("gifts"))
         transaction.replace(MODEL, model.to_table(warehouse.spark))
 
 
