@@ -61,6 +61,7 @@ class Context:
         return subtotals.selectExpr(*by, *measures)
 
     def _join(self, rows: DataFrame, described: DataFrame, dimension: Dimension) -> DataFrame:
+        """Single gifts are salted on their own hot keys. Subtotals are too few to need it."""
         key = dimension.key
         if "gift_id" not in rows.columns or key not in self._gifts().columns:
             return lookup(rows, described, key)

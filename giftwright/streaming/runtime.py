@@ -13,12 +13,13 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from giftwright.session import configure, temporary_options
 from giftwright.settings import Settings
-from giftwright.sources.schemas import raw_schema
+from giftwright.sources.schemas import raw_schema, require_columns
 from giftwright.sources.scratch import scratch_scope
 from giftwright.sources.warehouse import Transaction, Warehouse
 
@@ -44,11 +45,17 @@ _STARTING = threading.Lock()
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, portion_bytes: int = DEFAULT_PORTION_BYTES
 ) -> DataFrame:
-    """The Parquet exports of a table as they land in a folder, in its declared schema."""
-    reader = configure(spark).readStream.schema(raw_schema(table))
-    return reader.option("maxBytesPerTrigger", portion_bytes).parquet(
-        folder, recursiveFileLookup=True
-    )
+    """The Parquet exports of a table as they land in a folder, in its declared schema.
+
+    If files have landed already, one of them is checked for missing columns.
+    """
+    try:
+        require_columns(table, spark.read.parquet(folder, recursiveFileLookup=True).columns, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    reader = configure(spark).readStream.option("maxBytesPerTrigger", portion_bytes)
+    return reader.schema(raw_schema(table)).parquet(folder, recursiveFileLookup=True)
 
 
 def first_copies(rows: DataFrame, key: str) -> DataFrame:

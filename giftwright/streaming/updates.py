@@ -67,7 +67,8 @@ def start_quality_monitor(
     )
 
     def store(transaction: Transaction, updates: DataFrame) -> None:
-        counts, key = count_issues_by_window(updates, models.stg_gift_batches), ["window_start"]
+        portion, key = models.over_part(updates), ["window_start"]
+        counts = count_issues_by_window(portion.gifts, portion.stg_gift_batches)
         totals = upkeep.plus_stored(transaction, ISSUE_COUNTS, counts, key)
         touched = transaction.merge(ISSUE_COUNTS, totals, key)
         shares = touched.withColumn("issue_share", F.expr("with_issue / update_count"))

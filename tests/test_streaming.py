@@ -11,6 +11,7 @@ from giftwright import Models, Settings
 from giftwright.plans.upkeep import SEGMENTS
 from giftwright.session import temporary_options
 from giftwright.sources.files import Location
+from giftwright.sources.schemas import SourceError
 from giftwright.streaming import gifts, updates
 from giftwright.streaming.runtime import first_copies, read_arrivals
 from tests.comparing import assert_rows, assert_same_rows, sql_records
@@ -200,3 +201,10 @@ def test_live_segments_refuse_another_as_of_date(spark, empty, warehouse):
     feed.models = Models.open(spark, empty, Settings(as_of=date(2026, 3, 1)))
     with pytest.raises(ValueError, match="other settings"):
         feed.deliver([])
+
+
+def test_a_landing_folder_may_be_empty_but_its_files_need_all_columns(spark, tmp_path):
+    assert read_arrivals(spark, str(tmp_path), "gift_updates").isStreaming
+    write_table(tmp_path / "1.parquet", "gifts", [])
+    with pytest.raises(SourceError, match="update_id, exported_at"):
+        read_arrivals(spark, str(tmp_path), "gift_updates")
