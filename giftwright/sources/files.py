@@ -22,6 +22,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._hadoop_path)
@@ -50,17 +55,21 @@ class Location:
                 start += block
         return start.splitlines(keepends=True)[0].decode("utf-8-sig") if start else ""
 
+    def read_bytes(self) -> bytes:
+        """The whole of a small file."""
+        with closing(self._system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
-        with closing(self._system.open(self._hadoop_path)) as stream:
-            return stream.readAllBytes().decode()
+        return self.read_bytes().decode()
 
-    def publish(self, text: str) -> bool:
-        """Make this file appear with all of its text at once. False if it already exists."""
+    def publish(self, content: str | bytes) -> bool:
+        """Make this file appear with all of its content at once. False if it already exists."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         with draft.temporary():
             with closing(self._system.create(draft._hadoop_path, False)) as stream:
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             return draft.move_to(self)
 
     def move_to(self, target: Location) -> bool:
