@@ -30,7 +30,7 @@ LOOSE_BITS = 4
 
 _LENGTH_MASK = LONGEST_CHUNK - 1
 _HASH_BITS = 16
-_GEARS = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint16)
+GEARS = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint16)
 
 
 def with_fingerprints(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -60,7 +60,7 @@ def as_text(fingerprint: Column | str) -> Column:
 
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of the chunks of a ragged array of bytes. All rows advance side by side."""
-    rolling = _GEARS[data]
+    rolling = GEARS[data]
     for seen in (1, 2, 4, 8):
         rolling[seen:] += rolling[:-seen] << seen
     strict, loose = (
@@ -84,8 +84,8 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     content = data.tobytes()
     digests = [xxh3_64_intdigest(content[start:end]) for start, end in pairwise(bounds.tolist())]
     chunks = np.array(digests, np.uint64).view(np.int64) & ~_LENGTH_MASK | np.diff(bounds) - 1
-    per_text = [np.unique(chunks[start:end]) for start, end in pairwise(bounds.searchsorted(offsets))]
-    return pa.array(per_text, pa.list_(pa.int64()))
+    per_text = np.split(chunks, bounds.searchsorted(offsets[1:-1]))
+    return pa.array(map(np.unique, per_text), pa.list_(pa.int64()))
 
 
 def _bytes_in(fingerprint: Column | str) -> Column:

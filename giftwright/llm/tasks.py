@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, starmap
 from pathlib import Path
 from typing import Any, TypeVar
 from weakref import WeakSet
@@ -45,33 +46,44 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str, Any]], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    schema: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Turn each batch of rows into the columns that ``function`` returns by name."""
+    """Turn rows, about ``batch_bytes`` at a time, into the columns ``function`` returns by name."""
     prepare_workers(rows.sparkSession)
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(function(batch), declared)
+            step = len(batch) // max(1, round(batch.nbytes / batch_bytes)) + 1
+            for first in range(0, len(batch), step):
+                yield pa.RecordBatch.from_pydict(function(batch.slice(first, step)), declared)
 
     return rows.mapInArrow(run, schema)
 
 
-def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Turn each row, passed as one argument per column, into the tuples ``function`` yields."""
+def map_partitions(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream the rows of each partition through ``function``, as tuples."""
     prepare_workers(rows.sparkSession)
     declared = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for made in _in_batches(result for row in given for result in function(*row)):
+        for made in _in_batches(function(given)):
             yield pa.RecordBatch.from_struct_array(pa.array(made, declared))
 
     return rows.mapInArrow(run, schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Turn each row, passed as one argument per column, into the tuples ``function`` yields."""
+    return map_partitions(rows, lambda given: chain.from_iterable(starmap(function, given)), schema)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: Any) -> Callable[[], T]:
     """A getter for ``build(*arguments)``, which a worker builds once and keeps between its tasks.
 
