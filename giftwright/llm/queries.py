@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from giftwright.llm.html_extraction import extract_articles
+from giftwright.llm.jaccard_join import JaccardJoin
+from giftwright.llm.line_dedup import dedup_lines
 from giftwright.llm.packing import pack_pieces, token_pieces
 from giftwright.llm.quality import fit_quality_model, with_features
 from giftwright.llm.search import quantized_rows, top_k_search
+from giftwright.llm.segmentations import sample_segmentations
 from giftwright.llm.token_counts import count_tokens
 from giftwright.llm.vocabulary import tokenizer_file
 from giftwright.session import configure, widen_shuffles
@@ -15,6 +19,8 @@ from giftwright.sources.files import Location
 from giftwright.sources.scratch import materialize
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+SEGMENTATIONS = 3
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
@@ -61,6 +67,27 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(read_table(spark, folder, "pages"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three different SentencePiece encodings of every document, each checked by decoding it."""
+    docs = read_table(spark, folder, "documents")
+    return sample_segmentations(docs, tokenizer_file(PIECE_MODEL), SEGMENTATIONS)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, and its number of links within it."""
+    return JaccardJoin(read_table(spark, folder, "documents")).classes()
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that came earlier, exactly or within three edits."""
+    return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into as few training sequences as possible, one row per piece."""
     return packing_plan(read_table(spark, folder, "documents"))
