@@ -1,6 +1,6 @@
 """The risk that a company sends nothing in a quarter.
 
-Each company is described as it stood at the start of several earlier quarters. A logistic
+Each company is described as it stood at the start of every quarter since its first gift. A logistic
 regression learns from what followed, and scores it as it stands at the start of the as-of quarter.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from giftwright.functions.arithmetic import total
-from giftwright.functions.times import period_start
+from giftwright.functions.times import months_apart, period_start
 from giftwright.learning.linear import fit_logistic, report_quality, row_of_numbers
 from giftwright.operators.context import Context
 from giftwright.operators.grouping import aggregate
@@ -23,7 +23,6 @@ from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Warehouse
 
 MODEL = "lapse_model"
-TRAINING_QUARTERS = 6
 
 FEATURES = {
     "log_silence": "ln(datediff(quarter_start, last_sent_date))",
@@ -76,15 +75,16 @@ def describe_standings(gifts: DataFrame, context: Context, as_of: date) -> DataF
         first_day=F.min("sent_date"),
         last_day=F.max("sent_date"),
     )
-    viewpoints = quarters.withColumn(
-        "quarters_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_QUARTERS)))
-    ).withColumn(
-        "quarter_start",
-        F.add_months(period_start(F.lit(as_of), "quarter"), -3 * F.col("quarters_back")),
+    this_quarter = period_start(F.lit(as_of), "quarter")
+    age = (months_apart("sent_quarter", this_quarter) / 3).cast("int")
+    viewpoints = (
+        quarters.where(age >= 0)
+        .withColumn("quarters_back", F.explode(F.sequence(F.lit(0), age)))
+        .withColumn("quarter_start", F.add_months(this_quarter, -3 * F.col("quarters_back")))
     )
     is_past = F.col("sent_quarter") < F.col("quarter_start")
     standings = aggregate(
-        viewpoints.where("sent_quarter <= quarter_start"),
+        viewpoints,
         ["company_id", "quarters_back", "quarter_start"],
         first_sent_date=F.min("first_day"),
         last_sent_date=F.max(F.when(is_past, F.col("last_day"))),

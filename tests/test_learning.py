@@ -132,6 +132,17 @@ def test_lapse_risk_ranks_lapsed_companies_first(spark, large, warehouse):
     assert warehouse.read("lapse_model_quality").first().area_under_roc == pytest.approx(area)
 
 
+def test_lapse_risk_learns_from_every_earlier_quarter(spark, tmp_path):
+    exports = Exports()
+    exports.sender(1)
+    for day in ("2021-11-15", "2022-05-01"):
+        exports.batch(1, gifts=1, on=day)
+    models = Models.open(spark, exports.write(tmp_path))
+    standings = lapse_risk.describe_standings(models.gifts, models.context, models.settings.as_of)
+    outcomes = {back: row["lapsed"] for back, row in by_key(standings, "quarters_back").items()}
+    assert outcomes == {back: back != 14 for back in range(16)}
+
+
 @pytest.mark.parametrize("job", PREDICTORS)
 def test_predictions_ignore_what_happened_later(spark, awkward, tmp_path, job):
     later = sql_records(
