@@ -20,7 +20,7 @@ from giftwright.operators.joins import lookup
 from giftwright.operators.salting import keys_to_salt, lookup_for_gifts
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
-from giftwright.sources.scratch import materialize
+from giftwright.sources.scratch import materialize, scratch_scope
 from giftwright.sources.warehouse import Warehouse
 
 MODEL = "acceptance_model"
@@ -57,16 +57,17 @@ def acceptance_propensity(
     The model is stored, along with its log loss on the scored gifts that have matured.
     """
     models, warehouse = Models.open(spark, source, settings), Warehouse(spark, destination)
-    gifts = materialize(distinct_gifts(models.gifts))
-    train_propensity(gifts, models.context, warehouse, scored_from)
-    scored = score_propensity(gifts, models.context, warehouse).select(
-        "gift_id",
-        F.to_date("sent_at").alias("sent_date"),
-        "was_accepted",
-        is_matured(models.settings).alias("is_matured"),
-        "accept_probability",
-    )
-    scores = warehouse.replace("acceptance_propensity", scored)
+    with scratch_scope():
+        gifts = materialize(distinct_gifts(models.gifts))
+        train_propensity(gifts, models.context, warehouse, scored_from)
+        scored = score_propensity(gifts, models.context, warehouse).select(
+            "gift_id",
+            F.to_date("sent_at").alias("sent_date"),
+            "was_accepted",
+            is_matured(models.settings).alias("is_matured"),
+            "accept_probability",
+        )
+        scores = warehouse.replace("acceptance_propensity", scored)
     loss = F.expr("-ln(if(was_accepted, accept_probability, 1 - accept_probability))")
     quality = aggregate(scores.where("is_matured"), [], gifts=F.count("*"), log_loss=F.avg(loss))
     report_quality(warehouse, MODEL, quality)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from giftwright.operators.grouping import aggregate
 from giftwright.operators.joins import lookup
-from giftwright.sources.scratch import materialize
+from giftwright.sources.scratch import materialize, materialize_result
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,10 +19,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The root is the component's smallest node. Roots themselves and unlinked nodes have no row.
     """
-    edges = materialize(_pointing_down(links).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("parent", "root")
+
+    def flatten() -> DataFrame:
+        edges = materialize(_pointing_down(links).distinct())
+        while not _is_star_forest(edges):
+            edges = materialize(_small_star(_large_star(edges)))
+        return edges.withColumnRenamed("parent", "root")
+
+    return materialize_result(flatten)
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from giftwright.operators.ordering import running_totals
 from giftwright.operators.segmentation import MASS_OUTREACH
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
-from giftwright.sources.scratch import materialize
+from giftwright.sources.scratch import materialize, materialize_result
 from giftwright.sources.warehouse import Warehouse
 
 REACH_GRAINS = ("month", "quarter", "year")
@@ -30,7 +30,9 @@ def repeat_recipient_acceptance(
 ) -> DataFrame:
     """Show whether recipients lose interest when the same company sends to them again."""
     models = Models.open(spark, source, settings)
-    return rate_repeat_gifts(models.gifts, models.context, models.settings)
+    return materialize_result(
+        lambda: rate_repeat_gifts(models.gifts, models.context, models.settings)
+    )
 
 
 def rate_repeat_gifts(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
@@ -71,7 +73,9 @@ def shared_recipient_groups(
 ) -> DataFrame:
     """Group the companies linked by shared recipients, to find those that work the same lists."""
     models = Models.open(spark, source, settings)
-    return group_by_recipients(models.gifts, models.context, models.int_sender_segment)
+    return materialize_result(
+        lambda: group_by_recipients(models.gifts, models.context, models.int_sender_segment)
+    )
 
 
 def group_by_recipients(gifts: DataFrame, context: Context, segments: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -26,12 +26,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives later joins the true size of the rows to plan with.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    if scope := _SCOPE.get():
-        scope.enter_context(Location(spark, folder).temporary())
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _SCOPE.get())
+
+
+def materialize_result(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the scratch tables that it made on the way."""
+    outer = _SCOPE.get()
+    with scratch_scope():
+        return _store(steps(), outer)
 
 
 @contextmanager
@@ -42,6 +44,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    if scope:
+        scope.enter_context(Location(spark, folder).temporary())
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
