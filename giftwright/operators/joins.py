@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     Spark only splits a hot partition if both sides come straight from a shuffle. A table that was
     just grouped by the key needs none, so the key is restated to make it take one.
     """
-    restated = table.withColumn(key, F.expr(f"CASE WHEN `{key}` IS NOT NULL THEN `{key}` END"))
+    restated = table.withColumn(key, F.expr(f"element_at(array(`{key}`), 1)"))
     return rows.join(restated, key, how)
 
 

@@ -7,47 +7,61 @@ rows, and salted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from giftwright.operators.joins import lookup
 from giftwright.session import fits_broadcast, shuffle_partitions
 
-# A key is hot from one part in this many of the rows, so there are never more hot keys than this.
-MAX_HOT_KEYS = 100
-# The share of rows that is counted to find them. It affects the balance, never the result.
+# The share of rows that is counted to find hot keys. It affects the balance, never the result.
 COUNTED_SHARE = 0.01
-# More salts than partitions, because several salts hash to the same one.
+# A key is cut into parts this many times smaller than a partition, as several hash to the same one.
 SALTS_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[object]:
-    """The values of a column that are hot. Null is a value like any other."""
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The values of a column that need salts, and how many. Null is a value like any other.
+
+    A value is hot by its share of one partition's rows, so the wider the shuffle, the smaller the
+    values that count. Keys and salts are thus bounded by the number of partitions.
+    """
+    parts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counted = rows.select(key).sample(COUNTED_SHARE, seed=0)
-    sizes = counted.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
-    largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(1 + MAX_HOT_KEYS)
-    return [row[key] for row in largest[1:] if row.size * MAX_HOT_KEYS >= largest[0].size]
+    rows_per_part = max(counted.count() / parts, 2)
+    sizes = counted.groupBy(key).count().where(F.col("count") >= rows_per_part)
+    return {value: 2 ** int(size / rows_per_part).bit_length() for value, size in sizes.collect()}
 
 
 def lookup_for_gifts(
-    gifts: DataFrame, table: DataFrame, key: str, hot: list[object], how: str = "left"
+    gifts: DataFrame, table: DataFrame, key: str, hot: Mapping[object, int], how: str = "left"
 ) -> DataFrame:
-    """Like :func:`lookup`, with the table's row for each ``hot`` key repeated for every salt.
+    """Like :func:`lookup`, with the table's row for each ``hot`` key repeated for all its salts.
 
     The id spreads different gifts, and the input partition spreads copies of one. Unlike a random
     salt, both come out the same when a lost task is run again.
     """
     if not hot:
         return lookup(gifts, table, key, how)
-    salts = SALTS_PER_PARTITION * shuffle_partitions(gifts.sparkSession)
-    is_hot = F.col(key).isin(hot)
-    one_salt = F.pmod(F.hash("gift_id", F.spark_partition_id()), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    spread = gifts.withColumn("_salt", F.when(is_hot | F.isnull(key), one_salt).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(every_salt))
+    salts = _salt_count(key, hot)
+    spread = gifts.withColumn("_salt", F.pmod(F.hash("gift_id", F.spark_partition_id()), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def keys_to_salt(gifts: DataFrame, table: DataFrame, key: str) -> list[object]:
+def keys_to_salt(gifts: DataFrame, table: DataFrame, key: str) -> dict[object, int]:
     """The hot keys of the gifts, unless the table is so small that they will not be shuffled."""
-    return [] if fits_broadcast(table) else hot_keys(gifts, key)
+    return {} if fits_broadcast(table) else hot_keys(gifts, key)
+
+
+def _salt_count(key: str, hot: Mapping[object, int]) -> Column:
+    """The counts are powers of two, so a few set lookups find a row's among any number of keys."""
+    tiers = defaultdict(list)
+    for value, salts in hot.items():
+        tiers[salts].append(value)
+    count = F.when(F.isnull(key), hot.get(None, 1))
+    for salts, values in tiers.items():
+        count = count.when(F.col(key).isin(values), salts)
+    return count.otherwise(1)

@@ -40,13 +40,13 @@ def batches(spark):
 
 def test_hot_keys_include_null_and_copies(gifts):
     assert set(hot_keys(gifts, "batch_id")) == {0, 1, None}
-    assert hot_keys(gifts.where("batch_id = 1"), "batch_id") == [1]
-    assert hot_keys(gifts.where("batch_id > 1"), "batch_id") == []
-    assert hot_keys(gifts.where("false"), "batch_id") == []
+    assert list(hot_keys(gifts.where("batch_id = 1"), "batch_id")) == [1]
+    assert hot_keys(gifts.where("batch_id > 1"), "batch_id") == {}
+    assert hot_keys(gifts.where("false"), "batch_id") == {}
 
 
 def test_nothing_is_salted_against_a_table_that_is_broadcast(gifts, batches):
-    assert keys_to_salt(gifts, batches, "batch_id") == []
+    assert keys_to_salt(gifts, batches, "batch_id") == {}
 
 
 def test_no_task_receives_a_whole_hot_key(unaided, gifts, batches):
@@ -55,11 +55,22 @@ def test_no_task_receives_a_whole_hot_key(unaided, gifts, batches):
     assert max(task.size for task in sizes.collect()) < ROWS / 10
 
 
+def test_a_small_share_is_hot_in_a_wide_shuffle(spark, unaided, batches):
+    gifts = spark.range(400_000).selectExpr("id AS gift_id", "if(id % 200 = 0, 0, id) AS batch_id")
+    assert hot_keys(gifts, "batch_id") == {}
+    with temporary_options(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        hot = hot_keys(gifts, "batch_id")
+    assert list(hot) == [0]
+    joined = lookup_for_gifts(gifts, batches, "batch_id", hot)
+    tasks = joined.select("batch_id", F.spark_partition_id()).where("batch_id = 0").distinct()
+    assert tasks.count() > 8
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("hot", [[None], [0, 1, None], [3, 5003]])
 def test_the_choice_of_hot_keys_never_changes_the_rows(gifts, batches, hot, how):
     some = gifts.where("gift_id BETWEEN 2 AND 6000")
-    salted = lookup_for_gifts(some, batches, "batch_id", hot, how)
+    salted = lookup_for_gifts(some, batches, "batch_id", dict(zip(hot, (8, 2, 32))), how)
     assert_same_rows(salted, lookup(some, batches, "batch_id", how))
 
 
