@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from giftwright.jobs import BATCH_JOBS, BATCH_JOBS_BY_SUBJECT, STREAMING_JOBS, summary
+from giftwright.plans.incremental import last_export_date
 from giftwright.plans.models import Models
 from giftwright.plans.refresh import refresh
 from giftwright.session import build_session
@@ -61,13 +62,18 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = BATCH_JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
-    if arguments.load_dates and "load_dates" not in accepted:
-        raise UsageError(f"{arguments.job} takes no load dates")
+    for name in ("load_dates", "as_of_dates"):
+        if getattr(arguments, name) and name not in accepted:
+            raise UsageError(f"{arguments.job} takes no {name.replace('_', ' ')}")
+    settings = _settings(arguments, Models.open(spark, arguments.source).settings)
     offered = {
         "destination": arguments.destination,
-        "settings": _settings(arguments, Models.open(spark, arguments.source).settings),
+        "settings": settings,
         "load_dates": arguments.load_dates,
+        "as_of_dates": arguments.as_of_dates,
     }
+    if "load_dates" in accepted and not arguments.load_dates:
+        offered["load_dates"] = [last_export_date(Models.open(spark, arguments.source, settings))]
     options = {name: value for name, value in offered.items() if value and name in accepted}
     result = job(spark, arguments.source, **options)
     if arguments.destination and "destination" not in accepted:
@@ -137,9 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=BATCH_JOBS, metavar="job")
     command.add_argument("source", help="folder of raw exports, or a refreshed warehouse")
     command.add_argument("--destination", help="warehouse in which to store the result")
+    dates = {"nargs": "+", "type": date.fromisoformat}
     command.add_argument(
-        "--load-dates", nargs="+", type=date.fromisoformat, help="days on which updates are loaded"
+        "--load-dates", **dates, help="days on which updates are loaded; by default the feed's last"
     )
+    command.add_argument("--as-of-dates", **dates, help="days to backfill; by default month ends")
     command.set_defaults(action=_run)
 
     command = commands.add_parser("stream", parents=[settings], help="run one streaming job")

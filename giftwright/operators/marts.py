@@ -6,6 +6,8 @@ the totals current and share the last step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ GIFT_INPUTS = (
     "was_swapped",
     "has_lifecycle_anomaly",
 )
+# And what they read of the tables around it.
+CONTEXT_INPUTS = (
+    "sender_user_id",
+    "company_id",
+    "plan_type",
+    "industry",
+    "gift_type",
+    "is_international",
+    "is_swag",
+)
 GMV_KEY = (
     "accepted_date",
     "sender_segment",
@@ -60,11 +72,11 @@ def acceptance_counts() -> dict[str, Column]:
     return {"gifts_sent": F.count("*"), "gifts_accepted": F.count_if("was_accepted")}
 
 
-def gmv_totals(gifts: DataFrame, context: Context) -> DataFrame:
+def gmv_totals(gifts: DataFrame, context: Context, by: Sequence[str] = GMV_KEY) -> DataFrame:
     """The additive figures of the GMV mart. ``gifts_priced`` counts the readable amounts."""
     return context.totals(
         context.attach(booked_gifts(gifts), "is_swag"),
-        GMV_KEY,
+        by,
         gifts_accepted=F.count("*"),
         gifts_swapped=F.count_if("was_swapped"),
         gmv_cents=total("final_amount_cents"),
@@ -89,9 +101,11 @@ def daily_gmv(gifts: DataFrame, context: Context) -> DataFrame:
     return published_gmv(gmv_totals(gifts, context))
 
 
-def acceptance_totals(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
+def acceptance_totals(
+    gifts: DataFrame, context: Context, settings: Settings, by: Sequence[str] = ACCEPTANCE_KEY
+) -> DataFrame:
     """The additive figures of the acceptance mart."""
-    return context.totals(matured_gifts(gifts, settings), ACCEPTANCE_KEY, **acceptance_counts())
+    return context.totals(matured_gifts(gifts, settings), by, **acceptance_counts())
 
 
 def with_acceptance_rate(totals: DataFrame) -> DataFrame:

@@ -106,6 +106,18 @@ def segment_label(volume: Column, bulk: Column, low_acceptance: Column) -> Colum
     return F.when(volume & (bulk | low_acceptance), MASS_OUTREACH).otherwise(TARGETED)
 
 
+def label_from_counts(rule: SegmentRule) -> Column:
+    """The label from sums alone, with ``batches`` and ``bulk_batches`` in place of the median.
+
+    The lower median reaches the bulk size exactly when more than half of the batches do.
+    """
+    return segment_label(
+        has_volume(rule.min_gifts),
+        F.expr("2 * bulk_batches > batches"),
+        has_low_acceptance(rule.max_rate_percent),
+    )
+
+
 def classify(statistics: DataFrame, rule: SegmentRule) -> DataFrame:
     """Add ``sender_segment`` to company statistics.
 

@@ -54,9 +54,9 @@ def early_value(days: int) -> Column:
     return F.sum(F.when(sent_within(days), gift_value()))
 
 
-def window_is_complete(settings: Settings) -> Column:
+def window_is_complete(settings: Settings, since: str = "first_active_at") -> Column:
     """The sender is old enough for the early value to be compared with that of others."""
-    return F.datediff(F.lit(settings.as_of), "first_active_at") >= settings.value_window_days
+    return F.datediff(F.lit(settings.as_of), since) >= settings.value_window_days
 
 
 def tenure_days() -> Column:
@@ -85,6 +85,11 @@ def sender_ltv(
         early_cents=early_value(settings.value_window_days),
         **more_measures,
     )
+    return published_values(senders, settings, *more_measures)
+
+
+def published_values(senders: DataFrame, settings: Settings, *more_columns: str) -> DataFrame:
+    """The mart rows of senders with their :func:`lifetime_measures` and ``early_cents``."""
     return senders.select(
         *SENDER_COLUMNS,
         "first_sent_at",
@@ -95,5 +100,5 @@ def sender_ltv(
         rounded_rate("gifts_accepted", "gifts_sent").alias("acceptance_rate"),
         dollars("gmv_lifetime_cents").alias("gmv_lifetime_usd"),
         F.when(window_is_complete(settings), dollars("early_cents")).alias("gmv_first_180d_usd"),
-        *more_measures,
+        *more_columns,
     )

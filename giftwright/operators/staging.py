@@ -17,7 +17,7 @@ def typed_value(name: str, form: Form, stored_as: DataType) -> Column:
     is_text = isinstance(stored_as, StringType)
     match form:
         case Form.TIME | Form.EXPORT_TIME:
-            return evaluated_once(parse_time(name)) if is_text else F.col(name).cast("timestamp")
+            return parse_time(name) if is_text else F.col(name).cast("timestamp")
         case Form.INTEGER if is_text:
             return parse_integer(name)
         case Form.INTEGER:
@@ -69,6 +69,16 @@ def stage_gifts(gifts: DataFrame, settings: Settings) -> DataFrame:
     return flag_lifecycle(typed(gifts, "gifts"), settings)
 
 
+def stage_for_lifecycle_filters(gifts: DataFrame, settings: Settings) -> DataFrame:
+    """The same rows, arranged so that no filter parses a time again. No filter reaches the scan."""
+    parsed = {
+        name: evaluated_once(F.col(name))
+        for name, form in RAW_COLUMNS["gifts"].items()
+        if form is Form.TIME and isinstance(gifts.schema[name].dataType, StringType)
+    }
+    return flag_lifecycle(typed(gifts, "gifts").withColumns(parsed), settings)
+
+
 def stage_updates(updates: DataFrame, settings: Settings) -> DataFrame:
     """Later versions of gifts, staged like gifts, with their ``update_id`` and ``exported_at``."""
     return flag_lifecycle(typed(updates, "gift_updates"), settings)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftwright.functions.times import midnight
-from giftwright.operators.grouping import newest_per_key
+from giftwright.operators.grouping import aggregate, newest_per_key
 from giftwright.operators.staging import typed_value
 from giftwright.sources.schemas import Form
 
@@ -25,15 +25,13 @@ def newest_versions(updates: DataFrame) -> DataFrame:
 
 
 def unapplied_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest versions that are newer than the stored gifts, or of gifts not stored yet.
+    """The newest versions that are newer than the stored gifts, or of gifts not stored yet."""
+    return _unless_updated(newest_versions(updates), stored, "update_id <= other_update_id")
 
-    Only gifts that were updated before can outrank an update, so the scan skips all others.
-    """
-    applied = stored.where("update_id IS NOT NULL").selectExpr(
-        "gift_id AS stored_gift_id", "update_id AS stored_update_id"
-    )
-    outranked = F.expr("gift_id = stored_gift_id AND update_id <= stored_update_id")
-    return newest_versions(updates).join(applied, outranked, "left_anti")
+
+def not_superseded(gifts: DataFrame, others: DataFrame) -> DataFrame:
+    """The versions of which ``others`` holds no newer one."""
+    return _unless_updated(gifts, others, "(update_id >= other_update_id) IS NOT TRUE")
 
 
 def current_versions(gifts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -57,3 +55,12 @@ def split_into_loads(
         yield day, remaining.where(is_due)
         remaining = remaining.where(~is_due)
     yield max(load_dates), remaining
+
+
+def _unless_updated(gifts: DataFrame, others: DataFrame, is_outranked: str) -> DataFrame:
+    """Only an update can outrank a version, so the scan of ``others`` skips all snapshot rows."""
+    updates = others.where("update_id IS NOT NULL").selectExpr(
+        "gift_id AS other_gift_id", "update_id AS other_update_id"
+    )
+    newest = aggregate(updates, ["other_gift_id"], other_update_id=F.max("other_update_id"))
+    return gifts.join(newest, F.expr(f"gift_id = other_gift_id AND {is_outranked}"), "left_anti")

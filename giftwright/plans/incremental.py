@@ -9,20 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.operators import marts, sender_value, staging, versions
-from giftwright.operators.grouping import union_all
-from giftwright.operators.joins import rows_with, rows_without
-from giftwright.plans import upkeep
-from giftwright.plans.ledger import LEDGER, Load, enter_load, open_ledger
+from giftwright.operators import staging, versions
+from giftwright.plans.ledger import LEDGER, enter_load, open_ledger
 from giftwright.plans.models import MARTS, Models
+from giftwright.plans.restating import MAINTAINED
 from giftwright.settings import AT_SNAPSHOT, Settings
-from giftwright.sources.schemas import RAW_COLUMNS
+from giftwright.sources.raw import RawTables
+from giftwright.sources.schemas import RAW_COLUMNS, SOURCE_TABLES, SourceError
 from giftwright.sources.scratch import materialize, scratch_scope
-from giftwright.sources.warehouse import Transaction, Warehouse
+from giftwright.sources.warehouse import Warehouse
 
 # The days on which the update feed is loaded, unless a job is given others.
 LOAD_DATES = (date(2026, 1, 7), date(2026, 1, 31))
@@ -30,20 +30,44 @@ LOAD_DATES = (date(2026, 1, 7), date(2026, 1, 31))
 CURRENT_GIFTS = "current_gifts"
 
 
+def origin_of(models: Models, tables: Sequence[str]) -> dict[str, Any]:
+    """What a first build rests on: its settings and, if they are files, these exports."""
+    source = models.raw.fingerprint(tables) if isinstance(models.raw, RawTables) else None
+    return {"source": source, "settings": models.settings.to_dict()}
+
+
+def is_started(warehouse: Warehouse, name: str, models: Models, tables: Sequence[str]) -> bool:
+    """Whether a maintained table exists. One of another origin is refused, not carried on."""
+    if name in warehouse and warehouse.tag(name).get("origin") != origin_of(models, tables):
+        raise SourceError(
+            f"{name} in {warehouse.root} was built from other exports or with other settings; "
+            "start again in a new destination"
+        )
+    return name in warehouse
+
+
+def last_export_date(models: Models) -> date:
+    """The day up to which the update feed reaches, and at least the as-of date."""
+    exported_on = models.updates.agg(F.max(F.to_date("exported_at"))).first()[0]
+    return max(exported_on or date.min, models.settings.as_of)
+
+
 def store_snapshot(warehouse: Warehouse, models: Models) -> None:
     """Store each staged gift once. The flags are derived last, to keep them out of the shuffle."""
     staged = models.stg_gifts
     gifts = versions.snapshot_versions(staged.select(*RAW_COLUMNS["gifts"]))
-    flagged = staging.flag_lifecycle(gifts, models.settings)
-    warehouse.replace(CURRENT_GIFTS, flagged.select(*staged.columns, "update_id"))
+    flagged = staging.flag_lifecycle(gifts, models.settings).select(*staged.columns, "update_id")
+    with warehouse.transaction({"origin": origin_of(models, ["gifts"])}) as transaction:
+        transaction.replace(CURRENT_GIFTS, flagged, bucket_by="gift_id")
 
 
 def merge_gift_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Insert new gifts and replace changed ones. An older update never overwrites a newer one."""
-    with warehouse.transaction() as transaction:
+    with scratch_scope(), warehouse.transaction(warehouse.tag(CURRENT_GIFTS)) as transaction:
         stored = transaction.read(CURRENT_GIFTS)
-        changed = versions.unapplied_versions(updates, stored).select(*stored.columns)
-        transaction.merge(CURRENT_GIFTS, changed, ["gift_id"])
+        changed = materialize(versions.unapplied_versions(updates, stored).select(*stored.columns))
+        if not changed.isEmpty():
+            transaction.upsert(CURRENT_GIFTS, changed, "gift_id")
 
 
 def gift_upsert(
@@ -55,7 +79,7 @@ def gift_upsert(
 ) -> DataFrame:
     """Merge the update feed into the stored staged gifts, so that each shows its newest state."""
     models, warehouse = Models.open(spark, source, settings), Warehouse(spark, destination)
-    if CURRENT_GIFTS not in warehouse:
+    if not is_started(warehouse, CURRENT_GIFTS, models, ["gifts"]):
         store_snapshot(warehouse, models)
     for _, updates in models.loads(load_dates):
         merge_gift_updates(warehouse, updates)
@@ -66,8 +90,8 @@ class IncrementalMarts:
     """Marts over the current version of every gift, maintained load by load.
 
     A gift is restated when it has a newer version, when it matures, or when its company changes
-    segment. Its batch, user, company and product are looked up when it arrives. If those change, or
-    arrive later than their gifts, :meth:`start` again.
+    segment. The five source tables and the settings must stay as they were; once they change, loads
+    are refused until you :meth:`start` again.
 
     Args:
         models: The source tables, and the settings of the first build.
@@ -84,71 +108,29 @@ class IncrementalMarts:
 
     def start(self) -> None:
         """Build the marts from the snapshot, counting each gift once."""
-        with self._warehouse.transaction(self._tag(self._models.settings)) as transaction:
+        tag = {
+            "origin": origin_of(self._models, SOURCE_TABLES),
+            "marts": self._names,
+            "as_of": self._models.settings.as_of.isoformat(),
+        }
+        with self._warehouse.transaction(tag) as transaction:
             built = open_ledger(transaction, self._models)
             for name in self._names:
-                if name == "fct_gmv_daily":
-                    totals = transaction.replace(upkeep.GMV_TOTALS, _gmv_totals(built))
-                    transaction.replace(name, marts.published_gmv(totals))
-                else:
-                    transaction.replace(name, getattr(built, name))
+                MAINTAINED[name].start(transaction, built)
 
     def apply(self, updates: DataFrame, as_of: date) -> None:
         """Take in one load of staged updates and advance to ``as_of``, but never go back."""
-        tag = self._warehouse.tag(LEDGER)
-        if tag.get("marts") != self._names:
-            raise ValueError(f"{self._warehouse.root} was not started with the marts {self._names}")
-        earlier = Settings.from_dict(tag["settings"])
+        models, warehouse, tag = self._models, self._warehouse, self._warehouse.tag(LEDGER)
+        if not is_started(warehouse, LEDGER, models, SOURCE_TABLES) or tag["marts"] != self._names:
+            raise SourceError(f"{warehouse.root} was not started with the marts {self._names}")
+        earlier = replace(models.settings, as_of=date.fromisoformat(tag["as_of"]))
         later = replace(earlier, as_of=max(as_of, earlier.as_of))
 
-        with scratch_scope(), self._warehouse.transaction(self._tag(later)) as transaction:
-            load = enter_load(transaction, self._models, updates, earlier, later)
+        advanced = tag | {"as_of": later.as_of.isoformat()}
+        with scratch_scope(), warehouse.transaction(advanced) as transaction:
+            load = enter_load(transaction, models, updates, earlier, later)
             for name in self._names:
-                _RESTATE[name](transaction, load)
-
-    def _tag(self, settings: Settings) -> dict[str, object]:
-        return {"settings": settings.to_dict(), "marts": self._names}
-
-
-def _gmv_totals(models: Models) -> DataFrame:
-    return marts.gmv_totals(models.gifts, models.context)
-
-
-def _acceptance_totals(models: Models) -> DataFrame:
-    return marts.acceptance_totals(models.gifts, models.context, models.settings)
-
-
-def _restate_gmv(transaction: Transaction, load: Load) -> None:
-    upkeep.add_gmv(transaction, load.with_history.change(_gmv_totals, marts.GMV_KEY))
-
-
-def _restate_acceptance(transaction: Transaction, load: Load) -> None:
-    change = load.with_history.change(_acceptance_totals, marts.ACCEPTANCE_KEY)
-    upkeep.add_acceptance(transaction, change)
-
-
-def _restate_sender_value(transaction: Transaction, load: Load) -> None:
-    """First and last send times cannot be subtracted, so affected senders are worked out anew."""
-    before, after, key = load.changed.before, load.changed.after, ["sender_user_id"]
-    stored = transaction.read("fct_sender_ltv")
-    relabelled = rows_with(stored, load.relabelled, ["company_id"])
-    comes_of_age = stored.where(
-        sender_value.window_is_complete(after.settings)
-        & ~sender_value.window_is_complete(before.settings)
-    )
-    touched = (before.gifts, after.gifts, relabelled, comes_of_age)
-    senders = union_all(rows.select(*key) for rows in touched).distinct()
-    gifts = rows_with(transaction.read(LEDGER), senders, key)
-    values = materialize(sender_value.sender_ltv(gifts, after.context, after.settings))
-    rows = union_all([values, rows_without(senders, values, key)])
-    transaction.merge("fct_sender_ltv", rows, key, delete_if=F.isnull("gifts_sent"))
-
-
-_RESTATE = {
-    "fct_gmv_daily": _restate_gmv,
-    "fct_acceptance_rate": _restate_acceptance,
-    "fct_sender_ltv": _restate_sender_value,
-}
+                MAINTAINED[name].restate(transaction, load)
 
 
 def catch_up(

@@ -1,21 +1,21 @@
 """The ledger behind the incremental marts, and what a load of updates does to it.
 
-The ledger holds each gift as the marts counted it, so that it can be taken out again exactly.
+The ledger holds every version of a gift that the marts have counted, so that the last one can be
+taken out again exactly. It is only appended to, and bucketed by gift, so a load neither rewrites
+nor shuffles it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from giftwright.functions.lifecycle import is_matured, is_recent
 from giftwright.operators import marts, segmentation, versions
-from giftwright.operators.grouping import difference, union_all
-from giftwright.operators.joins import lookup, rows_without
+from giftwright.operators.grouping import aggregate, difference, union_all
 from giftwright.plans import upkeep
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
@@ -23,96 +23,74 @@ from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Transaction
 
 LEDGER = "gift_ledger"
-LEDGER_COLUMNS = (
-    *marts.GIFT_INPUTS,
-    "update_id",
-    "sender_user_id",
-    "company_id",
-    "plan_type",
-    "industry",
-    "gift_type",
-    "is_international",
-    "is_swag",
-)
 
 
 @dataclass(frozen=True)
-class Restatement:
-    """The gifts that a load affects, as the marts hold them and as they should hold them.
+class Load:
+    """What the marts have to take in: the gifts that are new, have changed or have matured.
 
-    Each side is a set of models over just those gifts, with that side's labels and as-of date.
+    Attributes:
+        before: Models over just those gifts as the marts hold them, as of the earlier date.
+        after: The same as the marts should hold them, as of the later date and with its labels.
+        relabelled: The companies that changed from ``previous_segment`` to ``sender_segment``.
     """
 
     before: Models
     after: Models
+    relabelled: DataFrame
 
     def change(self, totals: Callable[[Models], DataFrame], key: Sequence[str]) -> DataFrame:
-        """How the load moves some additive totals."""
+        """How the load moves some additive totals that do not depend on the labels."""
         return difference(totals(self.after), totals(self.before), key)
 
 
-@dataclass(frozen=True)
-class Load:
-    """What the marts have to take in after a load.
-
-    Attributes:
-        changed: The gifts that are new, have a newer version or have matured.
-        relabelled: The ``company_id`` of each company that changed segment.
-        earlier_ledger: The ledger as it stood before.
-    """
-
-    changed: Restatement
-    relabelled: DataFrame
-    earlier_ledger: DataFrame
-
-    @cached_property
-    def with_history(self) -> Restatement:
-        """The changed gifts, and all others of the relabelled companies. This scans the ledger."""
-        before, after = self.changed.before, self.changed.after
-        history = lookup(self.earlier_ledger, self.relabelled, "company_id", "inner")
-        others = materialize(rows_without(history, before.gifts, ["gift_id"]))
-
-        def widened(side: Models) -> Models:
-            return side.over(union_all([side.gifts, others]), side.int_sender_segment)
-
-        return Restatement(widened(before), widened(after))
-
-
 def open_ledger(transaction: Transaction, models: Models) -> Models:
     """Store the snapshot's ledger and segments, each gift once, and return the models over them."""
     gifts = versions.snapshot_versions(models.stg_gifts.select(*marts.GIFT_INPUTS))
-    ledger = transaction.replace(LEDGER, _ledger_rows(gifts, models))
-    activity = transaction.replace(upkeep.BATCH_ACTIVITY, _activity(models.over(ledger)))
-    statistics = segmentation.company_statistics(activity)
-    labelled = segmentation.segment_table(segmentation.classify(statistics, models.settings.rule))
-    return models.over(ledger, transaction.replace(upkeep.SEGMENTS, labelled))
+    ledger = transaction.replace(LEDGER, gifts, bucket_by="gift_id")
+    activity = _activity(models.over(ledger))
+    stored = transaction.replace(upkeep.BATCH_ACTIVITY, activity, bucket_by="batch_id")
+    segments = upkeep.label_companies(stored, models.settings.rule)
+    return models.over(ledger, transaction.replace(upkeep.SEGMENTS, segments, "company_id"))
 
 
 def enter_load(
     transaction: Transaction, models: Models, updates: DataFrame, earlier: Settings, later: Settings
 ) -> Load:
     """Bring the ledger and the segments up to date with staged updates and a later as-of date."""
-    ledger = transaction.read(LEDGER)
-    offered = updates.select(*marts.GIFT_INPUTS, "update_id")
-    newer = models.over_part(versions.unapplied_versions(offered, ledger))
-    arrived = transaction.merge(LEDGER, _ledger_rows(newer.gifts, newer), ["gift_id"])
-
-    marked = ledger.join(arrived.selectExpr("gift_id", "true AS replaced"), "gift_id", "left")
-    matures = is_recent(earlier) & is_matured(later)
-    old_rows = materialize(marked.where(F.col("replaced") | matures))
-    new_rows = union_all([old_rows.where("replaced IS NULL"), arrived])
-    before = models.over(old_rows, transaction.read(upkeep.SEGMENTS), earlier)
-
-    unlabelled = Restatement(before, models.over(new_rows, settings=later))
-    activity = unlabelled.change(_activity, segmentation.BATCH_KEY)
-    label_changes = upkeep.add_batch_activity(transaction, activity, later.rule)
-    relabelled = label_changes.where("previous_segment IS NOT NULL").select("company_id")
-    after = models.over(new_rows, transaction.read(upkeep.SEGMENTS), later)
-    return Load(Restatement(before, after), relabelled, ledger)
-
-
-def _ledger_rows(gifts: DataFrame, models: Models) -> DataFrame:
-    return models.context.attach(gifts, *LEDGER_COLUMNS).selectExpr(*LEDGER_COLUMNS)
+    part = models.over_part(affected_versions(transaction.read(LEDGER), updates, earlier, later))
+    affected = materialize(part.context.attach(part.gifts, *marts.CONTEXT_INPUTS))
+    arrived = affected.where("NOT was_counted").select(*marts.GIFT_INPUTS, "update_id")
+    transaction.append(LEDGER, arrived)
+
+    before = models.over(affected.where("was_counted"), settings=earlier)
+    after = models.over(affected.where("is_counted"), settings=later)
+    activity = difference(_activity(after), _activity(before), segmentation.BATCH_KEY)
+    relabelled = upkeep.add_batch_activity(transaction, activity, later.rule)
+    return Load(before, after.over(after.gifts, transaction.read(upkeep.SEGMENTS)), relabelled)
+
+
+def affected_versions(
+    ledger: DataFrame, updates: DataFrame, earlier: Settings, later: Settings
+) -> DataFrame:
+    """The versions that a load replaces, brings or lets mature, and when each of them counts."""
+    version = F.struct("update_id", *marts.GIFT_INPUTS)
+    offered = aggregate(updates, ["gift_id"], new=F.max(version))
+    pairs = aggregate(
+        offered.join(ledger.select("gift_id", version.alias("old")), "gift_id", "left"),
+        ["gift_id"],
+        old=F.max("old"),
+        new=F.first("new"),
+    )
+    exchanged = (
+        pairs.where("(new.update_id <= old.update_id) IS NOT TRUE")
+        .select(F.posexplode(F.array("old", "new")).alias("side", "version"))
+        .where("version IS NOT NULL")
+        .selectExpr("version.*", "side = 0 AS was_counted", "side = 1 AS is_counted")
+    )
+    due = ledger.where(is_recent(earlier) & is_matured(later))
+    maturing = versions.not_superseded(versions.not_superseded(due, ledger), updates)
+    return union_all([exchanged, maturing.selectExpr("*", "true was_counted", "true is_counted")])
 
 
 def _activity(models: Models) -> DataFrame:

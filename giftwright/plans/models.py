@@ -91,6 +91,19 @@ class Models:
         part.first_activity = self.first_activity
         return part
 
+    def for_several_passes(self) -> Models:
+        """Models whose marts share one parse and lookup of the gifts, and one set of labels.
+
+        Unless these are stored already, their narrow form is written to scratch tables.
+        """
+        if "int_sender_segment" in self._given:
+            return self
+        narrow = self.context.attach(self.gifts, *marts.CONTEXT_INPUTS, "first_active_at")
+        gifts = materialize(
+            narrow.select(*marts.GIFT_INPUTS, *marts.CONTEXT_INPUTS, "first_active_at")
+        )
+        return self.over(gifts, materialize(self.over(gifts).int_sender_segment))
+
     def loads(self, load_dates: Sequence[date]) -> Iterator[tuple[date, DataFrame]]:
         """Each load date with its part of :attr:`updates`."""
         for day, exported in versions.split_into_loads(self.raw["gift_updates"], load_dates):
@@ -99,7 +112,14 @@ class Models:
     @property
     def gifts(self) -> DataFrame:
         """The gift rows to analyse together with :attr:`context`: the wide table if it exists."""
-        return self.int_gifts_enriched if "int_gifts_enriched" in self._given else self.stg_gifts
+        return self.int_gifts_enriched if "int_gifts_enriched" in self._given else self.lifecycles
+
+    @cached_property
+    def lifecycles(self) -> DataFrame:
+        """The rows of :attr:`stg_gifts`, for analyses that filter them by their times or flags."""
+        if "stg_gifts" in self._given:
+            return self.stg_gifts
+        return staging.stage_for_lifecycle_filters(self.raw["gifts"], self.settings)
 
     @cached_property
     def context(self) -> Context:

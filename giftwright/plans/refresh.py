@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 # The tables of one step are independent of each other and read only the steps before.
 BUILD_STEPS = (STAGING, ("int_gifts_enriched",), ("int_sender_segment",), MARTS)
 
+_TOTALS = "table_name string, layer string, row_count long, null_cells long, total_cents long"
+
 
 def refresh(
     spark: SparkSession,
@@ -103,9 +105,20 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
             total_cents=cents.get(name, F.expr("CAST(NULL AS BIGINT)")),
         )
 
-    return union_all(describe(layer, name) for layer, names in LAYERS.items() for name in names)
+    found = [describe(layer, n) for layer, names in LAYERS.items() for n in names if n in tables]
+    return union_all(found) if found else warehouse.spark.createDataFrame([], _TOTALS)
+
+
+def in_storage_order(models: Models, name: str) -> DataFrame:
+    """A model's rows as they are stored.
+
+    The joins scatter the wide table's send times. It is sorted by them within each file, which
+    takes no shuffle and lets a time filter skip nearly all pages.
+    """
+    rows = getattr(models, name)
+    return rows.sortWithinPartitions("sent_at") if name == "int_gifts_enriched" else rows
 
 
 def _store(models: Models, warehouse: Warehouse, build: dict[str, Any], name: str) -> None:
-    warehouse.replace(name, getattr(models, name), build)
+    warehouse.replace(name, in_storage_order(models, name), build)
     log.info("Stored %s in %s", name, warehouse.root)

@@ -1,7 +1,4 @@
-"""Folding changes into stored totals, shared by the incremental and the streaming jobs.
-
-Every step writes only the rows that the change touches.
-"""
+"""Folding changes into stored totals, shared by the incremental and the streaming jobs."""
 
 from __future__ import annotations
 
@@ -13,7 +10,6 @@ from pyspark.sql import functions as F
 from giftwright.operators import marts, segmentation
 from giftwright.operators.grouping import add_up, union_all
 from giftwright.operators.joins import rows_with
-from giftwright.session import fits_broadcast
 from giftwright.settings import SegmentRule
 from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Transaction
@@ -28,34 +24,33 @@ def add_gmv(transaction: Transaction, change: DataFrame) -> None:
     """Add signed GMV totals to the stored mart. Groups left without gifts disappear."""
     is_empty = F.col("gifts_accepted") == 0
     totals = plus_stored(transaction, GMV_TOTALS, change, marts.GMV_KEY)
-    touched = transaction.merge(GMV_TOTALS, totals, marts.GMV_KEY, is_empty)
-    transaction.merge("fct_gmv_daily", marts.published_gmv(touched), marts.GMV_KEY, is_empty)
+    transaction.upsert(GMV_TOTALS, totals, marts.GMV_KEY, is_empty)
+    transaction.upsert("fct_gmv_daily", marts.published_gmv(totals), marts.GMV_KEY, is_empty)
 
 
 def add_acceptance(transaction: Transaction, change: DataFrame) -> None:
     """Add signed cohort counts to the stored mart. Groups left without gifts disappear."""
     totals = plus_stored(transaction, "fct_acceptance_rate", change, marts.ACCEPTANCE_KEY)
     rows = marts.with_acceptance_rate(totals)
-    transaction.merge("fct_acceptance_rate", rows, marts.ACCEPTANCE_KEY, F.col("gifts_sent") == 0)
+    transaction.upsert("fct_acceptance_rate", rows, marts.ACCEPTANCE_KEY, F.col("gifts_sent") == 0)
 
 
 def add_batch_activity(transaction: Transaction, change: DataFrame, rule: SegmentRule) -> DataFrame:
-    """Add signed batch counts to the stored ones, and classify the companies concerned anew.
+    """Append signed batch counts to the stored ones, and classify the companies concerned anew.
+
+    A batch's entries lie in one bucket, so only the companies' histograms are shuffled.
 
     Returns the companies whose label changed, with ``previous_segment`` and ``sender_segment``. The
     first is null for a new company, the second for one left without gifts.
     """
-    batches = plus_stored(transaction, BATCH_ACTIVITY, change, segmentation.BATCH_KEY)
-    # Emptied batches stay as zeros, so that a company which loses its last gift is still noticed.
-    touched = transaction.merge(BATCH_ACTIVITY, batches, segmentation.BATCH_KEY)
+    touched = transaction.append(BATCH_ACTIVITY, change, bucket_by="batch_id")
+    labelled = label_companies(transaction.read(BATCH_ACTIVITY), rule)
     companies = touched.select("company_id").distinct()
-    activity = rows_with(transaction.read(BATCH_ACTIVITY), companies, ["company_id"])
-    classified = segmentation.classify(segmentation.company_statistics(activity), rule)
-    segments = segmentation.segment_table(classified)
+    after = materialize(rows_with(labelled, companies, ["company_id"]))
 
-    before = transaction.read(SEGMENTS) if SEGMENTS in transaction else segments.limit(0)
+    before = transaction.read(SEGMENTS) if SEGMENTS in transaction else after.limit(0)
     is_gone = F.col("total_gifts_sent") == 0
-    after = transaction.merge(SEGMENTS, segments, ["company_id"], is_gone)
+    transaction.upsert(SEGMENTS, after, "company_id", is_gone)
     previous = before.selectExpr("company_id", "sender_segment AS previous_segment")
     return (
         after.where("company_id IS NOT NULL")
@@ -65,16 +60,19 @@ def add_batch_activity(transaction: Transaction, change: DataFrame, rule: Segmen
     )
 
 
+def label_companies(entries: DataFrame, rule: SegmentRule) -> DataFrame:
+    """The segment table from signed batch counts. A company whose counts cancel out has 0 gifts."""
+    measures = [name for name in entries.columns if name not in segmentation.BATCH_KEY]
+    statistics = segmentation.company_statistics(add_up(entries, segmentation.BATCH_KEY, measures))
+    return segmentation.segment_table(segmentation.classify(statistics, rule))
+
+
 def plus_stored(
     transaction: Transaction, table: str, change: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """The new totals of the keys that ``change`` names. Of a large table, only those rows move."""
-    if table not in transaction:
-        return change
-    stored = transaction.read(table)
-    if not fits_broadcast(stored):
-        change = materialize(change)
-        stored = rows_with(stored, change, key)
+    """The new totals of the keys that ``change`` names, for a table that the calendar bounds."""
+    stored = [transaction.read(table)] if table in transaction else []
     measures = [name for name in change.columns if name not in key]
-    both = union_all([change.withColumn("_touched", F.lit(1)), stored])
-    return add_up(both, key, [*measures, "_touched"]).where("_touched > 0").drop("_touched")
+    both = union_all([change.withColumn("_touched", F.lit(1)), *stored])
+    totals = add_up(both, key, [*measures, "_touched"])
+    return materialize(totals.where("_touched > 0").drop("_touched"))

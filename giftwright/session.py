@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -21,6 +21,8 @@ REQUIRED_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A bucket is always read by one task, so that copying it does not multiply its files.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
 }
 
 # Applied unless the session sets them itself.
@@ -32,8 +34,8 @@ PREFERRED_OPTIONS = {
 # About how much compressed Parquet grows in a shuffle or a broadcast.
 PARQUET_GROWTH = 4
 INPUT_BYTES_PER_PARTITION = 128 * 2**20 // PARQUET_GROWTH
-# Beyond this, the number of shuffle blocks costs more than larger partitions do.
-MAX_PARTITIONS = 200_000
+# Beyond this, shuffle blocks cost more than larger partitions do. It is also Spark's most buckets.
+MAX_PARTITIONS = 100_000
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Worth having, but only settable when the session starts.

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -37,12 +36,8 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._system.globStatus((self / pattern)._hadoop_path) or []
+        return [status.getPath().getName() for status in matches]
 
     def first_line(self) -> str:
         """The first line of a UTF-8 text file, which may be compressed, with its line ending."""
@@ -86,6 +81,3 @@ class Location:
             yield
         finally:
             self._system.delete(self._hadoop_path, True)
-
-    def _matches(self, pattern: str) -> Sequence[Any]:
-        return self._system.globStatus((self / pattern)._hadoop_path) or []

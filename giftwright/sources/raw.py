@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,13 @@ class RawTables:
             self._opened[table] = self._spark.read.schema(declared).parquet(*paths)
         return self._opened[table]
 
-    def fingerprint(self) -> str:
-        """A value that changes when a source file is added, removed or rewritten.
+    def fingerprint(self, tables: Sequence[str] = SOURCE_TABLES) -> str:
+        """A value that changes when a file of these tables is added, removed or rewritten.
 
         It is taken from file names, sizes and modification times; no file is opened.
         """
         listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reduce(DataFrame.union, (listing.load(self._paths(name)) for name in SOURCE_TABLES))
+        files = reduce(DataFrame.union, (listing.load(self._paths(name)) for name in tables))
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return files.agg(F.hex(digest)).first()[0]
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -25,17 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from giftwright.operators.grouping import newest_per_key
 from giftwright.operators.joins import rows_without
-from giftwright.session import configure, widen_shuffles
+from giftwright.session import configure, shuffle_partitions, widen_shuffles
+from giftwright.sources.buckets import read_buckets, write_buckets
 from giftwright.sources.files import Location
 from giftwright.sources.scratch import scratch_folder
 
-# Frequent small writes are folded together once this many have piled up.
+# Frequent small appends are folded together once this many have piled up.
 MAX_SMALL_FOLDERS = 8
 SMALL_FOLDER_BYTES = 128 * 2**20
-# Merged changes are then folded into the table itself if they reach this share of its size.
-REWRITE_SHARE = 0.25
 
 # Folders below the root, with their sizes in bytes.
 Folders = dict[str, int]
@@ -49,52 +47,46 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Table:
-    """A catalog entry: the bulk of the rows, later changes to them, and the writer's tag."""
+    """A catalog entry: how a table is laid out, where it lies, and its writer's tag."""
 
     schema: dict[str, Any]
-    bulk: Folders
-    changes: Folders = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
-    merges: int = 0
+    bucket_by: str | None
+    buckets: int
+    folders: Folders = field(default_factory=dict)
     tag: dict[str, Any] = field(default_factory=dict)
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, self.bucket_by) if self.bucket_by else rows
+
 
 class Snapshot:
     """All tables as they stood at one moment."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, _Table]) -> None:
         self._spark = spark
-        self._root = root
-        self.tables = tables
+        self._root = Location(spark, root)
+        self.tables = dict(tables)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows. Later writes do not alter them."""
+        """A table's rows, as a plain scan. Later writes do not alter them."""
         if name not in self:
-            raise LookupError(f"There is no table {name} in {self._root}")
-        entry = self.tables[name]
-        schema = StructType.fromJson(entry.schema)
-        bulk = self._scan(schema, entry.bulk)
-        if not entry.changes:
-            return bulk
-        unchanged = rows_without(bulk, self._scan(schema, entry.changes), entry.key)
-        changed = self._newest_changes(entry).where("NOT _deleted").drop("_merge", "_deleted")
-        return unchanged.unionByName(changed)
+            raise LookupError(f"There is no table {name} in {self._root.path}")
+        return self._scan(self.tables[name], self.tables[name].folders)
 
     def tag(self, name: str) -> dict[str, Any]:
         """What the last writer recorded about a table; empty if there is no such table."""
         return self.tables[name].tag if name in self else {}
 
-    def _scan(self, schema: StructType, folders: Folders) -> DataFrame:
+    def _scan(self, entry: _Table, folders: Folders) -> DataFrame:
         widen_shuffles(self._spark, sum(folders.values()))
-        return self._spark.read.schema(schema).parquet(*(f"{self._root}/{f}" for f in folders))
-
-    def _newest_changes(self, entry: _Table) -> DataFrame:
-        schema = StructType.fromJson(entry.schema).add("_merge", "long").add("_deleted", "boolean")
-        changes = self._scan(schema, entry.changes)
-        return changes if len(entry.changes) == 1 else newest_per_key(changes, entry.key, "_merge")
+        schema = StructType.fromJson(entry.schema)
+        if entry.bucket_by:
+            glob = f"{self._root.uri}/{{{','.join(folders)}}}"
+            return read_buckets(self._spark, glob, schema, entry.bucket_by, entry.buckets)
+        return self._spark.read.schema(schema).parquet(*(f"{self._root.path}/{f}" for f in folders))
 
 
 class Transaction(Snapshot):
@@ -103,56 +95,55 @@ class Transaction(Snapshot):
     def __init__(
         self, spark: SparkSession, root: str, tables: dict[str, _Table], tag: dict[str, Any]
     ) -> None:
-        super().__init__(spark, root, dict(tables))
+        super().__init__(spark, root, tables)
         self._tag = tag
         self.written: dict[str, _Table] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or fully replace a table, and return it as stored."""
-        self._record(name, _Table(rows.schema.jsonValue(), self._write(name, rows)))
+    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Create or fully replace a table, bucketed by a column or not, and return it as stored."""
+        entry = _Table(rows.schema.jsonValue(), bucket_by, shuffle_partitions(self._spark))
+        self._record(name, entry, self._write(name, entry, entry.dealt(rows)))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that only grows."""
+    def append(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Add rows to a table, which is created if need be, and return them as stored."""
         if name not in self:
-            self.replace(name, rows)
-            return
+            return self.replace(name, rows, bucket_by)
         entry = self._matching_entry(name, rows)
-        folders = entry.bulk | self._write(name, rows)
+        added = self._write(name, entry, entry.dealt(rows))
+        folders = entry.folders | added
         small = {folder: size for folder, size in folders.items() if size < SMALL_FOLDER_BYTES}
         if len(small) >= MAX_SMALL_FOLDERS:
             large = {folder: size for folder, size in folders.items() if folder not in small}
-            folders = large | self._write(name, self._scan(rows.schema, small))
-        self._record(name, replace(entry, bulk=folders))
+            folders = large | self._write(name, entry, self._scan(entry, small))
+        self._record(name, entry, folders)
+        return self._scan(entry, added)
 
-    def merge(
-        self, name: str, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None
-    ) -> DataFrame:
-        """Insert, replace or delete rows by key, writing only those rows.
+    def upsert(
+        self, name: str, rows: DataFrame, key: str | Sequence[str], delete_if: Column | None = None
+    ) -> None:
+        """Write a table anew with ``rows`` in place of those with their keys. Null matches null.
 
-        ``rows`` holds each key once, and null keys match each other. Returns the rows as written,
-        so that later steps can use them without computing them again.
+        A table that grows with the data has one column for its key and is bucketed by it, so the
+        rows that stay are copied without a shuffle. ``rows`` is read more than once.
         """
-        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        new = rows if delete_if is None else rows.where(~delete_if.eqNullSafe(True))
         if name not in self:
-            return self.replace(name, rows.where(~deleted))
-        entry = self._matching_entry(name, rows)
-        merges = entry.merges + 1
-        marked = rows.withColumns({"_merge": F.lit(merges).cast("long"), "_deleted": deleted})
-        folder = self._write(name, marked)
-        changes = entry.changes | folder
-        self._record(name, replace(entry, changes=changes, key=list(key), merges=merges))
-        if len(changes) >= MAX_SMALL_FOLDERS:
-            self._fold_changes(name)
-        return self._scan(rows.schema, folder)
-
-    def _fold_changes(self, name: str) -> None:
-        entry = self.tables[name]
-        if sum(entry.changes.values()) >= REWRITE_SHARE * sum(entry.bulk.values()):
-            self.replace(name, self.read(name))
+            self.replace(name, new, key if isinstance(key, str) else None)
+            return
+        entry, stored = self._matching_entry(name, rows), self.read(name)
+        if isinstance(key, str):
+            keyless = rows_without(stored.where(F.isnull(key)), rows.where(F.isnull(key)), [key])
+            kept = stored.where(F.isnotnull(key)).join(rows, key, "left_anti")
+            new = new.unionByName(keyless)
         else:
-            folded = self._write(name, self._newest_changes(entry))
-            self._record(name, replace(entry, changes=folded))
+            kept = rows_without(stored, rows, key)
+        self._record(name, entry, self._write(name, entry, kept.unionByName(entry.dealt(new))))
+
+    def withhold(self, names: Iterable[str]) -> None:
+        """Do not publish what was written to these tables."""
+        for name in names:
+            del self.written[name]
 
     def _matching_entry(self, name: str, rows: DataFrame) -> _Table:
         entry = self.tables[name]
@@ -161,14 +152,16 @@ class Transaction(Snapshot):
             raise ValueError(f"{name} has the columns {stored}, not {dict(rows.dtypes)}")
         return entry
 
-    def _write(self, name: str, rows: DataFrame) -> Folders:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        location = Location(self._spark, f"{self._root}/{folder}")
-        rows.write.parquet(location.path)
+    def _write(self, name: str, entry: _Table, rows: DataFrame) -> Folders:
+        location = self._root / (folder := f"{name}/{uuid.uuid4().hex}")
+        if entry.bucket_by:
+            write_buckets(rows, location.uri, entry.bucket_by, entry.buckets)
+        else:
+            rows.write.parquet(location.path)
         return {folder: location.size()}
 
-    def _record(self, name: str, entry: _Table) -> None:
-        self.tables[name] = self.written[name] = replace(entry, tag=self._tag)
+    def _record(self, name: str, entry: _Table, folders: Folders) -> None:
+        self.tables[name] = self.written[name] = replace(entry, folders=folders, tag=self._tag)
 
 
 class Warehouse:
@@ -177,7 +170,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = configure(spark)
         self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._catalog = Location(spark, f"{self.root}/_catalog")
 
     def __contains__(self, name: str) -> bool:
         return name in self.snapshot()
@@ -209,7 +201,7 @@ class Warehouse:
         with _PUBLISHING:
             version, current = self._newest_catalog()
             catalog = {name: asdict(entry) for name, entry in (current | written).items()}
-            successor = self._catalog / f"{version + 1:010d}.json"
+            successor = self._catalog(version + 1)
             undisturbed = all(current.get(name) == before.get(name) for name in written)
             if not (undisturbed and successor.publish(json.dumps(catalog))):
                 raise ConcurrentWriteError(f"{self.root} changed while writing {sorted(written)}")
@@ -222,10 +214,7 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The plain Parquet folders that hold a table, for other tools to read."""
-        entry = self.snapshot().tables[name]
-        if entry.changes:
-            raise ValueError(f"{name} has merged changes; replace it with itself to flatten them")
-        return [f"{self.root}/{folder}" for folder in entry.bulk]
+        return [f"{self.root}/{folder}" for folder in self.snapshot().tables[name].folders]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, including writes under way now."""
@@ -233,13 +222,17 @@ class Warehouse:
             f"{self.root}/{name}/{folder}"
             for name, entry in self.snapshot().tables.items()
             for folder in Location(self.spark, f"{self.root}/{name}").names()
-            if f"{name}/{folder}" not in entry.bulk | entry.changes
+            if f"{name}/{folder}" not in entry.folders
         ]
 
+    def _catalog(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_catalog/{version:010d}.json")
+
     def _newest_catalog(self) -> tuple[int, dict[str, _Table]]:
-        file_name = self._catalog.last_name("*.json")
-        if file_name is None:
-            return 0, {}
-        catalog = json.loads((self._catalog / file_name).read_text())
-        tables = {name: _Table(**entry) for name, entry in catalog.items()}
-        return int(file_name.removesuffix(".json")), tables
+        """Versions have no gaps, so the last is found by galloping, without listing them."""
+        version, stride = 0, 1
+        while stride:
+            is_there = self._catalog(version + stride).exists()
+            version, stride = (version + stride, 2 * stride) if is_there else (version, stride // 2)
+        catalog = json.loads(self._catalog(version).read_text()) if version else {}
+        return version, {name: _Table(**entry) for name, entry in catalog.items()}

@@ -15,7 +15,7 @@ from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import rounded_rate
 from giftwright.operators import marts, segmentation
 from giftwright.operators.grouping import aggregate
-from giftwright.operators.staging import flag_lifecycle, stage_gifts, typed
+from giftwright.operators.staging import flag_lifecycle, stage_for_lifecycle_filters, typed
 from giftwright.plans import upkeep
 from giftwright.plans.models import Models
 from giftwright.sources.warehouse import Transaction, Warehouse
@@ -65,7 +65,7 @@ def start_acceptance_cohorts(
 ) -> StreamingQuery:
     """Follow send-date cohorts, and publish a cohort's rate once the stream has moved past it."""
     counted = (
-        stage_gifts(arrivals, models.settings)
+        stage_for_lifecycle_filters(arrivals, models.settings)
         .where(lifecycle.is_sound() & F.col("was_sent"))
         .selectExpr("gift_id", "to_date(sent_at) AS sent_date", "was_opened", "was_accepted")
     )
@@ -121,4 +121,4 @@ def start_sender_segment(
 
 def _mart_inputs(arrivals: DataFrame, models: Models) -> DataFrame:
     """Spark cannot see which columns a sink function reads, so the others are dropped here."""
-    return stage_gifts(arrivals, models.settings).select(*marts.GIFT_INPUTS)
+    return stage_for_lifecycle_filters(arrivals, models.settings).select(*marts.GIFT_INPUTS)

@@ -16,6 +16,7 @@ from giftwright.operators.joins import lookup
 from giftwright.operators.staging import stage_updates
 from giftwright.plans import upkeep
 from giftwright.plans.models import Models
+from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Transaction, Warehouse
 from giftwright.streaming.runtime import first_copies, store_portions
 
@@ -49,7 +50,7 @@ def start_gift_upsert(
     ).select("gift_id", "version_count", "newest.*")
 
     def store(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.merge(GIFT_STATES, changed, ["gift_id"])
+        transaction.upsert(GIFT_STATES, materialize(changed), "gift_id")
 
     return store_portions(gifts, warehouse, GIFT_STATES, store, "update", interval)
 
@@ -70,9 +71,9 @@ def start_quality_monitor(
         portion, key = models.over_part(updates), ["window_start"]
         counts = count_issues_by_window(portion.gifts, portion.stg_gift_batches)
         totals = upkeep.plus_stored(transaction, ISSUE_COUNTS, counts, key)
-        touched = transaction.merge(ISSUE_COUNTS, totals, key)
-        shares = touched.withColumn("issue_share", F.expr("with_issue / update_count"))
-        transaction.merge(QUALITY_WINDOWS, shares.drop("with_issue"), key)
+        transaction.upsert(ISSUE_COUNTS, totals, key)
+        shares = totals.withColumn("issue_share", F.expr("with_issue / update_count"))
+        transaction.upsert(QUALITY_WINDOWS, shares.drop("with_issue"), key)
 
     new_updates = first_copies(checked, "update_id")
     return store_portions(new_updates, warehouse, QUALITY_WINDOWS, store, interval=interval)

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -26,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample exports in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,6 +59,29 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_rows(spark, request):
+    """Opens a block that yields a list, and fills it with the rows that each stage shuffled."""
+    context, group = spark.sparkContext, request.node.nodeid
+
+    @contextmanager
+    def watch():
+        counts = []
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            yield counts
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        for stage in {stage for job in jobs for stage in job.stageIds}:
+            if tracker.getStageInfo(stage):
+                counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+
+    return watch
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse without tables."""

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from giftwright.cli import main
@@ -20,6 +22,15 @@ def test_refresh_then_report_then_query(spark, warehouse, tmp_path, capsys):
     assert "|low_acceptance|" in capsys.readouterr().out
 
 
+def test_a_load_without_dates_runs_up_to_the_last_export(spark, warehouse, tmp_path):
+    exports = Exports()
+    exports.update({"gift_id": 1, "sent_at": "2026-03-10"}, exported_on="2026-04-02")
+    source = exports.write(tmp_path / "exports")
+    main(["run", "acceptance_rate_incremental", source, "--destination", warehouse.root])
+    cohorts = warehouse.read("fct_acceptance_rate").select("sent_date", "gifts_sent")
+    assert_rows(cohorts, (date(2026, 3, 10), 1))
+
+
 def test_a_stream_catches_up_and_stops(spark, empty, warehouse, tmp_path):
     exports = Exports()
     update = exports.update(exports.gift(None, "2025-01-01", accepted=True))

@@ -10,7 +10,7 @@ from giftwright import Warehouse
 from giftwright.sources.files import Location
 from giftwright.sources.scratch import materialize, scratch_scope
 from giftwright.sources.warehouse import MAX_SMALL_FOLDERS, ConcurrentWriteError
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, executed_plan
 
 
 def test_replace_leaves_no_earlier_rows_and_spares_open_readers(spark, warehouse):
@@ -45,22 +45,35 @@ def test_only_writers_of_the_same_table_conflict(spark, warehouse):
     assert "second" in warehouse
 
 
-@pytest.mark.parametrize("bulk_rows", [5, 200_000])
-def test_merges_behave_like_a_dictionary(spark, warehouse, bulk_rows):
-    warehouse.replace("pairs", spark.range(bulk_rows).selectExpr("id AS k", "0 AS v").coalesce(1))
-    [first_folder] = warehouse.folders("pairs")
-    expected, dice = dict.fromkeys(range(min(bulk_rows, 8)), 0), random.Random(1)
+@pytest.mark.parametrize("key", ["k", ["k"]], ids=["bucketed", "plain"])
+def test_upserts_behave_like_a_dictionary(spark, tmp_path, key):
+    warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"))
+    expected, dice = {}, random.Random(1)
     for value in range(1, MAX_SMALL_FOLDERS + 3):
-        keys = dice.sample([None, *range(8)], 3)
-        changes = {key: dice.choice([value, value, -1]) for key in keys}
+        changes = {k: dice.choice([value, value, -1]) for k in dice.sample([None, *range(8)], 3)}
         listed = ", ".join(f"(bigint({k}), {v})" for k, v in changes.items())
         rows = spark.sql(f"VALUES {listed.replace('None', 'NULL')}").toDF("k", "v")
         with warehouse.transaction() as transaction:
-            transaction.merge("pairs", rows, ["k"], delete_if=F.col("v") < 0)
+            transaction.upsert("pairs", rows, key, delete_if=F.col("v") < 0)
         expected = {k: v for k, v in (expected | changes).items() if v >= 0}
-    assert_rows(warehouse.read("pairs").where("k IS NULL OR k < 8"), *expected.items())
-    bulk_was_rewritten = first_folder in warehouse.unused_folders()
-    assert bulk_was_rewritten == (bulk_rows == 5)
+        assert_rows(warehouse.read("pairs"), *expected.items())
+    assert_rows(spark.read.parquet(*warehouse.folders("pairs")), *expected.items())
+
+
+def test_a_bucketed_table_is_shuffled_neither_to_change_nor_to_read_it(
+    spark, warehouse, no_broadcast, shuffled_rows
+):
+    with warehouse.transaction() as transaction:
+        transaction.replace("numbers", spark.range(100_000), bucket_by="id")
+    with shuffled_rows() as moved:
+        for first in range(99_000, 103_000, 1000):
+            with warehouse.transaction() as transaction:
+                transaction.upsert("numbers", spark.range(first, first + 500), "id")
+    assert 0 < sum(moved) <= 4 * 2 * 500
+    stored = warehouse.read("numbers")
+    assert stored.count() == 101_500
+    assert len(stored.inputFiles()) <= 2 * 8
+    assert "Exchange" not in executed_plan(stored.groupBy("id").count())
 
 
 def test_small_appends_are_folded_together(spark, warehouse):
