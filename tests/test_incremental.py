@@ -1,12 +1,15 @@
 """Incrementally maintained tables equal a rebuild, whatever happens to the loads."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 
-from giftwright import Models
-from giftwright.plans import incremental, upkeep
+from giftwright import AT_SNAPSHOT, Models, SegmentRule
+from giftwright.plans import gift_versions, incremental, restating, upkeep
 from giftwright.plans.incremental import CURRENT_GIFTS, LOAD_DATES, IncrementalMarts
+from giftwright.plans.ledger import LEDGER
+from giftwright.sources.schemas import SourceError
 from tests.comparing import assert_rows, assert_same_rows, sql_records
 from tests.exports import Exports
 
@@ -68,7 +71,7 @@ def test_marts_survive_interrupted_and_repeated_loads(spark, eventful, warehouse
 
     published = warehouse.snapshot().tables
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(upkeep, "add_gmv", lose_cluster)
+        patch.setattr(restating.SenderValueMart, "restate", lose_cluster)
         marts.apply(last, last_day)
     assert warehouse.snapshot().tables == published
 
@@ -79,8 +82,34 @@ def test_marts_survive_interrupted_and_repeated_loads(spark, eventful, warehouse
         expected = sql_records(eventful, f"SELECT * FROM {definition}")
         assert_same_rows(warehouse.read(name), expected)
 
-    every_write = spark.read.parquet(f"{warehouse.root}/fct_sender_ltv", recursiveFileLookup=True)
-    assert every_write.where("company_id = 6").count() == 1
+
+def test_a_load_shuffles_what_it_changes_and_not_the_ledger(
+    spark, eventful, warehouse, tmp_path, no_broadcast, shuffled_rows
+):
+    exports = Exports.read(eventful)
+    for _ in range(100):
+        exports.batch(6, gifts=200, accepted=100)
+    models = Models.open(spark, source := exports.write(tmp_path / "larger"))
+    marts = IncrementalMarts(models, warehouse)
+    marts.start()
+    first_build = warehouse.folders(LEDGER)
+    with shuffled_rows() as moved:
+        marts.apply(models.updates, LOAD_DATES[-1])
+    assert 0 < max(moved) < 500
+    assert warehouse.folders(LEDGER)[:1] == first_build
+    for name, definition in REBUILT.items():
+        assert_same_rows(warehouse.read(name), sql_records(source, f"SELECT * FROM {definition}"))
+
+
+@pytest.mark.parametrize(
+    "job", [incremental.gift_upsert, gift_versions.gift_history, incremental.gmv_daily_incremental]
+)
+def test_tables_of_another_origin_are_refused(spark, eventful, empty, warehouse, job):
+    job(spark, empty, warehouse.root, load_dates=LOAD_DATES[:1])
+    other_rule = replace(AT_SNAPSHOT, rule=SegmentRule(min_gifts=10))
+    for source, settings in ((eventful, AT_SNAPSHOT), (empty, other_rule)):
+        with pytest.raises(SourceError, match="other exports or with other settings"):
+            job(spark, source, warehouse.root, settings)
 
 
 def test_marts_that_were_never_started_refuse_a_load(spark, eventful, warehouse):
@@ -97,3 +126,28 @@ def test_the_order_and_repetition_of_gift_loads_do_not_matter(spark, awkward, wa
         incremental.merge_gift_updates(warehouse, load)
     expected = sql_records(awkward, "SELECT * FROM gift_upsert")
     assert_same_rows(warehouse.read(CURRENT_GIFTS), expected)
+
+
+def test_a_late_update_turns_an_unchanged_one_into_a_version(spark, warehouse, tmp_path):
+    exports = Exports()
+    gift = exports.gift(1, "2025-03-01", accepted=True)
+    exports.update(gift, "2026-01-20", final_amount_cents="5")
+    exports.update(gift, "2026-01-02", sent_at="2025-03-01T01:00:00+01:00")
+    models = Models.open(spark, exports.write(tmp_path / "exports"))
+    (_, first), (_, last) = models.loads(LOAD_DATES)
+
+    def history_after(*loads):
+        for load in loads:
+            gift_versions.extend_history(warehouse, load)
+        history = warehouse.read(gift_versions.HISTORY)
+        return history.select(*history.columns[1:6], "final_amount_cents")
+
+    gift_versions.start_history(warehouse, models)
+    assert_rows(history_after(first), (1, None, None, None, True, 1000))
+    second, twentieth = datetime(2026, 1, 2), datetime(2026, 1, 20)
+    assert_rows(
+        history_after(last, models.updates),
+        (1, None, None, twentieth, False, 1000),
+        (2, 1, twentieth, second, False, 5),
+        (3, 2, second, None, True, 1000),
+    )
