@@ -73,7 +73,9 @@ def fct_company_health(
     return Warehouse(spark, destination).replace("fct_company_health", health)
 
 
-def measure_health(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
+def measure_health(
+    gifts: DataFrame, context: Context, settings: Settings, **more_figures: Column
+) -> DataFrame:
     """One row per company. Its windows hold a row per send day, however much the company sends."""
     accepted = F.col("was_accepted")
     measures = {
@@ -114,6 +116,7 @@ def measure_health(gifts: DataFrame, context: Context, settings: Settings) -> Da
         "days_since_last_send": F.datediff(as_of, F.max("sent_date")).cast("long"),
         "swap_rate": F.try_divide(F.sum("swapped"), F.sum("accepted")),
         "acceptance_trend": F.when(F.abs(slope) <= FLAT_TREND, 0.0).otherwise(slope),
+        **more_figures,
     }
     companies = context.attach(aggregate(days, ["company_id"], **figures), "sender_segment")
     return companies.select("company_id", "sender_segment", *figures)

@@ -1,10 +1,14 @@
-"""Why recipients of targeted gifts open them and then do not accept.
+"""Why recipients open gifts and then do not accept, as far as timing can tell.
 
 The exports hold no events between opening and accepting, so causes can only be inferred. Each
-suspected cause leaves a signal on some gifts. Those are compared with gifts that lack the signal
-but are alike in all the others, on two counts: how many more are abandoned, and how much longer the
-recipients who do accept take. A hurdle shows in both; fading interest needs only the first. These
-are associations that say where to look, not proof.
+suspected cause marks some gifts with a signal. Those are compared with gifts that lack the signal
+but are alike in the others. More drop-off alone proves nothing; the timing has to fit the cause:
+
+* A hurdle, be it friction or address entry, also slows down the recipients who do get over it.
+* Lost interest shows in a late opening, after which the chance of acceptance fades faster: of those
+  who do not accept at once, fewer ever come back.
+
+These are associations that say where to look, not proof.
 """
 
 from __future__ import annotations
@@ -12,15 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from giftwright.functions.arithmetic import total
+from giftwright.functions.arithmetic import or_zero, total
 from giftwright.functions.lifecycle import is_pending
-from giftwright.functions.times import whole_seconds
+from giftwright.functions.times import whole_days, whole_seconds
 from giftwright.operators.context import Context
-from giftwright.operators.grouping import aggregate, one_row_each
+from giftwright.operators.grouping import aggregate, fill_gaps, one_row_each, union_all
 from giftwright.operators.marts import matured_gifts
 from giftwright.operators.segmentation import TARGETED
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
+from giftwright.sources.scratch import materialize
 
 # Each signal's suspected cause, and the gifts that carry it.
 SIGNALS = {
@@ -28,10 +33,58 @@ SIGNALS = {
     "needs_customizing": ("friction", "is_swag"),
     "needs_choosing": ("friction", "gift_type IN ('gift_of_choice', 'collection')"),
     "opened_after_two_days": ("lost_interest", "opened_at >= sent_at + INTERVAL 48 HOURS"),
-    "worth_under_25_dollars": ("lost_interest", "list_price_cents < 2500"),
 }
+UNEXPLAINED = "unexplained"
 # A difference counts as evidence from this many standard errors.
 EVIDENCE_Z = 2.0
+# An acceptance within this many hours of opening came at once.
+PROMPT_HOURS = 24
+# The days from sending to opening at which the groups of quick and slow openers begin.
+OPEN_DELAYS = (0, 1, 3, 7)
+
+_OUTCOMES = ("dropoff", "hours", "fading")
+
+
+def open_to_accept_decay(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
+    """Show how the chance of acceptance fades after opening, for quick and slow openers."""
+    models = Models.open(spark, source, settings)
+    return follow_opened_gifts(models.gifts, models.context, models.settings)
+
+
+def follow_opened_gifts(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
+    """One row per segment, delay in opening and day since, for matured gifts with exact times.
+
+    Of the gifts still waiting on a day, ``daily_rate`` are accepted on it and ``eventual_rate``
+    ever.
+    """
+    timed = matured_gifts(gifts, settings).where(
+        F.expr("opened_at >= sent_at")
+        & ~(is_pending("opened", settings) | is_pending("accepted", settings))
+    )
+    delay = whole_days("sent_at", "opened_at")
+    steps = {
+        "open_delay_days": F.greatest(*(F.when(delay >= n, n) for n in OPEN_DELAYS)).cast("long"),
+        "days_since_open": or_zero(whole_days("opened_at", "accepted_at")),
+    }
+    group = ["sender_segment", "open_delay_days"]
+    accepted = F.col("was_accepted")
+    counts = {"acceptances": F.count_if(accepted), "abandoned": F.count_if(~accepted)}
+    waits = context.totals(timed.withColumns(steps), [*group, "days_since_open"], **counts)
+
+    whole = Window.partitionBy(*group)
+    span = (F.lit(0), F.max("days_since_open").over(whole))
+    still_to_come = F.sum("acceptances").over(whole.orderBy(F.desc("days_since_open")))
+    waiting = still_to_come + F.sum("abandoned").over(whole)
+    return fill_gaps(waits, group, "days_since_open", span, list(counts)).select(
+        *group,
+        "days_since_open",
+        waiting.alias("gifts_waiting"),
+        "acceptances",
+        (F.col("acceptances") / waiting).alias("daily_rate"),
+        (still_to_come / waiting).alias("eventual_rate"),
+    )
 
 
 def open_dropoff_causes(
@@ -39,7 +92,8 @@ def open_dropoff_causes(
 ) -> DataFrame:
     """Weigh friction, address entry and lost interest as reasons for opening but not accepting."""
     models = Models.open(spark, source, settings)
-    return weigh_signals(count_by_signals(models.gifts, models.context, models.settings))
+    cells = materialize(count_by_signals(models.gifts, models.context, models.settings))
+    return share_out(cells, materialize(weigh_signals(cells)))
 
 
 def count_by_signals(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
@@ -47,62 +101,93 @@ def count_by_signals(gifts: DataFrame, context: Context, settings: Settings) ->
     opened = matured_gifts(gifts, settings).where(
         F.col("was_opened") & ~is_pending("opened", settings)
     )
-    described = context.attach(
-        opened, "sender_segment", "gift_type", "is_international", "is_swag", "list_price_cents"
-    )
+    described = context.attach(opened, "sender_segment", "gift_type", "is_international", "is_swag")
     flags = {name: F.expr(f"({test}) IS TRUE") for name, (_, test) in SIGNALS.items()}
     seconds = F.when(~is_pending("accepted", settings), whole_seconds("opened_at", "accepted_at"))
+    dropped, hours = ~F.col("was_accepted"), seconds / 3600
     return aggregate(
         described.where(F.col("sender_segment") == TARGETED).withColumns(flags),
         SIGNALS,
-        dropoff=_sample((~F.col("was_accepted")).cast("double")),
-        hours=_sample(seconds / 3600),
+        dropped=F.count_if(dropped),
+        dropoff=_sample(dropped.cast("double")),
+        hours=_sample(hours),
+        fading=_sample(F.when(dropped, 1.0).when(hours > PROMPT_HOURS, 0.0)),
     )
 
 
 def weigh_signals(cells: DataFrame) -> DataFrame:
-    """One row per signal.
+    """One row per signal, with how its gifts differ from comparable ones.
 
-    ``excess_dropoffs`` is how many more gifts with the signal were abandoned than comparable gifts
-    predict, and ``extra_hours_to_accept`` how much longer acceptance took. ``evidence`` says which
-    of the two stand out from noise. ``cause_share`` is the share of all abandoned gifts that the
-    supported signals of the cause account for; what the causes leave is unexplained.
+    ``extra_dropoff_share`` more of them are abandoned, acceptance takes ``extra_hours_to_accept``
+    longer, and ``extra_fading_share`` more of those not accepted at once never are. ``evidence`` is
+    ``dropoff_and_timing`` if the first and the measure that fits the cause stand out from noise.
     """
     signals = aggregate(
         _strata(cells),
         ["cause", "signal"],
-        all_dropped=F.sum("dropped"),
         gifts_opened=total("dropoff_with.n"),
         gifts_dropped=F.rint(total(F.expr("dropoff_with.n * dropoff_with.mean"))).cast("long"),
-        **_contrast("dropoff"),
-        **_contrast("hours"),
+        **{name: value for outcome in _OUTCOMES for name, value in _contrast(outcome).items()},
+    )
+    drops_more, is_slower, fades_faster = (
+        F.col(f"{outcome}_gap") > EVIDENCE_Z * F.col(f"{outcome}_error") for outcome in _OUTCOMES
     )
-    drops_more = F.col("dropoff_gap") > EVIDENCE_Z * F.col("dropoff_error")
-    is_slower = F.col("hours_gap") > EVIDENCE_Z * F.col("hours_error")
-    excess = F.col("dropoff_gap") * F.col("gifts_opened")
-    explained = F.sum(F.when(drops_more, excess).otherwise(0)).over(Window.partitionBy("cause"))
+    timing_fits = F.when(F.col("cause") == "lost_interest", fades_faster).otherwise(is_slower)
     return signals.select(
         "cause",
         "signal",
         "gifts_opened",
         "gifts_dropped",
         F.col("dropoff_gap").alias("extra_dropoff_share"),
-        excess.alias("excess_dropoffs"),
         F.col("hours_gap").alias("extra_hours_to_accept"),
-        F.when(drops_more & is_slower, "more_dropoff_and_slower")
-        .when(drops_more, "more_dropoff")
-        .when(is_slower, "slower")
+        F.col("fading_gap").alias("extra_fading_share"),
+        F.when(drops_more & timing_fits, "dropoff_and_timing")
+        .when(drops_more, "dropoff_only")
+        .when(timing_fits, "timing_only")
         .otherwise("none")
         .alias("evidence"),
-        F.try_divide(explained, "all_dropped").alias("cause_share"),
+    )
+
+
+def share_out(cells: DataFrame, signals: DataFrame) -> DataFrame:
+    """Add each signal's ``dropoff_share`` of all abandoned gifts, and a row for the unexplained.
+
+    These shares add up to 1; ``cause_share`` is their sum per cause. Gifts with several supported
+    signals give up no more than their excess over gifts without any, split by the signals' effects.
+    """
+    effect = F.expr("if(evidence = 'dropoff_and_timing', extra_dropoff_share, 0)")
+    carried = cells.select(
+        F.array(*SIGNALS).alias("cell"),
+        F.col("dropoff.n").alias("opened"),
+        "dropped",
+        one_row_each({"signal": F.lit(name), "has_signal": F.col(name)} for name in SIGNALS),
+    )
+    claims = (
+        carried.join(signals, "signal")
+        .withColumn("claim", F.expr("int(has_signal) * opened") * effect)
+        .withColumn("claimed", F.sum("claim").over(Window.partitionBy("cell")))
+    )
+    every_cell = Window.partitionBy("signal")
+    usual_rate = F.try_divide(
+        *(F.sum(F.expr(f"if(claimed = 0, {n}, 0)")).over(every_cell) for n in ("dropped", "opened"))
+    )
+    excess = F.greatest(F.col("dropped") - F.col("opened") * usual_rate, F.lit(0))
+    granted = F.least(excess, "claimed") * F.try_divide("claim", "claimed")
+    shares = aggregate(
+        claims.withColumn("granted", granted),
+        signals.columns,
+        dropoff_share=or_zero(F.try_divide(F.sum("granted"), F.sum("dropped"))),
+    )
+    rest = aggregate(shares, [], cause=F.lit(UNEXPLAINED), dropoff_share=1 - F.sum("dropoff_share"))
+    return union_all([shares, rest.dropna()]).withColumn(
+        "cause_share", F.sum("dropoff_share").over(Window.partitionBy("cause"))
     )
 
 
 def _strata(cells: DataFrame) -> DataFrame:
     """Per signal and combination of the other signals, the outcomes with and without it."""
     views = cells.select(
-        "dropoff",
-        "hours",
+        *_OUTCOMES,
         one_row_each(
             {
                 "cause": F.lit(cause),
@@ -116,10 +201,9 @@ def _strata(cells: DataFrame) -> DataFrame:
     return aggregate(
         views,
         ["cause", "signal", "others"],
-        dropped=F.expr("sum(dropoff.n * dropoff.mean)"),
         **{
             f"{outcome}_{side}": F.expr(f"any_value({outcome}) FILTER (WHERE {test})")
-            for outcome in ("dropoff", "hours")
+            for outcome in _OUTCOMES
             for side, test in (("with", "has_signal"), ("without", "NOT has_signal"))
         },
     )

@@ -36,6 +36,8 @@ class Scorecard:
     overdue_gaps: float = 2
     typical_swap_rate: float = 0.20
     strong_trend: float = 0.03
+    # A trend counts half when it rests on this many matured gifts, and less with fewer.
+    trend_gifts: float = 100
 
     at_risk_below: float = 40
     healthy_from: float = 55
@@ -49,7 +51,9 @@ def company_health_score(
 ) -> DataFrame:
     """Combine value, cadence, swap rate and acceptance trend into one score, to order renewals."""
     models = Models.open(spark, source, settings)
-    return score_health(measure_health(models.gifts, models.context, models.settings), scorecard)
+    volume = F.sum("matured_sent")
+    health = measure_health(models.gifts, models.context, models.settings, matured_sent=volume)
+    return score_health(health, scorecard)
 
 
 def score_health(health: DataFrame, card: Scorecard) -> DataFrame:
@@ -59,7 +63,8 @@ def score_health(health: DataFrame, card: Scorecard) -> DataFrame:
     times the missing health, for teams that would rather start where the most money is at stake.
     """
     value = F.greatest(dollars("ltv_cents"), F.lit(0.0))
-    trend = F.tanh(F.col("acceptance_trend") / card.strong_trend)
+    trust = F.col("matured_sent") / (F.col("matured_sent") + card.trend_gifts)
+    trend = trust * F.tanh(F.col("acceptance_trend") / card.strong_trend)
     parts = {
         "value": (card.value_weight, value / (value + card.typical_value_usd)),
         "cadence": (card.cadence_weight, _cadence(card)),

@@ -81,37 +81,71 @@ def test_reach_is_within_five_percent(spark, source):
             assert abs(row[name] - period[name]) <= (period[name] and max(2, 0.05 * period[name]))
 
 
-def test_dropoff_is_traced_to_the_planted_cause_and_not_to_its_companion(spark, tmp_path):
-    # Only a foreign address puts recipients off, but branded goods mostly go abroad.
+def planted_dropoffs(spark, folder, effects):
+    """The report on gifts whose signals each add a chance of drop-off and hours to accept."""
     exports, dice, sent = Exports(), random.Random(5), datetime(2025, 3, 1)
     exports.sender(1)
     for product_id, is_swag in enumerate(["false", "true"]):
         exports.add("products", product_id=product_id, is_swag=is_swag)
-    for _ in range(4000):
-        abroad = dice.random() < 0.5
-        batch_id = exports.batch(1)
-        exports.rows["gift_batches"][-1]["is_international"] = str(abroad)
-        accepted_at = sent + timedelta(hours=dice.uniform(1, 40) + 30 * abroad)
+    for _ in range(12_000):
+        abroad, choosing, late = (dice.random() < 0.5 for _ in range(3))
+        branded = dice.random() < (0.8 if abroad else 0.2)
+        carried = dict(zip(dropoff_causes.SIGNALS, (abroad, branded, choosing, late)))
+        chance, hours = (sum(e[at] * carried[n] for n, e in effects.items()) for at in (0, 1))
+        batch_id, opened = exports.batch(1), sent + timedelta(days=3 * late)
+        kind = "collection" if choosing else "specific_gift"
+        exports.rows["gift_batches"][-1].update(is_international=str(abroad), gift_type=kind)
+        accepted = opened + timedelta(hours=dice.uniform(1, 60) + hours)
         exports.gift(
             batch_id,
             str(sent),
-            product_id=int(dice.random() < (0.8 if abroad else 0.2)),
-            opened_at=str(sent),
-            accepted_at=str(accepted_at) if dice.random() > 0.1 + 0.3 * abroad else None,
+            product_id=int(branded),
+            opened_at=str(opened),
+            accepted_at=str(accepted) if dice.random() > 0.1 + chance else None,
         )
-
-    found = by_key(dropoff_causes.open_dropoff_causes(spark, exports.write(tmp_path)), "signal")
-    address = found.pop("foreign_address")
-    assert address["evidence"] == "more_dropoff_and_slower"
-    assert address["extra_dropoff_share"] == pytest.approx(0.3, abs=0.04)
-    assert address["extra_hours_to_accept"] == pytest.approx(30, abs=2)
-    assert address["cause_share"] == pytest.approx(0.6, abs=0.08)
-    assert {(row["evidence"], row["cause_share"]) for row in found.values()} == {("none", 0)}
+    found = by_key(dropoff_causes.open_dropoff_causes(spark, exports.write(folder)), "signal")
+    assert sum(row["dropoff_share"] for row in found.values()) == pytest.approx(1)
+    assert found[None]["cause"] == "unexplained"
+    return found
+
+
+def test_dropoff_is_traced_to_the_planted_causes_and_not_to_a_companion(spark, tmp_path):
+    # Branded goods put nobody off, but they mostly go abroad.
+    effects = {
+        "foreign_address": (0.3, 30),
+        "needs_choosing": (0.1, 10),
+        "opened_after_two_days": (0.2, 0),
+    }
+    found = planted_dropoffs(spark, tmp_path, effects)
+    for signal, (chance, hours) in effects.items():
+        assert found[signal]["evidence"] == "dropoff_and_timing"
+        assert found[signal]["extra_dropoff_share"] == pytest.approx(chance, abs=0.03)
+        assert found[signal]["extra_hours_to_accept"] == pytest.approx(hours, abs=2)
+        assert found[signal]["cause_share"] == pytest.approx(chance / 2 / 0.4, abs=0.05)
+    assert found["needs_customizing"]["dropoff_share"] == 0
+    assert found[None]["dropoff_share"] == pytest.approx(0.25, abs=0.05)
+
+
+def test_more_dropoff_without_delay_is_no_hurdle(spark, tmp_path):
+    effects = {"foreign_address": (0.3, 0), "needs_choosing": (0, 20)}
+    found = planted_dropoffs(spark, tmp_path, effects)
+    assert [found[signal]["evidence"] for signal in effects] == ["dropoff_only", "timing_only"]
+    assert found[None]["dropoff_share"] == 1
+
+
+def test_a_trend_on_few_gifts_stays_near_neutral(spark, tmp_path):
+    exports = Exports()
+    for company, gifts in ((1, 2), (2, 500)):
+        exports.sender(company)
+        exports.batch(company, gifts=gifts, accepted=gifts, on="2025-03-01")
+        exports.batch(company, gifts=gifts, on="2025-04-01")
+    scored = by_key(health_score.company_health_score(spark, exports.write(tmp_path)), "company_id")
+    assert scored[2]["trend_score"] < 0.05 and 0.45 < scored[1]["trend_score"] < 0.5
 
 
 def test_each_weakness_lowers_the_health_score_and_is_named(spark):
     health = spark.sql(
-        """SELECT *, 'targeted' AS sender_segment FROM VALUES
+        """SELECT *, 'targeted' AS sender_segment, 5000 AS matured_sent FROM VALUES
             (1, 900000, 7D, 3, 0.02D, 0.02D),
             (2, -500, 7D, 3, 0.02D, 0.02D),
             (3, 900000, 7D, 200, 0.02D, 0.02D),
