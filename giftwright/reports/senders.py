@@ -14,7 +14,7 @@ from giftwright.functions.times import days_later, months_apart, period_start
 from giftwright.operators.context import Context
 from giftwright.operators.grouping import add_up, aggregate, fill_gaps, one_row_each
 from giftwright.operators.ordering import exact_median, rank_values, top_per_group
-from giftwright.operators.sender_value import sender_ltv, sent_within
+from giftwright.operators.sender_value import sender_ltv, sent_within, window_is_complete
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
 
@@ -254,7 +254,10 @@ def signup_anchor_comparison(
 def compare_sender_anchors(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
     """One row per segment and ``signup_timing``, with the early value under both anchors.
 
-    ``cents_before_signup`` is revenue that a window opening at signup would lose altogether.
+    The cents cover only the ``senders_compared``, whose windows are complete under both anchors;
+    an open window would mix the anchor's effect with the sender's age. The others are counted as
+    ``senders_too_young`` or have no signup time. ``cents_before_signup`` is revenue that a window
+    opening at signup would lose altogether.
     """
     days, is_accepted = settings.value_window_days, F.col("was_accepted")
     is_before_signup = F.col("sent_at") < F.col("user_created_at")
@@ -275,10 +278,13 @@ def compare_sender_anchors(gifts: DataFrame, context: Context, settings: Setting
         .when(F.col("user_created_at") > F.col("first_active_at"), "after_first_batch")
         .otherwise("before_first_batch")
     )
+    is_compared = window_is_complete(settings) & window_is_complete(settings, "user_created_at")
     return aggregate(
         senders.withColumn("signup_timing", timing),
         ["sender_segment", "signup_timing"],
         sender_count=F.count("*"),
         senders_changing_cohort=F.count_if(months_apart("user_created_at", "first_active_at") != 0),
-        **{name: F.sum(name) for name in cents},
+        senders_compared=F.count_if(is_compared),
+        senders_too_young=F.count_if(F.isnotnull("user_created_at") & ~is_compared),
+        **{name: total(name, is_compared) for name in cents},
     )
