@@ -17,6 +17,7 @@ from giftwright.operators.marts import booked_gifts
 from giftwright.operators.segmentation import MASS_OUTREACH, TARGETED
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
+from giftwright.sources.scratch import materialize_result
 from giftwright.sources.warehouse import Warehouse
 
 # The first month of business.
@@ -60,21 +61,12 @@ def segment_history(
 def classify_month_ends(
     gifts: DataFrame, context: Context, settings: Settings, start: date = HISTORY_START
 ) -> DataFrame:
-    """Each company's label at every month end at which it could have changed, from one pass.
-
-    The rule's inputs are all running sums. That holds for the median too: the lower median reaches
-    the bulk size exactly when more than half of the batches do.
-    """
-    rule = settings.rule
+    """Each company's label at every month end at which it could have changed, from one pass."""
     growth = _monthly_growth(_batch_parts(gifts, context, settings, start), settings)
     so_far = Window.partitionBy("company_id").orderBy("month_end")
     measures = [name for name in growth.columns if name not in ("company_id", "month_end")]
     standing = growth.withColumns({name: F.sum(name).over(so_far) for name in measures})
-    label = segmentation.segment_label(
-        segmentation.has_volume(rule.min_gifts),
-        F.expr("2 * bulk_batches > batches"),
-        segmentation.has_low_acceptance(rule.max_rate_percent),
-    )
+    label = segmentation.label_from_counts(settings.rule)
     return standing.select("company_id", "month_end", label.alias("sender_segment"))
 
 
@@ -144,9 +136,13 @@ def gmv_by_historical_segment(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Show how much of each month's GMV has changed segment since that month was closed."""
-    models = Models.open(spark, source, settings)
-    spells = label_spells(classify_month_ends(models.gifts, models.context, models.settings))
-    return label_past_gmv(models.gifts, spells, models.context)
+
+    def compare() -> DataFrame:
+        models = Models.open(spark, source, settings).for_several_passes()
+        spells = label_spells(classify_month_ends(models.gifts, models.context, models.settings))
+        return label_past_gmv(models.gifts, spells, models.context)
+
+    return materialize_result(compare)
 
 
 def label_past_gmv(gifts: DataFrame, spells: DataFrame, context: Context) -> DataFrame:

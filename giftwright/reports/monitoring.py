@@ -17,7 +17,7 @@ from giftwright.operators.versions import current_versions
 from giftwright.plans.incremental import LOAD_DATES
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
-from giftwright.sources.scratch import materialize
+from giftwright.sources.scratch import materialize, materialize_result
 from giftwright.sources.warehouse import Warehouse
 
 ROLLING_DAYS = (7, 28)
@@ -86,7 +86,8 @@ def mart_reconciliation(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Prove that the three marts agree once their different exclusions are accounted for."""
-    return reconcile_marts(Models.open(spark, source, settings))
+    models = Models.open(spark, source, settings)
+    return materialize_result(lambda: reconcile_marts(models.for_several_passes()))
 
 
 def reconcile_marts(models: Models) -> DataFrame:
@@ -134,8 +135,12 @@ def gmv_restatement(
     published = Models.open(spark, source, settings)
     current = current_versions(published.stg_gifts.select(*GIFT_INPUTS), published.updates)
     later = replace(published.settings, as_of=restated_as_of)
-    restated = published.over(materialize(current), settings=later)
-    return compare_gmv_marts(published.fct_gmv_daily, restated.fct_gmv_daily)
+
+    def compare() -> DataFrame:
+        restated = published.over(materialize(current), settings=later)
+        return compare_gmv_marts(published.fct_gmv_daily, restated.fct_gmv_daily)
+
+    return materialize_result(compare)
 
 
 def compare_gmv_marts(old: DataFrame, new: DataFrame) -> DataFrame:

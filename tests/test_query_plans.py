@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from giftwright import Models
+from giftwright import AT_SNAPSHOT, Models, refresh
+from giftwright.functions.lifecycle import is_recent
 from giftwright.operators.grouping import aggregate
 from giftwright.operators.joins import lookup, rows_with
 from giftwright.plans.models import INTERMEDIATE, MARTS
-from giftwright.reports import funnel
+from giftwright.reports import funnel, history, monitoring
 from giftwright.session import INPUT_BYTES_PER_PARTITION, temporary_options, widen_shuffles
 from tests.comparing import assert_same_rows, executed_plan, sql_records
 
@@ -34,7 +36,7 @@ def nothing_is_small(spark):
 )
 def test_a_hot_key_is_split_even_against_a_fresh_aggregate(spark, nothing_is_small, join):
     rows = spark.range(90_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id % 5000) AS k", "md5(string(id)) AS payload"
+        "hash(if(id % 3 = 0, 0, id % 5000)) AS k", "md5(string(id)) AS payload"
     )
     assert "skew=true" in executed_plan(join(rows, aggregate(rows, ["k"], n=F.count("*"))))
 
@@ -67,12 +69,43 @@ def test_scans_read_only_the_columns_in_use(spark, awkward):
 
 
 def test_a_lifecycle_filter_does_not_parse_times_again(spark, awkward):
-    gifts = Models.open(spark, awkward).stg_gifts
+    gifts = Models.open(spark, awkward).gifts
     booked = gifts.where("was_accepted AND NOT has_lifecycle_anomaly")
     plan = executed_plan(booked.select("accepted_at"))
     assert len(re.findall(r"RLIKE\(accepted_at", plan)) == 1
 
 
+def test_an_id_filter_is_pushed_through_staging(spark, awkward):
+    gifts = Models.open(spark, awkward).stg_gifts
+    plan = executed_plan(gifts.where("batch_id = 5").select("gift_id", "sent_at"))
+    assert "EqualTo(batch_id,5)" in plan
+
+
+@pytest.mark.parametrize("job", [monitoring.mart_reconciliation, history.gmv_by_historical_segment])
+def test_a_report_of_several_passes_scans_the_exported_gifts_once(spark, awkward, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with temporary_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(executed_plan(job(spark, awkward)))
+    assert "".join(plans).count("/gifts.parquet") == 1
+
+
+def test_recent_gifts_are_found_without_reading_old_ones(spark, awkward, warehouse, no_broadcast):
+    small_pages = {"parquet.page.row.count.limit": "50", "parquet.page.size.row.check.min": "10"}
+    with temporary_options(spark, small_pages):
+        refresh(spark, awkward, warehouse.root, AT_SNAPSHOT, through="int_gifts_enriched")
+    gifts = warehouse.read("int_gifts_enriched")
+    recent = gifts.where(is_recent(AT_SNAPSHOT))
+    found = len(recent.collect())
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < found <= scan.metrics().apply("numOutputRows").value() < gifts.count() / 3
+
+
 def test_a_report_on_a_warehouse_joins_only_the_labels(spark, refreshed):
     with temporary_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(funnel.in_flight_gifts(spark, refreshed))
