@@ -11,7 +11,7 @@ from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import dollars, or_zero, ratio_if_positive, total
 from giftwright.functions.times import months_apart, period_start
 from giftwright.operators.context import Context
-from giftwright.operators.grouping import aggregate, fill_gaps, one_row_each, share_of_total
+from giftwright.operators.grouping import add_up, aggregate, fill_gaps, one_row_each, share_of_total
 from giftwright.operators.marts import booked_gifts
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
@@ -153,6 +153,7 @@ def decompose_months(gifts: DataFrame, context: Context, settings: Settings) ->
 
     The trend is the centred twelve-month average, so the first and last six months have none. A
     calendar month's index is its mean ratio to the trend, which takes two years to cover all.
+    ``season_ratios`` says how many ratios that is; with one, the adjusted figure is just the trend.
     """
     # Months count back from the first unfinished one.
     open_month = F.lit((settings.as_of + timedelta(days=1)).replace(day=1))
@@ -176,16 +177,21 @@ def decompose_months(gifts: DataFrame, context: Context, settings: Settings) ->
     )
     cents = F.col("gmv_cents")
     same_season = Window.partitionBy("sender_segment", F.month("month_start"))
-    index = F.avg(ratio_if_positive(cents, F.col("trend_cents"))).over(same_season)
+    ratio = ratio_if_positive(cents, F.col("trend_cents"))
+    index = F.avg(ratio).over(same_season)
     return trended.withColumns(
-        {"season_index": index, "adjusted_cents": ratio_if_positive(cents, index)}
+        {
+            "season_index": index,
+            "season_ratios": F.count(ratio).over(same_season),
+            "adjusted_cents": ratio_if_positive(cents, index),
+        }
     )
 
 
 def swap_price_gap(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Show how often each product is swapped, and how far the charge then moves from its price."""
     models = Models.open(spark, source, settings)
-    return measure_swaps(models.stg_gifts, models.stg_products)
+    return measure_swaps(models.lifecycles, models.stg_products)
 
 
 def measure_swaps(gifts: DataFrame, products: DataFrame) -> DataFrame:
@@ -212,7 +218,7 @@ def censored_gmv_impact(
 ) -> DataFrame:
     """Show daily GMV with and without the gifts that the snapshot cut off."""
     models = Models.open(spark, source, settings)
-    return compare_censored_gmv(models.stg_gifts, models.settings)
+    return compare_censored_gmv(models.lifecycles, models.settings)
 
 
 def compare_censored_gmv(gifts: DataFrame, settings: Settings) -> DataFrame:
@@ -234,12 +240,52 @@ def compare_censored_gmv(gifts: DataFrame, settings: Settings) -> DataFrame:
     return daily.withColumn("share_of_total", share_of_total("gmv_cents"))
 
 
+def year_end_distortion(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
+    """Show per segment how far censored gifts inflate a day, week, month or year of GMV."""
+    models = Models.open(spark, source, settings)
+    return measure_distortion(models.gifts, models.context, models.settings)
+
+
+def measure_distortion(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
+    """One row per grain, segment and period that holds a censored gift.
+
+    ``pending_cents`` were accepted at the snapshot instant. ``other_censored_cents`` are well dated
+    but would be filtered out with them. ``typical_cents`` is the median of the uncensored periods.
+    """
+    is_censored = F.col("is_lifecycle_censored")
+    is_pending = lifecycle.is_pending("accepted", settings)
+    measures = {
+        "censored_gifts": F.count_if(is_censored),
+        "gmv_cents": total("final_amount_cents"),
+        "pending_cents": total("final_amount_cents", is_pending),
+        "other_censored_cents": total("final_amount_cents", is_censored & ~is_pending),
+        "uncensored_cents": total("final_amount_cents", ~is_censored),
+    }
+    days = context.totals(booked_gifts(gifts), ["accepted_date", "sender_segment"], **measures)
+    grains = one_row_each(
+        {"grain": F.lit(grain), "period_start": period_start("accepted_date", grain)}
+        for grain in (*ROLLUP_GRAINS, "year")
+    )
+    key = ["grain", "period_start", "sender_segment"]
+    periods = add_up(days.select("*", grains), key, measures)
+    undistorted = F.expr("if(censored_gifts = 0, gmv_cents, NULL)")
+    typical = F.median(undistorted).over(Window.partitionBy("grain", "sender_segment"))
+    ratios = {
+        "pending_share": F.try_divide("pending_cents", "gmv_cents"),
+        "typical_cents": typical,
+        "times_typical": F.try_divide("gmv_cents", typical),
+    }
+    return periods.withColumns(ratios).where("censored_gifts > 0").drop("censored_gifts")
+
+
 def censored_gmv_reallocation(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Spread the GMV piled on the snapshot day over the days on which it is likely to fall."""
     models = Models.open(spark, source, settings)
-    return spread_pending_gmv(models.stg_gifts, models.settings)
+    return spread_pending_gmv(models.lifecycles, models.settings)
 
 
 def spread_pending_gmv(gifts: DataFrame, settings: Settings) -> DataFrame:

@@ -22,8 +22,9 @@ WITH busy AS (
     FROM months
     WINDOW in_order AS (PARTITION BY sender_segment ORDER BY month_start)
 ), indexed AS (
-    SELECT *, avg(if(trend_cents > 0, gmv_cents / trend_cents, NULL))
-        OVER (PARTITION BY sender_segment, month(month_start)) AS season_index
+    SELECT *, avg(if(trend_cents > 0, gmv_cents / trend_cents, NULL)) OVER season AS season_index,
+        count(*) FILTER (trend_cents > 0) OVER season AS season_ratios
     FROM trended
+    WINDOW season AS (PARTITION BY sender_segment, month(month_start))
 )
 SELECT *, if(season_index > 0, gmv_cents / season_index, NULL) AS adjusted_cents FROM indexed
