@@ -13,9 +13,10 @@ from giftwright.learning import (
     propensity,
     seasonality,
 )
-from giftwright.plans import incremental, ingest, refresh, rules, tables
+from giftwright.plans import audit, gift_versions, incremental, ingest, refresh, rules, tables
 from giftwright.reports import (
     acceptance,
+    backfill,
     companies,
     dropoff_causes,
     funnel,
@@ -36,6 +37,7 @@ from giftwright.streaming import gifts, updates
 BATCH_JOBS_BY_SUBJECT = {
     "Core tables": (
         refresh.full_refresh,
+        audit.audited_refresh,
         tables.stg_companies,
         tables.stg_users,
         tables.stg_gift_batches,
@@ -52,6 +54,7 @@ BATCH_JOBS_BY_SUBJECT = {
         ingest.ingest_csv_exports,
         ingest.gift_csv_quarantine,
         incremental.gift_upsert,
+        gift_versions.gift_history,
         incremental.gmv_daily_incremental,
         incremental.acceptance_rate_incremental,
         incremental.sender_ltv_incremental,
@@ -80,6 +83,7 @@ BATCH_JOBS_BY_SUBJECT = {
         funnel.funnel_stage_durations,
         funnel.open_dropoff_cube,
         funnel.fulfilment_backlog_daily,
+        dropoff_causes.open_to_accept_decay,
         dropoff_causes.open_dropoff_causes,
         acceptance.acceptance_shift_alerts,
         acceptance.censored_acceptance_impact,
@@ -97,6 +101,7 @@ BATCH_JOBS_BY_SUBJECT = {
         revenue.gmv_seasonality,
         revenue.swap_price_gap,
         revenue.censored_gmv_impact,
+        revenue.year_end_distortion,
         revenue.censored_gmv_reallocation,
     ),
     "Segments": (
@@ -148,6 +153,7 @@ BATCH_JOBS_BY_SUBJECT = {
         quality.unreadable_values,
         quality.quality_weekly_alerts,
         monitoring.fct_metrics_daily,
+        backfill.metrics_backfill,
         monitoring.mart_reconciliation,
         monitoring.gmv_restatement,
         update_feed.update_effects,

@@ -52,7 +52,7 @@ def days_to_accept_cdf(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """Show the share of acceptances within 1, 3, 7 and 14 days, which sets the maturity window."""
-    return accumulate_acceptance_days(Models.open(spark, source, settings).stg_gifts)
+    return accumulate_acceptance_days(Models.open(spark, source, settings).lifecycles)
 
 
 def accumulate_acceptance_days(gifts: DataFrame, days: Sequence[int] = (1, 3, 7, 14)) -> DataFrame:
@@ -169,7 +169,7 @@ def fulfilment_backlog_daily(
 ) -> DataFrame:
     """Count the accepted gifts still awaiting shipment or in transit at the end of each day."""
     models = Models.open(spark, source, settings)
-    return track_backlog(models.stg_gifts, models.settings)
+    return track_backlog(models.lifecycles, models.settings)
 
 
 def track_backlog(gifts: DataFrame, settings: Settings) -> DataFrame:

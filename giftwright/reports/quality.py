@@ -189,7 +189,7 @@ def amount_consistency(
     spark: SparkSession, source: str, settings: Settings | None = None
 ) -> DataFrame:
     """List the gifts whose charge is not positive when accepted, or not 0 otherwise."""
-    return find_amount_violations(Models.open(spark, source, settings).stg_gifts)
+    return find_amount_violations(Models.open(spark, source, settings).lifecycles)
 
 
 def find_amount_violations(gifts: DataFrame) -> DataFrame:
@@ -235,7 +235,7 @@ def scheduling_profile(
 ) -> DataFrame:
     """Show how many batches are scheduled, and how long after creation their gifts go out."""
     models = Models.open(spark, source, settings)
-    return profile_send_lags(models.stg_gifts, models.stg_gift_batches)
+    return profile_send_lags(models.lifecycles, models.stg_gift_batches)
 
 
 def profile_send_lags(gifts: DataFrame, batches: DataFrame) -> DataFrame:
@@ -264,7 +264,7 @@ def quality_weekly_alerts(
     """Track the four known data issues by week, and alert when one grows over the week before."""
     models = Models.open(spark, source, settings)
     signups = check_signups(models.stg_users, models.first_activity)
-    return track_weekly_issues(models.stg_gifts, signups)
+    return track_weekly_issues(models.lifecycles, signups)
 
 
 def track_weekly_issues(gifts: DataFrame, signups: DataFrame) -> DataFrame:

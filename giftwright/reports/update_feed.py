@@ -72,7 +72,7 @@ def pending_stage_outcomes(
 ) -> DataFrame:
     """Check against the update feed whether the stages pending at the snapshot really happened."""
     models = Models.open(spark, source, settings)
-    return follow_pending_stages(models.stg_gifts, models.updates, models.settings)
+    return follow_pending_stages(models.lifecycles, models.updates, models.settings)
 
 
 def follow_pending_stages(gifts: DataFrame, updates: DataFrame, settings: Settings) -> DataFrame:
