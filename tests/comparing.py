@@ -27,11 +27,17 @@ def by_key(frame, key):
 
 def sql_records(folder, statement):
     """The rows of a DuckDB statement over the exports in a folder and the SQL definitions."""
+    return sql_result(folder, statement)[1]
+
+
+def sql_result(folder, statement):
+    """The column types of such a statement, under Spark's names, and its rows."""
     with duckdb.connect(config={"threads": 2}) as connection:
         for table in RAW_COLUMNS:
             connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         result = connection.sql(standalone(statement))
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+        types = [str(kind).lower().replace("varchar", "string") for kind in result.types]
+        return types, [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
 def assert_same_rows(actual, expected):
