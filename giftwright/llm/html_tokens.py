@@ -61,7 +61,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Label(NamedTuple):
-    """An element's tag, its first class or id without digits, and the role that these hint at."""
+    """An element's tag, its first class or id without a number, and the role that these hint at."""
 
     tag: str
     name: str = ""
@@ -97,23 +97,24 @@ def tokenize(html: str) -> Iterator[Label | Text | None]:
 
 
 def _block_markup(html: str) -> Iterator[Label | Text | str]:
-    """The texts, start tags and end tags of block elements, as they are written."""
-    parts, linked, in_link = [], 0, False
+    """The texts, start tags and end tags of block elements. An empty line also ends a text."""
+    parts, linked, in_link, previous = [], 0, False, None
     for text, tag, attributes in _scan(html):
         if text:
             parts.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
             linked += len(" ".join(parts[-1].split())) if in_link else 0
         if tag == "a":
             in_link = "href" in (attributes or "").lower()
-        elif tag == "br":
+        elif tag == "br" and (previous != "br" or text.strip()):
             parts.append(" ")
-        elif tag in _BLOCK_TAGS or tag in ("hr", None):
+        elif tag in _BLOCK_TAGS or tag in ("br", "hr", None):
             if content := " ".join("".join(parts).split()):
                 yield Text(content, linked)
                 in_link = False
             parts, linked = [], 0
             if tag in _BLOCK_TAGS:
                 yield tag if attributes is None else _label(tag, attributes)
+        previous = tag
 
 
 def _scan(html: str) -> Iterator[tuple[str, str | None, str | None]]:
@@ -151,8 +152,8 @@ def _end_tag(tag: str) -> re.Pattern[str]:
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> Label:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading is usually made from its words, so it says nothing.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    # A heading is named after its words or its look, which says nothing about its part in the page.
+    naming = () if tag in HEADINGS else ("class", "id", "role")
     given = " ".join(values.get(attribute, "") for attribute in naming).split()
     names = [name for name in given if not _INCIDENTAL_NAME.match(name)]
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(names))}
@@ -161,4 +162,5 @@ def _label(tag: str, attributes: str) -> Label:
     if "comments" not in roles and (is_hidden or tag in _FURNITURE_TAGS):
         roles = ["furniture"]
     roles.append("content" if tag in ("main", "article") else "")
-    return Label(tag, re.sub(r"\d+", "", names[0]) if names else "", roles[0])
+    name = re.sub(r"[-_]\d+$", "", names[0]) if names and tag != "section" else ""
+    return Label(tag, name, roles[0])

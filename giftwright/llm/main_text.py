@@ -12,13 +12,16 @@ from collections.abc import Iterator, Sequence
 from giftwright.llm.html_tokens import HEADINGS, PROSE_TAGS, Text
 from giftwright.llm.wrappers import GROUP, PROSE, SLOT, Term
 
-# A text that stood unchanged this often is part of the template.
+# A text that stood unchanged this often is part of the template. The page at hand counts twice,
+# since it has gone into the wrapper too.
 _TEMPLATE_SIGHTINGS = 3
 # Text that has not varied counts for little, but for something: all pages may be copies of one.
 _FIXED_TEXT_WEIGHT = 0.1
 # Text counts this many times inside an article element, or inside other markup that hints at one.
 _ARTICLE_WEIGHT = 20
 _CONTENT_WEIGHT = 3
+# A container beside the article's, and named like it, continues it from this share of its text.
+_SIBLING_SHARE = 0.1
 # A text with this share in links is a menu entry, if its slot holds half that share in general.
 _MENU_LINK_SHARE = 0.6
 
@@ -30,8 +33,9 @@ def main_text(matched: Term, texts: Sequence[Text]) -> str:
     """The article of a page, given the page's expression generalized with its site's wrapper."""
     root = _without_furniture(matched, _prose(matched))
     path = max(_containers((root,)), key=_weight)
-    scope = next((term for term in reversed(path) if term.label.tag == "article"), path[-1])
-    parts = [scope] if scope.label.tag == "article" else _loose_parts(path)
+    marked = [term for term in path if term.label.tag in ("main", "article")]
+    parts = marked[-1:] or _loose_parts(path)
+    scope = parts[0]
     slots = [found for part in parts for found in _slots(part, (scope,))]
     varied = sum(_prose(slot) for slot, _ in slots if slot.fixed is None)
 
@@ -50,16 +54,17 @@ def main_text(matched: Term, texts: Sequence[Text]) -> str:
 
 
 def _without_furniture(term: Term, all_prose: float, in_article: bool = False) -> Term:
-    """Drop what is marked as furniture, unless it is a frame around the article."""
-    in_article = in_article or term.label.tag in ("article", "main")
+    """Drop what is marked as furniture, unless it frames the article, and open up the groups."""
+    in_article = in_article or term.label.role == "content"
     body = []
     for inner in term.body:
-        role = inner.label.role
-        if role == "furniture" and in_article and inner.label.tag == "header":
-            body += _elements(inner, "h1")
-        elif role in ("", "content") or role == "furniture" and _holds_article(inner, all_prose):
+        tag, name, role = inner.label
+        if role in ("", "content") or role == "furniture" and _holds_article(inner, all_prose):
             body.append(_without_furniture(inner, all_prose, in_article))
-    return term._replace(body=tuple(body))
+        elif in_article and "header" in tag + name.lower():
+            body += _elements(inner, "h1")
+    ungrouped = (part for kept in body for part in (kept.body if kept.label == GROUP else [kept]))
+    return term._replace(body=tuple(ungrouped))
 
 
 def _holds_article(term: Term, all_prose: float) -> bool:
@@ -94,32 +99,30 @@ def _is_teaser(path: Path) -> bool:
 def _loose_parts(path: Path) -> list[Term]:
     """A container, its like beside it, the headings between them, and the page's own title."""
     container = path[-1]
-    parts = [container]
+    parts, least = [container], _SIBLING_SHARE * _prose(container) / container.seen
     parent = path[-2] if len(path) > 1 else Term(GROUP)
     for sibling in parent.body:
-        if sibling.label == container.label and (sibling.label.name or sibling.label.tag != "div"):
-            parts += [sibling] * (5 * _prose(sibling) > _prose(container))
-        elif not _is_container(sibling) and (container.repeated or parent.label.role == "content"):
-            parts.append(sibling)
+        if sibling is not container and sibling.label == container.label:
+            is_comparable = _prose(sibling) / sibling.seen > least
+            if sibling.label.tag == "section" or sibling.label.name and is_comparable:
+                parts.append(sibling)
+    if len(parts) > 1 or container.seen > parent.seen or parent.label.role == "content":
+        parts += _own_parts(parent)
     titles = (_elements(term, "h1") for term in reversed(path))
     nearest = next((found for found in titles if found), [])
     return parts + [title for title in nearest if _prose(title) >= _chars(title) / 2]
 
 
-def _own_parts(container: Term) -> Iterator[Term]:
+def _own_parts(container: Term) -> list[Term]:
     """The paragraphs, lists and headings directly inside a container."""
-    for term in container.body:
-        if term.label == GROUP:
-            yield from _own_parts(term)
-        elif not _is_container(term):
-            yield term
+    return [term for term in container.body if not _is_container(term)]
 
 
 def _slots(term: Term, above: Path) -> Iterator[tuple[Term, Path]]:
     if term.label == SLOT:
         yield term, above
     for inner in term.body:
-        yield from _slots(inner, above if term.label in (GROUP, PROSE) else (*above, term))
+        yield from _slots(inner, above if term.label == PROSE else (*above, term))
 
 
 def _elements(term: Term, *tags: str) -> list[Term]:
@@ -127,7 +130,7 @@ def _elements(term: Term, *tags: str) -> list[Term]:
 
 
 def _prose(term: Term) -> float:
-    is_fixed = term.fixed is not None and term.seen > 1
+    is_fixed = term.fixed is not None and term.seen >= _TEMPLATE_SIGHTINGS
     own = max(term.chars - term.linked, 0) * (_FIXED_TEXT_WEIGHT if is_fixed else 1)
     return own + sum(map(_prose, term.body))
 
@@ -137,7 +140,7 @@ def _chars(term: Term) -> int:
 
 
 def _is_container(term: Term) -> bool:
-    return term.label not in (SLOT, GROUP, PROSE) and term.label.tag not in PROSE_TAGS
+    return term.label not in (SLOT, PROSE) and term.label.tag not in PROSE_TAGS
 
 
 def _is_link(text: Text) -> bool:

@@ -24,9 +24,8 @@ GROUP = Label("#group")
 PROSE = Label("#prose")
 
 _MAX_GROUP_TERMS = 4
-# No layout has this many nameless siblings, so they are a list even before a mismatch shows it.
+# No layout has this many like siblings in a row, so they are a list before a mismatch shows it.
 _LONG_RUN = 8
-_LISTED_TAGS = ("section", "tr")
 
 
 class Term(NamedTuple):
@@ -129,8 +128,8 @@ def _element(label: Label, children: list[Term]) -> Term:
         run = list(terms)
         if shared == PROSE:
             body.append(_around(PROSE, _prose_body(run, ()))._replace(repeated=True))
-        elif shared.name or shared.tag in _LISTED_TAGS or len(run) >= _LONG_RUN:
-            body.append(_generalize_all(run)._replace(repeated=len(run) > 1))
+        elif len(run) >= _LONG_RUN and all(_alike(run[0], term) for term in run[1:]):
+            body.append(_generalize_all(run)._replace(repeated=True))
         else:
             body += run
     return _around(label, body)

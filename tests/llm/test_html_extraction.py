@@ -36,6 +36,14 @@ LAYOUTS = {
         <div class="qe">{comments}</div><div class="qf"><p>{imprint}</p></div>""",
     "nameless": """<div>{menu}</div>{notice}<div><h2>{title}</h2>{body}</div>
         <div>{comments}</div><div><p>{imprint}</p></div>""",
+    "numbered": """<div class="c1">{menu}</div><div class="c2"><p>{advert}</p></div>
+        <div class="c3"><h1>{title}</h1><div class="c4">{lines}</div></div>
+        <div class="c5">{comments}</div><div class="c6"><p>{imprint}</p></div>""",
+    "rows": """<table><tr><td>{menu}<tr><td><h1>{title}</h1>{lines}<tr><td>{advert}
+        <tr><td>{imprint}</table>""",
+    "pieces": """<div class="row">{menu}</div><div class="row"><div class="story">
+        <div class="story-header"><h1>{title}</h1>By us</div>{pieces}</div></div>
+        <div class="row">{comments}</div><div class="row"><p>{imprint}</p></div>""",
     "tables": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>
         <table><tr><td>{imprint}</table></form>""",
 }
@@ -51,6 +59,8 @@ def planted_page(layout, seed):
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(rng.choice(forms).format(block) for block in blocks),
+        lines="<br> <br>".join(blocks),
+        pieces="<div class='ad'>Buy</div>".join(f"<div class=x><p>{b}</p></div>" for b in blocks),
         menu="".join(f"<a href='/{n}'>{prose(2, n)}</a> " for n in range(rng.randint(3, 9))),
         notice=rng.choice(["", "<div><h4>Cookies</h4>We use them.</div>"]),
         advert=prose(12, rng.random()),
