@@ -17,7 +17,7 @@ from giftwright.operators import marts, sender_value
 from giftwright.operators.grouping import add_up, aggregate, difference, union_all
 from giftwright.operators.joins import lookup, rows_with
 from giftwright.plans import upkeep
-from giftwright.plans.ledger import LEDGER, Load
+from giftwright.plans.ledger import Load
 from giftwright.plans.models import Models
 from giftwright.sources.scratch import materialize
 from giftwright.sources.warehouse import Transaction
