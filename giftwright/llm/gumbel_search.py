@@ -54,12 +54,9 @@ class GumbelSearch:
 
     def __init__(self, lattice: Lattice, words: Words, seeds: np.ndarray, count: int) -> None:
         self._lattice, self._seeds, self._count = lattice, seeds, count
-        per_word = np.diff(lattice.word_spans)[words.indices]
-        spans = ranges(lattice.word_spans[words.indices], per_word)
-        self._span_nodes = lattice.span_bounds[spans]
-        self._span_places = offsets_of(lattice.span_bounds[spans + 1] - self._span_nodes)
-        self._row_spans = offsets_of(per_word)[words.offsets]
-        self._row_places = self._span_places[self._row_spans]
+        self._word_nodes, self._row_words = lattice.word_nodes[words.indices], words.offsets
+        self._word_places = offsets_of(lattice.remaining[self._word_nodes])
+        self._row_places = self._word_places[words.offsets]
         self._taken: list[np.ndarray] = []
         rows, starts = np.arange(len(seeds)), self._row_places[:-1]
         self._agenda = _hypotheses(rows, _gumbel(seeds), -1, starts - 1, -1)
@@ -96,35 +93,30 @@ class GumbelSearch:
         for row, _, turn, place, edge in forks.tolist():
             start = self._row_places[row]
             taken[start:place], taken[place] = self._taken[turn][start:place], edge
-        lengths = lattice.length[forks["edge"]]
-        nodes = lattice.source[forks["edge"]] + lengths
-        inside = ~lattice.starts_span[nodes]
-        self._walk(taken, forks["row"][inside], (forks["place"] + lengths)[inside], nodes[inside])
-
-        next_spans = np.searchsorted(self._span_places, best["place"], "right")
-        counts = self._row_spans[best["row"] + 1] - next_spans
-        rows, spans = np.repeat(best["row"], counts), ranges(next_spans, counts)
-        self._walk(taken, rows, self._span_places[spans], self._span_nodes[spans])
+
+        next_words = np.searchsorted(self._word_places, best["place"], "right")
+        fork_ends = self._word_places[next_words[best["edge"] >= 0]]
+        self._walk(taken, forks["row"], lattice.target[forks["edge"]], fork_ends)
+        counts = self._row_words[best["row"] + 1] - next_words
+        rows, words = np.repeat(best["row"], counts), ranges(next_words, counts)
+        self._walk(taken, rows, self._word_nodes[words], self._word_places[words + 1])
         return taken
 
     def _walk(
-        self, taken: np.ndarray, rows: np.ndarray, places: np.ndarray, nodes: np.ndarray
+        self, taken: np.ndarray, rows: np.ndarray, nodes: np.ndarray, ends: np.ndarray
     ) -> None:
-        """Follow the maximum to the end of each span. An edge inherits it with its own chance."""
+        """Follow the maximum to the end of each word. An edge inherits it with its own chance."""
         lattice = self._lattice
         origins = self._origins(purpose=0)[rows]
-        while len(places):
+        while len(going := np.flatnonzero(nodes != 0)):
+            origins, ends, nodes = origins[going], ends[going], nodes[going]
+            places, edges = ends - lattice.remaining[nodes], lattice.first_edge[nodes]
             draws = _random_bits(origins + places.view(np.uint64) * GOLDEN_GAMMA, CHANCE_BITS)
-            edges = lattice.first_edge[nodes]
             beyond = np.flatnonzero(draws >= lattice.limit[edges])
             while len(beyond):
                 edges[beyond] = following = edges[beyond] + 1
-                beyond = beyond[draws[beyond] >= lattice.limit[following]]
-            taken[places] = edges
-            lengths = lattice.length[edges]
-            places, nodes = places + lengths, nodes + lengths
-            going = np.flatnonzero(~lattice.starts_span[nodes])
-            origins, places, nodes = origins[going], places[going], nodes[going]
+                beyond = beyond.compress(draws[beyond] >= lattice.limit[following])
+            taken[places], nodes = edges, lattice.target[edges]
 
     def _branches(self, best: np.ndarray, steps: _Steps) -> np.ndarray:
         """The hypotheses that leave the new part of each path, as far as they can still be popped.

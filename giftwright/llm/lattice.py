@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from giftwright.llm.arrays import offsets_of, ranges, utf8_bytes
+from giftwright.llm.arrays import utf8_bytes
 from giftwright.llm.vocabulary import PieceTokenizer
 
 # Chances and costs are integers in these units, so that sums do not depend on a row's neighbours.
@@ -17,8 +17,8 @@ COST_UNIT = 2.0**-28
 
 # How much less likely than the rarest piece SentencePiece makes an unknown one, in log units.
 _UNKNOWN_PENALTY = 10.0
-# The first bytes from which a UTF-8 character has two, three and four bytes.
-_WIDER_FROM = [0xC0, 0xE0, 0xF0]
+# The length of a UTF-8 character by its first byte.
+_CHARACTER_BYTES = (1 + np.searchsorted([0xC0, 0xE0, 0xF0], range(256), "right")).astype(np.int8)
 
 
 class PieceTable:
@@ -61,87 +61,90 @@ class PieceTable:
         rows = np.split(data, bounds[offsets[1:-1]])
         return [row.tobytes().removeprefix(self._added_prefix) for row in rows]
 
-    def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """The pieces in a ragged array of bytes, as lists of starts, lengths and ids.
+    def matches(self, heads: np.ndarray, tails: np.ndarray) -> list[tuple]:
+        """The pieces that byte strings begin with, shortest first.
 
-        No list has a start twice. A character that is no piece is spelled in bytes, or as unknown.
+        A string is its first byte in ``heads``, then the string at its position in ``tails``. The
+        result has per length the strings, what is left of each after the piece, and the ids. A
+        character that is no piece is spelled in bytes, or else as the unknown piece.
         """
-        widths = np.searchsorted(_WIDER_FROM, data, "right") + 1
-        is_known = np.zeros(len(data), bool)
-        starts = np.flatnonzero(data & 0xC0 != 0x80)
-        room = np.repeat(offsets[1:], np.diff(offsets))[starts] - starts
-        states, length = np.zeros(len(starts), np.int64), 0
-        while len(starts):
-            states = self._transitions.get_indexer(states << 8 | data[starts + length]) + 1
-            length += 1
+        widths = _CHARACTER_BYTES[heads]
+        is_known = heads < 0
+        strings = rests = np.flatnonzero(heads & 0xC0 != 0x80)
+        states, found = np.zeros(len(strings), np.int64), []
+        while len(strings):
+            states = self._transitions.get_indexer(states << 8 | heads[rests]) + 1
+            going = np.flatnonzero(states)
+            strings, rests, states = strings[going], tails[rests[going]], states[going]
             pieces = self._piece_at[states]
-            found = starts[pieces >= 0]
-            is_known[found[widths[found] == length]] = True
-            yield found, length, pieces[pieces >= 0]
-            going = np.flatnonzero((states > 0) & (room > length))
-            starts, room, states = starts[going], room[going], states[going]
+            complete = np.flatnonzero(pieces >= 0)
+            found.append((matched := strings[complete], rests[complete], pieces[complete]))
+            is_known[matched[widths[matched] == len(found)]] = True
+
         unknown = np.flatnonzero(~is_known)
+        rests = tails[unknown]
         if self.tokenizer.has_byte_fallback:
-            yield unknown, 1, np.take(self.tokenizer.byte_pieces, data[unknown])
-        else:
-            yield unknown, widths[unknown], self.tokenizer.library.unk_id()
+            return [(unknown, rests, np.take(self.tokenizer.byte_pieces, heads[unknown])), *found]
+        for skipped in (1, 2, 3):
+            rests = np.where(widths[unknown] > skipped, tails[rests], rests)
+        return [(unknown, rests, self.tokenizer.library.unk_id()), *found]
 
 
 class Lattice:
-    """The lattices of many words, end to end. A node is a byte position; an edge is a piece.
+    """The joint lattice of many words. An edge is a piece, and a node what is left to be spelled.
 
-    A *span* runs between two nodes that no edge crosses. A path through a text is a free choice of
-    one path per span, so a word's lattice serves wherever the word stands.
+    Words with the same ending share its nodes, and node 0 is the end of them all. A path through a
+    text is a free choice of one path per word, so a word's nodes serve wherever it stands.
 
     Attributes:
+        word_nodes: Per word, the node at which it starts.
+        remaining: Per node, the bytes that are left.
         first_edge, degree: Per node, where its edges start, longest first, and how many they are.
-        starts_span: Per node, whether no edge crosses it.
-        source, length, piece: Per edge, its node, its bytes and its id.
+        source, target, piece: Per edge, its two nodes and its id.
         cost: Per edge, the negated log of the chance that a path through its node takes it.
         limit: Per edge, that chance added up over the node's edges as far as this one.
-        span_bounds, word_spans: The nodes between spans, and each word's offset among the spans.
     """
 
     def __init__(self, table: PieceTable, words: pa.Array) -> None:
-        data, offsets = utf8_bytes(words)
-        self._lay_out(list(table.matches(data, offsets)), len(data))
-        furthest = np.arange(len(data)) + np.maximum.reduceat(self.length, self.first_edge)
-        reached = np.maximum.accumulate(np.append(0, furthest))
-        self.starts_span = reached == np.arange(len(data) + 1)
-        self.span_bounds = np.flatnonzero(self.starts_span)
-        self.word_spans = np.searchsorted(self.span_bounds, offsets)
-
+        self._lay_out_edges(table.matches(*self._number_nodes(*utf8_bytes(words))))
         log_chances = self._step_log_chances(table.weights[self.piece])
-        self.cost = np.rint(log_chances / -COST_UNIT).astype(np.int64)
+        self.cost = (0.5 - log_chances / COST_UNIT).astype(np.int64)
         chances = (np.exp(log_chances) * 2**CHANCE_BITS).astype(np.uint64)
-        self.limit = np.cumsum(chances)
-        self.limit -= np.repeat(self.limit[self.first_edge] - chances[self.first_edge], self.degree)
-        self.limit[self.first_edge + self.degree - 1] = 2**CHANCE_BITS
-
-    def _lay_out(self, matches: list[tuple], nodes: int) -> None:
-        self.degree = np.zeros(nodes, np.int32)
-        for starts, _, _ in matches:
-            self.degree[starts] += 1
-        self.source = np.repeat(np.arange(nodes, dtype=np.int32), self.degree)
-        self.length = np.empty(len(self.source), np.int16)
-        self.piece = np.empty(len(self.source), np.int32)
-        self.first_edge = offsets_of(self.degree)[1:]
-        for starts, lengths, pieces in matches:
-            edges = self.first_edge[starts] - 1
-            self.first_edge[starts], self.length[edges], self.piece[edges] = edges, lengths, pieces
+        running = np.cumsum(chances)
+        self.limit = running - (running - chances)[self.first_edge[self.source]]
+        self.limit[(self.first_edge + self.degree)[1:] - 1] = 2**CHANCE_BITS
+
+    def _number_nodes(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number the distinct endings, short ones first. Returns their first bytes and rests."""
+        self.word_nodes = np.zeros(len(offsets) - 1, np.int64)
+        words, endings, count = np.arange(len(offsets) - 1), [np.zeros(1, np.int64)], 1
+        while len(words):
+            at = offsets[words + 1] - len(endings)
+            numbers, distinct = pd.factorize(self.word_nodes[words] << 8 | data[at])
+            self.word_nodes[words] = count + numbers
+            endings.append(distinct)
+            words, count = words[at > offsets[words]], count + len(distinct)
+        self.remaining = np.repeat(np.arange(len(endings)), [len(level) for level in endings])
+        tails, heads = np.divmod(np.concatenate(endings), 256)
+        heads[0] = -1
+        return heads, tails
+
+    def _lay_out_edges(self, matches: list[tuple]) -> None:
+        sources = np.concatenate([nodes for nodes, _, _ in matches])
+        self.degree = np.bincount(sources, minlength=len(self.remaining))
+        self.first_edge = np.cumsum(self.degree)
+        self.source, self.target = np.empty((2, len(sources)), np.intp)
+        self.piece = np.empty(len(sources), np.int32)
+        for nodes, targets, pieces in matches:
+            self.first_edge[nodes] = edges = self.first_edge[nodes] - 1
+            self.source[edges], self.target[edges], self.piece[edges] = nodes, targets, pieces
 
     def _step_log_chances(self, weights: np.ndarray) -> np.ndarray:
-        """The backward algorithm, on all nodes at one distance from their span's end at once."""
-        onward = np.zeros(len(self.starts_span))
-        starts, nodes = self.span_bounds[:-1], self.span_bounds[1:] - 1
-        while len(nodes):
-            degrees = self.degree[nodes]
-            edges = ranges(self.first_edge[nodes], degrees)
-            through = weights[edges] + onward[np.repeat(nodes, degrees) + self.length[edges]]
-            totals = np.logaddexp.reduceat(through, offsets_of(degrees)[:-1])
-            weights[edges] = through - np.repeat(totals, degrees)
-            is_inside = nodes > starts
-            starts, nodes = starts[is_inside], nodes[is_inside]
-            onward[nodes] = totals[is_inside]
-            nodes -= 1
-        return weights
+        """The backward algorithm, on all nodes with equally many bytes left at once."""
+        onward = np.zeros(len(self.remaining))
+        for start, end in pairwise(np.cumsum(np.bincount(self.remaining))):
+            firsts = self.first_edge[start:end]
+            edges = slice(firsts[0], firsts[-1] + self.degree[end - 1])
+            through = weights[edges] + onward[self.target[edges]]
+            onward[start:end] = np.logaddexp.reduceat(through, firsts - firsts[0])
+        return weights + onward[self.target] - onward[self.source]

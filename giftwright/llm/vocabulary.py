@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +59,6 @@ def split_words(texts: pa.Array, whole: bool = False) -> Words:
     """
     data, offsets = utf8_bytes(texts)
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[offsets] = True
     if not whole:
         gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
         third, second, last = (
@@ -73,6 +73,11 @@ def split_words(texts: pa.Array, whole: bool = False) -> Words:
         stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
         before = data.take(stops - 1, mode="clip") | 0x20
         is_start[stops[(before >= ord("a")) & (before <= ord("z"))]] = True
+    return _cut(data, offsets, is_start)
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray, is_start: np.ndarray) -> Words:
+    is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers).dictionary_encode()
@@ -148,10 +153,16 @@ class PieceTokenizer:
         self.has_merge_ranks = all(score.is_integer() for score in self.scores)
         self.byte_pieces = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self.has_byte_fallback = all(map(model.is_byte, self.byte_pieces))
-        self._spans_words = len(split_words(pa.array(list(self.pieces))).indices) > len(self.pieces)
+        # By two bytes: whether the second starts a character, and no piece has it after the first.
+        self._parts = np.arange(2**16) & 0xC0 != 0x80
+        joined = [pair for text in self.pieces for pair in pairwise(text.encode())]
+        self._parts[[first << 8 | second for first, second in joined]] = False
 
     def words(self, texts: pa.Array) -> Words:
         """Texts normalized as the model demands, and cut into parts that no piece spans."""
         normalized = (self.library.normalize(text or "") for text in texts.to_pylist())
         spaced = pa.array([text.replace(SPACE_MARK, " ") for text in normalized], pa.large_string())
-        return split_words(spaced, whole=self._spans_words)
+        data, offsets = utf8_bytes(spaced)
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = self._parts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return _cut(data, offsets, is_start)
