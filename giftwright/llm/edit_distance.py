@@ -46,7 +46,8 @@ def character_tally(text: Column, max_edits: int) -> Column:
         digit = _shifted(F.lit(1).cast("long"), F.ascii(char) % classes * width)
         return (tally + digit).bitwiseAND(2 ** (width * classes) - 1)
 
-    return F.aggregate(_characters(text), F.lit(0).cast("long"), count)
+    # Never null, or a join on it would have Spark compute it a second time to filter nulls out.
+    return F.coalesce(F.aggregate(_characters(text), F.lit(0).cast("long"), count), F.lit(0))
 
 
 def tallies_allow(one: Column, other: Column, max_edits: int) -> Column:

@@ -28,6 +28,8 @@ from giftwright.llm.edit_distance import (
 from giftwright.llm.tiles import in_tiles
 from giftwright.operators.grouping import aggregate
 from giftwright.operators.joins import lookup
+from giftwright.operators.salting import SALTS_PER_PARTITION
+from giftwright.session import shuffle_partitions
 
 # This many consecutive line lengths share an index, which saves probing one index per length.
 LENGTHS_PER_INDEX = 16
@@ -114,11 +116,28 @@ def _index_hits(lines: DataFrame, rule: LineRule) -> DataFrame:
     # Lines that share an index entry all probe it. A sole owner is named by whoever hits it.
     is_shared = F.col("indexed") > 1
     hits_owner = (prober != owner) & (F.abs(F.col("length") - F.col("shortest")) <= rule.max_edits)
-    probed = lookup(_keys(long_lines, rule, reach=rule.max_edits), index, "key", "inner")
+    probed = _look_up(_keys(long_lines, rule, reach=rule.max_edits), index, rule.tile_lines**2)
     met = F.when(is_shared, F.array(prober)).otherwise(F.array(prober, owner))
     return probed.where(is_shared | hits_owner).select("key", "indexed", F.inline(met))
 
 
+def _look_up(probes: DataFrame, index: DataFrame, hot_above: int) -> DataFrame:
+    """Give probes their index entries, if any, without sending all those of a hot key to one task.
+
+    The sizes of the largest entries, a few per partition, are broadcast. Their probes need nothing
+    more, and pass through the join under keys of their own.
+    """
+    count = SALTS_PER_PARTITION * shuffle_partitions(index.sparkSession)
+    # Ordering by every column keeps Spark from building a second, narrower index for this.
+    by_size = [F.desc("indexed"), *index.drop("indexed").columns]
+    hot = index.where(F.col("indexed") > hot_above).orderBy(*by_size).limit(count)
+    route = F.expr("if(hot_size IS NULL, key, xxhash64(key, doc_id, number))")
+    routed = probes.join(F.broadcast(hot.selectExpr("key", "indexed AS hot_size")), "key", "left")
+    entries = index.withColumnRenamed("key", "entry")
+    joined = routed.join(entries, route == F.col("entry"), "left")
+    return joined.withColumn("indexed", F.coalesce("hot_size", "indexed"))
+
+
 def _keys(lines: DataFrame, rule: LineRule, reach: int) -> DataFrame:
     """The keys of the substrings that could be a segment of a line within ``reach`` edits.
 
@@ -170,15 +189,15 @@ def _near_repeats(suspects: DataFrame, rule: LineRule) -> DataFrame:
     """The suspects with an earlier line in reach. The search for one ends at the first it finds."""
     blocks = F.ceil(F.col("indexed") / rule.tile_lines)
     tiled = in_tiles(suspects, "key", ["doc_id", "mark"], blocks).drop("key", "indexed")
-    others = tiled.toDF(*(f"other_{name}" for name in tiled.columns))
+    # Both sides keep the same plan, so that Spark fetches and shuffles the suspects only once.
     is_earlier_twin = (
-        F.expr("tile = other_tile AND side + other_side = 0")
-        & (F.abs(F.col("length") - F.col("other_length")) <= rule.max_edits)
-        & tallies_allow(F.col("tally"), F.col("other_tally"), rule.max_edits)
-        & F.expr("(other_doc_id AS doc_id, other_mark AS mark) < (doc_id, mark)")
-        & within_edits(F.col("line"), F.col("other_line"), rule.max_edits)
+        F.expr("own.tile <=> other.tile AND own.side + other.side = 0")
+        & (F.expr("abs(own.length - other.length)") <= rule.max_edits)
+        & tallies_allow(F.col("own.tally"), F.col("other.tally"), rule.max_edits)
+        & F.expr("(other.doc_id, other.mark) < (own.doc_id, own.mark)")
+        & within_edits(F.col("own.line"), F.col("other.line"), rule.max_edits)
     )
-    return tiled.join(others, is_earlier_twin, "left_semi")
+    return tiled.alias("own").join(tiled.alias("other"), is_earlier_twin, "left_semi")
 
 
 def _per_document(rows: DataFrame, value: Column | str, name: str) -> DataFrame:

@@ -86,8 +86,9 @@ def test_odd_rows(spark):
     assert_rows(dedup_lines(documents(spark, [])))
 
 
-def test_it_runs_in_the_jvm_and_shuffles_the_documents_once(spark, sample_data, no_broadcast):
+def test_it_runs_in_the_jvm_and_shuffles_documents_and_suspects_once(spark, sample_data, no_broadcast):
     docs = spark.read.parquet(str(sample_data / "sf0.01/documents.parquet"))
     plan = executed_plan(dedup_lines(docs.select("doc_id", "text")))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
-    assert plan.count("- Exchange hashpartitioning(coalesce(doc_id") == 1
+    for key in ("doc_id", "tile"):
+        assert plan.count(f"- Exchange hashpartitioning(coalesce({key}") == 1
