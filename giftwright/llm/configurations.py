@@ -64,7 +64,8 @@ def solve_configuration_program(
     """How many sequences of each configuration to use, in fractions that cover the demand.
 
     Every class has a price. Each step buys a little of the most valuable configuration and lowers
-    the prices of its classes by a factor, so that classes which lag behind are served next.
+    the prices of its classes by a factor, so that classes which lag behind are served next. A class
+    that is well ahead sits out, or a rare one would keep the steps small; this bounds their number.
     """
     if not sizes:
         return {}
@@ -74,7 +75,7 @@ def solve_configuration_program(
         mix: dict[tuple[int, ...], float] = defaultdict(float)
         covered = np.zeros(len(sizes))
         while covered.min() < covers:
-            configuration = knapsack.most_valuable(prices)
+            configuration = knapsack.most_valuable(prices * (covered < covers + 1))
             shares = np.divide(configuration, demand)
             sequences = STEP / shares.max()
             mix[configuration] += sequences
