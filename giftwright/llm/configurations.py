@@ -20,11 +20,11 @@ import numpy as np
 # Lengths are merged into this many equally wide classes if there are more of them.
 SIZE_CLASSES = 64
 # Pieces up to this share of the capacity fill gaps well, so they stay out of the program.
-FILLER_SHARE = 1 / 8
+FILLER_SHARE = 1 / 6
 # One step of the solver covers at most this share of any class.
 STEP = 0.1
 # Covering a class once lowers its price by this many natural log units.
-LEARNING_RATE = 0.5
+LEARNING_RATE = 0.25
 # How often every class is covered while the prices settle, and then while the mix is recorded.
 SETTLING_COVERS = 1
 RECORDED_COVERS = 2
