@@ -26,7 +26,7 @@ from giftwright.sources.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 20_000
 
-_SCORE_BINS = 1000
+_BINS = 1000
 # The chance that the shares in the best bin are further off than the estimate allows for.
 _BIN_ERROR_CHANCE = 0.1
 # The pull of the weights toward zero, divided by the number of trusted examples.
@@ -60,33 +60,40 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn what sets the trusted documents apart from the rest of a corpus.
 
-    The model does not depend on the order or partitioning of the rows. Without any trusted
-    document, as in an empty corpus, it scores every text 0.5.
+    The model does not depend on the order or partitioning of the rows. With too few trusted
+    documents to split in two, as in an empty corpus, it scores every text 0.5.
 
     Args:
         featured: The corpus with ``doc_id`` and ``features``. Every row counts as unlabelled text,
             repeated rows and null ids too.
         trusted: The ``doc_id`` of documents known to be good. Null and unknown ids are ignored.
         max_examples: The weights are fitted on at most this many trusted and this many unlabelled
-            rows, picked by a hash of the id. The prior is always estimated from all rows.
+            rows, picked by their hash. The prior is always estimated from all rows.
     """
     marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
     with scratch_scope():
         corpus = materialize(lookup(featured.select("doc_id", "features"), marks, "doc_id"))
-        positives = _examples(corpus.where("is_trusted"), max_examples)
-        if not len(positives):
+        half = F.pmod(F.xxhash64("features"), F.lit(2))
+        positives, unlabelled = (
+            [_examples(rows.where(half == number), max_examples // 2) for number in (0, 1)]
+            for rows in (corpus.where("is_trusted"), corpus)
+        )
+        if not all(map(len, positives)):
             return QualityModel((0.0,) * (len(FEATURES) + 1), math.nan)
-        unlabelled = _examples(corpus, max_examples)
-        ranking = QualityModel(_fit_trusted_against_all(positives, unlabelled), math.nan)
+        # Each half is ranked by the other's weights, which cannot favour its trusted rows by rote.
+        one, other = (
+            QualityModel(weights, math.nan).score()
+            for weights in map(_fit_trusted_against_all, positives, unlabelled)
+        )
         bins = aggregate(
-            corpus.withColumn("bin", F.floor(ranking.score() * _SCORE_BINS)),
+            corpus.withColumn("bin", F.floor(F.when(half == 1, one).otherwise(other) * _BINS)),
             ["bin"],
             trusted=F.count_if("is_trusted"),
             rows=F.count("*"),
         )
         _, trusted_by_bin, rows_by_bin = np.array(sorted(bins.collect(), reverse=True)).T
     prior = best_bin_prior(trusted_by_bin, rows_by_bin)
-    return QualityModel(minimize_risk(positives, unlabelled, prior), prior)
+    return QualityModel(minimize_risk(np.vstack(positives), np.vstack(unlabelled), prior), prior)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:

@@ -23,7 +23,7 @@ def junk(seed):
 
 
 def test_junk_is_found_without_a_bad_example(spark):
-    rows = [(key, junk(key) if key % 4 == 3 else prose(40 + key % 90, key)) for key in range(800)]
+    rows = [(key, junk(key) if key % 4 == 3 else prose(40 + key % 89, key)) for key in range(800)]
     docs = documents(spark, rows, "features", "given", "is_trusted")
     trusted = spark.createDataFrame([(key,) for key in [None, 0, *range(0, 900, 4)]], "doc_id long")
     model = fit_quality_model(with_features(docs), trusted, max_examples=300)
