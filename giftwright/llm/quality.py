@@ -159,8 +159,13 @@ def _descend(
 
 
 def _examples(rows: DataFrame, count: int) -> np.ndarray:
-    """The features of at most ``count`` rows, each followed by a 1 for the bias."""
-    picked = rows.orderBy(F.xxhash64("doc_id"), "features").select("features").take(count)
+    """The features of at most ``count`` rows, each followed by a 1 for the bias.
+
+    The rows are thinned out first, or else every task would send that many.
+    """
+    draw = F.xxhash64("doc_id", "features") / 2.0**64 + 0.5
+    thinned = rows.where(draw * rows.count() <= count)
+    picked = thinned.orderBy(draw, "features").select("features").take(count)
     return np.array([[*row.features, 1.0] for row in picked])
 
 
