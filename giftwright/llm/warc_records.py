@@ -61,7 +61,8 @@ def encode_member(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def open_location(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for a location as Hadoop spells it."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+    spelled = re.sub(r"^s3[an]:", "s3:", f"file:{uri}" if uri.startswith("/") else uri)
+    return FileSystem.from_uri(quote(spelled, safe=":/@"))
 
 
 class ArchiveFile:

@@ -18,7 +18,9 @@ PAGES = "page_id long, url string, html string"
 
 
 def resource(payload):
-    return encode_member({"WARC-Type": "resource"}, payload)
+    """A member in stored blocks, as deflate makes them of incompressible payloads."""
+    record = gzip.decompress(encode_member({"WARC-Type": "resource"}, payload))
+    return gzip.compress(record, compresslevel=0)
 
 
 def read_in_ranges(path, range_bytes):
@@ -86,7 +88,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path, no_broadcast):
         return key, original, kind, stored, len(payload), digest
 
     archived = read_warc(spark, folder, range_bytes=5000).cache()
-    ids = [f"long(headers['warc{part}-page-id'])" for part in ("", "-refers-to")]
+    ids = [f"bigint(headers['warc{part}-page-id'])" for part in ("", "-refers-to")]
     assert_rows(
         archived.selectExpr(*ids, "record_type", "payload", "payload_bytes", "payload_digest"),
         *(described(*row) for row in rows),
