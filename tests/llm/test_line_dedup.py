@@ -86,7 +86,7 @@ def test_odd_rows(spark):
     assert_rows(dedup_lines(documents(spark, [])))
 
 
-def test_it_runs_in_the_jvm_and_shuffles_documents_and_suspects_once(spark, sample_data, no_broadcast):
+def test_the_jvm_shuffles_documents_and_suspects_once(spark, sample_data, no_broadcast):
     docs = spark.read.parquet(str(sample_data / "sf0.01/documents.parquet"))
     plan = executed_plan(dedup_lines(docs.select("doc_id", "text")))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)

@@ -84,6 +84,18 @@ def test_odd_texts_round_trip_and_depend_only_on_their_key(spark, table):
     assert_same_rows(again, samples.union(samples))
 
 
+def test_a_unigram_model_keeps_its_own_probabilities_and_unknown_piece(spark, tmp_path):
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    model.pieces.add(piece="<unk>", type="UNKNOWN")
+    for piece, chance in {"▁": 0.5, "a": 0.2, "▁a": 0.3}.items():
+        model.pieces.add(piece=piece, score=math.log(chance))
+    (path := tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+    rows = records(sample_segmentations(documents(spark, [(1, "a😀")]), str(path), 5, alpha=1))
+    chances = {tuple(row["ids"]): math.exp(row["log_probability"]) for row in rows}
+    assert chances == pytest.approx({(3, 0): 0.75, (1, 2, 0): 0.25})
+    assert not any(row["round_trips"] for row in rows)
+
+
 def test_decoding_odd_ids(spark):
     rows = spark.createDataFrame([(None,), ([1, 2],), ([None, 10**6],), ([198],)], "ids array<int>")
     decoded = decode_segmentations(rows.coalesce(1), MODEL).select("text")
