@@ -184,11 +184,13 @@ def _as_pairs(links: _Links) -> dict:
 
 
 def _as_stars(links: _Links) -> dict:
-    """Per linked set, the documents it is linked to here, and one ``hub`` for its component."""
+    """Per linked set, the documents it is linked to here, and the least id in its component."""
     is_linked = links.jaccard > 0
     found = is_linked.any(axis=1)
+    component, least = lowest_connected(is_linked), links.set_ids.copy()
+    np.minimum.at(least, component, links.set_ids)
     return {
         "set_id": links.set_ids[found],
-        "hub": links.set_ids[lowest_connected(is_linked)][found],
+        "hub": least[component[found]],
         "linked": (is_linked @ links.copies)[found],
     }
