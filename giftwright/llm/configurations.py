@@ -3,8 +3,9 @@
 A *configuration* says how many pieces of each size class share a sequence. The program asks for
 the fewest sequences, as a fractional mix of configurations, that cover every class (Gilmore and
 Gomory, 1961). It is solved by multiplicative weights (Plotkin, Shmoys and Tardos, 1995) and
-rounded down; best fit places what is left. The work depends on the number of distinct lengths,
-which the capacity bounds, and not on the number of pieces.
+rounded. What is left tops the sequences up, by exact fit or by best fit, whichever needs fewer. The
+work depends on the number of distinct lengths, which the capacity bounds, and not on the number of
+pieces.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
         places = [members[kind] for kind, n in enumerate(configuration) for _ in range(n)]
         layouts += _drawn(places[::-1], round(mix[configuration]), left)
     opened = [_opened(layout, left, capacity) for layout in layouts]
-    return best_fit(opened, left, capacity)
+    roundings = (top_up(opened, left, capacity) for top_up in (exact_fit, best_fit))
+    return min(roundings, key=lambda rounded: sum(layout.count for layout in rounded))
 
 
 def solve_configuration_program(
@@ -102,6 +104,47 @@ def best_fit(layouts: Sequence[Layout], left: Mapping[int, int], capacity: int)
     return [layout for _, layout in by_room]
 
 
+def exact_fit(layouts: Sequence[Layout], left: Mapping[int, int], capacity: int) -> list[Layout]:
+    """Fill sequences, fullest first, to the last token where one or two pieces can do that.
+
+    Best fit leaves gaps that only very short pieces fill, and corpora have few of those. A new
+    sequence starts with the longest piece that is left.
+    """
+    stock = np.array([left.get(length, 0) for length in range(capacity + 1)], np.int64)
+    unfinished, finished = sorted(layouts, key=lambda layout: layout.tokens), []
+    while unfinished or stock.any():
+        layout = unfinished.pop() if unfinished else Layout((), int(stock.sum()))
+        room = capacity - layout.tokens
+        added = (layout.pieces and _exact_filling(stock, room)) or _longest_filling(stock, room)
+        if not added:
+            finished.append(layout)
+            continue
+        count = min(layout.count, *(int(stock[n]) // copies for n, copies in added.items()))
+        stock[list(added)] -= [copies * count for copies in added.values()]
+        if layout.pieces and count < layout.count:
+            unfinished.append(Layout(layout.pieces, layout.count - count))
+        unfinished.append(Layout((*layout.pieces, *added.items()), count))
+    return finished
+
+
+def _exact_filling(stock: np.ndarray, room: int) -> Mapping[int, int]:
+    """One piece as long as the room, or else the most even two, which spares the short pieces."""
+    if stock[room]:
+        return {room: 1}
+    lengths = np.arange(room // 2 + 1)
+    shorter = np.flatnonzero((stock[lengths] > 0) & (stock[room - lengths] > (2 * lengths == room)))
+    return Counter([int(shorter[-1]), room - int(shorter[-1])]) if len(shorter) else {}
+
+
+def _longest_filling(stock: np.ndarray, room: int) -> Mapping[int, int]:
+    """Copies of the longest piece that fits, stopping one short to leave room for an exact fit."""
+    fitting = np.flatnonzero(stock[: room + 1])
+    if not len(fitting):
+        return {}
+    length = int(fitting[-1])
+    return {length: min(int(stock[length]), max(room // length - 1, 1))}
+
+
 class _Knapsack:
     """The pricing step. Copies of a class come in bundles of 1, 2, 4 and so on, each used once."""
 
@@ -156,7 +199,7 @@ def _drawn(places: Sequence[list[int]], count: int, left: Counter[int]) -> Itera
 
 
 def _opened(layout: Layout, left: Counter[int], capacity: int) -> Layout:
-    """Hand back the shortest piece of an inexact fit, for best fit to find a better one.
+    """Hand back the shortest piece of an inexact fit, for the top-up to find a better one.
 
     That piece is longer than the errors of all class sizes together, so the others always fit.
     """

@@ -13,7 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from giftwright.llm.configurations import best_fit, plan_layouts, solve_configuration_program
+from giftwright.llm.configurations import (
+    Layout,
+    best_fit,
+    exact_fit,
+    plan_layouts,
+    solve_configuration_program,
+)
 from giftwright.llm.packing import pack_pieces, token_pieces, training_sequences
 from tests.comparing import assert_rows, by_key, records
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -37,6 +43,8 @@ def test_every_piece_is_placed_once(data, capacity):
     counts = st.sampled_from([1, 2, 5, 1000, 10**10])
     histogram = data.draw(st.dictionaries(st.integers(1, capacity), counts))
     sequences_used(plan_layouts(histogram, capacity), histogram, capacity)
+    for top_up in (exact_fit, best_fit):
+        sequences_used(top_up([], histogram, capacity), histogram, capacity)
 
 
 def test_the_program_covers_the_demand_near_its_optimum():
@@ -52,14 +60,21 @@ def test_the_program_beats_best_fit_on_its_worst_case():
     assert sequences_used(plan_layouts(histogram, 100), histogram, 100) <= 930
 
 
+def test_two_pieces_close_a_gap_that_best_fit_leaves():
+    begun, left = [Layout(((40, 1),), 2)], {35: 1, 34: 1, 26: 1, 25: 1, 50: 1, 30: 1, 20: 1}
+    histogram = {40: 2, **left}
+    assert sequences_used(best_fit(begun, left, 100), histogram, 100) == 4
+    assert sequences_used(exact_fit(begun, left, 100), histogram, 100) == 3
+
+
 @pytest.mark.parametrize("scale", [1, 10**6])
-def test_natural_lengths_waste_under_a_thousandth(scale):
+def test_natural_lengths_waste_under_ten_sequences_in_a_million(scale):
     rng = random.Random(0)
     lengths = Counter(int(rng.lognormvariate(6.5, 1)) % 4096 + 1 for _ in range(50_000))
     histogram = {length: count * scale for length, count in lengths.items()}
     layouts = plan_layouts(histogram, 4096)
     fewest = sum(length * count for length, count in histogram.items()) / 4096
-    assert sequences_used(layouts, histogram, 4096) <= 1.001 * fewest
+    assert sequences_used(layouts, histogram, 4096) <= math.ceil(1.00001 * fewest)
     assert len(layouts) <= 3 * len(histogram)
 
 
