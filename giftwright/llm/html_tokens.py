@@ -21,6 +21,7 @@ _LAYOUT_TAGS = frozenset(
     table caption tr th td""".split()
 )
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
+_INLINE_TAGS = frozenset("a span ins small b strong i em font label".split())
 _CODE_TAGS = frozenset("script style".split())
 _SKIPPED_TAGS = _CODE_TAGS | frozenset(
     "title noscript template iframe object canvas svg audio video textarea select button".split()
@@ -35,16 +36,23 @@ _IMPLIED_ENDS = {
     "td": ({"th", "td"}, {"table"}),
 }
 # The words by which sites commonly name the parts of a page, strongest cue first.
+_ADVERT_WORDS = "ad ads adv advert adverts advertisement advertising sponsor sponsored promo"
 _ROLE_WORDS = {
     "comments": "comment comments commentlist reply replies respond responses discussion",
-    "furniture": """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
+    "furniture": f"""nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
         header masthead topbar banner footer contentinfo copyright legal
         sidebar side aside complementary widget related recommended tags share sharing social
-        ad ads adv advert adverts advertisement advertising sponsor sponsored promo
-        cookie cookies consent gdpr notice alert popup modal dialog
+        {_ADVERT_WORDS} cookie cookies consent gdpr notice alert popup modal dialog
         newsletter subscribe signup login search""",
     "content": "main article content post entry story",
 }
+# The headings under which sites commonly put reader comments and pointers to other pages.
+ASIDE_HEADING = re.compile(
+    r"""[\W\d]*((no\s|reader\s|user\s)?comments?|kommentare?|commentaires?|comentarios?
+    |(leave|add|post)\sa\s(comment|reply)|related\s(articles|posts|stories)
+    |you\s(may|might)\salso\slike|share\sthis(\s\w+)?)[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 # Deeper elements only separate texts, which bounds the recursion over a page.
 MAX_DEPTH = 64
 
@@ -56,9 +64,14 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names that describe a state or a topic, and not the element itself.
-_INCIDENTAL_NAME = re.compile(r"(has|with|no|is|category|tag)[-_]")
+_INCIDENTAL_NAME = re.compile(
+    r"(has|with|no|is|category|tag)[-_]|.*[-_](open|closed|allowed|enabled|disabled)$"
+)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
+_Scanned = tuple[str, str | None, str | None]
+
 
 class Label(NamedTuple):
     """An element's tag, its first class or id without a number, and the role that these hint at."""
@@ -99,7 +112,7 @@ def tokenize(html: str) -> Iterator[Label | Text | None]:
 def _block_markup(html: str) -> Iterator[Label | Text | str]:
     """The texts, start tags and end tags of block elements. An empty line also ends a text."""
     parts, linked, in_link, previous = [], 0, False, None
-    for text, tag, attributes in _scan(html):
+    for text, tag, attributes in _without_inline_furniture(_scan(html)):
         if text:
             parts.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
             linked += len(" ".join(parts[-1].split())) if in_link else 0
@@ -117,7 +130,20 @@ def _block_markup(html: str) -> Iterator[Label | Text | str]:
         previous = tag
 
 
-def _scan(html: str) -> Iterator[tuple[str, str | None, str | None]]:
+def _without_inline_furniture(scanned: Iterator[_Scanned]) -> Iterator[_Scanned]:
+    """Blank the text of inline elements that are hidden or adverts. They end with their block."""
+    blanked, depth = None, 0
+    for text, tag, attributes in scanned:
+        yield "" if depth else text, tag, attributes
+        if tag in _BLOCK_TAGS:
+            depth = 0
+        elif depth and tag == blanked:
+            depth += -1 if attributes is None else 1
+        elif not depth and attributes and tag in _INLINE_TAGS and _is_hidden_or_advert(attributes):
+            blanked, depth = tag, 1
+
+
+def _scan(html: str) -> Iterator[_Scanned]:
     """Each raw text with the tag after it, None at the end. An end tag has no attributes."""
     position, never_closed = 0, set()
     while markup := _MARKUP.search(html, position):
@@ -151,16 +177,30 @@ def _end_tag(tag: str) -> re.Pattern[str]:
 
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> Label:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     # A heading is named after its words or its look, which says nothing about its part in the page.
     naming = () if tag in HEADINGS else ("class", "id", "role")
     given = " ".join(values.get(attribute, "") for attribute in naming).split()
     names = [name for name in given if not _INCIDENTAL_NAME.match(name)]
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(names))}
     roles = [role for role, cues in _ROLE_WORDS.items() if words.intersection(cues.split())]
-    is_hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", ""))
-    if "comments" not in roles and (is_hidden or tag in _FURNITURE_TAGS):
+    if "comments" not in roles and (_is_hidden(values) or tag in _FURNITURE_TAGS):
         roles = ["furniture"]
     roles.append("content" if tag in ("main", "article") else "")
     name = re.sub(r"[-_]\d+$", "", names[0]) if names and tag != "section" else ""
     return Label(tag, name, roles[0])
+
+
+@lru_cache(maxsize=4096)
+def _is_hidden_or_advert(attributes: str) -> bool:
+    values = _values(attributes)
+    words = re.split(r"[-_\s]", values.get("class", "").lower())
+    return _is_hidden(values) or not set(words).isdisjoint(_ADVERT_WORDS.split())
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

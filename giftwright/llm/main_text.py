@@ -31,7 +31,8 @@ Path = tuple[Term, ...]
 
 def main_text(matched: Term, texts: Sequence[Text]) -> str:
     """The article of a page, given the page's expression generalized with its site's wrapper."""
-    root = _without_furniture(matched, _prose(matched))
+    uncommented = _without_comments(matched)
+    root = _without_furniture(uncommented, _prose(uncommented))
     path = max(_containers((root,)), key=_weight)
     marked = [term for term in path if term.label.tag in ("main", "article")]
     parts = marked[-1:] or _loose_parts(path)
@@ -53,13 +54,35 @@ def main_text(matched: Term, texts: Sequence[Text]) -> str:
     return "\n\n".join(texts[at].content for at in sorted(kept))
 
 
+def _without_comments(term: Term, in_full_article: bool = False) -> Term:
+    """Drop what is marked as comments, and articles inside one that has its own title and prose."""
+    if term.label.tag == "article":
+        in_full_article = {"h1", "p"} <= set(_own_tags(term))
+    body = (
+        _without_comments(inner, in_full_article) if inner.body else inner
+        for inner in term.body
+        if inner.label.role != "comments" and not (in_full_article and inner.label.tag == "article")
+    )
+    return term._replace(body=tuple(body))
+
+
+def _own_tags(term: Term) -> Iterator[str]:
+    """The tags inside a term, but not in the articles there; of furniture, only its title."""
+    for inner in term.body:
+        if inner.label.role == "furniture":
+            yield from (tag for tag in _own_tags(inner) if tag == "h1")
+        elif inner.label.tag != "article":
+            yield inner.label.tag
+            yield from _own_tags(inner)
+
+
 def _without_furniture(term: Term, all_prose: float, in_article: bool = False) -> Term:
     """Drop what is marked as furniture, unless it frames the article, and open up the groups."""
     in_article = in_article or term.label.role == "content"
     body = []
     for inner in term.body:
         tag, name, role = inner.label
-        if role in ("", "content") or role == "furniture" and _holds_article(inner, all_prose):
+        if role != "furniture" or _holds_article(inner, all_prose):
             body.append(_without_furniture(inner, all_prose, in_article))
         elif in_article and "header" in tag + name.lower():
             body += _elements(inner, "h1")

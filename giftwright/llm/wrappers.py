@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from xxhash import xxh32_intdigest
 
-from giftwright.llm.html_tokens import PROSE_TAGS, Label, Text
+from giftwright.llm.html_tokens import ASIDE_HEADING, HEADINGS, PROSE_TAGS, Label, Text
 
 SLOT = Label("#text")
 GROUP = Label("#group")
@@ -75,7 +75,10 @@ def page_expression(tokens: Iterable[Label | Text | None]) -> tuple[Term, list[T
             open_elements.append((token, []))
             continue
         if token is None:
-            term = _element(*open_elements.pop())
+            label, children = open_elements.pop()
+            if not label.role and _opens_as_aside(children, texts):
+                label = label._replace(role="comments")
+            term = _element(label, children)
         else:
             evidence = (len(token.content), token.linked, xxh32_intdigest(token.content))
             term = Term(SLOT, (), False, False, 1, *evidence, (len(texts),))
@@ -116,6 +119,14 @@ def pruned(wrapper: Term, max_terms: int) -> Term:
     return keep(wrapper) if len(counts) > max_terms else wrapper
 
 
+def _opens_as_aside(children: Sequence[Term], texts: Sequence[Text]) -> bool:
+    """Whether an element without a title starts with a heading such as "12 comments"."""
+    if not (children and children[0].label.tag in HEADINGS and children[0].blocks):
+        return False
+    titles = (term for child in children for _, term in child.walk() if term.label.tag == "h1")
+    return bool(ASIDE_HEADING.fullmatch(texts[children[0].blocks[0]].content)) and not any(titles)
+
+
 def _element(label: Label, children: list[Term]) -> Term:
     def kind(term: Term) -> Label:
         is_prose = term.label == SLOT or term.label.tag in PROSE_TAGS and term.label.tag != "h1"

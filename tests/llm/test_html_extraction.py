@@ -46,6 +46,12 @@ LAYOUTS = {
         <div class="row">{comments}</div><div class="row"><p>{imprint}</p></div>""",
     "tables": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>
         <table><tr><td>{imprint}</table></form>""",
+    "headed": """<main><div><h1>{title}</h1>{body}</div><div><h2>7 Comments</h2>{comments}</div>
+        <div><h2>Related articles</h2><p>{advert}</p></div></main>""",
+    "nested": """<article><header><h1>{title}</h1></header>{body}<section>{replies}</section>
+        <span class="ad-slot"><span>Buy</span> {advert}</span></article>""",
+    "framed": """<div class="layout sidebar-left"><div class="post comments-open"><h1>{title}</h1>
+        {body}</div></div><div id="comments">{comments}{comments}{comments}</div>""",
 }
 
 
@@ -56,6 +62,7 @@ def planted_page(layout, seed):
     blocks = [prose(rng.randint(20, 60), rng.random()) for _ in range(rng.randint(2, 6))]
     forms = ["<p>{}</p>", "<p><b>{}<br>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
     comments = (prose(rng.randint(5, 70), rng.random()) for _ in range(rng.randint(0, 7)))
+    replies = (prose(rng.randint(5, 300), rng.random()) for _ in range(seed % 5))
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(rng.choice(forms).format(block) for block in blocks),
@@ -65,6 +72,7 @@ def planted_page(layout, seed):
         notice=rng.choice(["", "<div><h4>Cookies</h4>We use them.</div>"]),
         advert=prose(12, rng.random()),
         comments="".join(f"<div><h5>A reader</h5><p>{text}</p></div>" for text in comments),
+        replies="".join(f"<article><h5>A reader</h5><p>{text}</p></article>" for text in replies),
         imprint=prose(300, "imprint"),
     )
     return html, "\n\n".join([title, *blocks])
@@ -109,8 +117,12 @@ def test_generalizing_any_markup_loses_no_text(pages):
         ("<nav><a href=/>Home</a></nav><footer>Only furniture here</footer>", ""),
         ("no markup at all", "no markup at all"),
         ("<div>" * 5000 + "deep" + "&#" + "1" * 5000 + ";", "deep�"),
+        ("<p>a<span hidden>b<span>c</span>d</span>e<i style='display:none'>f<p>g", "ae\n\ng"),
+        ("<p>a <img hidden>b <span class=comment># c</span> <b class=lead>d", "a b # c d"),
+        ("<div><h1>Comments</h1><p>On writing them.</p></div>", "Comments\n\nOn writing them."),
+        ("<article><h1>Title</h1><article><p>Body</p></article></article>", "Title\n\nBody"),
     ],
-    ids=range(7),
+    ids=range(11),
 )
 def test_a_page_by_itself(html, expected):
     assert main_text(*page_expression(tokenize(html))) == expected
