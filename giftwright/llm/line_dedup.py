@@ -25,8 +25,7 @@ from giftwright.llm.edit_distance import (
     tallies_allow,
     within_edits,
 )
-from giftwright.llm.tiles import in_tiles
-from giftwright.operators.grouping import aggregate
+from giftwright.operators.grouping import aggregate, union_all
 from giftwright.operators.joins import lookup
 from giftwright.operators.salting import SALTS_PER_PARTITION
 from giftwright.session import shuffle_partitions
@@ -186,18 +185,31 @@ def _fetch_lines(texts: DataFrame, hits: DataFrame, rule: LineRule) -> DataFrame
 
 
 def _near_repeats(suspects: DataFrame, rule: LineRule) -> DataFrame:
-    """The suspects with an earlier line in reach. The search for one ends at the first it finds."""
+    """The suspects with an earlier line in reach. The search for one ends at the first it finds.
+
+    A large bucket is dealt into blocks, and a line looks in its own block first. In a group of near
+    copies nearly all find a twin there. Only the others are sent on to the remaining blocks.
+    """
     blocks = F.ceil(F.col("indexed") / rule.tile_lines)
-    tiled = in_tiles(suspects, "key", ["doc_id", "mark"], blocks).drop("key", "indexed")
-    # Both sides keep the same plan, so that Spark fetches and shuffles the suspects only once.
+    places = {"blocks": blocks, "block": F.pmod(F.xxhash64("doc_id", "mark"), blocks)}
+    placed = suspects.withColumns(places).drop("indexed")
+    same_block = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in ("key", *places)))
     is_earlier_twin = (
-        F.expr("own.tile <=> other.tile AND own.side + other.side = 0")
-        & (F.expr("abs(own.length - other.length)") <= rule.max_edits)
+        (F.expr("abs(own.length - other.length)") <= rule.max_edits)
         & tallies_allow(F.col("own.tally"), F.col("other.tally"), rule.max_edits)
         & F.expr("(other.doc_id, other.mark) < (own.doc_id, own.mark)")
         & within_edits(F.col("own.line"), F.col("other.line"), rule.max_edits)
     )
-    return tiled.alias("own").join(tiled.alias("other"), is_earlier_twin, "left_semi")
+
+    def search(lines: DataFrame, is_found: Column, how: str) -> DataFrame:
+        # No null filter follows from this condition, so all sides share one shuffle of the lines.
+        condition = same_block & F.coalesce(is_found, F.lit(False))
+        return lines.alias("own").join(placed.alias("other"), condition, how)
+
+    unmatched = search(placed, (F.col("own.blocks") == 1) | is_earlier_twin, "left_anti")
+    other_blocks = F.expr("array_remove(sequence(0, blocks - 1), block)")
+    visitors = unmatched.withColumn("block", F.explode(other_blocks))
+    return union_all(search(lines, is_earlier_twin, "left_semi") for lines in (placed, visitors))
 
 
 def _per_document(rows: DataFrame, value: Column | str, name: str) -> DataFrame:

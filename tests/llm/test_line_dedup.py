@@ -90,5 +90,14 @@ def test_the_jvm_shuffles_documents_and_suspects_once(spark, sample_data, no_bro
     docs = spark.read.parquet(str(sample_data / "sf0.01/documents.parquet"))
     plan = executed_plan(dedup_lines(docs.select("doc_id", "text")))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
-    for key in ("doc_id", "tile"):
+    for key in ("doc_id", "key"):
         assert plan.count(f"- Exchange hashpartitioning(coalesce({key}") == 1
+
+
+def test_a_large_group_of_near_copies_is_not_sent_to_every_block(spark, shuffled_rows):
+    line, copies = prose(20, 0), 2000
+    docs = documents(spark, [(key, line + chr(0x4E00 + key)) for key in range(copies)])
+    with shuffled_rows() as counts:
+        shortened = dedup_lines(docs, LineRule(tile_lines=50)).collect()
+    assert [row.doc_id for row in shortened if row.text] == [0]
+    assert max(counts) <= 16 * copies
