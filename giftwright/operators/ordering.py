@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from giftwright.functions.arithmetic import or_zero
 from giftwright.operators.grouping import aggregate
+from giftwright.operators.salting import hot_keys
 from giftwright.sources.scratch import materialize
 
 # How many heats a group is split into before the final of a top-k ranking.
@@ -57,6 +58,33 @@ def running_totals(
     return corrected.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
 
 
+def running_totals_per_entity(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column] | None = None,
+    previous: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`running_totals` for groups that are nearly all tiny, such as the versions of a gift.
+
+    These take a plain window, and so one shuffle. Only groups too large for a task are sliced.
+    """
+    whole = Window.partitionBy(*group)
+    in_order = whole.orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {}
+    for name, value in (totals or {}).items():
+        added |= {name: F.sum(value).over(so_far), f"{name}_overall": F.sum(value).over(whole)}
+    added |= {f"previous_{name}": F.lag(name).over(in_order) for name in previous}
+
+    stored, key = materialize(rows), F.xxhash64(*group)
+    hot = list(hot_keys(stored.select(key.alias("key")), "key"))
+    if not hot:
+        return stored.withColumns(added)
+    sliced = running_totals(stored.where(key.isin(hot)), group, order, totals, previous)
+    return stored.where(~key.isin(hot)).withColumns(added).unionByName(sliced)
+
+
 def _carried_between_slices(
     sliced: DataFrame, order: Sequence[str], totals: Mapping[str, Column], previous: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from giftwright.operators.ordering import running_totals
+from giftwright.operators.ordering import running_totals_per_entity
 from giftwright.operators.versions import snapshot_versions
 from giftwright.plans.incremental import LOAD_DATES, is_started, origin_of
 from giftwright.plans.models import Models
@@ -71,15 +71,15 @@ def extend_history(warehouse: Warehouse, updates: DataFrame) -> None:
 
 
 def number_versions(states: DataFrame) -> DataFrame:
-    """The versions among all states of some gifts. No gift is gathered, however many it has."""
-    compared = running_totals(
+    """The versions among all states of some gifts. A gift may have any number of them."""
+    compared = running_totals_per_entity(
         states.select("gift_id", "update_id", "valid_from", F.struct(*_VALUES).alias("state")),
         ["gift_id"],
         ["update_id"],
         previous=["state"],
     )
     starts = compared.where("state IS DISTINCT FROM previous_state").drop("previous_state")
-    newest_first = running_totals(
+    newest_first = running_totals_per_entity(
         starts.selectExpr("*", "update_id IS NULL AS is_original", "~update_id AS age"),
         ["gift_id"],
         ["is_original", "age"],

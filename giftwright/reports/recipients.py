@@ -13,7 +13,7 @@ from giftwright.operators.context import Context
 from giftwright.operators.grouping import add_up, aggregate, one_row_each
 from giftwright.operators.joins import lookup
 from giftwright.operators.marts import matured_gifts
-from giftwright.operators.ordering import running_totals
+from giftwright.operators.ordering import running_totals_per_entity
 from giftwright.operators.segmentation import MASS_OUTREACH
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
@@ -38,7 +38,7 @@ def repeat_recipient_acceptance(
 def rate_repeat_gifts(gifts: DataFrame, context: Context, settings: Settings) -> DataFrame:
     """One row per segment, position in a recipient's run of gifts, and outcome of the one before.
 
-    A shared inbox can receive any number of gifts, so runs are numbered without being gathered.
+    A shared inbox can receive any number of gifts, so a long run is numbered by several tasks.
     """
     outcome = F.when(F.col("was_accepted"), "accepted").when(F.col("was_opened"), "opened")
     addressed = matured_gifts(gifts, settings).withColumns(
@@ -52,7 +52,7 @@ def rate_repeat_gifts(gifts: DataFrame, context: Context, settings: Settings) ->
         .distinct()
         .drop("batch_id")
     )
-    numbered = running_totals(
+    numbered = running_totals_per_entity(
         contacts,
         ["company_id", "recipient"],
         ["sent_at", "gift_id"],

@@ -9,7 +9,7 @@ from giftwright.functions import lifecycle
 from giftwright.functions.arithmetic import or_zero, total
 from giftwright.functions.times import whole_days
 from giftwright.operators.grouping import aggregate, one_row_each, union_all
-from giftwright.operators.ordering import running_totals
+from giftwright.operators.ordering import running_totals_per_entity
 from giftwright.operators.versions import newest_versions, snapshot_versions
 from giftwright.plans.models import Models
 from giftwright.settings import Settings
@@ -38,7 +38,7 @@ def classify_updates(gifts: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per export date and effect. Each update is compared with the version before it.
 
     The deltas add up to the GMV of the current gifts less that of the snapshot, each gift counting
-    once. A gift can have any number of updates, so its versions are ordered without being gathered.
+    once. A gift can have any number of updates; a great many are ordered by several tasks.
     """
     state = F.struct(
         "batch_id",
@@ -56,7 +56,8 @@ def classify_updates(gifts: DataFrame, updates: DataFrame) -> DataFrame:
     )
     updated = updates.select("gift_id").distinct()
     first = snapshot_versions(gifts).join(updated, "gift_id", "left_semi").select("gift_id", state)
-    paired = running_totals(union_all([later, first]), ["gift_id"], ["update_id"], previous=["new"])
+    states = union_all([later, first])
+    paired = running_totals_per_entity(states, ["gift_id"], ["update_id"], previous=["new"])
     changes = paired.withColumnRenamed("previous_new", "old").where("update_id IS NOT NULL")
     cases = " ".join(f"WHEN {test} THEN '{effect}'" for effect, test in EFFECTS.items())
     return aggregate(

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from giftwright.operators import ordering
+from giftwright.operators import ordering, salting
 from giftwright.operators.components import component_roots
 from giftwright.operators.grouping import aggregate, difference, fill_gaps
 from giftwright.session import temporary_options
-from tests.comparing import assert_rows, assert_same_rows, records
+from tests.comparing import assert_rows, assert_same_rows, executed_plan, records
 
 
 @pytest.fixture
@@ -53,6 +53,19 @@ def test_running_totals_equal_a_window(many_slices, lopsided, group):
     assert_same_rows(found, expected)
 
 
+def test_only_hot_entities_are_sliced(many_slices, lopsided, monkeypatch):
+    monkeypatch.setattr(salting, "COUNTED_SHARE", 1.0)
+    arguments = (["points", "id"], {"ids": F.col("id")}, ["points"])
+    skewed = ordering.running_totals_per_entity(lopsided, ["team"], *arguments)
+    assert "_slice" in executed_plan(skewed)
+    assert_same_rows(skewed, ordering.running_totals(lopsided, ["team"], *arguments))
+
+    pairs = lopsided.withColumn("team", F.col("id") % 450)
+    even = ordering.running_totals_per_entity(pairs, ["team"], *arguments)
+    assert executed_plan(even).count("Exchange") == 1
+    assert_same_rows(even, ordering.running_totals(pairs, ["team"], *arguments))
+
+
 def test_percentiles_equal_those_of_the_sorted_values(many_slices, lopsided):
     histogram = aggregate(lopsided, ["team", "points"], rows=F.count("*"))
     found = aggregate(
