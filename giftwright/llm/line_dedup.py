@@ -70,17 +70,17 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         counted in ``n_repeated_lines`` and ``n_similar_lines``, which replace columns of these
         names.
     """
-    own = ("doc_id", "text")
-    inner = {name: name if name in own else f"column_{at}" for at, name in enumerate(docs.columns)}
-    rows = docs.toDF(*inner.values())
-    marked = _attach(rows, _per_document(_exact_repeats(rows), "mark", "repeated"))
+    rows = docs.select("doc_id", F.struct("*").alias("given"))
+    marked = _attach(rows, _per_document(_exact_repeats(docs), "mark", "repeated"))
     distinct = marked.select("doc_id", F.inline(_with_lines(_first_occurrences)))
     suspects = _fetch_lines(rows, _index_hits(distinct, rule), rule)
     judged = _attach(marked, _per_document(_near_repeats(suspects, rule), "mark", "similar"))
 
     rebuilt = judged.withColumn("new", F.explode(F.array(_with_lines(_shortened))))
-    result = inner | {name: f"new.{name}" for name in rebuilt.schema["new"].dataType.names}
-    return rebuilt.select(*result.values()).toDF(*result)
+    row = F.col("given")
+    for name in rebuilt.schema["new"].dataType.names:
+        row = row.withField(name, F.col("new")[name])
+    return rebuilt.select(row.alias("row")).select("row.*")
 
 
 def _exact_repeats(texts: DataFrame) -> DataFrame:
@@ -250,7 +250,9 @@ def _shortened(lines: Column) -> Column:
 
 
 def _with_lines(body: Callable[[Column], Column]) -> Column:
-    return bound(F.split(F.coalesce("text", F.lit("")), "\n"), body)
+    """``body`` of a row's lines. Every step takes the ``given`` row whole, to share one shuffle."""
+    text = bound(F.col("given"), lambda row: F.coalesce(row["text"], F.lit("")))
+    return bound(F.split(text, "\n"), body)
 
 
 def _mark(line: Column, number: Column) -> Column:

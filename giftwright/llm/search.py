@@ -21,6 +21,8 @@ from giftwright.llm.tasks import prepare_workers
 # The weights in one block of rows, on average.
 BLOCK_WEIGHTS = 2_000_000
 
+# The postings of a term that this share of a block's rows hold are padded to all its rows.
+_COMMON_SHARE = 0.25
 _LONG = np.iinfo(np.int64)
 
 
@@ -88,7 +90,7 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
     return (
         rows.where(F.isnotnull("vec_id"))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(entries).alias("entries"))
+        .agg(F.coalesce(F.max(entries), F.array()).alias("entries"))
         .withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
     )
@@ -102,10 +104,10 @@ def _best_of_block(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[
     ids = candidates["vec_id"].to_numpy()
     index = _Postings(candidates["entries"].combine_chunks())
     for query_id, entries in zip(queries["vec_id"].to_pylist(), queries["entries"]):
-        others = np.flatnonzero(ids != query_id)
-        scores = index.scores([(e["term"], e["weight"]) for e in entries.as_py() or []])[others]
-        best = _top_positions(scores, k)
-        yield np.stack([np.full(len(best), query_id), ids[others[best]], scores[best]])
+        scores = index.scores(*(field.to_numpy() for field in entries.values.flatten()))
+        best = _top_positions(scores, k + (query_id in ids))
+        best = best[ids[best] != query_id]
+        yield np.stack([np.full(len(best), query_id), ids[best], scores[best]])
 
 
 def _top_positions(scores: np.ndarray, k: int) -> np.ndarray:
@@ -117,7 +119,11 @@ def _top_positions(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 class _Postings:
-    """A block of sparse rows turned around: for each term, the rows with it and their weights."""
+    """A block of sparse rows turned around: for each term, the rows with it and their weights.
+
+    Scores add up in the narrowest type that is sure to hold them. The padded postings of a common
+    term line up with the scores, so they are added without looking up a row.
+    """
 
     def __init__(self, rows: pa.ListArray) -> None:
         terms, weights = (field.to_numpy() for field in rows.flatten().flatten())
@@ -125,16 +131,29 @@ class _Postings:
         self._terms = terms[by_term]
         self._rows = pc.list_parent_indices(rows).to_numpy()[by_term]
         self._weights = weights[by_term]
-        self._heaviest = max(int(weights.max(initial=0)), -int(weights.min(initial=0)))
         self._size = len(rows)
+        self._padded: dict[tuple[int, type], np.ndarray] = {}
+        # A row may list a term several times, and its weights then add up.
+        changes = np.flatnonzero(np.diff(self._terms) | np.diff(self._rows))
+        repeats = int(np.diff(changes, prepend=-1, append=len(terms) - 1).max())
+        self._heaviest = repeats * max(int(weights.max(initial=0)), -int(weights.min(initial=0)))
 
-    def scores(self, query: list[tuple[int, int]]) -> np.ndarray:
+    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The inner product of a query's terms and weights with every row."""
-        fits = sum(abs(weight) for _, weight in query) * self._heaviest <= _LONG.max
-        scores = np.zeros(self._size, np.int64 if fits else object)
-        terms = np.array([term for term, _ in query], np.int64)
-        starts, ends = (np.searchsorted(self._terms, terms, side) for side in ("left", "right"))
-        for (_, weight), start, end in zip(query, starts, ends):
-            weights = self._weights[start:end].astype(scores.dtype, copy=False)
-            np.add.at(scores, self._rows[start:end], weight * weights)
-        return scores if fits else scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+        reach = sum(map(abs, weights.tolist())) * self._heaviest
+        kind = next((kind for kind in (np.int32, np.int64) if reach <= np.iinfo(kind).max), object)
+        scores = np.zeros(self._size, kind)
+        starts, ends = (self._terms.searchsorted(terms, side) for side in ("left", "right"))
+        for weight, start, end in zip(weights.tolist(), starts.tolist(), ends.tolist()):
+            if end - start >= _COMMON_SHARE * self._size:
+                if (start, kind) not in self._padded:
+                    self._padded[start, kind] = self._scatter(np.zeros_like(scores), 1, start, end)
+                scores += weight * self._padded[start, kind]
+            elif start < end:
+                self._scatter(scores, weight, start, end)
+        return scores.clip(_LONG.min, _LONG.max).astype(np.int64) if kind is object else scores
+
+    def _scatter(self, scores: np.ndarray, weight: int, start: int, end: int) -> np.ndarray:
+        weights = self._weights[start:end].astype(scores.dtype, copy=False)
+        np.add.at(scores, self._rows[start:end], weight * weights)
+        return scores

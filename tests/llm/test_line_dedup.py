@@ -88,10 +88,10 @@ def test_odd_rows(spark):
 
 def test_the_jvm_shuffles_documents_and_suspects_once(spark, sample_data, no_broadcast):
     docs = spark.read.parquet(str(sample_data / "sf0.01/documents.parquet"))
-    plan = executed_plan(dedup_lines(docs.select("doc_id", "text")))
+    plan = executed_plan(dedup_lines(docs))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
-    for key in ("doc_id", "key"):
-        assert plan.count(f"- Exchange hashpartitioning(coalesce({key}") == 1
+    assert plan.count("- Exchange hashpartitioning(coalesce(doc_id") == 1
+    assert plan.count("- Exchange hashpartitioning(coalesce(key") == 1
 
 
 def test_a_large_group_of_near_copies_is_not_sent_to_every_block(spark, shuffled_rows):

@@ -56,6 +56,26 @@ def test_odd_embeddings(spark):
     )
 
 
+def test_scores_at_the_edges_of_32_and_64_bits(spark):
+    candidates = [
+        (1, [0, 0, 0], [2**30] * 3),
+        (2, [0], [-(2**30)]),
+        (3, [1, 1], [2**30] * 2),
+        *((key, None, None) for key in range(4, 20)),
+    ]
+    weights = {-1: 1, -2: 2**31, -3: 2**33}
+    queries = [(key, [0, 1, 9], [weight, weight, 0]) for key, weight in weights.items()]
+    queries += [(-4, [0], [1]), (-5, [9], [2**62]), (-6, None, None)]
+    found = top_k_search(*(spark.createDataFrame(r, SPARSE) for r in (queries, candidates)), 2)
+    assert_rows(
+        found,
+        *((key, 1, 1, min(3 * 2**30 * weight, 2**63 - 1)) for key, weight in weights.items()),
+        *((key, 2, 3, min(2**31 * weight, 2**63 - 1)) for key, weight in weights.items()),
+        *[(-4, 1, 1, 3 * 2**30), (-4, 2, 3, 0)],
+        *((key, rank, rank, 0) for key in (-5, -6) for rank in (1, 2)),
+    )
+
+
 def test_an_empty_side_finds_nothing(spark):
     rows, none = (spark.createDataFrame(data, SPARSE) for data in ([(1, [0], [1])], []))
     assert_rows(top_k_search(rows, none, 3).union(top_k_search(none, rows, 3)))
