@@ -36,9 +36,10 @@ _IMPLIED_ENDS = {
     "td": ({"th", "td"}, {"table"}),
 }
 # The words by which sites commonly name the parts of a page, strongest cue first.
-_ADVERT_WORDS = "ad ads adv advert adverts advertisement advertising sponsor sponsored promo"
+_ADVERT_WORDS = """ad ads adv advert adverts advertisement advertising adbox adslot adunit
+    adsbygoogle sponsor sponsored promo"""
 _ROLE_WORDS = {
-    "comments": "comment comments commentlist reply replies respond responses discussion",
+    "comments": "comment comments commentlist reply replies respond responses discussion disqus",
     "furniture": f"""nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar
         header masthead topbar banner footer contentinfo copyright legal
         sidebar side aside complementary widget related recommended tags share sharing social
@@ -53,6 +54,11 @@ ASIDE_HEADING = re.compile(
     |you\s(may|might)\salso\slike|share\sthis(\s\w+)?)[\W\d]*""",
     re.IGNORECASE | re.VERBOSE,
 )
+# The labels by which sites commonly declare an advert.
+ADVERT_LABEL = re.compile(
+    r"\W*(advertisement|sponsored(\s(content|links))?|anzeige|publicité|publicidad)\W*",
+    re.IGNORECASE,
+)
 # Deeper elements only separate texts, which bounds the recursion over a page.
 MAX_DEPTH = 64
 
@@ -184,7 +190,8 @@ def _label(tag: str, attributes: str) -> Label:
     names = [name for name in given if not _INCIDENTAL_NAME.match(name)]
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(names))}
     roles = [role for role, cues in _ROLE_WORDS.items() if words.intersection(cues.split())]
-    if "comments" not in roles and (_is_hidden(values) or tag in _FURNITURE_TAGS):
+    is_advert = ADVERT_LABEL.fullmatch(values.get("aria-label", ""))
+    if "comments" not in roles and (is_advert or _is_hidden(values) or tag in _FURNITURE_TAGS):
         roles = ["furniture"]
     roles.append("content" if tag in ("main", "article") else "")
     name = re.sub(r"[-_]\d+$", "", names[0]) if names and tag != "section" else ""
@@ -199,7 +206,8 @@ def _is_hidden_or_advert(attributes: str) -> bool:
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
-    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    is_marked = "hidden" in values or values.get("aria-hidden") == "true"
+    return is_marked or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
 def _values(attributes: str) -> dict[str, str]:

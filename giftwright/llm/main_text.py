@@ -7,7 +7,7 @@ evidence, and is all there is for a host with a single page.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from giftwright.llm.html_tokens import HEADINGS, PROSE_TAGS, Text
 from giftwright.llm.wrappers import GROUP, PROSE, SLOT, Term
@@ -24,6 +24,8 @@ _CONTENT_WEIGHT = 3
 _SIBLING_SHARE = 0.1
 # A text with this share in links is a menu entry, if its slot holds half that share in general.
 _MENU_LINK_SHARE = 0.6
+# The name and date on a reader comment have at most this many characters, on average.
+_SIGNATURE_CHARS = 40
 
 # The elements from the root down to a term.
 Path = tuple[Term, ...]
@@ -31,11 +33,9 @@ Path = tuple[Term, ...]
 
 def main_text(matched: Term, texts: Sequence[Text]) -> str:
     """The article of a page, given the page's expression generalized with its site's wrapper."""
-    uncommented = _without_comments(matched)
-    root = _without_furniture(uncommented, _prose(uncommented))
+    root = _unfurnished(_without_comments(matched))
     path = max(_containers((root,)), key=_weight)
-    marked = [term for term in path if term.label.tag in ("main", "article")]
-    parts = marked[-1:] or _loose_parts(path)
+    parts = _marked_part(path) or _loose_parts(path)
     scope = parts[0]
     slots = [found for part in parts for found in _slots(part, (scope,))]
     varied = sum(_prose(slot) for slot, _ in slots if slot.fixed is None)
@@ -51,6 +51,7 @@ def main_text(matched: Term, texts: Sequence[Text]) -> str:
         is_menu = not is_heading and 2 * slot.linked > _MENU_LINK_SHARE * slot.chars
         if is_heading or not is_template:
             kept.update(at for at in slot.blocks or () if not (is_menu and _is_link(texts[at])))
+    kept.difference_update(*(_thread_texts(part, path[-1]) for part in parts))
     return "\n\n".join(texts[at].content for at in sorted(kept))
 
 
@@ -76,22 +77,40 @@ def _own_tags(term: Term) -> Iterator[str]:
             yield from _own_tags(inner)
 
 
-def _without_furniture(term: Term, all_prose: float, in_article: bool = False) -> Term:
+def _unfurnished(page: Term) -> Term:
+    """The page without furniture, but for a frame that holds most of the prose and an article.
+
+    A name such as "post" only shows an article there if the rest of the page has no sign of one.
+    """
+    half = _prose(page) / 2
+    bare = _without_furniture(page, lambda term: _prose(term) > half and _has_article_tag(term))
+    if _has_article_tag(bare) or _has_article_name(bare):
+        return bare
+    return _without_furniture(page, lambda term: _prose(term) > half and _has_article_name(term))
+
+
+def _without_furniture(
+    term: Term, is_frame: Callable[[Term], bool], in_article: bool = False
+) -> Term:
     """Drop what is marked as furniture, unless it frames the article, and open up the groups."""
     in_article = in_article or term.label.role == "content"
     body = []
     for inner in term.body:
         tag, name, role = inner.label
-        if role != "furniture" or _holds_article(inner, all_prose):
-            body.append(_without_furniture(inner, all_prose, in_article))
+        if role != "furniture" or is_frame(inner):
+            body.append(_without_furniture(inner, is_frame, in_article))
         elif in_article and "header" in tag + name.lower():
-            body += _elements(inner, "h1")
+            body += _elements(inner, "h1") or _elements(inner, "h2", "h3")
     ungrouped = (part for kept in body for part in (kept.body if kept.label == GROUP else [kept]))
     return term._replace(body=tuple(ungrouped))
 
 
-def _holds_article(term: Term, all_prose: float) -> bool:
-    return 2 * _prose(term) > all_prose and bool(_elements(term, "h1", "main", "article"))
+def _has_article_tag(term: Term) -> bool:
+    return bool(_elements(term, "h1", "main", "article"))
+
+
+def _has_article_name(term: Term) -> bool:
+    return any(inner.label.role == "content" and inner.blocks for _, inner in term.walk())
 
 
 def _containers(path: Path) -> Iterator[Path]:
@@ -104,8 +123,7 @@ def _containers(path: Path) -> Iterator[Path]:
 
 
 def _weight(path: Path) -> float:
-    container = path[-1]
-    mean = sum(map(_prose, _own_parts(container))) / container.seen
+    mean = _mean_prose(path[-1])
     if any(term.label.tag == "article" for term in path):
         return mean * (_CONTENT_WEIGHT if _is_teaser(path) else _ARTICLE_WEIGHT)
     is_hinted = any(term.label.role == "content" for term in path)
@@ -119,6 +137,41 @@ def _is_teaser(path: Path) -> bool:
     return not _elements(article, "h1") and bool(_elements(path[0], "h1"))
 
 
+def _marked_part(path: Path) -> list[Term]:
+    """The article or main element around a container, if any.
+
+    A main element often holds more than the article. A container goes without it if it has the
+    title, and far more prose than any other there.
+    """
+    marked = [term for term in path if term.label.tag in ("main", "article")][-1:]
+    if not marked or marked[0].label.tag == "article" or not _elements(path[-1], "h1"):
+        return marked
+    others = (way[-1] for way in _containers(tuple(marked)) if way[-1] is not path[-1])
+    has_rival = any(2 * _mean_prose(other) > _mean_prose(path[-1]) for other in others)
+    return marked if has_rival or marked[0] is path[-1] else []
+
+
+def _thread_texts(part: Term, container: Term) -> Iterator[int]:
+    """The texts of unnamed comments: signed items, of which pages have any number or none.
+
+    They come after the last paragraph of the article's container.
+    """
+    end = max((at for own in _own_parts(container) for at in own.blocks or ()), default=None)
+    for _, term in part.walk() if end is not None else ():
+        is_list = term.label.tag == "div" and term.repeated and term.optional
+        if is_list and term.blocks and min(term.blocks) > end and _is_signed(term):
+            yield from term.blocks
+
+
+def _is_signed(item: Term) -> bool:
+    """Whether every item has one short text that is no subheading or cell, and a longer one."""
+    slots = [(slot, above[-1].label.tag) for slot, above in _slots(item, ())]
+    short = [(slot, tag) for slot, tag in slots if slot.chars <= _SIGNATURE_CHARS * slot.seen]
+    return len(short) < len(slots) and any(
+        slot.seen == item.seen and tag not in ("h2", "h3", "th", "td") for slot, tag in short
+    )
+
+
 def _loose_parts(path: Path) -> list[Term]:
     """A container, its like beside it, the headings between them, and the page's own title."""
     container = path[-1]
@@ -158,6 +211,10 @@ def _prose(term: Term) -> float:
     return own + sum(map(_prose, term.body))
 
 
+def _mean_prose(container: Term) -> float:
+    return sum(map(_prose, _own_parts(container))) / container.seen
+
+
 def _chars(term: Term) -> int:
     return term.chars + sum(map(_chars, term.body))
 

@@ -16,7 +16,14 @@ from typing import NamedTuple
 
 from xxhash import xxh32_intdigest
 
-from giftwright.llm.html_tokens import ASIDE_HEADING, HEADINGS, PROSE_TAGS, Label, Text
+from giftwright.llm.html_tokens import (
+    ADVERT_LABEL,
+    ASIDE_HEADING,
+    HEADINGS,
+    PROSE_TAGS,
+    Label,
+    Text,
+)
 
 SLOT = Label("#text")
 GROUP = Label("#group")
@@ -24,6 +31,8 @@ GROUP = Label("#group")
 PROSE = Label("#prose")
 
 _MAX_GROUP_TERMS = 4
+# An element with more texts holds more than the advert that it opens with.
+_MAX_ADVERT_TEXTS = 3
 # No layout has this many like siblings in a row, so they are a list before a mismatch shows it.
 _LONG_RUN = 8
 
@@ -78,6 +87,8 @@ def page_expression(tokens: Iterable[Label | Text | None]) -> tuple[Term, list[T
             label, children = open_elements.pop()
             if not label.role and _opens_as_aside(children, texts):
                 label = label._replace(role="comments")
+            elif not label.role and _is_labelled_advert(children, texts):
+                label = label._replace(role="furniture")
             term = _element(label, children)
         else:
             evidence = (len(token.content), token.linked, xxh32_intdigest(token.content))
@@ -127,6 +138,15 @@ def _opens_as_aside(children: Sequence[Term], texts: Sequence[Text]) -> bool:
     return bool(ASIDE_HEADING.fullmatch(texts[children[0].blocks[0]].content)) and not any(titles)
 
 
+def _is_labelled_advert(children: Sequence[Term], texts: Sequence[Text]) -> bool:
+    """Whether an element that just ended is a label such as "Advertisement" and little more."""
+    if len(children) < 2 or len(children[0].blocks or ()) != 1 or children[0].label.tag == "h1":
+        return False
+    first = children[0].blocks[0]
+    is_short = len(texts) - first <= _MAX_ADVERT_TEXTS and not children[0].label.role
+    return is_short and bool(ADVERT_LABEL.fullmatch(texts[first].content))
+
+
 def _element(label: Label, children: list[Term]) -> Term:
     def kind(term: Term) -> Label:
         is_prose = term.label == SLOT or term.label.tag in PROSE_TAGS and term.label.tag != "h1"

@@ -52,6 +52,19 @@ LAYOUTS = {
         <span class="ad-slot"><span>Buy</span> {advert}</span></article>""",
     "framed": """<div class="layout sidebar-left"><div class="post comments-open"><h1>{title}</h1>
         {body}</div></div><div id="comments">{comments}{comments}{comments}</div>""",
+    "crowded": """<main><div class="a"><h1>{title}</h1>{body}</div><div class="b">{comments}</div>
+        <div class="c"><p>{advert}</p></div></main>""",
+    "overtitled": """<main><h1>{title}</h1><div class="a">{body}</div>
+        <div class="b">{comments}</div><div class="c">{menu}</div></main>""",
+    "threaded": """<article><h1>{title}</h1>{body}<div class="zz">{comments}</div></article>""",
+    "advertising": """<article><h1>{title}</h1><div><small>Advertisement</small><p>{advert}</div>
+        {body}<ins class="adsbygoogle">{advert}</ins><div aria-label="Sponsored">{advert}</div>
+        <div aria-hidden="true">{advert}</div></article>""",
+    "subtitled": """<article><header><h2>{title}</h2>By us</header>{body}</article>""",
+    "widgets": """<div class="widget"><div class="post"><h3>{title}</h3>
+        <div class="post-body">{body}</div></div></div><div class="widget"><p>{advert}</p></div>""",
+    "form": """<form><div>{menu}</div><div id="content"><h2>{title}</h2>{body}</div>
+        <div>{imprint}</div></form>""",
 }
 
 
@@ -82,6 +95,14 @@ def wrapper_of(*pages):
     return reduce(generalize, (page_expression(tokenize(page))[0] for page in pages))
 
 
+def extracted(wrapper, html):
+    def detached(term):
+        return term._replace(blocks=None, body=tuple(map(detached, term.body)))
+
+    page, texts = page_expression(tokenize(html))
+    return main_text(generalize(detached(wrapper), page), texts)
+
+
 def test_mismatches_become_slots_options_and_repeats():
     def table(*cells):
         return "<table>" + "".join(f"<th>Name</th><td>{cell}</td>" for cell in cells) + "</table>"
@@ -128,6 +149,35 @@ def test_a_page_by_itself(html, expected):
     assert main_text(*page_expression(tokenize(html))) == expected
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_wrapper_serves_pages_that_it_has_not_seen(layout):
+    wrapper = wrapper_of(*(planted_page(layout, seed)[0] for seed in range(100, 120)))
+    for html, article in (planted_page(layout, seed) for seed in range(10)):
+        assert extracted(wrapper, html) == article
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<article><h1>{title}</h1><p>{long}</p>{steps}</article>",
+        "<main><h1>{title}</h1><div class=a>{short}</div><div class=b><p>{long}</p></div></main>",
+        "<main><section><h1>{title}</h1><p>{long}</section><section><p>{short}</section></main>",
+        "<main><div class=a><h1>{title}</h1><p>{middling}</div><div class=b><p>{long}</div></main>",
+    ],
+    ids=["subsections", "lead", "sections", "titled lead"],
+)
+def test_an_article_in_several_parts_stays_whole(template):
+    def page(seed):
+        steps = (f"<div><h2>{prose(2, n)}</h2><p>{prose(30, n + seed)}</div>" for n in range(seed))
+        sizes = {"title": 4, "short": 20, "middling": 80, "long": 200}
+        texts = {name: prose(size, f"{name} {seed}") for name, size in sizes.items()}
+        return template.format(steps="".join(steps), **texts)
+
+    pages = [page(seed) for seed in range(6)]
+    for html in pages:
+        assert extracted(wrapper_of(*pages), html) == "\n\n".join(re.findall(">([^<]+)", html))
+
+
 def test_planted_articles_and_odd_rows(spark, no_broadcast):
     cases = [
         (f"https://{layout}.example/{seed}", *planted_page(layout, seed))
