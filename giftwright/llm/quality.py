@@ -81,19 +81,24 @@ def fit_quality_model(
         if not all(map(len, positives)):
             return QualityModel((0.0,) * (len(FEATURES) + 1), math.nan)
         # Each half is ranked by the other's weights, which cannot favour its trusted rows by rote.
-        one, other = (
-            QualityModel(weights, math.nan).score()
-            for weights in map(_fit_trusted_against_all, positives, unlabelled)
-        )
+        rankers = list(map(_fit_trusted_against_all, positives, unlabelled))
+        one, other = (QualityModel(weights, math.nan).score() for weights in rankers)
         bins = aggregate(
             corpus.withColumn("bin", F.floor(F.when(half == 1, one).otherwise(other) * _BINS)),
             ["bin"],
             trusted=F.count_if("is_trusted"),
             rows=F.count("*"),
         )
-        _, trusted_by_bin, rows_by_bin = np.array(sorted(bins.collect(), reverse=True)).T
+        numbers, trusted_by_bin, rows_by_bin = np.array(sorted(bins.collect(), reverse=True)).T
     prior = best_bin_prior(trusted_by_bin, rows_by_bin)
-    return QualityModel(minimize_risk(np.vstack(positives), np.vstack(unlabelled), prior), prior)
+    # By chance the sample holds more or less good text than the corpus, as its mean score shows.
+    # With too high a prior, the loss on bad text would reach zero before any is told apart.
+    margins = np.concatenate([rows @ weights for rows, weights in zip(unlabelled, rankers[::-1])])
+    sample_score = np.exp(-np.logaddexp(0, -margins)).mean()
+    corpus_score = np.average(numbers + 0.5, weights=rows_by_bin) / _BINS
+    sample_prior = min(prior * sample_score / corpus_score, 1)
+    weights = minimize_risk(np.vstack(positives), np.vstack(unlabelled), sample_prior)
+    return QualityModel(weights, prior)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:

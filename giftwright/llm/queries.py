@@ -100,7 +100,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality score and verdict. No label of a ``held_out`` row is used."""
+    """Every document's quality score and prediction. No label of a ``held_out`` row is used.
+
+    A row without an id is scored too. It lies in no fold, so its ``held_out`` is null.
+    """
     docs = read_table(spark, folder, "documents")
     featured = materialize(with_features(docs).select("doc_id", "features"))
     model = fit_quality_model(featured, trusted_documents(spark, folder))

@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
+from giftwright.llm.arrays import row_sums
 from giftwright.llm.shingles import shingle_sets, word_hashes
 
 FEATURES = (
@@ -20,6 +21,7 @@ FEATURES = (
     "words_starting_with_a_sign",
     "words_ending_in_a_sign",
     "words_per_character",
+    "doubled_words",
     "repeated_word_pairs",
     "repeated_word_quadruples",
 )
@@ -59,12 +61,21 @@ def text_features(texts: pa.Array) -> np.ndarray:
         (count(_GAPS, _SIGNS), words),
         (count(_SIGNS, _GAPS), words),
         (words, characters),
+        (_doubled_words(hashes, offsets), words),
         repeats(2),
         repeats(4),
     ]
     return np.sqrt(np.stack([part / np.maximum(whole, 1) for part, whole in shares], axis=1))
 
 
+def _doubled_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many of each text's words equal the word before them."""
+    is_doubled = np.zeros(len(hashes) + 1, bool)
+    is_doubled[1:-1] = hashes[1:] == hashes[:-1]
+    is_doubled[offsets] = False
+    return row_sums(is_doubled, offsets)
+
+
 def _class_pairs(text: str) -> np.ndarray:
     """How often each class of character follows each other, with a space around the text."""
     table, size = _character_classes(), len(_CLASSES)

@@ -1,6 +1,7 @@
 """The classifier finds junk that nobody labelled, and its share of the corpus."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from giftwright.llm.quality import (
     with_features,
 )
 from giftwright.llm.queries import quality_scores
+from giftwright.llm.text_features import FEATURES, text_features
 from tests.comparing import assert_rows, assert_same_rows, by_key, records
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 
@@ -38,6 +40,16 @@ def test_junk_is_found_without_a_bad_example(spark):
     assert scores[-1] > 0.3
 
 
+@pytest.mark.parametrize("first_id", [1000, 2000, 3000])
+def test_the_luck_of_a_small_sample_lets_no_junk_pass(spark, first_id):
+    texts = [junk(key) if key % 4 == 3 else prose(40 + key % 89, key) for key in range(800)]
+    ids = range(first_id, first_id + 800)
+    table = pa.table({"doc_id": ids, "features": text_features(pa.array(texts)).tolist()})
+    featured = spark.createDataFrame(table).coalesce(1)
+    model = fit_quality_model(featured, featured.where("doc_id % 4 < 2"), max_examples=200)
+    assert_rows(featured.where((model.score() >= 0.3) == (F.col("doc_id") % 4 == 3)))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "Some text."), (2, None)]])
 def test_without_trusted_documents_nothing_is_judged(spark, rows):
     featured = with_features(documents(spark, rows))
@@ -45,6 +57,13 @@ def test_without_trusted_documents_nothing_is_judged(spark, rows):
     assert_rows(featured.select(model.score()), *[(0.5,)] * len(rows))
 
 
+def test_doubled_words_are_counted_within_each_text():
+    shares = {"So so so so": 3 / 4, "so it goes": 0, "": 0, "goes goes": 1 / 2, None: 0}
+    found = text_features(pa.array(list(shares)))[:, FEATURES.index("doubled_words")]
+    assert (found**2).tolist() == pytest.approx(list(shares.values()))
+    assert not text_features(pa.array([""])).any()
+
+
 def test_the_prior_is_read_off_the_bins_without_bad_text():
     trusted, unlabelled = np.array([[0, 6000, 4000, 0], [3, 3597, 2400, 4000]])
     assert best_bin_prior(trusted, unlabelled) == pytest.approx(0.6)
