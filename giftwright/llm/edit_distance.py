@@ -38,6 +38,11 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     return close_in_length & (bound(_shared_length(one, other, F.left), compare_rest) <= max_edits)
 
 
+def within_budget(one: Column, other: Column, budget: Column) -> Column:
+    """Like :func:`within_edits`, for a number of edits of any size that differs from row to row."""
+    return F.call_function("levenshtein", one, other, budget) >= 0
+
+
 def character_tally(text: Column, max_edits: int) -> Column:
     """How many of a text's characters fall in each of several classes, as digits of one long."""
     width, classes = _tally_layout(max_edits)

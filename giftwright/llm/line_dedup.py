@@ -1,10 +1,10 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Near repeats are found by a segment-partition join (Li et al., "Pass-Join", 2011). Of a line's
-``max_edits + 1`` segments at least one survives that many edits, so it turns up in the other line,
-at nearly the same place. Lines of similar length share a layout of segments and an index; each
-line probes the indexes in reach of its length with the few substrings that could be such a
-survivor. Lines that meet under a key are verified by their edit distance.
+Near repeats are found by a segment-partition join (Li et al., "Pass-Join", 2011). A line's budget
+of edits grows with its length, and it has one segment more than that. At least one survives, so it
+turns up in the other line, at nearly the same place. Lines of similar length share a size of
+segments and an index; each line probes the indexes in reach of its length with the substrings that
+could be such a survivor. Lines that meet under a key are verified by their edit distance.
 
 Everything runs in the JVM. The join first works on hashes, and fetches only the lines that hit.
 A line is known by its *mark*: its number in the document, then 32 bits of its hash.
@@ -23,6 +23,7 @@ from giftwright.llm.edit_distance import (
     bound,
     character_tally,
     tallies_allow,
+    within_budget,
     within_edits,
 )
 from giftwright.operators.grouping import aggregate, union_all
@@ -30,8 +31,10 @@ from giftwright.operators.joins import lookup
 from giftwright.operators.salting import SALTS_PER_PARTITION
 from giftwright.session import shuffle_partitions
 
-# This many consecutive line lengths share an index, which saves probing one index per length.
-LENGTHS_PER_INDEX = 16
+# A long line's segments share about this many places, which keeps its probes linear in its length.
+_ZONES = 16
+# The longs of the bitmap that stops probes for absent keys. A fuller one only lets more through.
+_BITMAP_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -39,19 +42,34 @@ class LineRule:
     """When two lines count as the same.
 
     Attributes:
-        max_edits: The most insertions, deletions and substitutions between them.
+        max_edits: The most insertions, deletions and substitutions between them, unless
+            ``edit_percent`` allows more.
         min_chars: A shorter line only matches its exact copies; a few edits change its meaning.
         tile_lines: Lines that share a segment are compared in blocks of about this many. It
             affects the balance of the work, never the result.
+        edit_percent: The edits allowed for every hundred characters of the shorter line.
     """
 
     max_edits: int = 3
     min_chars: int = 48
     tile_lines: int = 1024
+    edit_percent: int = 5
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_edits <= MAX_EDITS or self.min_chars <= self.max_edits:
             raise ValueError(f"max_edits must be from 1 to {MAX_EDITS}, and below min_chars")
+        if not 0 <= self.edit_percent < 100:
+            raise ValueError("edit_percent must be from 0 to 99")
+
+    @property
+    def shortest(self) -> int:
+        """The least length at which a line is allowed an edit."""
+        return self.min_chars
+
+    def edits(self, length: Column) -> Column:
+        """The most edits between two lines of which the shorter has this length."""
+        full = F.greatest(F.lit(self.max_edits), _div(length.cast("long") * self.edit_percent, 100))
+        return F.when(length >= self.min_chars, full).otherwise(0)
 
 
 def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -96,17 +114,23 @@ def _exact_repeats(texts: DataFrame) -> DataFrame:
 
 
 def _index_hits(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Each ``key`` under which a line meets another, with the number of lines ``indexed`` there."""
+    """Each ``key`` under which a line meets another, with the number of lines ``indexed`` there.
+
+    Entries that hold the same lines get one key, so that two lines are not compared once for each
+    of the many segments that they share.
+    """
     long_lines = lines.select(
         "doc_id", _number(F.col("mark")).alias("number"), "line", F.length("line").alias("length")
-    ).where(F.col("length") >= rule.min_chars)
+    ).where(F.col("length") >= rule.shortest)
+    segments = _keys(long_lines, rule, probing=False)
     index = aggregate(
-        _keys(long_lines, rule, reach=0),
+        segments,
         ["key"],
         indexed=F.count("*"),
         shortest=F.min("length"),
         owner_doc_id=F.min("doc_id"),
         owner_number=F.min("number"),
+        members=F.bit_xor(F.xxhash64("doc_id", "number")),
     )
     prober, owner = (
         F.struct(F.col(f"{of}doc_id").alias("doc_id"), F.col(f"{of}number").alias("number"))
@@ -114,10 +138,22 @@ def _index_hits(lines: DataFrame, rule: LineRule) -> DataFrame:
     )
     # Lines that share an index entry all probe it. A sole owner is named by whoever hits it.
     is_shared = F.col("indexed") > 1
-    hits_owner = (prober != owner) & (F.abs(F.col("length") - F.col("shortest")) <= rule.max_edits)
-    probed = _look_up(_keys(long_lines, rule, reach=rule.max_edits), index, rule.tile_lines**2)
+    reach = rule.edits(F.least("length", "shortest"))
+    hits_owner = (prober != owner) & (F.abs(F.col("length") - F.col("shortest")) <= reach)
+    probes = _maybe_among(_keys(long_lines, rule, probing=True), segments)
+    probed = _look_up(probes, index, rule.tile_lines**2)
     met = F.when(is_shared, F.array(prober)).otherwise(F.array(prober, owner))
-    return probed.where(is_shared | hits_owner).select("key", "indexed", F.inline(met))
+    key = F.expr("if(members IS NULL, key, xxhash64(members, owner_doc_id, owner_number)) AS key")
+    return probed.where(is_shared | hits_owner).select(key, "indexed", F.inline(met))
+
+
+def _maybe_among(probes: DataFrame, segments: DataFrame) -> DataFrame:
+    """All probes with the key of a segment, and some others, found without shuffling the probes."""
+    word = F.pmod(F.shiftright("key", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(key & 63))")
+    bitmap = aggregate(segments.withColumn("word", word), ["word"], bits=F.bit_or(bit))
+    marked = probes.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
 
 
 def _look_up(probes: DataFrame, index: DataFrame, hot_above: int) -> DataFrame:
@@ -137,31 +173,51 @@ def _look_up(probes: DataFrame, index: DataFrame, hot_above: int) -> DataFrame:
     return joined.withColumn("indexed", F.coalesce("hot_size", "indexed"))
 
 
-def _keys(lines: DataFrame, rule: LineRule, reach: int) -> DataFrame:
-    """The keys of the substrings that could be a segment of a line within ``reach`` edits.
+def _keys(lines: DataFrame, rule: LineRule, probing: bool) -> DataFrame:
+    """The keys of a line's segments, or of all its substrings that could be one of a shorter twin.
 
-    With no reach, these are the line's own segments. Some surviving segment has no more edits
-    before it than segments, and likewise after it. That bounds how far it has moved from the
-    nearer end of the line, from which it is therefore measured.
+    Some surviving segment has no more edits before it than segments, and likewise after it. That
+    bounds how far it has moved from the nearer end of the line, from which it is therefore counted.
     """
-    length, last = F.col("length"), rule.max_edits
-
-    def layout(of_length: Column) -> Column:
-        excess = F.greatest(of_length - rule.min_chars, F.lit(0))
-        return rule.min_chars + excess - excess % LENGTHS_PER_INDEX
-
-    layouts = F.sequence(layout(length - reach), layout(length), F.lit(LENGTHS_PER_INDEX))
-    size = F.expr(f"int(layout div {last + 1})")
-    keys = []
-    for segment in range(last + 1):
-        start = segment * size if 2 * segment <= last else length - (last + 1 - segment) * size
-        play = min(segment, last - segment, reach)
-        keys += [
-            F.xxhash64("layout", F.lit(segment), F.substr("line", start + (1 + shift), size))
-            for shift in range(-play, play + 1)
-        ]
-    keyed = lines.withColumn("layout", F.explode(layouts))
-    return keyed.select("doc_id", "number", "length", F.explode(F.array(*keys)).alias("key"))
+    length, size, zone, per_zone = map(F.col, ("length", "size", "zone", "per_zone"))
+    edits, play = rule.edits(length), int(probing)
+    nearest = F.greatest(length - play * edits, F.lit(rule.shortest))
+    layouts = F.sequence(_length_class(nearest), _length_class(length))
+    least = F.greatest(_least_length(F.col("layout")), F.lit(rule.shortest))
+    most = F.least(_least_length(F.col("layout") + 1) - 1, F.lit(rule.min_chars))
+    # Every line of the class must have room for its segments, under either part of the rule.
+    room = F.least(
+        _div(least, rule.edits(most) + 1), _div(100 * least, least * rule.edit_percent + 100)
+    )
+    sizes = {"size": room, "per_zone": _div(rule.edits(least), _ZONES)}
+    ends = (
+        lines.withColumn("layout", F.explode(layouts))
+        .withColumns({name: F.greatest(value, F.lit(1)) for name, value in sizes.items()})
+        .select("*", F.posexplode(F.array("line", F.reverse("line"))).alias("end", "text"))
+        .withColumn("last", _div(edits - F.col("end"), 2))
+    )
+    zones = ends.withColumn("zone", F.explode(F.sequence(F.lit(0), _div(F.col("last"), per_zone))))
+    start = zone * per_zone * (size - play)
+    span = F.least((zone + 1) * per_zone - 1, "last") * (size + play) - start
+    stretch = F.struct(
+        F.xxhash64("layout", "end", "zone").alias("place"),
+        F.substr("text", start + 1, span + size).alias("stretch"),
+        F.sequence(F.lit(1), span + 1, F.lit(1) if probing else size).alias("starts"),
+    )
+    stretches = zones.select("doc_id", "number", "length", "size", F.inline(F.array(stretch)))
+    key = F.xxhash64("place", F.substr("stretch", "at", size)).alias("key")
+    return stretches.withColumn("at", F.explode("starts")).select("doc_id", "number", "length", key)
+
+
+def _length_class(length: Column) -> Column:
+    """The number of a line's index: one per 16 lengths up to 128, then four per doubling."""
+    bits = F.greatest(F.length(F.bin(length)) - 3, F.lit(4))
+    return 4 * (bits - 4) + F.call_function("shiftright", length, bits)
+
+
+def _least_length(length_class: Column) -> Column:
+    doublings = F.greatest(_div(length_class, 4) - 1, F.lit(0))
+    return F.call_function("shiftleft", (length_class - 4 * doublings).cast("long"), doublings + 4)
 
 
 def _fetch_lines(texts: DataFrame, hits: DataFrame, rule: LineRule) -> DataFrame:
@@ -173,7 +229,7 @@ def _fetch_lines(texts: DataFrame, hits: DataFrame, rule: LineRule) -> DataFrame
     )
     line = F.col("line")
     fetched = _attach(texts, wanted, "inner").select("doc_id", F.inline(found))
-    described = fetched.where((F.length(line) >= rule.min_chars) & _is_visible("line")).select(
+    described = fetched.where((F.length(line) >= rule.shortest) & _is_visible("line")).select(
         "doc_id",
         _mark(line, F.col("number")).alias("mark"),
         "line",
@@ -194,11 +250,18 @@ def _near_repeats(suspects: DataFrame, rule: LineRule) -> DataFrame:
     places = {"blocks": blocks, "block": F.pmod(F.xxhash64("doc_id", "mark"), blocks)}
     placed = suspects.withColumns(places).drop("indexed")
     same_block = F.expr(" AND ".join(f"own.{name} <=> other.{name}" for name in ("key", *places)))
-    is_earlier_twin = (
-        (F.expr("abs(own.length - other.length)") <= rule.max_edits)
+    pair = F.col("own.line"), F.col("other.line")
+    budget = rule.edits(F.least("own.length", "other.length"))
+    # The narrow band comes first, since it settles the closest pairs in linear time.
+    in_narrow_band = (
+        (budget >= rule.max_edits)
         & tallies_allow(F.col("own.tally"), F.col("other.tally"), rule.max_edits)
+        & within_edits(*pair, rule.max_edits)
+    )
+    is_earlier_twin = (
+        (F.expr("abs(own.length - other.length)") <= budget)
         & F.expr("(other.doc_id, other.mark) < (own.doc_id, own.mark)")
-        & within_edits(F.col("own.line"), F.col("other.line"), rule.max_edits)
+        & (in_narrow_band | (budget != rule.max_edits) & within_budget(*pair, budget))
     )
 
     def search(lines: DataFrame, is_found: Column, how: str) -> DataFrame:
@@ -263,5 +326,9 @@ def _number(mark: Column) -> Column:
     return F.shiftright(mark, 32).cast("int")
 
 
+def _div(value: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", value, F.lit(divisor)).cast("int")
+
+
 def _is_visible(line: str) -> Column:
     return F.col(line).rlike(r"(?U)\S")

@@ -84,7 +84,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that came earlier, exactly or within three edits."""
+    """Every document without the lines that came earlier, exactly or nearly."""
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 

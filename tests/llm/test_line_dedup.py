@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -38,19 +39,28 @@ def test_the_bit_parallel_distance_agrees_with_the_plain_one(spark, max_edits):
 
 
 @pytest.mark.parametrize("rule", [LineRule(), LineRule(2, min_chars=5, tile_lines=3)])
-def test_the_join_misses_no_similar_line(spark, rule, no_broadcast):
+@pytest.mark.parametrize("lengths", [range(8, 100), range(100, 900, 9)], ids=["short", "long"])
+def test_the_join_misses_no_similar_line(spark, rule, lengths, no_broadcast):
     rng = random.Random(0)
-    originals = ["".join(rng.choices("abc", k=length)) for length in range(8, 100)]
-    lines = [mutated(rng.choice(originals), rng.randint(0, 4), rng, "abc") for _ in range(600)]
+    originals = ["".join(rng.choices("abc", k=length)) for length in lengths]
+    picked = (rng.choice(originals) for _ in range(600))
+    lines = [
+        mutated(line, rng.randint(0, 4 if len(line) < 100 else len(line) // 10), rng, "abc")
+        for line in picked
+    ]
+    shorter = "least(len(l.line), len(e.line))"
+    budget = f"""if({shorter} >= {rule.min_chars},
+        greatest({rule.max_edits}, {shorter} * {rule.edit_percent} // 100),
+        0)"""
     numbered = pa.table({"place": range(600), "line": lines})
     with duckdb.connect() as connection:
         connection.register("lines", numbered)
         nearest = connection.sql(f"""
             SELECT l.place, min(levenshtein(l.line, e.line)) AS edits
             FROM lines l JOIN lines e ON e.place < l.place
-            WHERE abs(len(l.line) - len(e.line)) <= {rule.max_edits}
-                AND (l.line = e.line OR least(len(l.line), len(e.line)) >= {rule.min_chars})
-            GROUP BY ALL HAVING edits <= {rule.max_edits}
+            WHERE if(abs(len(l.line) - len(e.line)) <= {budget},
+                levenshtein(l.line, e.line) <= {budget}, false)
+            GROUP BY ALL
         """)
         dropped = dict(nearest.fetchall())
     rows, expected = [], []
@@ -60,12 +70,42 @@ def test_the_join_misses_no_similar_line(spark, rule, no_broadcast):
         kept = "\n".join(lines[place] for place in places if place not in dropped)
         rows.append((key, "\n".join(lines[place] for place in places)))
         expected.append((key, kept, edits.count(0), len(edits) - edits.count(0)))
-    assert set(dropped.values()) == set(range(rule.max_edits + 1))
+    assert set(dropped.values()) > set(range(rule.max_edits + 1))
     assert_rows(dedup_lines(documents(spark, rows[::-1]), rule), *expected)
 
 
+def test_paragraphs_with_a_few_words_changed_are_dropped(spark):
+    def reworded(line):
+        return " ".join("changed" if at % 40 == 20 else w for at, w in enumerate(line.split()))
+
+    lines = [prose(count, count) for count in (40, 80, 300, 2000)]
+    docs = documents(spark, [(0, "\n".join(lines)), (1, "\n".join(map(reworded, lines)))])
+    assert_rows(dedup_lines(docs), (0, "\n".join(lines), 0, 0), (1, "", 0, len(lines)))
+
+
+def assert_budgets(spark, budgets):
+    """A line of each length goes with that many evenly spread edits, and stays with one more."""
+    rows, expected = [], []
+    for (length, budget), extra, replaced in product(budgets.items(), (0, 1), (0, 1)):
+        line = prose(length, len(rows))[:length]
+        # The corruption is made up for the test.
+        chars = list(line)
+        for edit in reversed(range(budget + extra)):
+            at = edit * length // (budget + 1)
+            chars[at : at + replaced] = "😀"
+        text = f"{''.join(chars)}\n{line}"
+        expected.append((len(rows), text if extra else "".join(chars), 0, 1 - extra))
+        rows.append((len(rows), text))
+    assert_rows(dedup_lines(documents(spark, rows)), *expected)
+
+
+def test_the_budget_grows_with_the_line(spark):
+    assert_budgets(spark, {48: 3, 79: 3, 80: 4, 127: 6, 255: 12, 620: 31, 1023: 51, 5000: 250})
+
+
 def test_odd_rows(spark):
     long, line = prose(20_000, 0), prose(20, 1)
+    far = "q" * (len(f"wxyz{line}") // 20 + 1) + line
     many = "\n".join(f"line {n % 20_000}" for n in range(40_000))
     cases = [
         (None, "first\n\n \nfirst", "first\n\n ", 1, 0),
@@ -74,7 +114,7 @@ def test_odd_rows(spark):
         (3, f"first\nfirst!\n\n{line}\n{long}", f"first!\n\n{line}\n{long}", 1, 0),
         (4, f"é{long}😀\nown", "own", 0, 1),
         (4, f"é{long}😀\nown", "own", 0, 1),
-        (5, f"{line}abc\n{line}abcdef\nwxyz{line}", f"wxyz{line}", 0, 2),
+        (5, f"{line}abc\n{line}abcdef\n{line}abcdefghi\nwxyz{line}\n{far}", far, 0, 4),
         (5, "same id\nother text", "same id\nother text", 0, 0),
         (6, many, many[: len(many) // 2], 20_000, 0),
         (7, f"{' ' * 60}\n{' ' * 61}", f"{' ' * 60}\n{' ' * 61}", 0, 0),
