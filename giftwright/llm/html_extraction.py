@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,8 +27,10 @@ from giftwright.sources.scratch import materialize
 
 # A host's shapes are aligned in this many heats, so no task gets more than a share of them.
 HEATS = 256
-# A wrapper forgets its rarest terms beyond this size. Their pages then speak for themselves.
+# A wrapper beyond this size forgets its rare terms. All others stay, however many they are.
 MAX_WRAPPER_TERMS = 500
+# A term is rare if less than this share of the pages have it.
+RARE_SHARE = 0.01
 
 # An expression as a table, with a row per term in page order. A wrapper is such rows in JSON.
 _TERM_FIELDS = {
@@ -100,8 +102,7 @@ def _aligned(wrappers: DataFrame, heat: Column, turn: str) -> DataFrame:
 
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (host, heat), group in groupby(rows, itemgetter(0, 1)):
-            given = (pruned(_decoded(row[-1]), MAX_WRAPPER_TERMS) for row in group)
-            wrapper = reduce(lambda *two: pruned(generalize(*two), MAX_WRAPPER_TERMS), given)
+            wrapper = _generalized(_decoded(row[-1]) for row in group)
             yield host, heat, wrapper.seen, _encoded(wrapper), wrapper.pattern()
 
     keyed = wrappers.select("host", heat.alias("heat"), F.col(turn).alias("turn"), "wrapper")
@@ -111,6 +112,20 @@ def _aligned(wrappers: DataFrame, heat: Column, turn: str) -> DataFrame:
     )
 
 
+def _generalized(expressions: Iterator[Term]) -> Term:
+    """Whole expressions aligned into one, in which the markup of single pages does not pile up.
+
+    A pruning on the way only counts the pages since the one before. All of them together thus cost
+    a term fewer sightings than ``RARE_SHARE`` of the pages, however late its own pages come.
+    """
+    wrapper, settled = next(expressions), 0
+    for expression in expressions:
+        wrapper = generalize(wrapper, expression)
+        if (rare_below := RARE_SHARE * (wrapper.seen - settled)) > 1:
+            wrapper, settled = pruned(wrapper, MAX_WRAPPER_TERMS, rare_below), wrapper.seen
+    return pruned(wrapper, MAX_WRAPPER_TERMS, RARE_SHARE * wrapper.seen)
+
+
 def _token_rows(host: str, html: str) -> Iterator[tuple]:
     """A page's terms. A slot whose text varies within the page gets a hash that no text has."""
     terms = list(_term_rows(page_expression(tokenize(html))[0]))

@@ -115,8 +115,11 @@ def generalize(one: Term, other: Term) -> Term:
     )
 
 
-def pruned(wrapper: Term, max_terms: int) -> Term:
-    """The wrapper without as many of its rarest terms as it takes to stay within a size."""
+def pruned(wrapper: Term, max_terms: int, rare_below: float | None = None) -> Term:
+    """The wrapper without its rarest terms beyond a size, as far as they are rare.
+
+    A term that was seen ``rare_below`` times, by default once per two pages, stays at any size.
+    """
 
     def reach(term: Term, limit: int) -> Iterator[int]:
         yield (limit := min(limit, term.seen))
@@ -124,10 +127,13 @@ def pruned(wrapper: Term, max_terms: int) -> Term:
             yield from reach(inner, limit)
 
     def keep(term: Term) -> Term:
-        return term._replace(body=tuple(keep(t) for t in term.body if t.seen > counts[max_terms]))
+        return term._replace(body=tuple(keep(t) for t in term.body if t.seen >= least))
 
     counts = sorted(reach(wrapper, wrapper.seen), reverse=True)
-    return keep(wrapper) if len(counts) > max_terms else wrapper
+    if len(counts) <= max_terms:
+        return wrapper
+    least = min(counts[max_terms] + 1, wrapper.seen / 2 if rare_below is None else rare_below)
+    return keep(wrapper)
 
 
 def _opens_as_aside(children: Sequence[Term], texts: Sequence[Text]) -> bool:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from giftwright.llm.html_extraction import extract_articles, infer_wrappers
+from giftwright.llm.html_extraction import MAX_WRAPPER_TERMS, extract_articles, infer_wrappers
 from giftwright.llm.html_tokens import tokenize
 from giftwright.llm.main_text import main_text
 from giftwright.llm.queries import page_articles
@@ -201,6 +201,25 @@ def test_planted_articles_and_odd_rows(spark, no_broadcast):
     assert_same_rows(infer_wrappers(pages), infer_wrappers(pages.repartition(3)))
 
 
+def test_a_large_template_is_aligned_whole(spark):
+    padding = "".join(f"<div class=box{n}x><p>Standing text {n}</p></div>" for n in range(200))
+    assert len(list(wrapper_of(padding).walk())) > MAX_WRAPPER_TERMS
+    rows, expected = [], []
+    for layout in ("nameless", "threaded"):
+        for seed in range(25):
+            url, (html, article) = f"https://{layout}.example/{seed}", planted_page(layout, seed)
+            rows.append((seed, url, html + padding))
+            expected.append((seed, url, article, len(article)))
+    assert_rows(extract_articles(spark.createDataFrame(rows, PAGES)), *expected)
+
+
+def test_pruning_forgets_only_rare_terms():
+    usual = "<h1>Title</h1><div><p>Text</p></div>"
+    wrapper = wrapper_of(usual, usual, usual + "<nav>Once</nav>")
+    assert pruned(wrapper, 1).pattern() == wrapper_of(usual).pattern()
+    assert pruned(wrapper, 1, rare_below=1) == wrapper
+
+
 def test_no_pages_give_no_articles(spark):
     assert_rows(extract_articles(spark.createDataFrame([], PAGES)))
 
