@@ -7,7 +7,8 @@ tags are supplied as browsers do, and stray ones are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -59,8 +60,10 @@ ADVERT_LABEL = re.compile(
     r"\W*(advertisement|sponsored(\s(content|links))?|anzeige|publicité|publicidad)\W*",
     re.IGNORECASE,
 )
-# Deeper elements only separate texts, which bounds the recursion over a page.
+# Deeper elements only separate texts unless they have a role or are prose, which bounds the
+# recursion over a page. Beyond the second depth they must also bring a role that is new there.
 MAX_DEPTH = 64
+_MAX_MARKED_DEPTH = 96
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?
@@ -96,23 +99,41 @@ class Text(NamedTuple):
 
 def tokenize(html: str) -> Iterator[Label | Text | None]:
     """The tokens of a whole page: a label where an element starts, and None where one ends."""
-    open_tags: list[str] = []
+    # Every open element, with how many of those around it are in the stream.
+    open_tags: list[tuple[str, int]] = []
+    depths: dict[str, list[int]] = defaultdict(list)
+    started: list[Label] = []
     for token in _block_markup(html):
         if isinstance(token, Text):
             yield token
             continue
+        depth = len(open_tags)
         if isinstance(token, Label):
-            depth = _depth_of(open_tags, *_IMPLIED_ENDS.get(token.tag, ((), _BLOCK_TAGS)))
-            if depth and open_tags[depth - 1] in {"p", *HEADINGS}:
-                depth -= open_tags[depth - 1] == "p" or token.tag in PROSE_TAGS
+            if token.tag in _IMPLIED_ENDS:
+                depth = _depth_of(depths, *_IMPLIED_ENDS[token.tag], depth)
+            if depth and (parent := open_tags[depth - 1][0]) in {"p", *HEADINGS}:
+                depth -= parent == "p" or token.tag in PROSE_TAGS
         else:
-            depth = _depth_of(open_tags, HEADINGS if token in HEADINGS else {token}, ())
-        yield from [None] * (len(open_tags) - depth)
-        del open_tags[depth:]
-        if isinstance(token, Label) and depth < MAX_DEPTH:
-            open_tags.append(token.tag)
-            yield token
-    yield from [None] * len(open_tags)
+            depth = _depth_of(depths, HEADINGS if token in HEADINGS else (token,), (), depth)
+        while len(open_tags) > depth:
+            tag, around = open_tags.pop()
+            depths[tag].pop()
+            if len(started) > around:
+                started.pop()
+                yield None
+        if isinstance(token, Label):
+            open_tags.append((token.tag, len(started)))
+            depths[token.tag].append(depth)
+            if depth < MAX_DEPTH or _matters_deep_down(token, started):
+                started.append(token)
+                yield token
+    yield from [None] * len(started)
+
+
+def _matters_deep_down(label: Label, around: list[Label]) -> bool:
+    if len(around) < _MAX_MARKED_DEPTH:
+        return bool(label.role) or label.tag in PROSE_TAGS
+    return label.role not in {"", *(outer.role for outer in around[_MAX_MARKED_DEPTH:])}
 
 
 def _block_markup(html: str) -> Iterator[Label | Text | str]:
@@ -166,14 +187,15 @@ def _scan(html: str) -> Iterator[_Scanned]:
     yield html[position:], None, None
 
 
-def _depth_of(open_tags: list[str], wanted: Container[str], limits: Container[str]) -> int:
+def _depth_of(
+    depths: dict[str, list[int]], wanted: Iterable[str], limits: Iterable[str], now_open: int
+) -> int:
     """How many elements stay open if the innermost wanted one within the limits ends."""
-    for depth in reversed(range(len(open_tags))):
-        if open_tags[depth] in wanted:
-            return depth
-        if open_tags[depth] in limits:
-            break
-    return len(open_tags)
+    depth = max([depths[tag][-1] for tag in wanted if depths[tag]], default=now_open)
+    for tag in limits:
+        if depths[tag] and depths[tag][-1] > depth:
+            return now_open
+    return depth
 
 
 @cache

@@ -149,6 +149,21 @@ def test_a_page_by_itself(html, expected):
     assert main_text(*page_expression(tokenize(html))) == expected
 
 
+@pytest.mark.parametrize("depth", [70, 5000])
+@pytest.mark.parametrize("start", ["<div>", "<div class=post>"])
+def test_deep_elements_keep_their_roles(start, depth):
+    others = "<nav>Menu</nav><form>Sign up</form><div class=comments><p>A comment</div>"
+    html = f"<article><h1>Title</h1>{start * depth}<p>First</p>{others}<p>Last</p>"
+    assert extracted(wrapper_of(html), html) == "Title\n\nFirst\n\nLast"
+
+
+@pytest.mark.parametrize("depth", [70, 5000])
+def test_deep_end_tags_close_their_own_elements(depth):
+    deep = "<div>" * depth + "Deep" + "</div>" * depth
+    html = f"<div><article><p>First</p>{deep}<p>Last</p></article></div>"
+    assert main_text(*page_expression(tokenize(html))) == "First\n\nDeep\n\nLast"
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_wrapper_serves_pages_that_it_has_not_seen(layout):
     wrapper = wrapper_of(*(planted_page(layout, seed)[0] for seed in range(100, 120)))
