@@ -44,7 +44,8 @@ class LineRule:
     Attributes:
         max_edits: The most insertions, deletions and substitutions between them, unless
             ``edit_percent`` allows more.
-        min_chars: A shorter line only matches its exact copies; a few edits change its meaning.
+        min_chars: A shorter line gets its share of ``max_edits``, rounded down: by default one
+            edit from 16 characters, and two from 32.
         tile_lines: Lines that share a segment are compared in blocks of about this many. It
             affects the balance of the work, never the result.
         edit_percent: The edits allowed for every hundred characters of the shorter line.
@@ -64,12 +65,13 @@ class LineRule:
     @property
     def shortest(self) -> int:
         """The least length at which a line is allowed an edit."""
-        return self.min_chars
+        return -(-self.min_chars // self.max_edits)
 
     def edits(self, length: Column) -> Column:
         """The most edits between two lines of which the shorter has this length."""
         full = F.greatest(F.lit(self.max_edits), _div(length.cast("long") * self.edit_percent, 100))
-        return F.when(length >= self.min_chars, full).otherwise(0)
+        reduced = _div(length.cast("long") * self.max_edits, self.min_chars)
+        return F.when(length >= self.min_chars, full).otherwise(reduced)
 
 
 def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:

@@ -51,7 +51,7 @@ def test_the_join_misses_no_similar_line(spark, rule, lengths, no_broadcast):
     shorter = "least(len(l.line), len(e.line))"
     budget = f"""if({shorter} >= {rule.min_chars},
         greatest({rule.max_edits}, {shorter} * {rule.edit_percent} // 100),
-        0)"""
+        {shorter} * {rule.max_edits} // {rule.min_chars})"""
     numbered = pa.table({"place": range(600), "line": lines})
     with duckdb.connect() as connection:
         connection.register("lines", numbered)
@@ -103,6 +103,10 @@ def test_the_budget_grows_with_the_line(spark):
     assert_budgets(spark, {48: 3, 79: 3, 80: 4, 127: 6, 255: 12, 620: 31, 1023: 51, 5000: 250})
 
 
+def test_short_lines_have_a_smaller_budget(spark):
+    assert_budgets(spark, {16: 1, 31: 1, 32: 2, 47: 2})
+
+
 def test_odd_rows(spark):
     long, line = prose(20_000, 0), prose(20, 1)
     far = "q" * (len(f"wxyz{line}") // 20 + 1) + line
