@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,16 @@ _BIN_ERROR_CHANCE = 0.1
 _WEIGHT_DECAY = 0.1
 _STEPS = 1000
 _FIRST_STEP_SIZE = 0.2
+# The passes over all rows end when one improves the risk by less than this, or after so many.
+_RISK_TOLERANCE = 1e-6
+_PASSES = 30
+# Sums over rows are taken in integers of this unit, so that their order does not matter.
+_SUM_UNIT = 2.0**-24
+
+# A mean loss and its gradient.
+_Loss = tuple[float, np.ndarray]
+# What a fit minimizes, given trusted rows, weights, and the loss of calling unlabelled rows bad.
+_Risk = Callable[[np.ndarray, np.ndarray, _Loss], _Loss]
 
 
 @dataclass(frozen=True)
@@ -67,8 +78,8 @@ def fit_quality_model(
         featured: The corpus with ``doc_id`` and ``features``. Every row counts as unlabelled text,
             repeated rows and null ids too.
         trusted: The ``doc_id`` of documents known to be good. Null and unknown ids are ignored.
-        max_examples: The weights are fitted on at most this many trusted and this many unlabelled
-            rows, picked by their hash. The prior is always estimated from all rows.
+        max_examples: At most this many trusted rows are used, picked by their hash. As many
+            unlabelled rows give the first weights. The prior and the final weights come from all.
     """
     marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
     with scratch_scope():
@@ -81,7 +92,12 @@ def fit_quality_model(
         if not all(map(len, positives)):
             return QualityModel((0.0,) * (len(FEATURES) + 1), math.nan)
         # Each half is ranked by the other's weights, which cannot favour its trusted rows by rote.
-        rankers = list(map(_fit_trusted_against_all, positives, unlabelled))
+        rankers = [
+            _refit(
+                _ranking_risk, good, some, corpus.where(half == at), _fit(_ranking_risk, good, some)
+            )
+            for at, (good, some) in enumerate(zip(positives, unlabelled))
+        ]
         one, other = (QualityModel(weights, math.nan).score() for weights in rankers)
         bins = aggregate(
             corpus.withColumn("bin", F.floor(F.when(half == 1, one).otherwise(other) * _BINS)),
@@ -90,14 +106,16 @@ def fit_quality_model(
             rows=F.count("*"),
         )
         numbers, trusted_by_bin, rows_by_bin = np.array(sorted(bins.collect(), reverse=True)).T
-    prior = best_bin_prior(trusted_by_bin, rows_by_bin)
-    # By chance the sample holds more or less good text than the corpus, as its mean score shows.
-    # With too high a prior, the loss on bad text would reach zero before any is told apart.
-    margins = np.concatenate([rows @ weights for rows, weights in zip(unlabelled, rankers[::-1])])
-    sample_score = np.exp(-np.logaddexp(0, -margins)).mean()
-    corpus_score = np.average(numbers + 0.5, weights=rows_by_bin) / _BINS
-    sample_prior = min(prior * sample_score / corpus_score, 1)
-    weights = minimize_risk(np.vstack(positives), np.vstack(unlabelled), sample_prior)
+        prior = best_bin_prior(trusted_by_bin, rows_by_bin)
+        # By chance the sample holds more or less good text than the corpus, as its mean score
+        # shows. With too high a prior, the loss on bad text would be zero before any is told apart.
+        margins = np.concatenate([rows @ ranker for rows, ranker in zip(unlabelled, rankers[::-1])])
+        sample_score = np.exp(-np.logaddexp(0, -margins)).mean()
+        corpus_score = np.average(numbers + 0.5, weights=rows_by_bin) / _BINS
+        sample_prior = min(prior * sample_score / corpus_score, 1)
+        good, sample = np.vstack(positives), np.vstack(unlabelled)
+        start = minimize_risk(good, sample, sample_prior)
+        weights = _refit(partial(_unbiased_risk, prior), good, sample, corpus, start)
     return QualityModel(weights, prior)
 
 
@@ -122,26 +140,91 @@ def best_bin_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
 
 def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, ...]:
     """Logistic weights with the least non-negative unbiased risk, for rows that end in a 1."""
+    return _fit(partial(_unbiased_risk, prior), positives, unlabelled)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        _, good_as_good = _logistic_loss(positives, weights, 1)
-        good_loss, good_as_bad = _logistic_loss(positives, weights, -1)
-        corpus_loss, corpus_as_bad = _logistic_loss(unlabelled, weights, -1)
-        bad_as_bad = corpus_as_bad - prior * good_as_bad
-        if corpus_loss < prior * good_loss:
-            # A negative loss can only come from fitting noise, so this step undoes some of that.
-            return -bad_as_bad
-        return prior * good_as_good + bad_as_bad
 
-    return _descend(gradient, *positives.shape)
+def _fit(risk: _Risk, positives: np.ndarray, unlabelled: np.ndarray) -> tuple[float, ...]:
+    return _descend(
+        lambda w: risk(positives, w, _logistic_loss(unlabelled, w, -1))[1], *positives.shape
+    )
 
 
-def _fit_trusted_against_all(positives: np.ndarray, unlabelled: np.ndarray) -> tuple[float, ...]:
-    """Weights that need no prior. They put texts in the right order, but on the wrong scale."""
-    return _descend(
-        lambda w: _logistic_loss(positives, w, 1)[1] + _logistic_loss(unlabelled, w, -1)[1],
-        *positives.shape,
+def _refit(
+    risk: _Risk,
+    positives: np.ndarray,
+    sample: np.ndarray,
+    corpus: DataFrame,
+    start: tuple[float, ...],
+) -> tuple[float, ...]:
+    """Lower a risk on all rows of the corpus, starting from the weights that suit a sample of them.
+
+    Each pass sums the loss and its gradient over all rows. Nearby, the sample's loss stands in
+    for that, corrected by their difference. A move is kept only if the next pass confirms it.
+    """
+    if len(sample) == corpus.count():
+        return start
+
+    def penalized(w: np.ndarray, whole: _Loss) -> float:
+        return risk(positives, w, whole)[0] + _WEIGHT_DECAY / len(positives) * (w[:-1] @ w[:-1]) / 2
+
+    def move(anchor: np.ndarray, whole: _Loss, step_size: float) -> np.ndarray:
+        offset, tilt = map(np.subtract, whole, _logistic_loss(sample, anchor, -1))
+
+        def gradient(w: np.ndarray) -> np.ndarray:
+            loss, slope = _logistic_loss(sample, w, -1)
+            return risk(positives, w, (loss + offset + tilt @ (w - anchor), slope + tilt))[1]
+
+        return np.array(_descend(gradient, *positives.shape, anchor, step_size, _STEPS // 5))
+
+    weights, step_size = np.array(start), _FIRST_STEP_SIZE / 4
+    here = _corpus_loss(corpus, weights)
+    for _ in range(_PASSES):
+        moved = move(weights, here, step_size)
+        there = _corpus_loss(corpus, moved)
+        gain = penalized(weights, here) - penalized(moved, there)
+        if gain > 0:
+            weights, here = moved, there
+        else:
+            step_size /= 4
+        if abs(gain) < _RISK_TOLERANCE:
+            break
+    return tuple(weights.tolist())
+
+
+def _corpus_loss(corpus: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean loss of calling every row of the corpus bad, and its gradient."""
+    *slopes, bias = weights.tolist()
+    inputs = [f"features[{at}]" for at in range(len(slopes))]
+    margin = " + ".join(f"{value} * {slope!r}D" for value, slope in zip(inputs, slopes))
+    scored = corpus.selectExpr("features", f"{margin} + {bias!r}D AS margin").selectExpr(
+        "features",
+        "greatest(margin, 0) + log1p(exp(-abs(margin))) AS loss",
+        "1 / (1 + exp(-margin)) AS score",
     )
+    terms = ["loss", *(f"score * {value}" for value in inputs), "score"]
+    means = (f"sum(bigint(rint({term} / {_SUM_UNIT!r}D))) / count(*)" for term in terms)
+    loss, *gradient = np.array(scored.selectExpr(*means).first()) * _SUM_UNIT
+    return loss, np.array(gradient)
+
+
+def _unbiased_risk(
+    prior: float, positives: np.ndarray, weights: np.ndarray, all_as_bad: _Loss
+) -> _Loss:
+    own_loss, good_as_good = _logistic_loss(positives, weights, 1)
+    good_loss, good_as_bad = _logistic_loss(positives, weights, -1)
+    corpus_loss, corpus_as_bad = all_as_bad
+    risk = prior * own_loss + abs(corpus_loss - prior * good_loss)
+    bad_as_bad = corpus_as_bad - prior * good_as_bad
+    if corpus_loss < prior * good_loss:
+        # A negative loss can only come from fitting noise, so this step undoes some of that.
+        return risk, -bad_as_bad
+    return risk, prior * good_as_good + bad_as_bad
+
+
+def _ranking_risk(positives: np.ndarray, weights: np.ndarray, all_as_bad: _Loss) -> _Loss:
+    """A risk that needs no prior. Its weights put texts in the right order, on the wrong scale."""
+    loss, gradient = _logistic_loss(positives, weights, 1)
+    return loss + all_as_bad[0], gradient + all_as_bad[1]
 
 
 def _logistic_loss(rows: np.ndarray, weights: np.ndarray, sign: int) -> tuple[float, np.ndarray]:
@@ -151,15 +234,21 @@ def _logistic_loss(rows: np.ndarray, weights: np.ndarray, sign: int) -> tuple[fl
 
 
 def _descend(
-    gradient: Callable[[np.ndarray], np.ndarray], examples: int, size: int
+    gradient: Callable[[np.ndarray], np.ndarray],
+    examples: int,
+    size: int,
+    start: np.ndarray | float = 0.0,
+    step_size: float = _FIRST_STEP_SIZE,
+    steps: int = _STEPS,
 ) -> tuple[float, ...]:
     """Adam on the whole sample, with a step size that falls to zero. The bias does not decay."""
     weights, mean, square = np.zeros((3, size))
-    for step in range(1, _STEPS + 1):
+    weights += start
+    for step in range(1, steps + 1):
         slope = gradient(weights) + _WEIGHT_DECAY / examples * np.append(weights[:-1], 0)
         mean += (slope - mean) / min(step, 10)
         square += (slope**2 - square) / step
-        weights -= _FIRST_STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-12)
+        weights -= step_size * (1 - step / steps) * mean / (np.sqrt(square) + 1e-12)
     return tuple(weights.tolist())
 
 

@@ -50,6 +50,23 @@ def test_the_luck_of_a_small_sample_lets_no_junk_pass(spark, first_id):
     assert_rows(featured.where((model.score() >= 0.3) == (F.col("doc_id") % 4 == 3)))
 
 
+def test_junk_that_the_sample_lacks_is_learned(spark):
+    def featured(ids, features):
+        return spark.createDataFrame(pa.table({"doc_id": ids, "features": features.tolist()}))
+
+    # Made-up features: one marks common junk, and another a rare kind.
+    features = np.random.default_rng(0).uniform(0, 0.1, (4000, len(FEATURES)))
+    features[3:3900:4, 0] = features[3900:, 1] = 1
+    usual = featured(range(3900), features[:3900])
+    # The sample is drawn from the low end of this hash.
+    rare = featured(range(3900, 4000), features[3900:]).where(F.xxhash64("doc_id", "features") > 0)
+    corpus, trusted = usual.union(rare).coalesce(2), usual.where("doc_id % 4 = 0")
+    sampled, whole = (fit_quality_model(corpus, trusted, size) for size in (1200, 10_000))
+    scores = np.array(rare.select(sampled.score(), whole.score()).collect())
+    assert scores[:, 0] == pytest.approx(scores[:, 1], abs=0.1)
+    assert scores[:, 0].mean() < 0.5
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "Some text."), (2, None)]])
 def test_without_trusted_documents_nothing_is_judged(spark, rows):
     featured = with_features(documents(spark, rows))
