@@ -30,8 +30,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """
     parts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counted = rows.select(key).sample(COUNTED_SHARE, seed=0)
-    rows_per_part = max(counted.count() / parts, 2)
-    sizes = counted.groupBy(key).count().where(F.col("count") >= rows_per_part)
+    rows_per_part = counted.count() / parts
+    sizes = counted.groupBy(key).count().where(F.col("count") >= max(rows_per_part, 2))
     return {value: 2 ** int(size / rows_per_part).bit_length() for value, size in sizes.collect()}
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from giftwright.functions.times import midnight
@@ -15,8 +15,14 @@ from giftwright.sources.schemas import Form
 
 
 def snapshot_versions(gifts: DataFrame) -> DataFrame:
-    """Each exported gift once, with a null ``update_id``."""
-    return gifts.dropDuplicates(["gift_id"]).withColumn("update_id", F.lit(None).cast("long"))
+    """Each exported gift once, with a null ``update_id``.
+
+    Nearly all ids differ, so sorting the rows takes far less memory than a hash table of them.
+    Spark drops copies before the shuffle as well as after it.
+    """
+    copy = F.row_number().over(Window.partitionBy("gift_id").orderBy("gift_id"))
+    once = gifts.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    return once.withColumn("update_id", F.lit(None).cast("long"))
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def enter_load(
     before = models.over(affected.where("was_counted"), settings=earlier)
     after = models.over(affected.where("is_counted"), settings=later)
     activity = difference(_activity(after), _activity(before), segmentation.BATCH_KEY)
-    relabelled = upkeep.add_batch_activity(transaction, activity, later.rule)
+    # Once Spark knows how few these are, it finds their history without shuffling everyone's.
+    relabelled = materialize(upkeep.add_batch_activity(transaction, activity, later.rule))
     return Load(before, after.over(after.gifts, transaction.read(upkeep.SEGMENTS)), relabelled)
 
 

@@ -2,6 +2,7 @@
 
 import os
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -60,12 +61,18 @@ def no_broadcast(spark):
 
 
 @pytest.fixture
-def shuffled_rows(spark, request):
+def shuffled_rows(stage_figures):
     """Opens a block that yields a list, and fills it with the rows that each stage shuffled."""
+    return partial(stage_figures, "shuffleWriteRecords")
+
+
+@pytest.fixture
+def stage_figures(spark, request):
+    """Opens a block that yields a list, and fills it with the named metric of each stage."""
     context, group = spark.sparkContext, request.node.nodeid
 
     @contextmanager
-    def watch():
+    def watch(metric):
         counts = []
         context.setLocalProperty("spark.jobGroup.id", group)
         try:
@@ -77,7 +84,7 @@ def shuffled_rows(spark, request):
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         for stage in {stage for job in jobs for stage in job.stageIds}:
             if tracker.getStageInfo(stage):
-                counts.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+                counts.append(getattr(store.lastStageAttempt(stage), metric)())
 
     return watch
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from giftwright.llm.edit_distance import character_tally, tallies_allow, within_edits
+from giftwright.llm import line_dedup
+from giftwright.llm.edit_distance import character_tally, tallies_allow, within_budget, within_edits
 from giftwright.llm.line_dedup import LineRule, dedup_lines
 from tests.comparing import assert_rows, executed_plan
 from tests.llm.corpora import documents, prose
@@ -145,3 +146,28 @@ def test_a_large_group_of_near_copies_is_not_sent_to_every_block(spark, shuffled
         shortened = dedup_lines(docs, LineRule(tile_lines=50)).collect()
     assert [row.doc_id for row in shortened if row.text] == [0]
     assert max(counts) <= 16 * copies
+
+
+def test_lines_that_repeat_a_word_do_not_shuffle_every_probe(spark, shuffled_rows):
+    # The junk is made up for the test.
+    lines = ["again " * count for count in (1000, 1010, 1200)]
+    with shuffled_rows() as counts:
+        shortened = dedup_lines(documents(spark, list(enumerate(lines))))
+        assert_rows(shortened, (0, lines[0], 0, 0), (1, "", 0, 1), (2, lines[2], 0, 0))
+    assert max(counts) < sum(map(len, lines)) / 10
+
+
+def test_an_index_in_several_portions_finds_the_same(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CAPACITY", 300)
+    assert_budgets(spark, {48: 3, 127: 6, 255: 12, 1023: 51})
+
+
+def test_the_quick_alignment_never_changes_a_verdict(spark):
+    rng = random.Random(0)
+    texts = [rng.choice([prose(80, seed), "ab😀 " * 100, "a" * 300, ""]) for seed in range(400)]
+    pairs = [(text, mutated(text, rng.randint(1, 40), rng, "ab😀\r")) for text in texts]
+    one, other = F.col("one"), F.col("other")
+    distance = F.levenshtein(one, other)
+    differing = spark.createDataFrame(pairs, "one string, other string").where(one != other)
+    verdicts = differing.select(*(within_budget(one, other, distance - less) for less in (0, 1)))
+    assert set(map(tuple, verdicts.collect())) == {(True, False)}

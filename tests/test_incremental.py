@@ -1,7 +1,7 @@
 """Incrementally maintained tables equal a rebuild, whatever happens to the loads."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -9,6 +9,7 @@ from giftwright import AT_SNAPSHOT, Models, SegmentRule
 from giftwright.plans import gift_versions, incremental, restating, upkeep
 from giftwright.plans.incremental import CURRENT_GIFTS, LOAD_DATES, IncrementalMarts
 from giftwright.plans.ledger import LEDGER
+from giftwright.session import temporary_options
 from giftwright.sources.schemas import SourceError
 from tests.comparing import assert_rows, assert_same_rows, sql_records
 from tests.exports import Exports
@@ -101,6 +102,26 @@ def test_a_load_shuffles_what_it_changes_and_not_the_ledger(
         assert_same_rows(warehouse.read(name), sql_records(source, f"SELECT * FROM {definition}"))
 
 
+def test_a_new_label_does_not_shuffle_the_history_of_other_companies(
+    spark, eventful, warehouse, tmp_path, shuffled_rows
+):
+    exports, companies, days = Exports.read(eventful), range(100, 1100), 20
+    for company in companies:
+        exports.sender(company)
+        batch = exports.batch(company)
+        for day in range(days):
+            exports.gift(batch, str(date(2025, 3, 1) + timedelta(day)), accepted=True)
+    models = Models.open(spark, exports.write(tmp_path / "larger"))
+    (day, first), _ = models.loads(LOAD_DATES)
+    marts = IncrementalMarts(models, warehouse, ["fct_gmv_daily"])
+    marts.start()
+    only_tiny_tables = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with temporary_options(spark, only_tiny_tables), shuffled_rows() as moved:
+        marts.apply(first, day)
+    assert_rows(labels(warehouse), (1, "mass_outreach"), (2, "targeted"), (4, "targeted"))
+    assert max(moved) < len(companies) * days / 4
+
+
 @pytest.mark.parametrize(
     "job", [incremental.gift_upsert, gift_versions.gift_history, incremental.gmv_daily_incremental]
 )
