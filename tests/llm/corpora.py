@@ -28,6 +28,13 @@ def prose(count, seed):
     return " ".join(" ".join(chosen[at : at + 10]).capitalize() + "." for at in range(0, count, 10))
 
 
+def loose_variants(count):
+    """Versions of one paragraph, each with a tenth rewritten, so that no two are near copies."""
+    line = prose(400, 0)[:2000]
+    starts = enumerate(range(0, 1800, 1800 // count), 1)
+    return [line[:at] + prose(50, seed)[:200] + line[at + 200 :] for seed, at in starts]
+
+
 def documents(spark, rows, *clashing):
     """``(doc_id, text)`` rows in a few partitions, with extra columns of the given names."""
     docs = spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(3)

@@ -10,10 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from giftwright.llm import line_dedup
-from giftwright.llm.edit_distance import character_tally, tallies_allow, within_budget, within_edits
+from giftwright.llm.edit_distance import (
+    character_counts,
+    character_tally,
+    counts_allow,
+    tallies_allow,
+    within_budget,
+    within_edits,
+)
 from giftwright.llm.line_dedup import LineRule, dedup_lines
 from tests.comparing import assert_rows, executed_plan
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, loose_variants, prose
 
 
 def mutated(text, edits, rng, alphabet):
@@ -171,3 +178,36 @@ def test_the_quick_alignment_never_changes_a_verdict(spark):
     differing = spark.createDataFrame(pairs, "one string, other string").where(one != other)
     verdicts = differing.select(*(within_budget(one, other, distance - less) for less in (0, 1)))
     assert set(map(tuple, verdicts.collect())) == {(True, False)}
+
+
+def test_a_line_is_not_shuffled_once_for_every_segment_that_it_shares(spark, shuffled_rows):
+    lines = loose_variants(60)
+    shortened = dedup_lines(documents(spark, enumerate([*lines, f"{lines[30]}!"])))
+    with shuffled_rows() as counts:
+        assert_rows(shortened, *((*row, 0, 0) for row in enumerate(lines)), (60, "", 0, 1))
+    assert max(counts) <= 8 * len(lines)
+
+
+def test_character_counts_rule_out_only_texts_that_are_too_far_apart(spark):
+    # The corruption is made up for the test.
+    rng = random.Random(0)
+    texts = [mutated(prose(20, 0), edits, rng, "ab😀é\r") for edits in range(40)]
+    docs = documents(spark, enumerate(texts))
+    counted = docs.join(character_counts(docs, "doc_id", "text"), "doc_id")
+    counts, distance = (F.col("a.counts"), F.col("b.counts")), F.levenshtein("a.text", "b.text")
+    pairs = counted.alias("a").crossJoin(counted.alias("b"))
+    verdicts = pairs.select(counts_allow(*counts, distance), counts_allow(*counts, distance / 2))
+    assert set(map(tuple, verdicts.collect())) == {(True, True), (True, False)}
+
+
+def test_edits_may_change_the_width_of_characters_in_any_script(spark):
+    # The lines and their corruption are made up for the test.
+    rng, rows, expected = random.Random(0), [], []
+    for alphabet, other in product(["abcdef", "абвгде", "日本語の文字", "😀😁😂😃😄😅"], "xé€🙂"):
+        line = "".join(rng.choices(alphabet, k=200))
+        for edits in (10, 11):
+            line = line[::-1]
+            edited = "".join(other + line[at : at + 18] for at in range(0, 18 * edits, 18))
+            rows.append((len(rows), text := f"{line}\n{edited}{line[18 * edits :]}"))
+            expected.append((len(expected), *((line, 0, 1) if edits == 10 else (text, 0, 0))))
+    assert_rows(dedup_lines(documents(spark, rows)), *expected)
