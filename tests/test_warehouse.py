@@ -114,3 +114,13 @@ def test_a_path_in_use_cannot_become_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError), Location(spark, tmp_path).temporary():
         pass
     assert tmp_path.exists()
+
+
+@pytest.mark.parametrize("bucket_by", [None, "id"])
+def test_tables_take_less_room_than_plain_parquet(spark, warehouse, tmp_path, bucket_by):
+    rows = spark.range(50_000).selectExpr("id", "md5(string(id)) AS note")
+    rows.write.parquet(plain := str(tmp_path / "plain"))
+    with warehouse.transaction() as transaction:
+        transaction.replace("notes", rows, bucket_by)
+    [stored] = warehouse.folders("notes")
+    assert Location(spark, stored).size() < 0.75 * Location(spark, plain).size()
