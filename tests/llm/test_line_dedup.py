@@ -14,6 +14,7 @@ from giftwright.llm.edit_distance import (
     character_counts,
     character_tally,
     counts_allow,
+    missing_runs,
     tallies_allow,
     within_budget,
     within_edits,
@@ -211,3 +212,25 @@ def test_edits_may_change_the_width_of_characters_in_any_script(spark):
             rows.append((len(rows), text := f"{line}\n{edited}{line[18 * edits :]}"))
             expected.append((len(expected), *((line, 0, 1) if edits == 10 else (text, 0, 0))))
     assert_rows(dedup_lines(documents(spark, rows)), *expected)
+
+
+def test_characters_are_counted_whole_without_a_row_for_each(spark):
+    texts = ["a", "a" * 7, "a" * 8, "\x00" * 20, "é😀я" * 30, prose(2000, 0)]
+    counted = character_counts(documents(spark, enumerate(texts)), "doc_id", "text")
+    kinds = [[char.encode()[-1] % 47 for char in text] for text in texts]
+    assert dict(counted.collect()) == {
+        key: [own.count(kind) for kind in range(47)] for key, own in enumerate(kinds)
+    }
+    assert "split(" not in executed_plan(counted)
+
+
+def test_missing_runs_rule_out_only_long_texts_that_are_too_far_apart(spark):
+    # The corruption is made up for the test.
+    rng, line = random.Random(0), prose(1000, 0)[:4200]
+    near = [mutated(line, edits, rng, "ab😀\r") for edits in (0, 1, 30, 200, 400)]
+    others = documents(spark, enumerate([*near, prose(1000, 1)[:4200]]))
+    pair = F.lit(line), F.col("text")
+    rows = others.select(missing_runs(*pair), F.levenshtein(*pair), within_budget(*pair, F.lit(210)))
+    found = rows.collect()
+    assert all(least <= edits and is_close == (edits <= 210) for least, edits, is_close in found)
+    assert max(least for least, _, _ in found) > 210
