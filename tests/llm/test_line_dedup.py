@@ -230,7 +230,7 @@ def test_missing_runs_rule_out_only_long_texts_that_are_too_far_apart(spark):
     near = [mutated(line, edits, rng, "ab😀\r") for edits in (0, 1, 30, 200, 400)]
     others = documents(spark, enumerate([*near, prose(1000, 1)[:4200]]))
     pair = F.lit(line), F.col("text")
-    rows = others.select(missing_runs(*pair), F.levenshtein(*pair), within_budget(*pair, F.lit(210)))
-    found = rows.collect()
+    verdict = within_budget(*pair, F.lit(210))
+    found = others.select(missing_runs(*pair), F.levenshtein(*pair), verdict).collect()
     assert all(least <= edits and is_close == (edits <= 210) for least, edits, is_close in found)
     assert max(least for least, _, _ in found) > 210
